@@ -1,0 +1,34 @@
+"""Primary keys, which Parquet does not enforce."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from veilmart.errors import LoadRefusedError
+
+
+def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are null in any part or occur more than once, with their number of rows."""
+    has_null = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    return counts.where(has_null | (F.col("row_count") > 1))
+
+
+def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Raise unless ``keys`` are never null and tell all rows apart."""
+    examples = key_violations(rows, keys).take(3)
+    if examples:
+        shown = ", ".join(str(example.asDict()) for example in examples)
+        raise LoadRefusedError(f"{', '.join(keys)} must be unique and not null, but found {shown}")
+
+
+def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a delivery, one per key, whose key a much larger table lacks.
+
+    An anti join alone would shuffle all stored keys. Narrowing them to the delivery's first lets
+    Spark broadcast the delivery instead whenever it measures it as small enough.
+    """
+    keys = list(keys)
+    known = stored.select(keys).join(rows.select(keys), keys, "left_semi")
+    return rows.join(known, keys, "left_anti")
