@@ -37,3 +37,8 @@ FORMAT_RULES: dict[str, Callable[[Column], Column]] = {
     "country": is_country,
     "age_group": is_age_label,
 }
+
+
+def is_valid_record() -> Column:
+    """Whether a row's provider and country are both well-formed. A staged bucket always is."""
+    return is_provider(F.col("email_provider")) & is_country(F.col("country"))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.operators.joins import MIN_HOT_ROWS, hot_keys, salted_join
+from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import as_rows
+from veilmart.operators.skew import MIN_HOT_ROWS, hot_keys
 from veilmart.storage import materialize
 
 

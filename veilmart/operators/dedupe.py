@@ -1,4 +1,7 @@
-"""One row per key. Both directions are aggregates, so a hot key shrinks before the shuffle."""
+"""One row per key. Both directions are aggregates, so a hot key shrinks before the shuffle.
+
+``order`` must tell a key's rows apart, exact copies aside; then a rerun picks the same row.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -10,25 +13,24 @@ def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column
 ) -> DataFrame:
     """Each key's whole row that comes first in ``order``, with the aggregates in ``also``."""
-    return _one_per_key(F.min, rows, keys, order, also)
+    return _one_per_key(F.min_by, rows, keys, order, also)
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column
 ) -> DataFrame:
     """Each key's whole row that comes last in ``order``. A null sorts before every value."""
-    return _one_per_key(F.max, rows, keys, order, also)
+    return _one_per_key(F.max_by, rows, keys, order, also)
 
 
 def _one_per_key(
-    extreme: Callable[[Column], Column],
+    extreme_by: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     also: Sequence[Column],
 ) -> DataFrame:
-    # The other columns break ties, so that a rerun picks the same row.
-    ranked = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    picked = rows.groupBy(*keys).agg(extreme(F.struct(*ranked)).alias("_row"), *also)
-    restored = [name if name in keys else picked["_row"][name].alias(name) for name in rows.columns]
+    others = F.struct(*[name for name in rows.columns if name not in keys])
+    picked = rows.groupBy(*keys).agg(extreme_by(others, F.struct(*order)).alias("_row"), *also)
+    restored = [name if name in keys else f"_row.{name}" for name in rows.columns]
     return picked.select(*restored, *picked.columns[len(keys) + 1 :])

@@ -5,19 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with fewer rows than this cannot hold a task up, whatever its share.
-MIN_HOT_ROWS = 10_000
-# Bounds both the number of hot keys and the number of pieces that each is cut into.
-MAX_PIECES = 1_000
+from veilmart.operators.skew import hot_keys, is_hot, piece_count
 
 _SALT = "_salt"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -27,18 +19,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[int]:
-    """Hashes of the keys that would fill a good part of a shuffle partition on their own.
-
-    One pass with a frequent-items sketch, which shuffles no rows. At most ``MAX_PIECES`` come back.
-    """
-    pieces = _pieces(rows)
-    top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(pieces), F.lit(pieces * 16))
-    total, candidates = rows.agg(F.count("*"), top).first()
-    threshold = max(total / pieces, min_rows)
-    return sorted(item for item, count in candidates if count >= threshold)
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -58,16 +38,13 @@ def salted_join(
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
     if hot:
-        pieces = _pieces(rows)
-        is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]).isin(hot)
-        piece = F.pmod(F.xxhash64(*rows.columns), F.lit(pieces)).cast("int")
-        copies = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
-        rows = rows.withColumn(_SALT, F.when(is_hot, piece).otherwise(0))
+        pieces = piece_count(rows)
+        salted = is_hot([F.col(key).cast(rows.schema[key].dataType) for key in keys], hot)
+        # The input partition splits even exact copies, and is the same when a task is run again.
+        piece = F.spark_partition_id() % pieces
+        copies = F.sequence(F.lit(0), F.when(salted, pieces - 1).otherwise(0))
+        rows = rows.withColumn(_SALT, F.when(salted, piece).otherwise(0))
         lookup = lookup.withColumn(_SALT, F.explode(copies))
         keys.append(_SALT)
     joined = join_null_safe(rows, lookup, keys, how) if null_safe else rows.join(lookup, keys, how)
     return joined.drop(_SALT)
-
-
-def _pieces(rows: DataFrame) -> int:
-    return min(4 * shuffle_partitions(rows), MAX_PIECES)

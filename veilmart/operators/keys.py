@@ -17,10 +17,17 @@ def key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_primary_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise unless ``keys`` are never null and tell all rows apart."""
-    examples = key_violations(rows, keys).take(3)
-    if examples:
-        shown = ", ".join(str(example.asDict()) for example in examples)
-        raise LoadRefusedError(f"{', '.join(keys)} must be unique and not null, but found {shown}")
+    broken, example = key_violations(rows, keys).agg(F.count("*"), F.min(F.struct(*keys))).first()
+    if broken:
+        raise LoadRefusedError(
+            f"{broken} keys would be null or stored twice, such as {example.asDict()}"
+        )
+
+
+def stored_among(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a table that a delivery has too."""
+    keys = list(keys)
+    return stored.select(keys).join(rows.select(keys), keys, "left_semi")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,6 +36,4 @@ def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     An anti join alone would shuffle all stored keys. Narrowing them to the delivery's first lets
     Spark broadcast the delivery instead whenever it measures it as small enough.
     """
-    keys = list(keys)
-    known = stored.select(keys).join(rows.select(keys), keys, "left_semi")
-    return rows.join(known, keys, "left_anti")
+    return rows.join(stored_among(stored, rows, keys), list(keys), "left_anti")

@@ -1,7 +1,8 @@
 """Between wide and long frames, without joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,42 @@ def field_values(fields: Mapping[str, Column]) -> Column:
     return as_rows([{"field": name, "value": value} for name, value in fields.items()])
 
 
+def value_counts(
+    rows: DataFrame, fields: Sequence[str], scope: Sequence[str] = (), *also: Column
+) -> DataFrame:
+    """How many ``records`` hold each ``value`` of each ``field``, in one pass over the rows.
+
+    Counts are taken within each ``scope``, along with the aggregates in ``also``.
+    """
+    long = rows.select("*", field_values({name: F.col(name).cast("string") for name in fields}))
+    return long.groupBy(*scope, "field", "value").agg(F.count("*").alias("records"), *also)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions)
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition holds, in the given order."""
     return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
 
 
+def first_label(conditions: Mapping[str, Column]) -> Column:
+    """The first label whose condition holds, or null."""
+    return F.coalesce(*[F.when(holds, label) for label, holds in conditions.items()])
+
+
 def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Put frames with at most one row per key next to each other; what is missing is null.
 
     Without keys there is always exactly one row.
     """
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    stacked = stack(frames)
     values = [name for name in stacked.columns if name not in keys]
     return stacked.groupBy(*keys).agg(*[F.first(name, True).alias(name) for name in values])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilmart.operators.skew import hot_keys, is_hot, shuffle_partitions
 from veilmart.storage import materialize
 
 
@@ -14,20 +15,32 @@ def state_versions(
     time: str,
     tie_break: str,
     state: Sequence[str],
-    slices: int | None = None,
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """One row per stretch in which a key's ``state`` columns stay the same.
 
     The result has ``key``, ``version`` (from 1), the state, ``valid_from``, ``valid_to`` (null for
-    the last version) and ``records``. Key, time and tie-break must be filled and together unique.
+    the last version) and ``records``. Key, time and tie-break must be filled, and events that are
+    equal in them must be copies, which count once.
 
-    The sorted events are cut into slices of even size, so a long timeline spans several. Runs are
-    found within each slice, and then joined up at the seams. By default Spark sizes the slices.
+    An ordinary key's timeline is walked in one task. The timelines of hot keys are cut into slices
+    of even size; runs are found within each slice, and then joined up at the seams.
     """
-    sort_key = [key, time, tie_break]
-    events = events.select(*sort_key, F.struct(*state).alias("state"))
-    ranged = events.repartitionByRange(*([slices] if slices else []), *sort_key)
-    # The cuts come from a sample, so they are fixed once for everything that follows.
+    events = events.select(key, time, tie_break, F.struct(*state).alias("state"))
+    hot = hot_keys(events, [key]) if hot is None else hot
+    is_long = is_hot([key], hot)
+    short = events.where(~is_long).repartition(key).distinct().withColumn("slice", F.lit(0))
+    runs = _runs_within_slices(short, key, time, tie_break)
+    versions = runs.withColumnRenamed("run", "version").drop("slice")
+    if hot:
+        long = events.where(is_long).distinct()
+        versions = versions.unionByName(_versions_across_slices(long, key, time, tie_break))
+    return versions.select(key, "version", "state.*", "valid_from", "valid_to", "records")
+
+
+def _versions_across_slices(events: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
+    ranged = events.repartitionByRange(shuffle_partitions(events), key, time, tie_break)
+    # Spark draws the cuts anew for every action, so they are fixed once for all that follows.
     sliced = ranged.withColumn("slice", F.spark_partition_id())
     runs = materialize(_runs_within_slices(sliced, key, time, tie_break), "runs")
 
@@ -51,8 +64,7 @@ def state_versions(
             F.sum("records").alias("records"),
         )
     )
-    versions = numbered.where(~F.col("cut")).drop("slice", "cut").unionByName(rejoined)
-    return versions.select(key, "version", "state.*", "valid_from", "valid_to", "records")
+    return numbered.where(~F.col("cut")).drop("slice", "cut").unionByName(rejoined)
 
 
 def _runs_within_slices(sliced: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:

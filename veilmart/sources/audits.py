@@ -12,47 +12,22 @@ from veilmart.sources.responses import (
     PAGE,
     REQUEST,
     envelope,
-    failure_kind,
     is_success,
+    kept_pages,
     kept_records,
-    page_outcome,
-    settle_pages,
+    page_outcomes,
+    parse_log,
     usable_data,
 )
 from veilmart.sources.runs import page_requests, valid_runs
 from veilmart.sources.schemas import ADDRESS, RECORD
+from veilmart.storage import materialize
 
 DECLARED_FIELDS = (*RECORD.names, *(f"address.{name}" for name in ADDRESS.names))
 
 _ANY_OBJECT = MapType(StringType(), VariantType())
 
 
-def page_outcomes(responses: DataFrame) -> DataFrame:
-    """Each logged page after the retry rule: its deciding attempt, outcome and cost in time.
-
-    The deciding attempt is the lowest usable one, or else the highest.
-    """
-    attempts = responses.select(
-        *REQUEST,
-        "elapsed_ms",
-        F.array_size(usable_data()).alias("records"),
-        failure_kind().alias("error"),
-    ).distinct()
-    page = Window.partitionBy(*PAGE)
-    first_usable = F.min(F.when(F.isnotnull("records"), F.col("attempt"))).over(page)
-    needed = attempts.withColumn("first_usable", first_usable).where(
-        F.isnull("first_usable") | (F.col("attempt") <= F.col("first_usable"))
-    )
-    fetched = F.max("records").isNotNull()
-    return needed.groupBy(*PAGE).agg(
-        F.max("attempt").alias("attempts"),
-        page_outcome(fetched, F.max("attempt")).alias("outcome"),
-        F.max("records").alias("records"),
-        F.when(~fetched, F.max_by("error", "attempt")).alias("error"),
-        sum_or_zero(F.col("elapsed_ms")).alias("elapsed_ms"),
-    )
-
-
 def missing_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """The planned requests that have no usable response yet, and how far each has got."""
     attempts = responses.select(
@@ -68,7 +43,7 @@ def missing_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     reason = F.when(made == 0, "never_requested").when(made < MAX_ATTEMPTS, "interrupted")
     return (
         page_requests(runs)
-        .join(logged, list(PAGE), "left")
+        .join(logged, PAGE, "left")
         .where(~F.col("fetched").eqNullSafe(True))
         .withColumns({"attempts_made": made, "reason": reason.otherwise("exhausted")})
         .drop("attempts", "fetched")
@@ -110,11 +85,12 @@ def envelope_classes(responses: DataFrame) -> DataFrame:
 
 def delivery_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """For every valid run, what it asked for beside what it fetched and kept."""
-    pages = settle_pages(responses, ID_ONLY)
-    fetched = pages.groupBy("run_id").agg(
+    log = materialize(parse_log(responses, ID_ONLY).dropDuplicates(REQUEST), "ids")
+    outcomes = page_outcomes(log)
+    fetched = outcomes.groupBy("run_id").agg(
         F.count("records").alias("pages_fetched"), F.sum("records").alias("records_fetched")
     )
-    ids = kept_records(pages, runs).groupBy("run_id")
+    ids = kept_records(log, kept_pages(outcomes, runs)).groupBy("run_id")
     ids = ids.agg(F.count_distinct("id").alias("distinct_ids"))
     kept = F.least("total", "records_fetched")
     return (
@@ -142,7 +118,7 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     """
     bodies = responses.where(is_success()).select(*REQUEST, "http_status", "body")
     records = (
-        bodies.dropDuplicates(list(REQUEST))
+        bodies.dropDuplicates(REQUEST)
         .select("run_id", F.explode(usable_data(_ANY_OBJECT)).alias("record"))
         .where(F.isnotnull("record"))
     )

@@ -5,10 +5,11 @@ from pyspark.sql.types import StructType
 
 from veilmart.errors import MissingTableError
 from veilmart.sources.schemas import TABLES
-from veilmart.storage.table import Table, path_exists
+from veilmart.storage import Table
+from veilmart.storage.files import path_exists
 
 # A stream that starts on a large backlog works it off in batches of about this size.
-BYTES_PER_BATCH = "256g"
+BYTES_PER_BATCH = 256 * 2**30
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -21,8 +22,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several of a dataset's tables."""
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: str = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A dataset's table as a stream of its files, under its declared schema."""
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)

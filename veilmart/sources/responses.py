@@ -4,39 +4,41 @@ A response is usable if its HTTP status is 2xx and its body is a JSON object wit
 The body's own status and code play no part.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from veilmart.functions.json import json_integer, parse_object
+from veilmart.functions.numbers import sum_or_zero
 from veilmart.operators.quota import fill_quota
 from veilmart.sources.runs import valid_runs
 from veilmart.sources.schemas import DETAILS, struct
 from veilmart.sources.web import RetryPolicy
 
-PAGE = ("run_id", "page_no")
-REQUEST = (*PAGE, "attempt")
+PAGE = ["run_id", "page_no"]
+REQUEST = [*PAGE, "attempt"]
 MAX_ATTEMPTS = RetryPolicy().attempts
 
 # How much of each record to read. The id stays untyped until it is known to be an integer.
+NO_FIELDS = struct()
 ID_ONLY = struct(id=VariantType())
 WHOLE_RECORD = struct(ID_ONLY, DETAILS)
 
-# Records are counted off in blocks of 2**8 pages.
-_PAGE_BLOCK_BITS = 8
+# Records are counted off in blocks of 2**12 pages.
+_PAGE_BLOCK_BITS = 12
 
 
 def is_success() -> Column:
     """Whether the request was answered with a 2xx status."""
-    return F.col("http_status").between(200, 299).eqNullSafe(True)
+    return F.isnotnull("http_status") & F.col("http_status").between(200, 299)
 
 
-def envelope(record: DataType = ID_ONLY) -> Column:
+def envelope(record: DataType = NO_FIELDS) -> Column:
     """The body's ``code`` and ``data``; null unless the body is one whole JSON object."""
     return parse_object(F.col("body"), struct(code=VariantType(), data=ArrayType(record)))
 
 
-def usable_data(record: DataType = ID_ONLY) -> Column:
+def usable_data(record: DataType = NO_FIELDS) -> Column:
     """The ``data`` array of a usable response, else null. Other bodies are not even parsed."""
     return F.when(is_success(), envelope(record)["data"])
 
@@ -47,56 +49,64 @@ def failure_kind() -> Column:
     return by_status.otherwise("bad_body")
 
 
-def page_outcome(fetched: Column, attempts: Column) -> Column:
-    """``fetched``, ``failed`` once all attempts are spent, or else ``unfinished``."""
-    return F.when(fetched, "fetched").when(attempts >= MAX_ATTEMPTS, "failed").otherwise("unfinished")
+def parse_log(responses: DataFrame, record: DataType = NO_FIELDS) -> DataFrame:
+    """The log with each body replaced by its ``data``, and the ``error`` it means without any."""
+    return responses.select(
+        *REQUEST, "elapsed_ms", usable_data(record).alias("data"), failure_kind().alias("error")
+    )
 
 
-def settle_pages(responses: DataFrame, record: StructType = WHOLE_RECORD) -> DataFrame:
-    """One row per logged page, with the ``data`` of its lowest usable attempt and its ``outcome``.
+def page_outcomes(log: DataFrame) -> DataFrame:
+    """Each page of a parsed log after the retry rule: deciding attempt, outcome and time spent.
 
-    A page without one has null data, its highest attempt in ``attempts`` and that one's ``error``.
+    The deciding attempt is the lowest usable one, or else the highest. A page is ``fetched``,
+    ``failed`` once all attempts are spent, or else ``unfinished``.
     """
-    parsed = responses.dropna(subset=PAGE).select(
-        *REQUEST, usable_data(record).alias("data"), failure_kind().alias("error")
-    )
-    usable_attempt = F.when(F.isnotnull("data"), F.col("attempt"))
-    pages = parsed.groupBy(*PAGE).agg(
-        F.min_by("data", usable_attempt).alias("data"),
-        F.coalesce(F.min(usable_attempt), F.max("attempt")).alias("attempts"),
-        F.max_by("error", "attempt").alias("error"),
+    sizes = log.select(*REQUEST, "elapsed_ms", "error", F.array_size("data").alias("records"))
+    usable_attempt = F.when(F.isnotnull("records"), F.col("attempt"))
+    needed = (
+        sizes.distinct()
+        .withColumn("first_usable", F.min(usable_attempt).over(Window.partitionBy(*PAGE)))
+        .where(F.isnull("first_usable") | (F.col("attempt") <= F.col("first_usable")))
     )
-    return pages.withColumns(
-        {
-            "outcome": page_outcome(F.isnotnull("data"), F.col("attempts")),
-            "error": F.when(F.isnull("data"), F.col("error")),
-            "records": F.array_size("data"),
-        }
+    fetched, attempts = F.max("records").isNotNull(), F.max("attempt")
+    outcome = F.when(fetched, "fetched").when(attempts >= MAX_ATTEMPTS, "failed")
+    return needed.groupBy(*PAGE).agg(
+        attempts.alias("attempts"),
+        outcome.otherwise("unfinished").alias("outcome"),
+        F.max("records").alias("records"),
+        F.when(~fetched, F.max_by("error", "attempt")).alias("error"),
+        sum_or_zero(F.col("elapsed_ms")).alias("elapsed_ms"),
     )
 
 
-def unwrap(pages: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of ``data``: the ``keep`` columns, its place ``pos``, and its fields."""
-    fields = pages.schema["data"].dataType.elementType.names
-    elements = pages.select(*keep, F.posexplode("data").alias("pos", "record"))
-    records = elements.select(*keep, "pos", *[f"record.{name}" for name in fields])
-    return records.withColumn("id", json_integer(F.col("id")))
-
-
-def kept_records(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """The first ``total`` records of every valid run, by page and place, from settled pages.
+def kept_pages(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
+    """The responses that hold each valid run's first ``total`` records, and how many are ``taken``.
 
-    A lost or short page is made up for from later ones. The counting is done on page sizes alone;
-    the records stay where they are and only learn how many of them to keep.
+    A lost or short page is made up for from later ones. The counting needs page sizes alone.
     """
     quotas = valid_runs(runs).select("run_id", F.col("total").alias("quota"))
+    filled = outcomes.where(F.col("records") > 0)
     shares = fill_quota(
-        pages.select(*PAGE, "records").where(F.col("records") > 0),
+        filled.select(*PAGE, F.col("attempts").alias("attempt"), "records"),
         group=["run_id"],
         order=["page_no"],
         block=F.shiftright("page_no", _PAGE_BLOCK_BITS),
         size=F.col("records"),
         set_quota=lambda blocks: blocks.join(quotas, "run_id"),
     )
-    capped = pages.join(shares.select(*PAGE, "taken"), list(PAGE))
-    return unwrap(capped.withColumn("data", F.slice("data", 1, F.col("taken").cast("int"))), *PAGE)
+    return shares.select(*REQUEST, F.col("taken").cast("int"))
+
+
+def kept_records(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """The records taken from ``kept_pages``, out of a parsed log that has each request once."""
+    capped = log.join(pages, REQUEST).withColumn("data", F.slice("data", 1, F.col("taken")))
+    return unwrap(capped, *PAGE)
+
+
+def unwrap(log: DataFrame, *keep: str) -> DataFrame:
+    """One row per element of ``data``: the ``keep`` columns, its place ``pos``, and its fields."""
+    fields = log.schema["data"].dataType.elementType.names
+    elements = log.select(*keep, F.posexplode("data").alias("pos", "record"))
+    records = elements.select(*keep, "pos", *[f"record.{name}" for name in fields])
+    return records.withColumn("id", json_integer(F.col("id")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veilmart.errors import InvalidOptionsError
 from veilmart.functions.numbers import ceil_div
-from veilmart.operators.joins import shuffle_partitions
+from veilmart.operators.skew import shuffle_partitions
 
 # The options that the source accepts, and those in force when a run gives none.
 GENDERS = ("male", "female")

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 BOOLEAN, INT, LONG = BooleanType(), IntegerType(), LongType()
-TEXT, TIMESTAMP = StringType(), TimestampType()
+DOUBLE, TEXT, TIMESTAMP = DoubleType(), StringType(), TimestampType()
 
 
 def struct(*shapes: StructType, **fields: DataType) -> StructType:

@@ -1,7 +1,8 @@
 """Where jobs keep their tables and their intermediate results."""
 
+from veilmart.storage.changes import MergingTable, pass_on
 from veilmart.storage.scratch import cached, materialize
 from veilmart.storage.table import Table
 from veilmart.storage.workspace import Workspace
 
-__all__ = ["Table", "Workspace", "cached", "materialize"]
+__all__ = ["MergingTable", "Table", "Workspace", "cached", "materialize", "pass_on"]

@@ -1,149 +1,154 @@
-"""A Parquet table whose writes happen wholly or not at all."""
+"""A Parquet table whose writes count wholly or not at all, with an optional primary key."""
 
 from __future__ import annotations
 
-import re
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilmart.errors import MissingTableError
-
-_PART_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>whole|added)(?:-(?P<mark>\d+))?")
+from veilmart.operators.keys import require_primary_key, stored_among
+from veilmart.storage import files
 
 
 @dataclass(frozen=True)
-class Part:
-    """The folder of one write. ``mark`` is a number that the writer stored with it."""
+class Version:
+    """One state of a table. Number 0 is that of a table that does not exist.
+
+    ``base`` is a location that the table was copied from, ``folders`` are its own writes, and
+    ``mark`` is a number that the last writer left, such as a stream's batch id.
+    """
 
-    path: str
-    number: int
-    is_whole: bool
-    mark: int | None
+    number: int = 0
+    base: str | None = None
+    folders: Sequence[str] = ()
+    mark: int | None = None
+    schema: dict | None = None
 
 
 class Table:
-    """A folder with one numbered subfolder per write.
+    """Write, audit, publish: every write goes to a new folder, which a version file then lists.
 
-    A write counts once Spark has put ``_SUCCESS`` into its subfolder. The table's rows are those
-    of the last ``whole`` subfolder and the ``added`` ones after it. Nothing is overwritten, so a
-    failed write leaves the table as it was, and a job may read the table that it is replacing.
-    There must be only one writer at a time.
+    Nothing is overwritten or deleted, so a failed write leaves the table as it was, and a job may
+    read the table that it is replacing. There must be only one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        key: Sequence[str] = (),
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._written: list[Part] = []
-
-    def parts(self) -> list[Part]:
-        """The finished writes that make up the table now, oldest first."""
-        live: list[Part] = []
-        for part in reversed(self._all_parts()):
-            if path_exists(self.spark, f"{part.path}/_SUCCESS"):
-                live.append(part)
-                if part.is_whole:
-                    break
-        return live[::-1]
+        self.key = list(key)
+
+    def version(self) -> Version:
+        """The table's state as of now."""
+        number = files.count_entries(self.spark, f"{self.path}/versions")
+        if not number:
+            return Version()
+        return Version(number, **json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self.parts())
+        """Whether the table has been created or written."""
+        return self.version().number > 0
 
-    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
-        """The table's rows as of now, or only those of the given parts."""
-        paths = [part.path for part in (self.parts() if parts is None else parts)]
-        if not paths:
+    def read(self) -> DataFrame:
+        """The table's rows as of now."""
+        version = self.version()
+        if not version.number:
             raise MissingTableError(f"there is no table at {self.path}")
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*paths)
+        self.schema = self.schema or StructType.fromJson(version.schema)
+        return self._scan(version.folders, version.base)
 
-    def create(self) -> Table:
-        """Create the table, empty, unless it exists. It needs a declared schema."""
+    def last_write(self) -> DataFrame:
+        """The rows that the latest write brought."""
+        version = self.version()
+        self.schema = self.schema or StructType.fromJson(version.schema)
+        return self._scan(version.folders[-1:])
+
+    def create(self, copy_of: str | None = None) -> Table:
+        """Create the table under its declared schema, unless it exists.
+
+        It starts empty, or as a copy of the Parquet at ``copy_of``. A copy costs nothing, because
+        it shares those files until its rows are replaced; it never changes them.
+        """
         if not self.exists():
-            self._write_empty()
+            self._publish(Version(), copy_of, [])
         return self
 
     def clear(self) -> Table:
         """Empty the table if it exists."""
-        if self.exists():
-            self._write_empty()
+        version = self.version()
+        if version.number:
+            self.schema = self.schema or StructType.fromJson(version.schema)
+            self._publish(version, None, [])
         return self
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
-        """Add rows, and return them as read back."""
-        return self.read([self._write(rows, "added", mark)])
+        """Add rows and return them as read back. If any breaks the key, none is added."""
+        before = self.version()
+        folder = self._write(rows, before)
+        added = self._scan([folder])
+        if self.key:
+            keys = added.select(self.key)
+            stored = stored_among(self._scan(before.folders, before.base), keys, self.key)
+            require_primary_key(keys.unionByName(stored), self.key)
+        self._publish(before, before.base, [*before.folders, folder], mark)
+        return added
 
     def replace(
         self, rows: DataFrame, mark: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows`` the table's only rows, and return them as read back."""
-        previous = self.parts()
-        part = self._write(rows, "whole", mark, partition_by)
-        if previous:
-            self._remove_own_parts(before=previous[0].number)
-        return self.read([part])
+        """Make ``rows`` the only rows, unless they break the key, and return them as read back."""
+        before = self.version()
+        folder = self._write(rows, before, partition_by)
+        written = self._scan([folder])
+        if self.key:
+            require_primary_key(written, self.key)
+        self._publish(before, None, [folder], mark)
+        return written
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention policy to expire."""
-        live = self.parts()
-        newest = live[-1].number if live else 0
-        unused = set(self._all_parts()) - set(live)
-        return sorted(part.path for part in unused if part.number < newest)
-
-    def _write_empty(self) -> None:
-        schema = self.schema or self.read().schema
-        self.replace(self.spark.createDataFrame([], schema).limit(0))
-
-    def _write(
-        self, rows: DataFrame, kind: str, mark: int | None, partition_by: Sequence[str] = ()
-    ) -> Part:
-        self.schema = self.schema or rows.schema
-        number = 1 + max((part.number for part in self._all_parts()), default=0)
-        name = f"{number:010d}-{kind}" + ("" if mark is None else f"-{mark}")
-        part = Part(f"{self.path}/{name}", number, kind == "whole", mark)
-        columns = [rows[field.name].cast(field.dataType) for field in self.schema]
-        writer = rows.select(columns).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(part.path)
-        self._written.append(part)
-        return part
-
-    def _all_parts(self) -> list[Part]:
-        files, folder = _locate(self.spark, self.path)
-        if not files.exists(folder):
-            return []
-        names = sorted(entry.getPath().getName() for entry in files.listStatus(folder))
+        """Folders of replaced or failed writes, for a retention policy to expire."""
+        version = self.version()
         return [
-            Part(
-                path=f"{self.path}/{found.group()}",
-                number=int(found["number"]),
-                is_whole=found["kind"] == "whole",
-                mark=int(found["mark"]) if found["mark"] else None,
-            )
-            for found in map(_PART_NAME.fullmatch, names)
-            if found
+            self._data_folder(name)
+            for name in files.entry_names(self.spark, f"{self.path}/data")
+            if name not in version.folders and int(name.partition("-")[0]) <= version.number
         ]
 
-    def _remove_own_parts(self, before: int) -> None:
-        """Keep a long-running writer from piling up versions.
-
-        Only folders that this object wrote go, and the version just replaced stays for its readers.
-        """
-        for part in [part for part in self._written if part.number < before]:
-            files, folder = _locate(self.spark, part.path)
-            files.delete(folder, True)
-            self._written.remove(part)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    files, location = _locate(spark, path)
-    return files.exists(location)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    def _write(self, rows: DataFrame, before: Version, partition_by: Sequence[str] = ()) -> str:
+        self.schema = self.schema or rows.schema
+        folder = f"{before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
+        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        rows.select(columns).write.partitionBy(*partition_by).parquet(self._data_folder(folder))
+        return folder
+
+    def _scan(self, folders: Sequence[str], base: str | None = None) -> DataFrame:
+        paths = [*([base] if base else []), *map(self._data_folder, folders)]
+        if paths:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(1).select(nulls).limit(0)
+
+    def _publish(
+        self, before: Version, base: str | None, folders: list[str], mark: int | None = None
+    ) -> None:
+        state = {"base": base, "folders": folders, "mark": mark, "schema": self.schema.jsonValue()}
+        target = self._version_file(before.number + 1)
+        files.publish_text(self.spark, target, json.dumps(state), drafts=self.path)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
+    def _data_folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"

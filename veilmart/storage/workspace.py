@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from veilmart.storage.files import entry_names
 from veilmart.storage.scratch import new_folder
 from veilmart.storage.table import Table
 
@@ -25,6 +28,11 @@ class Workspace:
         """Where something of this name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | None = None) -> Table:
+    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), schema)
+        return Table(self.spark, self.path(name), schema, key)
+
+    def superseded(self) -> list[str]:
+        """The folders that none of the workspace's tables reads any more."""
+        names = entry_names(self.spark, self.root)
+        return [folder for name in names for folder in self.table(name).superseded()]
