@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_same, run_sql
 from veilmart.catalog import all_queries
+from veilmart.errors import EmptyInputError
 
 QUERIES = all_queries()
 
@@ -25,6 +26,7 @@ WITHOUT_SQL = {
     "learn_duplicate_match",
     "detect_anomalous_loads",
 }
+REFUSE_EMPTY_INPUT = {"load_masked_persons"}
 SPLIT_HOT_KEYS = ["ingest_persons", "person_history", "strict_load_check"]
 
 
@@ -38,9 +40,12 @@ def test_only_queries_with_an_open_result_lack_sql():
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_of(name))
-    assert_same(QUERIES[name](spark, data_dir), expected)
+def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
+    if data_dir == empty_dir and name in REFUSE_EMPTY_INPUT:
+        with pytest.raises(EmptyInputError):
+            QUERIES[name](spark, data_dir)
+    else:
+        assert_same(QUERIES[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
 
 
 @pytest.mark.parametrize("name", SPLIT_HOT_KEYS)
