@@ -1,9 +1,9 @@
-"""A dataset of little but edge cases. All values, and the broken bodies, are made up for the tests."""
+"""A dataset of little but edge cases. Its values and broken bodies are made up for the tests."""
 
 import json
 import random
 
-from tests.rows import at, body, landed, person, record, response, run
+from tests.rows import at, body, landed, pair, person, record, response, run
 
 IDS = [None, -5, 0, 2**31 - 1, 2**31, -(2**31) - 1, 2**63 - 1, *[1] * 20, *range(2, 60)]
 AGES = [None, -3, 0, 9, 17, 18, 20, 21, 30, 31, 40, 41, 50, 51, 59, 60, 61, 80, 81, 130]
@@ -54,7 +54,7 @@ def awkward_tables(seed=0):
         "raw_persons": _with_copies(rng, records),
         "persons": [_person(rng, id) for id in [-5, 1, 2**31, *range(40, 600)]],
         "match_labels": [
-            {"pair_id": n, "seq_a": a, "seq_b": rng.choice(seqs), "same_person": rng.choice(verdicts)}
+            pair(n, a, rng.choice(seqs), rng.choice(verdicts))
             for n, a in enumerate(seqs[-100:] + seqs[:1] * 50, start=-20)
         ],
     }

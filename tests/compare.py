@@ -1,5 +1,7 @@
 """Comparing results, whatever the order of their rows."""
 
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from veilmart.catalog import all_queries
 from veilmart.sources.schemas import TABLES
 
 
@@ -20,10 +23,40 @@ def run_sql(data_dir, sql):
         return pa.table(connection.sql(sql))
 
 
+def sql_of(name):
+    """The SQL that stands beside a query, or None."""
+    module = all_queries()[name].__module__.replace(".queries", ".sql")
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
 def input_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
+def distinct_records(data_dir):
+    """The landed records by ``seq``."""
+    return {row["seq"]: row for row in input_rows(data_dir, "raw_persons")}
+
+
+def staged_persons(data_dir):
+    return [row for row in input_rows(data_dir, "persons") if 18 <= (row["age"] or 0) <= 80]
+
+
+def provider_of(email):
+    return None if email is None else (email + "@").split("@")[1]
+
+
+def components_of(edges):
+    """The sets of connected vertices, by merging the smaller set into the larger."""
+    group_of = {}
+    for ends in edges:
+        small, large = sorted((group_of.setdefault(end, {end}) for end in ends), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return list({id(group): group for group in group_of.values()}.values())
+
+
 def tuples(frame, *columns):
     """The frame's rows as a sorted list of plain tuples."""
     rows = (frame.select(*columns) if columns else frame).collect()

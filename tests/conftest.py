@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -7,7 +8,7 @@ from tests.awkward import awkward_tables
 from tests.rows import write_dataset
 from veilmart import build_session
 from veilmart.operators import skew
-from veilmart.storage import Workspace
+from veilmart.storage import Workspace, files
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that a result which depends on the session's zone shows.
@@ -38,6 +40,39 @@ def small_keys_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
 
 
+@pytest.fixture
+def nothing_is_small(spark):
+    """Plan as for tables that are too large to broadcast and too large to merge partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Make the next write to a table fail after its files are written, as if the job had died."""
+    publish = files.publish_text
+
+    def arm(table_name):
+        def publish_or_stop(spark, path, text, drafts):
+            if drafts.endswith(f"/{table_name}") and json.loads(text)["folders"]:
+                monkeypatch.setattr(files, "publish_text", publish)
+                raise InterruptedError("the job was stopped")
+            publish(spark, path, text, drafts)
+
+        monkeypatch.setattr(files, "publish_text", publish_or_stop)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def example_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -79,6 +79,10 @@ def person(id, age=34, email_provider="gmail.example", country="Germany", **fiel
     }
 
 
+def pair(pair_id, seq_a, seq_b, same_person=None):
+    return {"pair_id": pair_id, "seq_a": seq_a, "seq_b": seq_b, "same_person": same_person}
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 
@@ -88,10 +92,11 @@ def frame(spark, name, rows):
 
 
 def deliver(data_dir, name, rows):
-    """Add one more file to a dataset's table."""
+    """Add one more file to a dataset's table. A running stream sees it only once it is whole."""
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def write_dataset(data_dir, **tables):

@@ -1,11 +1,8 @@
 """Every query that SQL can state returns what its SQL returns, on ordinary, awkward and no data."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, run_sql, sql_of
 from veilmart.catalog import all_queries
 from veilmart.errors import EmptyInputError
 
@@ -15,6 +12,7 @@ QUERIES = all_queries()
 WITHOUT_SQL = {
     "dedupe_by_content_key",
     "identity_clusters",
+    "spelling_variants",
     "stream_dedupe_load",
     "approx_uniqueness",
     "approx_distinct_ids_rollup",
@@ -27,12 +25,7 @@ WITHOUT_SQL = {
     "detect_anomalous_loads",
 }
 REFUSE_EMPTY_INPUT = {"load_masked_persons"}
-SPLIT_HOT_KEYS = ["ingest_persons", "person_history", "strict_load_check"]
-
-
-def sql_of(name):
-    module = QUERIES[name].__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+SPLIT_HOT_KEYS = ["ingest_persons", "person_history", "provider_switches", "strict_load_check"]
 
 
 def test_only_queries_with_an_open_result_lack_sql():

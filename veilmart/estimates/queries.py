@@ -15,10 +15,13 @@ def approx_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.field_uniqueness(read_table(spark, data_dir, "raw_persons"))
 
 
-def approx_distinct_ids_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_ids_rollup(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Distinct persons delivered per day, per month and overall, from stored daily sketches."""
+    workspace = workspace or Workspace.fresh(spark, "sketches")
     sketches = distinct.daily_id_sketches(read_table(spark, data_dir, "raw_persons"))
-    stored = Workspace.fresh(spark, "sketches").table("daily_id_sketches").replace(sketches)
+    stored = workspace.table("daily_id_sketches").replace(sketches)
     return distinct.distinct_ids_by_period(stored)
 
 
@@ -32,9 +35,11 @@ def approx_frequent_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.frequent_providers(read_table(spark, data_dir, "persons"))
 
 
-def approx_key_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_key_precheck(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Screen the landed ids against a compact summary of the stored ones."""
-    workspace = Workspace.fresh(spark, "precheck")
+    workspace = workspace or Workspace.fresh(spark, "precheck")
     store_key_filter(workspace, read_table(spark, data_dir, "persons"))
     return screen_ids(workspace, read_table(spark, data_dir, "raw_persons"))
 

@@ -24,6 +24,11 @@ def masked_zipcode(zipcode: Column) -> Column:
     return F.concat_ws("", F.substring(zipcode, 1, ZIPCODE_KEPT), F.lit(ZIPCODE_STARS))
 
 
+def constant_masks() -> dict[str, Column]:
+    """The columns of the persons table that are the same for everybody."""
+    return {name: F.lit(STARS) for name in STARRED_COLUMNS} | {"location_masked": F.lit(True)}
+
+
 def mask_checks() -> dict[str, Column]:
     """For each masked column of the persons table, whether it is masked. Null never is."""
     zipcode = F.col("masked_zipcode")

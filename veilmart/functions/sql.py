@@ -17,7 +17,7 @@ PROVIDER = "CASE WHEN email IS NOT NULL THEN split_part(email, '@', 2) END"
 
 IS_GMAIL = f"(email_provider = '{EXAMPLE_SETTINGS.provider}')"
 IN_COUNTRY = f"(country = '{EXAMPLE_SETTINGS.country}')"
-GOOD_PROVIDER = r"coalesce(regexp_full_match(email_provider, '[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}'), false)"
+GOOD_PROVIDER = r"(regexp_full_match(email_provider, '[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}') IS TRUE)"
 GOOD_COUNTRY = "coalesce(NOT regexp_full_match(country, '[0-9]*'), false)"
 
 MASK_CHECKS = {

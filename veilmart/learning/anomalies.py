@@ -41,7 +41,8 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     traits = faults | {"provider_mix": email_provider(F.col("email")) == settings.provider}
     rows = each_once(records, "load_id", *[trait.alias(name) for name, trait in traits.items()])
     counts = [F.count_if(name).alias(name) for name in traits]
-    loads = materialize(rows.groupBy("load_id").agg(F.count("*").alias("records"), *counts), "loads")
+    loads = rows.groupBy("load_id").agg(F.count("*").alias("records"), *counts)
+    loads = materialize(loads, "loads")
 
     size = F.col("records")
     rates = loads.agg(*[F.avg(F.col(name) / size) for name in traits]).first()
@@ -50,7 +51,8 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     loads = loads.withColumns(signals)
 
     deviations = {}
-    for name, quartiles in zip(signals, loads.approxQuantile(list(signals), [0.25, 0.5, 0.75], 1e-4)):
+    spreads = loads.approxQuantile(list(signals), [0.25, 0.5, 0.75], relativeError=1e-4)
+    for name, quartiles in zip(signals, spreads):
         low, middle, high = quartiles or (0.0, 0.0, 0.0)
         deviation = (F.col(name) - middle) / max((high - low) / _NORMAL_QUARTILE_RANGE, 1.0)
         deviations[name] = F.least(deviation, F.col(name)) if name in faults else F.abs(deviation)

@@ -15,7 +15,7 @@ DIALLING_PREFIX = 6
 
 
 def clues() -> Column:
-    """An array of what a record says about its country. Hashing keeps the model free of addresses."""
+    """What a record says about its country, hashed so that the model holds no addresses."""
     values = {
         "city": F.lower(F.trim("address.city")),
         "zipcode": F.substring("address.zipcode", 1, 2),
@@ -54,7 +54,7 @@ def propose_countries(records: DataFrame) -> DataFrame:
 
     asked = examples.where(F.col("split") != "train")
     asked = asked.select("seq", "split", F.explode("clues").alias("clue"))
-    answers = salted_join(asked, rules, ["clue"], "left").groupBy("seq", "split")
+    answers = salted_join(asked, rules, ["clue"], "left", spread_by="seq").groupBy("seq", "split")
     return answers.agg(F.max(F.struct("confidence", "country")).alias("best")).select(
         "seq",
         "split",

@@ -38,12 +38,14 @@ def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose two records exist, with a level of agreement in each compared field."""
     fields = compared_fields()
     wanted = pairs.select(F.explode(F.array("seq_a", "seq_b")).alias("seq")).distinct()
-    sides = each_once(records, *[value.alias(name) for name, value in fields.items()])
-    sides = sides.join(wanted, "seq", "left_semi").select("seq", F.struct(*fields))
+    paired = salted_join(records, wanted, ["seq"], "left_semi", spread_by="seq")
+    sides = each_once(paired, *[value.alias(name) for name, value in fields.items()])
+    sides = materialize(sides, "sides").select("seq", F.struct(*fields))
     joined = pairs
     for side in ("a", "b"):
         key = f"seq_{side}"
-        joined = salted_join(joined, sides.toDF(key, side), [key], hot=hot_keys(pairs, [key]))
+        hot = hot_keys(pairs, [key])
+        joined = salted_join(joined, sides.toDF(key, side), [key], spread_by="pair_id", hot=hot)
     levels = [_agreement(F.col("a")[name], F.col("b")[name]).alias(name) for name in fields]
     return joined.select("pair_id", "same_person", *levels)
 

@@ -21,7 +21,8 @@ def provider_propensity(persons: DataFrame, settings: Settings) -> DataFrame:
     Newton step away from the curve, so a rare or unseen country stays close to it.
     """
     unknown = F.coalesce("email_provider", F.lit("")) == ""
-    staged = stage(persons, "id", "age").withColumn("split", split_of(F.col("id"), unknown, "unknown"))
+    split = split_of(F.col("id"), unknown, "unknown")
+    staged = stage(persons, "id", "age").withColumn("split", split)
     training = staged.where(F.col("split") == "train")
     cells = training.groupBy("country", "age", uses_provider(settings).alias("label")).count()
     cells = materialize(cells, "cells")
@@ -31,9 +32,10 @@ def provider_propensity(persons: DataFrame, settings: Settings) -> DataFrame:
     expected, count = probability(curve), F.col("count")
     surplus = F.sum(count * (F.col("label").cast("int") - expected))
     information = F.sum(count * expected * (1 - expected))
-    effects = cells.groupBy("country").agg((surplus / (information + COUNTRY_SHRINKAGE)).alias("effect"))
+    effect = surplus / (information + COUNTRY_SHRINKAGE)
+    effects = cells.groupBy("country").agg(effect.alias("effect"))
 
-    scored = salted_join(staged, effects, ["country"], "left", null_safe=True)
+    scored = salted_join(staged, effects, ["country"], "left", spread_by="id", null_safe=True)
     log_odds = curve + F.coalesce("effect", F.lit(0.0))
     return scored.select("id", "split", probability(log_odds).alias("probability"))
 

@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,15 +47,19 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, Column]) -> Logisti
     """
     vector = F.array(*[feature.cast("double") for feature in features.values()])
     observed = examples.select(vector.alias("features"), "label", F.col("count").cast("double"))
-    # Half an example of either label keeps the fit finite when only one label occurs, or none.
-    origin = F.array_repeat(F.lit(0.0), len(features))
-    prior = [{"features": origin, "label": label, "count": 0.5} for label in (False, True)]
+    # A fraction of an example of either label, at all zeros and at all ones, keeps the fit finite
+    # and unique even when a label or a feature never occurs.
+    prior = [
+        {"features": F.array_repeat(F.lit(value), len(features)), "label": label, "count": 0.25}
+        for value in (0.0, 1.0)
+        for label in (False, True)
+    ]
     prior = examples.sparkSession.range(1, numPartitions=1).select(as_rows(prior))
     rows = observed.unionByName(prior).withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("label").cast("double")}
     )
-    solver = LogisticRegression(
-        weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-4
-    )
-    fitted = solver.fit(rows)
-    return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    fitted = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-3
+    ).fit(rows)
+    weights = fitted.coefficients.toArray().tolist()
+    return LogisticModel(fitted.intercept, dict(zip(features, weights)))

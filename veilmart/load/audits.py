@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from veilmart.functions import ages
 from veilmart.functions.numbers import share, sum_or_zero
-from veilmart.load.masking import record_age
+from veilmart.load.masking import as_persons, record_age
+from veilmart.load.persons import latest_essentials
 from veilmart.load.screening import each_once, exceeds_32_bits
 from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import as_rows
 from veilmart.operators.skew import hot_keys
+from veilmart.sources.schemas import PERSONS
 
 
 def strict_verdicts(records: DataFrame, persons: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def strict_verdicts(records: DataFrame, persons: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.count_if("bad").alias("bad"))
     )
     stored = persons.select("id", F.lit(True).alias("stored"))
-    checked = salted_join(ids, stored, ["id"], "left", hot=hot_keys(records, ["id"]))
+    hot = hot_keys(records, ["id"])
+    checked = salted_join(ids, stored, ["id"], "left", spread_by="load_id", hot=hot)
     faults = {
         "null_ids": sum_or_zero(F.when(F.isnull("id"), F.col("records"))),
         "out_of_range_ids": F.count_if(exceeds_32_bits(F.col("id"))),
@@ -41,6 +44,29 @@ def strict_verdicts(records: DataFrame, persons: DataFrame) -> DataFrame:
     return loads.withColumn("accepted", F.greatest(*faults) == 0)
 
 
+def merge_effects(records: DataFrame, persons: DataFrame, as_of: date) -> DataFrame:
+    """For each column, what merging the newest records would do to the persons already stored.
+
+    A merge replaces whole rows, so a value that the newest record lacks is ``blanked``.
+    """
+    columns = PERSONS.names[1:]
+    stored = persons.select("id", F.struct(*columns).alias("old"))
+    delivered = as_persons(latest_essentials(records, as_of))
+
+    def effects(name: str) -> Column:
+        old, new = F.col("old")[name], F.col(name)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(old.eqNullSafe(new)).alias("unchanged"),
+            F.count_if(old != new).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("blanked"),
+        )
+
+    counted = stored.join(delivered, "id").agg(F.array(*map(effects, columns)).alias("effects"))
+    return counted.select(F.inline("effects"))
+
+
 def funnel(records: DataFrame, as_of: date) -> DataFrame:
     """How many landed rows each rule on the way to staging removes, and how many arrive."""
     bad = ages.is_bad_birthday(F.col("birthday")).alias("bad")

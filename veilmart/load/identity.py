@@ -8,6 +8,8 @@ from veilmart.load.screening import each_once
 from veilmart.operators.components import connected_components
 from veilmart.operators.dedupe import first_per_key
 from veilmart.operators.joins import salted_join
+from veilmart.operators.reshape import stack
+from veilmart.operators.skew import largest_keys
 from veilmart.sources.schemas import DETAILS
 from veilmart.storage import materialize
 
@@ -50,37 +52,56 @@ def id_collisions(records: DataFrame) -> DataFrame:
 def contact_clusters(records: DataFrame) -> DataFrame:
     """Each record's cluster: all records that a chain of shared emails or phones joins it to.
 
-    A cluster is named by its lowest ``seq``. Records that share nothing, which most do, skip the
-    graph work and are clusters of one.
+    A cluster is named by its lowest ``seq``. Only records that tie two shared contacts together
+    take part in the graph work; the others just follow their anchor, or are clusters of one.
     """
-    everyone = each_once(records, "id")
-    components = connected_components(_contact_links(records)).withColumnRenamed("vertex", "seq")
-    linked = materialize(everyone.join(components, "seq"), "linked")
-    clusters = linked.groupBy("component").agg(
+    anchored = materialize(_anchors(records), "anchors")
+    alone = anchored.where(F.isnull("anchor")).select(
+        "seq",
+        F.col("seq").alias("cluster_seq"),
+        F.lit(1).cast("long").alias("cluster_size"),
+        F.isnotnull("id").cast("long").alias("cluster_ids"),
+    )
+    linked = anchored.where(F.isnotnull("anchor"))
+    components = connected_components(linked.select("anchor", "other_anchor").toDF("a", "b"))
+    components = components.withColumnRenamed("vertex", "anchor")
+    members = salted_join(linked, components, ["anchor"], "left", spread_by="seq")
+    members = members.select("seq", "id", F.coalesce("component", "anchor").alias("component"))
+    members = materialize(members, "members")
+    clusters = members.groupBy("component").agg(
         F.min("seq").alias("cluster_seq"),
         F.count("*").alias("cluster_size"),
         F.count_distinct("id").alias("cluster_ids"),
     )
-    members = salted_join(linked.drop("id"), clusters, ["component"])
-    return everyone.join(members, "seq", "left").select(
-        "seq",
-        F.coalesce("cluster_seq", "seq").alias("cluster_seq"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        F.coalesce("cluster_ids", F.isnotnull("id").cast("long")).alias("cluster_ids"),
-    )
+    together = salted_join(members.drop("id"), clusters, ["component"], spread_by="seq")
+    return alone.unionByName(together.drop("component"))
 
 
 def _identities(records: DataFrame) -> DataFrame:
-    distinct = records.select(*IDENTITY, "seq").distinct().groupBy(*IDENTITY)
+    distinct = each_once(records, *IDENTITY).groupBy(*IDENTITY)
     return distinct.agg(F.min("seq").alias("first_seq"), F.count("*").alias("records"))
 
 
-def _contact_links(records: DataFrame) -> DataFrame:
-    """An edge from every record to the first one with the same contact: a star, not all pairs."""
+def _anchors(records: DataFrame) -> DataFrame:
+    """Each record once, with the anchors of its shared contacts; null if it shares none.
+
+    A contact's anchor is the first record that has it. Linking to that makes a star, not all pairs.
+    """
     # Only an email has an '@', so one column can hold both kinds.
     both = F.array(comparable_email(F.col("email")), comparable_phone(F.col("phone")))
-    contacts = records.select(F.col("seq").alias("a"), F.explode(both).alias("contact")).dropna()
-    spans = contacts.groupBy("contact").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    shared = spans.where(F.col("b") < F.col("last")).drop("last")
-    links = salted_join(contacts, shared, ["contact"])
-    return links.where(F.col("a") != F.col("b")).select("a", "b")
+    contacts = records.select("seq", F.explode(both).alias("contact")).dropna()
+    holders = contacts.groupBy("contact").agg(
+        F.min("seq").alias("anchor"), F.max("seq").alias("last"), F.count("*").alias("rows")
+    )
+    shared = materialize(holders.where(F.col("anchor") < F.col("last")).drop("last"), "contacts")
+    hot = largest_keys(shared, ["contact"], "rows")
+    links = salted_join(contacts, shared.drop("rows"), ["contact"], spread_by="seq", hot=hot)
+    return (
+        stack([records.select("seq", "id"), links.drop("contact")])
+        .groupBy("seq")
+        .agg(
+            F.max("id").alias("id"),
+            F.min("anchor").alias("anchor"),
+            F.max("anchor").alias("other_anchor"),
+        )
+    )

@@ -14,14 +14,12 @@ COUNTRY_FOLDERS = 32
 def publish_by_country(workspace: Workspace, persons: DataFrame) -> DataFrame:
     """Replace the table ``persons_by_country``, and return its rows as read back.
 
-    Rebalancing spreads a large country over many files. Sorted files let Parquet's statistics
-    skip most of a folder.
+    Ranges that end in the id spread even the largest country evenly over the tasks. The files
+    come out sorted, so Parquet's statistics let a lookup skip most of a folder.
     """
-    arranged = (
-        persons.withColumn("folder", _folder_of(F.col("country")))
-        .hint("rebalance", "folder")
-        .sortWithinPartitions("folder", "country", "email_provider", "age_group")
-    )
+    order = ["folder", "country", "email_provider", "age_group", "id"]
+    placed = persons.withColumn("folder", _folder_of(F.col("country")))
+    arranged = placed.repartitionByRange(*order).sortWithinPartitions(*order[:-1])
     return _table(workspace).replace(arranged, partition_by=["folder"]).drop("folder")
 
 

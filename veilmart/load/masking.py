@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.functions.ages import age_by_year, birth_date, stored_label
-from veilmart.functions.masks import STARRED_COLUMNS, STARS, email_provider, masked_zipcode
+from veilmart.functions.masks import constant_masks, email_provider, masked_zipcode
 from veilmart.sources.schemas import PERSONS
 
 
@@ -34,8 +34,7 @@ def essentials(records: DataFrame, as_of: date, *keep: str | Column) -> DataFram
 
 def as_persons(rows: DataFrame, *keep: str) -> DataFrame:
     """The ``keep`` columns and the eleven of the persons table, from ``essentials``."""
-    constants = {name: F.lit(STARS) for name in STARRED_COLUMNS} | {"location_masked": F.lit(True)}
-    filled = rows.withColumns({"age_group": stored_label(F.col("age")), **constants})
+    filled = rows.withColumns({"age_group": stored_label(F.col("age")), **constant_masks()})
     return filled.select(*keep, *PERSONS.names)
 
 

@@ -36,10 +36,9 @@ def first_essentials(records: DataFrame, as_of: date, *order: str) -> DataFrame:
     return first_per_key(essentials(records.where(is_loadable()), as_of, *order), ["id"], order)
 
 
-def latest_persons(records: DataFrame, as_of: date) -> DataFrame:
-    """Each id's newest loadable record, masked, with its ``fetched_at`` and ``seq``."""
-    narrow = essentials(records.where(is_loadable()), as_of, *RECENCY)
-    return as_persons(last_per_key(narrow, ["id"], RECENCY), *RECENCY)
+def latest_essentials(records: DataFrame, as_of: date) -> DataFrame:
+    """What masking leaves of each id's newest loadable record, with its ``RECENCY`` columns."""
+    return last_per_key(essentials(records.where(is_loadable()), as_of, *RECENCY), ["id"], RECENCY)
 
 
 def load_all(workspace: Workspace, records: DataFrame, as_of: date) -> DataFrame:
@@ -77,7 +76,7 @@ def upsert(workspace: Workspace, records: DataFrame, as_of: date) -> DataFrame:
     """
     values = F.struct(*PERSONS.names[1:])
     stored = persons_table(workspace).create().read().select("id", values.alias("old"))
-    delivered = latest_persons(records, as_of).select("id", values.alias("new"))
+    delivered = as_persons(latest_essentials(records, as_of)).select("id", values.alias("new"))
     action = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "kept")

@@ -21,26 +21,36 @@ def mask_records(
     return mask(read_table(spark, data_dir, "raw_persons"), settings.as_of, "seq")
 
 
-def quarantine_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_raw_records(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Set records that would break the load or the not-null tests apart, with every reason."""
+    workspace = workspace or Workspace.fresh(spark, "screening")
     records = read_table(spark, data_dir, "raw_persons")
-    faulty = quarantine(Workspace.fresh(spark, "screening"), records)
+    faulty = quarantine(workspace, records)
     return faulty.select("seq", "load_id", "id", "reasons", "blocks_load")
 
 
 def load_masked_persons(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Load all landed records into a new masked table, in which each id's first record wins."""
+    workspace = workspace or Workspace.fresh(spark, "load")
     records = read_table(spark, data_dir, "raw_persons")
-    return load_all(Workspace.fresh(spark, "load"), records, settings.as_of)
+    return load_all(workspace, records, settings.as_of)
 
 
 def append_new_persons(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Add the landed ids that are not stored yet; ``inserted`` marks them in the whole table."""
-    workspace = Workspace.fresh(spark, "append")
+    workspace = workspace or Workspace.fresh(spark, "append")
     stored = persons_table(workspace).create(copy_of=table_location(data_dir, "persons")).read()
     added = append_new(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
     stored = stored.withColumn("inserted", F.lit(False))
@@ -48,24 +58,41 @@ def append_new_persons(
 
 
 def upsert_persons(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Merge each id's newest landed record into the table, and say what happened to each row."""
-    workspace = Workspace.fresh(spark, "upsert")
+    workspace = workspace or Workspace.fresh(spark, "upsert")
     persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
     return upsert(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
 
 
-def person_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_preview(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+) -> DataFrame:
+    """A dry run of the merge: how many stored values of each column it would change or wipe."""
+    records = read_table(spark, data_dir, "raw_persons")
+    return audits.merge_effects(records, read_table(spark, data_dir, "persons"), settings.as_of)
+
+
+def person_history(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Write each id's provider, country and masked zipcode as versions with validity periods."""
+    workspace = workspace or Workspace.fresh(spark, "history")
     versions = person_versions(read_table(spark, data_dir, "raw_persons"))
-    return Workspace.fresh(spark, "history").table("person_history").replace(versions)
+    return workspace.table("person_history").replace(versions)
 
 
-def publish_persons_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_persons_by_country(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Write the persons table for lookups by country, and sum up each country as read back."""
+    workspace = workspace or Workspace.fresh(spark, "publish")
     persons = read_table(spark, data_dir, "persons")
-    return country_figures(publish_by_country(Workspace.fresh(spark, "publish"), persons))
+    return country_figures(publish_by_country(workspace, persons))
 
 
 def dedupe_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from veilmart.storage import Workspace
 
 def each_once(records: DataFrame, *columns: str | Column) -> DataFrame:
     """``seq`` and the given columns, or else all, of every landed record without its copies."""
-    return (records.select("seq", *columns) if columns else records).dropDuplicates(["seq"])
+    return (records.select("seq", *columns) if columns else records).distinct()
 
 
 def load_blockers() -> dict[str, Column]:

@@ -11,6 +11,7 @@ from veilmart.functions.sql import (
     count_where,
     share,
 )
+from veilmart.sources.schemas import PERSONS
 
 MASKED = f"""id, {AGE} AS age,
     CASE WHEN age >= 60 THEN '[60+]' ELSE '[' || age || '-' || (age + 9) || ']' END AS age_group,
@@ -56,11 +57,25 @@ SELECT *, CASE WHEN id IN (SELECT id FROM same) THEN 'unchanged'
                WHEN id IN (SELECT id FROM persons) THEN 'updated' ELSE 'inserted' END
 FROM delivered"""
 
+UPSERT_PREVIEW = f"""
+WITH {RECORDS},
+cells AS (
+    SELECT unnest({PERSONS.names[1:]}) AS column_name,
+           unnest([{", ".join(f"persons.{name}::VARCHAR" for name in PERSONS.names[1:])}]) AS old,
+           unnest([{", ".join(f"latest.{name}::VARCHAR" for name in PERSONS.names[1:])}]) AS new, id
+    FROM persons JOIN latest USING (id))
+SELECT column_name, count(id) FILTER (old IS NOT DISTINCT FROM new) AS unchanged,
+       {count_where("old <> new")} AS changed, count(new) FILTER (old IS NULL) AS filled,
+       count(old) FILTER (new IS NULL) AS blanked
+FROM (SELECT unnest({PERSONS.names[1:]}) AS column_name) LEFT JOIN cells USING (column_name)
+GROUP BY column_name"""
+
 PERSON_HISTORY = f"""
 WITH {RECORDS},
 steps AS (
     SELECT *, [email_provider, country, masked_zipcode] AS state,
-           state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at, seq) AS starts
+           state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at, seq)
+               AS starts
     FROM masked WHERE id IS NOT NULL),
 numbered AS (
     SELECT *, {count_where("starts")} OVER (PARTITION BY id ORDER BY fetched_at, seq) AS version

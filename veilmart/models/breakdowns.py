@@ -1,16 +1,11 @@
-"""Provider usage beyond the marts' fixed country and bucket: for every group, and over time."""
+"""Provider usage beyond the marts' fixed provider, country and bucket."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.functions.ages import is_staged_age
 from veilmart.functions.numbers import percentage, sum_or_zero
-from veilmart.functions.periods import utc_month
-from veilmart.load.masking import essentials
-from veilmart.load.screening import is_loadable
 from veilmart.models.marts import TOP_RANKS
-from veilmart.models.staging import usage_by, uses_provider, with_percentage
-from veilmart.operators.dedupe import first_per_key
+from veilmart.models.staging import USAGE_COUNTS, usage_by, with_percentage
 from veilmart.operators.joins import join_null_safe
 from veilmart.operators.ranking import top_ranks
 from veilmart.operators.reshape import stack
@@ -20,7 +15,7 @@ from veilmart.settings import Settings
 def usage_cube(staged: DataFrame, settings: Settings) -> DataFrame:
     """Usage per country and age bucket, per country, per bucket, and overall, told by ``level``."""
     cells = usage_by(staged, settings, "country", "age_group")
-    counts = [sum_or_zero(F.col(name)).alias(name) for name in ("total_users", "gmail_users")]
+    counts = [sum_or_zero(F.col(name)).alias(name) for name in USAGE_COUNTS]
     level = F.when(F.grouping("country") == 1, "age").when(F.grouping("age_group") == 1, "country")
     sets = [("country", "age_group"), ("country",), ("age_group",)]
     groups = cells.groupingSets(sets, "country", "age_group")
@@ -36,29 +31,7 @@ def leading_providers(staged: DataFrame, ranks: int = TOP_RANKS) -> DataFrame:
     totals = counts.groupBy("country").agg(F.sum("users").alias("total"))
     # Blanking the count, unlike filtering by provider, lets both branches share one scan.
     named = counts.withColumn("users", F.when(F.col("email_provider") != "", F.col("users")))
-    leaders = top_ranks(named.where(F.isnotnull("users")), "users", ranks, ["country"])
+    leaders = top_ranks(named, "users", ranks, ["country"])
     return join_null_safe(leaders, totals, ["country"]).select(
         *leaders.columns, percentage(F.col("users"), F.col("total")).alias("percentage")
     )
-
-
-def adoption_by_month(records: DataFrame, settings: Settings) -> DataFrame:
-    """The provider's share of the adults first delivered in each month, per gender.
-
-    ``cumulative_percentage`` covers that month and all before it.
-    """
-    month = utc_month(F.col("fetched_at")).alias("month")
-    narrow = essentials(records.where(is_loadable()), settings.as_of, "seq", "gender", month)
-    narrow = narrow.select("id", "seq", "gender", "month", "age", uses_provider(settings).alias("uses"))
-    months = (
-        first_per_key(narrow, ["id"], ["seq"])
-        .where(is_staged_age(F.col("age")))
-        .groupBy("gender", "month")
-        .agg(F.count("*").alias("new_persons"), F.count_if("uses").alias("gmail_users"))
-    )
-    users, persons = F.col("gmail_users"), F.col("new_persons")
-    so_far = Window.partitionBy("gender").orderBy("month")
-    cumulative = percentage(F.sum(users).over(so_far), F.sum(persons).over(so_far))
-    return months.withColumns(
-        {"gmail_percentage": percentage(users, persons), "cumulative_percentage": cumulative}
-    )

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.load.persons import RECENCY, latest_persons, live_persons
-from veilmart.models.staging import stage, usage_by, uses_provider
-from veilmart.operators.reshape import as_rows
+from veilmart.load.masking import as_persons
+from veilmart.load.persons import RECENCY, latest_essentials, live_persons
+from veilmart.models.staging import COUNTED_FIELDS, USAGE_COUNTS, stage, usage_by, usage_changes
 from veilmart.settings import Settings
-from veilmart.storage import Workspace, cached, pass_on
-
-_COUNTED = ("age", "email_provider", "country")
+from veilmart.storage import Workspace, materialize, pass_on
 
 
 class CountryCounts:
@@ -19,7 +17,9 @@ class CountryCounts:
     take them from there, so a stop between the two is made good by the next delivery.
     """
 
-    def __init__(self, workspace: Workspace, settings: Settings, copy_of: str | None = None) -> None:
+    def __init__(
+        self, workspace: Workspace, settings: Settings, copy_of: str | None = None
+    ) -> None:
         """Open the tables. The first time, count the persons at ``copy_of`` in full."""
         self.settings = settings
         self.persons = live_persons(workspace, copy_of)
@@ -27,7 +27,7 @@ class CountryCounts:
         self.counts = workspace.table("country_counts")
         if not self.counts.exists():
             merged = self.persons.table.version().folders
-            persons = self.persons.read(_COUNTED) if merged else self.persons.table.read()
+            persons = self.persons.read(COUNTED_FIELDS) if merged else self.persons.table.read()
             self.counts.replace(usage_by(stage(persons), settings, "country"))
 
     def read(self) -> DataFrame:
@@ -37,26 +37,22 @@ class CountryCounts:
     def apply(self, records: DataFrame) -> None:
         """Take in a delivery. Records that are not newer than the stored row change nothing."""
         self._catch_up()
-        with cached(latest_persons(records, self.settings.as_of)) as delivered:
-            stored = self.persons.read(["id", *RECENCY, *_COUNTED], among=delivered).select(
-                "id", F.struct(*RECENCY).alias("since"), F.struct(*_COUNTED).alias("replaced")
-            )
-            is_newer = F.isnull("since") | (F.struct(*RECENCY) > F.col("since"))
-            self.changes.replace(delivered.join(stored, "id", "left").where(is_newer).drop("since"))
+        delivered = materialize(latest_essentials(records, self.settings.as_of), "delivered")
+        stored = self.persons.read(["id", *RECENCY, *COUNTED_FIELDS], among=delivered).select(
+            "id", F.struct(*RECENCY).alias("since"), F.struct(*COUNTED_FIELDS).alias("replaced")
+        )
+        is_newer = F.isnull("since") | (F.struct(*RECENCY) > F.col("since"))
+        self.changes.replace(delivered.join(stored, "id", "left").where(is_newer).drop("since"))
         self._catch_up()
 
     def _catch_up(self) -> None:
         pass_on(self.changes, self.counts, self._update_counts)
-        pass_on(self.changes, self.persons.table, self.persons.merge)
+        pass_on(self.changes, self.persons.table, self._update_persons)
+
+    def _update_persons(self, changes: DataFrame, mark: int) -> None:
+        self.persons.merge(as_persons(changes, *RECENCY), mark)
 
     def _update_counts(self, changes: DataFrame, mark: int) -> None:
-        comes = {"sign": 1} | {name: F.col(name) for name in _COUNTED}
-        goes = {"sign": -1} | {name: F.col("replaced")[name] for name in _COUNTED}
-        moves = stage(changes.select(as_rows([comes, goes])), "sign").select(
-            "country",
-            F.col("sign").alias("total_users"),
-            F.when(uses_provider(self.settings), F.col("sign")).otherwise(0).alias("gmail_users"),
-        )
-        sums = [F.sum(name).alias(name) for name in ("total_users", "gmail_users")]
-        updated = self.read().unionByName(moves).groupBy("country").agg(*sums)
+        moved = self.read().unionByName(usage_changes(changes, self.settings))
+        updated = moved.groupBy("country").agg(*[F.sum(name).alias(name) for name in USAGE_COUNTS])
         self.counts.replace(updated.where(F.col("total_users") > 0), mark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilmart.models import breakdowns
+from veilmart.models import breakdowns, movements
 from veilmart.models.incremental import CountryCounts
 from veilmart.models.marts import Marts
 from veilmart.models.staging import stage
@@ -65,14 +65,29 @@ def gmail_adoption_trend(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
     """One provider's share of newly delivered adults, month by month and for each gender."""
-    return breakdowns.adoption_by_month(read_table(spark, data_dir, "raw_persons"), settings)
+    return movements.adoption_by_month(read_table(spark, data_dir, "raw_persons"), settings)
 
 
-def incremental_mart_refresh(
+def month_end_usage(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+) -> DataFrame:
+    """One provider's share in every country as it stood at the end of each month."""
+    return movements.usage_at_month_end(read_table(spark, data_dir, "raw_persons"), settings)
+
+
+def provider_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many persons each mail provider won from others, and lost to them."""
+    return movements.switches_by_provider(read_table(spark, data_dir, "raw_persons"))
+
+
+def incremental_mart_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Stored per-country counts before and after the landed records are applied as a delivery."""
-    workspace = Workspace.fresh(spark, "counts")
+    workspace = workspace or Workspace.fresh(spark, "counts")
     counts = CountryCounts(workspace, settings, copy_of=table_location(data_dir, "persons"))
     before = counts.read().toDF("country", "total_before", "gmail_before")
     counts.apply(read_table(spark, data_dir, "raw_persons"))

@@ -1,6 +1,6 @@
 """What the models must return, as DuckDB SQL."""
 
-from veilmart.functions.sql import IN_COUNTRY, IS_GMAIL, bucket, count_where, percentage
+from veilmart.functions.sql import IN_COUNTRY, IS_GMAIL, PROVIDER, bucket, count_where, percentage
 from veilmart.load.sql import RECORDS, UPSERT_PERSONS
 from veilmart.settings import EXAMPLE_SETTINGS
 
@@ -78,6 +78,39 @@ SELECT *, {percentage("sum(gmail_users) OVER so_far", "sum(new_persons) OVER so_
           AS cumulative_percentage
 FROM months WINDOW so_far AS (PARTITION BY gender ORDER BY month)"""
 
+MONTH_END_USAGE = f"""
+WITH {RECORDS},
+dated AS (
+    SELECT *, CAST(date_trunc('month', timezone('UTC', fetched_at)) AS DATE) AS seen FROM loadable),
+months AS (SELECT DISTINCT seen AS month FROM dated),
+snapshots AS (
+    SELECT DISTINCT ON (month, id) * FROM months JOIN dated ON seen <= month
+    ORDER BY month, id, fetched_at DESC, seq DESC),
+{staged_from("snapshots")},
+known AS (SELECT DISTINCT month, country FROM months JOIN dated ON seen <= month),
+usage AS (
+    SELECT known.country, known.month, count(id) AS total_users, {GMAIL_USERS} AS gmail_users
+    FROM known LEFT JOIN staged
+        ON known.month = staged.month AND known.country IS NOT DISTINCT FROM staged.country
+    GROUP BY 1, 2)
+SELECT *, {percentage("gmail_users", "total_users")} AS gmail_percentage
+FROM usage WINDOW so_far AS (PARTITION BY country ORDER BY month)
+QUALIFY total_users <> lag(total_users, 1, 0) OVER so_far
+     OR gmail_users <> lag(gmail_users, 1, 0) OVER so_far"""
+
+PROVIDER_SWITCHES = f"""
+WITH {RECORDS},
+steps AS (
+    SELECT {PROVIDER} AS new,
+           lag(new) OVER (PARTITION BY id, birthday ORDER BY fetched_at, seq) AS old
+    FROM records WHERE id IS NOT NULL AND birthday IS NOT NULL AND new <> ''),
+sides AS (
+    SELECT unnest([new, old]) AS email_provider, unnest([true, false]) AS won
+    FROM steps WHERE new <> old)
+SELECT email_provider, {count_where("won")} AS gained, {count_where("NOT won")} AS lost,
+       gained - lost AS net
+FROM sides GROUP BY email_provider"""
+
 INCREMENTAL_MART_REFRESH = f"""
 WITH states AS (
     SELECT false AS later, age, country, email_provider FROM persons

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from veilmart.functions.ages import age_bucket, is_staged_age
 from veilmart.functions.numbers import percentage
-from veilmart.operators.reshape import value_counts
+from veilmart.operators.reshape import as_rows, value_counts
 from veilmart.settings import Settings
 
 STAGED_FIELDS = ("age_group", "email_provider", "country")
+# The columns of a stored person that decide where they are counted, and the counts.
+COUNTED_FIELDS = ("age", "email_provider", "country")
+USAGE_COUNTS = ("total_users", "gmail_users")
 
 
 def stage(persons: DataFrame, *keep: str) -> DataFrame:
@@ -36,6 +39,22 @@ def usage_by(staged: DataFrame, settings: Settings, *keys: str | Column) -> Data
     )
 
 
+def usage_changes(changes: DataFrame, settings: Settings, *keys: str) -> DataFrame:
+    """By how much changed persons move each country's counts, for each value of the keys.
+
+    A change has the ``COUNTED_FIELDS``, and in the struct ``replaced`` those that it takes the
+    place of, which is null for a new person.
+    """
+    sign = F.col("sign")
+    comes = {"sign": 1} | {name: F.col(name) for name in COUNTED_FIELDS}
+    goes = {"sign": -1} | {name: F.col("replaced")[name] for name in COUNTED_FIELDS}
+    moves = stage(changes.select(*keys, as_rows([comes, goes])), *keys, "sign")
+    return moves.groupBy("country", *keys).agg(
+        F.sum(sign).alias("total_users"),
+        F.sum(F.when(uses_provider(settings), sign).otherwise(0)).alias("gmail_users"),
+    )
+
+
 def with_percentage(usage: DataFrame) -> DataFrame:
     """Add ``gmail_percentage`` to counts of users; it is null where there are none."""
     share = percentage(F.col("gmail_users"), F.col("total_users"))

@@ -3,56 +3,64 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import as_rows
-from veilmart.operators.skew import MIN_HOT_ROWS, hot_keys
 from veilmart.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the vertices of the undirected ``edges`` (``a``, ``b``: bigint, different).
+    """Label the vertices of the undirected ``edges`` (``a``, ``b``: bigint).
 
-    The result has ``vertex`` and ``component``, which is one of the component's vertices.
+    The result has ``vertex`` and ``component``, which is one of the component's vertices. A vertex
+    that is joined only to itself is left out.
 
     In every pass each vertex follows the best of its neighbours and itself, and the followers of
-    one leader become one vertex. At first the lowest number is best, which suits edges that point
-    at a group's first member. From then on a hash decides, so that a chain in rising order shrinks
-    by a share per pass and not by a single link.
+    one leader become one vertex. A hash decides who is best, so that a chain in rising order
+    shrinks by a share per pass and not by a single link. The passes go on until no edge is left.
     """
     passes: list[tuple[DataFrame, bool]] = []
-    edges = materialize(edges, "edges")
+    edges = materialize(_simplify(edges, "a", "b"), "edges")
     while count := edges.count():
-        may_be_hot = count >= MIN_HOT_ROWS
-        arcs = edges.select(as_rows([_arc("a", "b"), _arc("b", "a")]))
-        leaders = materialize(_leaders(arcs, by_hash=bool(passes)), "leaders")
-        hubs = hot_keys(arcs, ["vertex"]) if may_be_hot else []
+        may_be_hot = count >= skew.MIN_HOT_ROWS
+        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
+        hubs = skew.largest_keys(leaders, ["vertex"], "degree") if may_be_hot else []
+        leaders = leaders.drop("degree")
         edges = materialize(_contract(edges, leaders, hubs), "edges")
         passes.append((leaders, may_be_hot))
 
     if not passes:
-        return edges.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+        return edges.toDF("vertex", "component")
     labels = passes.pop()[0].withColumnRenamed("leader", "component")
     for leaders, may_be_hot in reversed(passes):
+        hot = skew.hot_keys(leaders, ["leader"]) if may_be_hot else []
         later = labels.withColumnRenamed("vertex", "leader")
-        joined = salted_join(leaders, later, ["leader"], "left", hot=None if may_be_hot else [])
+        joined = salted_join(leaders, later, ["leader"], "left", spread_by="vertex", hot=hot)
         labels = joined.select("vertex", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _arc(source: str, target: str) -> dict[str, Column]:
-    return {"vertex": F.col(source), "neighbour": F.col(target)}
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
 
-
-def _leaders(arcs: DataFrame, by_hash: bool) -> DataFrame:
-    rank = F.xxhash64 if by_hash else F.col
-    best = arcs.groupBy("vertex").agg(F.min_by("neighbour", rank("neighbour")).alias("best"))
+    a, b = F.col("a"), F.col("b")
+    arcs = edges.select(as_rows([{"vertex": a, "neighbour": b}, {"vertex": b, "neighbour": a}]))
+    vertices = arcs.groupBy("vertex").agg(
+        F.min_by("neighbour", rank("neighbour")).alias("best"), F.count("*").alias("degree")
+    )
     leader = F.when(rank("best") < rank("vertex"), F.col("best")).otherwise(F.col("vertex"))
-    return best.select("vertex", leader.alias("leader"))
+    return vertices.select("vertex", leader.alias("leader"), "degree")
 
 
 def _contract(edges: DataFrame, leaders: DataFrame, hubs: list[int]) -> DataFrame:
-    for end in ("a", "b"):
-        edges = salted_join(edges, leaders.toDF(end, f"leader_{end}"), [end], hot=hubs)
-    ends = ["leader_a", "leader_b"]
-    between = edges.where(F.col("leader_a") != F.col("leader_b"))
-    return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+    for end, other in (("a", "b"), ("b", "a")):
+        lookup = leaders.toDF(end, f"leader_{end}")
+        edges = salted_join(edges, lookup, [end], spread_by=other, hot=hubs)
+    return _simplify(edges, "leader_a", "leader_b")
+
+
+def _simplify(edges: DataFrame, *ends: str) -> DataFrame:
+    """Each edge once, without those from a vertex to itself."""
+    ordered = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return ordered.where(F.col("a") < F.col("b")).distinct()

@@ -25,15 +25,16 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
+    spread_by: str,
     hot: Sequence[int] | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` that has one row per key and may be of any size.
 
-    The rows of a hot key are dealt out over several partitions, each of which gets a copy of the
-    key's lookup row; other keys join as usual. The result is that of a plain inner, left, semi or
-    anti join. Finding the hot keys reads ``rows`` once more, so if they are costly to compute,
-    pass ``hot`` from a cheaper frame with the same keys.
+    The rows of a hot key are dealt out over several partitions by their column ``spread_by``, and
+    each partition gets a copy of the key's lookup row; other keys join as usual. The result is that
+    of a plain inner, left, semi or anti join. Finding the hot keys reads ``rows`` once more, so if
+    they are costly to compute, pass ``hot`` from counts or from a cheaper frame with the same keys.
     """
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
@@ -41,7 +42,7 @@ def salted_join(
         pieces = piece_count(rows)
         salted = is_hot([F.col(key).cast(rows.schema[key].dataType) for key in keys], hot)
         # The input partition splits even exact copies, and is the same when a task is run again.
-        piece = F.spark_partition_id() % pieces
+        piece = F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), F.lit(pieces)).cast("int")
         copies = F.sequence(F.lit(0), F.when(salted, pieces - 1).otherwise(0))
         rows = rows.withColumn(_SALT, F.when(salted, piece).otherwise(0))
         lookup = lookup.withColumn(_SALT, F.explode(copies))

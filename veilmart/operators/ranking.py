@@ -12,13 +12,15 @@ def top_ranks(items: DataFrame, count: str, ranks: int, group: Sequence[str] = (
     """The items whose ``count`` is among the ``ranks`` highest of their group, with a dense rank.
 
     Only the distinct counts are ranked. Counts that sum to n take fewer than sqrt(2n) different
-    values, so that step stays small however many items tie.
+    values, so that step stays small however many items tie. A null count has no rank.
     """
     levels = items.select(*group, count).distinct()
     if group:
         rank = F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc(count)))
-        best = levels.withColumn("rank", rank.cast("long")).where(F.col("rank") <= ranks)
+        ranked = levels.withColumn("rank", rank.cast("long"))
+        best = ranked.where((F.col("rank") <= ranks) & F.isnotnull(count))
         return join_null_safe(items, best, [*group, count])
+    # The list and the broadcast hold at most ``ranks`` numbers.
     highest = levels.orderBy(F.desc(count)).limit(ranks)
     best = highest.agg(F.sort_array(F.collect_list(count), asc=False).alias("counts"))
     best = best.select(F.posexplode("counts").alias("place", count))

@@ -1,4 +1,8 @@
-"""Finding the keys that are too large for one task, so that operators can split them."""
+"""Finding the keys that are too large for one task, so that operators can split them.
+
+Hot keys are named by their hashes, at most ``MAX_PIECES`` of them. They only steer where rows are
+sent: every row is processed either way, and no result depends on which keys count as hot.
+"""
 
 from collections.abc import Sequence
 
@@ -20,16 +24,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def piece_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is cut."""
+    """Into how many pieces a hot key is cut: enough for hashing to deal them out evenly."""
     return min(4 * shuffle_partitions(rows), MAX_PIECES)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill a good part of a shuffle partition on their own.
-
-    The sizes are estimated from a hundredth of the rows. The answer, at most ``MAX_PIECES``
-    numbers, only steers where rows are sent; no result depends on it.
-    """
+    """The keys that would fill a good part of a shuffle partition, by an estimate of their size."""
     pieces = piece_count(rows)
     probed = rows.sample(PROBED_SHARE, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).take(pieces + 1))
@@ -37,11 +37,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return sorted(key for key, count in counts.items() if count >= threshold)
 
 
+def largest_keys(counts: DataFrame, keys: Sequence[str], size: str) -> list[int]:
+    """The hot keys of rows that have been counted already, from one row per key."""
+    large = counts.where(F.col(size) >= MIN_HOT_ROWS).select(F.xxhash64(*keys), size)
+    return sorted(key for key, _ in large.orderBy(F.desc(size)).take(piece_count(counts)))
+
+
 def is_hot(keys: Sequence[str | Column], hot: Sequence[int]) -> Column:
-    """Whether a row's key is one of those that ``hot_keys`` found."""
+    """Whether a row's key is one of the ``hot`` ones."""
     return F.xxhash64(*keys).isin(list(hot))
 
 
 def task_group() -> Column:
-    """A grouping key under which the tasks' sketches are merged in two steps, not all in one task."""
+    """A grouping key under which the tasks' sketches are merged in two steps, not in one task."""
     return (F.spark_partition_id() % _TASK_GROUPS).alias("task_group")

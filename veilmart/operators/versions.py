@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilmart.operators.skew import hot_keys, is_hot, shuffle_partitions
+from veilmart.operators.skew import hot_keys, is_hot, piece_count
 from veilmart.storage import materialize
 
 
@@ -39,7 +39,7 @@ def state_versions(
 
 
 def _versions_across_slices(events: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
-    ranged = events.repartitionByRange(shuffle_partitions(events), key, time, tie_break)
+    ranged = events.repartitionByRange(piece_count(events), key, time, tie_break)
     # Spark draws the cuts anew for every action, so they are fixed once for all that follows.
     sliced = ranged.withColumn("slice", F.spark_partition_id())
     runs = materialize(_runs_within_slices(sliced, key, time, tie_break), "runs")

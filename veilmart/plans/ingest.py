@@ -5,21 +5,22 @@ Runs are independent of each other, so their persons are kept under the key (``r
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from veilmart.errors import DataTestError, EmptyInputError, InvalidOptionsError, LoadRefusedError
+from veilmart.errors import EmptyInputError, InvalidOptionsError, LoadRefusedError
 from veilmart.load.masking import as_persons, essentials
 from veilmart.load.screening import exceeds_32_bits, load_blockers
 from veilmart.operators.dedupe import first_per_key
 from veilmart.operators.joins import salted_join
 from veilmart.operators.keys import stored_among
 from veilmart.operators.reshape import any_of, labels_where
+from veilmart.operators.skew import largest_keys
 from veilmart.sources.landing import land
 from veilmart.sources.runs import RunOptions, page_requests
 from veilmart.sources.schemas import API_RESPONSES, LONG, PERSONS, struct
-from veilmart.sources.web import RetryPolicy, Transport, fetch_pages
 from veilmart.storage import Table, Workspace, materialize
 
 RUN_KEY = ["run_id", "id"]
@@ -29,21 +30,24 @@ _FAILURES = {
     "bad_options": (InvalidOptionsError, "an option is not valid"),
     "no_data": (EmptyInputError, "the source delivered no records"),
     "load_failed": (LoadRefusedError, "nothing was inserted"),
-    "tests_failed": (DataTestError, "the data tests failed, so there is no report"),
 }
 
 
+class PageSource(Protocol):
+    """Where pages come from, such as a ``WebSource`` or ``SavedPages``."""
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """The log of making the planned requests, as in ``api_responses``."""
+
+
 def run_persons(workspace: Workspace) -> Table:
     """The masked persons of all runs."""
     return workspace.table("run_persons", struct(struct(run_id=LONG), PERSONS), RUN_KEY)
 
 
-def fetch(
-    workspace: Workspace, runs: DataFrame, transport: Transport, policy: RetryPolicy = RetryPolicy()
-) -> DataFrame:
+def fetch(workspace: Workspace, runs: DataFrame, source: PageSource) -> DataFrame:
     """Request all pages of the valid runs, and return the log as stored in ``responses``."""
-    log = fetch_pages(page_requests(runs), transport, policy)
-    return workspace.table("responses", API_RESPONSES).replace(log)
+    return workspace.table("responses", API_RESPONSES).replace(source.fetch(page_requests(runs)))
 
 
 def ingest(
@@ -62,20 +66,24 @@ def ingest(
     """
     table = run_persons(workspace).create()
     landed = land(workspace, runs, responses)
-    faults = load_blockers() | ({"id_too_large": exceeds_32_bits(F.col("id"))} if narrow_ids else {})
+    landing = workspace.table("landing_status").read()
+    faults = load_blockers()
+    if narrow_ids:
+        faults["id_too_large"] = exceeds_32_bits(F.col("id"))
     refused = materialize(_refusals(landed, table.read(), faults), "refused")
 
     records = essentials(landed, as_of, "run_id", "page_no", "pos")
-    accepted = salted_join(records, refused, ["run_id"], "left_anti")
+    hot = largest_keys(landing, ["run_id"], "records")
+    accepted = salted_join(records, refused, ["run_id"], "left_anti", spread_by="page_no", hot=hot)
     table.append(as_persons(first_per_key(accepted, RUN_KEY, ["page_no", "pos"]), "run_id"))
 
-    status = F.when(F.isnotnull("refusal"), "load_failed").when(F.col("status") == "landed", "loaded")
-    statuses = workspace.table("landing_status").read().join(refused, "run_id", "left")
-    statuses = statuses.select(
-        "run_id",
-        status.otherwise(F.col("status")).alias("status"),
-        F.coalesce("refusal", "reason").alias("reason"),
-        "records",
+    status = (
+        F.when(F.isnotnull("refusal"), "load_failed")
+        .when(F.col("status") == "landed", "loaded")
+        .otherwise(F.col("status"))
+    )
+    statuses = landing.join(refused, "run_id", "left").select(
+        "run_id", status.alias("status"), F.coalesce("refusal", "reason").alias("reason"), "records"
     )
     return workspace.table("ingest_status").replace(statuses)
 
@@ -83,17 +91,15 @@ def ingest(
 def ingest_run(
     workspace: Workspace,
     options: RunOptions,
-    transport: Transport,
+    source: PageSource,
     as_of: date,
     *,
     run_id: int = 1,
-    policy: RetryPolicy = RetryPolicy(),
     narrow_ids: bool = False,
 ) -> int:
     """Fetch and ingest a single run, and return its number of records. Raises if it fails."""
     runs = options.as_runs(workspace.spark, run_id)
-    responses = fetch(workspace, runs, transport, policy)
-    outcome = ingest(workspace, runs, responses, as_of, narrow_ids).first()
+    outcome = ingest(workspace, runs, fetch(workspace, runs, source), as_of, narrow_ids).first()
     raise_if_failed(outcome)
     return outcome["records"]
 

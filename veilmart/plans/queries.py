@@ -14,37 +14,51 @@ from veilmart.storage import Workspace
 
 
 def ingest_persons(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Land, mask and insert the records of every logged run, all or nothing per run."""
-    workspace = Workspace.fresh(spark, "ingest")
+    workspace = workspace or Workspace.fresh(spark, "ingest")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     ingest(workspace, runs, responses, settings.as_of)
     return run_persons(workspace).read()
 
 
 def full_refresh(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Take every logged run through all stages up to its report, or up to the first that fails."""
+    workspace = workspace or Workspace.fresh(spark, "refresh")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
-    outcomes = refresh(Workspace.fresh(spark, "refresh"), runs, responses, settings)
+    outcomes = refresh(workspace, runs, responses, settings)
     return outcomes.select("run_id", "status", "total_records", *HEADLINES)
 
 
 def rebuild_from_landed(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Rebuild table, models, tests and report from the landed records; publish if tests pass."""
+    workspace = workspace or Workspace.fresh(spark, "rebuild")
     records = read_table(spark, data_dir, "raw_persons")
-    return rebuild(Workspace.fresh(spark, "rebuild"), records, settings)
+    return rebuild(workspace, records, settings)
 
 
 def resume_load(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE_SETTINGS,
+    workspace: Workspace | None = None,
 ) -> DataFrame:
     """Load half of the deliveries, stop, and let a second start carry on from the stored record."""
-    workspace = Workspace.fresh(spark, "resume")
+    workspace = workspace or Workspace.fresh(spark, "resume")
     records = read_table(spark, data_dir, "raw_persons")
     ResumableLoad(workspace, settings.as_of).run(records, groups=2, stop_after=1)
     restarted = ResumableLoad(workspace, settings.as_of)

@@ -19,7 +19,9 @@ from veilmart.storage import Workspace, materialize
 logger = logging.getLogger(__name__)
 
 
-def rebuild(workspace: Workspace, records: DataFrame, settings: Settings | None = None) -> DataFrame:
+def rebuild(
+    workspace: Workspace, records: DataFrame, settings: Settings | None = None
+) -> DataFrame:
     """Replace the persons table, test it, and write the table ``report`` only if all tests pass.
 
     Returns one row that sums up every stage, with the figures even if they were not published.

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from veilmart.models.staging import take_census
 from veilmart.models.views import define_models_over
 from veilmart.operators.reshape import stack
-from veilmart.plans.ingest import fetch, ingest, raise_if_failed, run_persons
-from veilmart.quality.data_tests import verdicts
+from veilmart.plans.ingest import PageSource, fetch, ingest, raise_if_failed, run_persons
+from veilmart.quality.data_tests import require_open_gate, verdicts
 from veilmart.reports.dashboards import with_dashboards
 from veilmart.reports.figures import HEADLINES, report_figures
 from veilmart.settings import Settings
 from veilmart.sources.landing import LANDING_TABLES
 from veilmart.sources.runs import RunOptions
-from veilmart.sources.web import RetryPolicy, Transport
 from veilmart.storage import Workspace, materialize
 
 REFRESHED_TABLES = (*LANDING_TABLES, "run_persons", "ingest_status", "run_tests", "run_reports")
@@ -47,21 +46,20 @@ def refresh(
     passed = figures.join(tests.where("gate_open"), "run_id", "left_semi")
     reports = workspace.table("run_reports").replace(with_dashboards(passed, settings))
 
-    status = F.when(F.isnotnull("total_records"), "reported")
-    status = status.when(F.col("status") == "loaded", "tests_failed").otherwise(F.col("status"))
-    outcomes = statuses.join(reports.select("run_id", "total_records", *HEADLINES), "run_id", "left")
-    return outcomes.withColumn("status", status)
+    status = (
+        F.when(F.isnotnull("total_records"), "reported")
+        .when(F.col("status") == "loaded", "tests_failed")
+        .otherwise(F.col("status"))
+    )
+    headlines = reports.select("run_id", "total_records", *HEADLINES)
+    return statuses.join(headlines, "run_id", "left").withColumn("status", status)
 
 
 def refresh_run(
-    workspace: Workspace,
-    options: RunOptions,
-    transport: Transport,
-    settings: Settings,
-    policy: RetryPolicy = RetryPolicy(),
+    workspace: Workspace, options: RunOptions, source: PageSource, settings: Settings
 ) -> str:
     """Fetch a single run, take it through all stages, and return its dashboards. Raises if not."""
     runs = options.as_runs(workspace.spark, run_id=1)
-    responses = fetch(workspace, runs, transport, policy)
-    raise_if_failed(refresh(workspace, runs, responses, settings).first())
+    raise_if_failed(refresh(workspace, runs, fetch(workspace, runs, source), settings).first())
+    require_open_gate(workspace.table("run_tests").read())
     return workspace.table("run_reports").read().first()["dashboards"]

@@ -48,7 +48,7 @@ class ResumableLoad:
     def _load(self, records: DataFrame, finished: DataFrame) -> None:
         # Finished loads lie within a span only if an earlier load has landed late.
         if not finished.isEmpty():
-            records = salted_join(records, finished, ["load_id"], "left_anti")
+            records = salted_join(records, finished, ["load_id"], "left_anti", spread_by="seq")
         delivered = first_essentials(records, self.as_of, "load_id", "seq")
         new = delivered.join(self.persons.read(), "id", "left_anti")
         self.persons.append(as_persons(new, "load_id"))

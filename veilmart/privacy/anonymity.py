@@ -1,4 +1,4 @@
-"""Masked persons can still be told apart by the values that they keep. These jobs deal with that."""
+"""How far the values that masking keeps single persons out, and groups in which they do not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

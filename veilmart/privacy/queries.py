@@ -1,10 +1,14 @@
 """Privacy checks on a dataset folder. None of them returns a private value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from veilmart.load.persons import persons_table
 from veilmart.privacy import audits
 from veilmart.privacy.anonymity import MIN_GROUP_SIZE, anonymous_groups, risk_by_country
-from veilmart.sources.dataset import read_table
+from veilmart.privacy.repair import repair_table
+from veilmart.sources.dataset import read_table, table_location
+from veilmart.storage import Workspace
 
 
 def pii_masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +16,16 @@ def pii_masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.masking_audit(read_table(spark, data_dir, "persons"))
 
 
+def repair_masking(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Mask a copy of the stored table anew, and list the persons and columns that needed it."""
+    workspace = workspace or Workspace.fresh(spark, "repair")
+    persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
+    repaired = repair_table(workspace).where(F.array_size("repaired") > 0)
+    return repaired.select("id", "repaired", "masked_zipcode")
+
+
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose own name, street or city would survive inside the provider or the country."""
     return audits.leaks(read_table(spark, data_dir, "raw_persons"))

@@ -33,7 +33,8 @@ WHERE length(secret) >= 4 AND contains({_lowered("shown")}, {_lowered("secret")}
 
 REIDENTIFICATION_RISK = f"""
 WITH classes AS (
-    SELECT country, count(*) AS n FROM persons GROUP BY country, age, email_provider, masked_zipcode)
+    SELECT country, count(*) AS n
+    FROM persons GROUP BY country, age, email_provider, masked_zipcode)
 SELECT country, {total("n")} AS persons, count(*) AS classes, min(n) AS smallest_class,
        {count_where("n = 1")} AS unique_persons, {total("if(n < 5, n, 0)")} AS at_risk,
        at_risk / sum(n) AS at_risk_share
@@ -60,3 +61,12 @@ described(round_no, age_label, country, email_provider, masked_zipcode, persons)
     SELECT 3, age_group, country, NULL, NULL, n3 FROM level3 UNION
     SELECT 4, age_group, NULL, NULL, NULL, n4 FROM level4)
 SELECT * FROM described WHERE persons >= 5"""
+
+REPAIR_MASKING = f"""
+SELECT id,
+       [name FOR name IN [
+           {", ".join(f"if({check}, NULL, '{name}')" for name, check in MASK_CHECKS.items())}
+        ] IF name IS NOT NULL] AS repaired,
+       if({MASK_CHECKS["masked_zipcode"]}, masked_zipcode, concat(masked_zipcode[1:2], '***'))
+           AS masked_zipcode
+FROM persons WHERE NOT {FULLY_MASKED}"""

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from veilmart.functions.ages import birth_date
 from veilmart.functions.formats import is_country, is_provider
 from veilmart.functions.masks import email_provider
-from veilmart.functions.numbers import share
-from veilmart.functions.periods import utc_month
+from veilmart.functions.numbers import floor_div, share
+from veilmart.functions.periods import SECONDS_PER_DAY, utc_month
 from veilmart.load.screening import each_once
 from veilmart.operators.reshape import as_rows, field_values, stack, value_counts
+from veilmart.operators.running import highest_before
 from veilmart.sources.schemas import ADDRESS, DETAILS, TEXT
 
 TEXT_FIELDS = (
@@ -47,7 +48,7 @@ def load_scores(records: DataFrame) -> DataFrame:
 
 
 def column_profile(records: DataFrame) -> DataFrame:
-    """Nulls, blanks, distinct values, top count and length of each text field. No value is shown."""
+    """Nulls, blanks, distinct values, top count and length of each text field, but no value."""
     details = each_once(records, *DETAILS.names)
     values = details.select(field_values({name: F.col(name) for name in TEXT_FIELDS}))
     # A count of zero for every field gives it a row even if there are no records.
@@ -108,3 +109,18 @@ def monthly_drift(records: DataFrame) -> DataFrame:
             F.sum(F.when(before == 0, many).otherwise(0)).alias("new_values"),
         )
     )
+
+
+def delay_histogram(records: DataFrame) -> DataFrame:
+    """Records and their loads by ``days_late``, in whole days.
+
+    A record is as late as it is older than the newest record that landed before it. Figures that
+    are closed after n days miss the records that are n or more days late.
+    """
+    seen = each_once(records, "load_id", F.unix_micros("fetched_at").alias("fetched"))
+    seen = highest_before(seen, "seq", "fetched", "newest")
+    behind = F.greatest("newest", "fetched") - F.col("fetched")
+    days_late = floor_div(behind, SECONDS_PER_DAY * 10**6).alias("days_late")
+    return seen.groupBy(days_late).agg(
+        F.count("*").alias("records"), F.count_distinct("load_id").alias("loads")
+    )

@@ -10,7 +10,7 @@ from veilmart.functions.formats import is_age_label
 from veilmart.functions.numbers import score_text
 from veilmart.models.staging import STAGED_FIELDS, stage
 from veilmart.operators.reshape import value_counts
-from veilmart.quality import data_tests, deliveries, profile
+from veilmart.quality import data_tests, deliveries, profile, spellings
 from veilmart.sources.dataset import read_table
 from veilmart.storage import Workspace
 
@@ -27,9 +27,10 @@ def failing_test_rows(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Write the persons behind each failed test to a table, in place of the last run's."""
+    workspace = workspace or Workspace.fresh(spark, "tests")
     staged = stage(read_table(spark, data_dir, "persons"), "id", "age")
     failing = data_tests.failing_rows(staged).select("id", "column_name", "age")
-    return (workspace or Workspace.fresh(spark, "tests")).table("failing_rows").replace(failing)
+    return workspace.table("failing_rows").replace(failing)
 
 
 def accepted_values_check(
@@ -73,6 +74,12 @@ def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.invalid_values(stage(read_table(spark, data_dir, "persons"), "id"))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged providers and countries that the marts miss because they are written another way."""
+    staged = stage(read_table(spark, data_dir, "persons"))
+    return spellings.variants(staged, ["email_provider", "country"])
+
+
 def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness, validity and uniqueness of every landed load."""
     return deliveries.load_scores(read_table(spark, data_dir, "raw_persons"))
@@ -88,6 +95,11 @@ def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.monthly_drift(read_table(spark, data_dir, "raw_persons"))
 
 
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late records land, which says how long a day's figures may still change."""
+    return deliveries.delay_histogram(read_table(spark, data_dir, "raw_persons"))
+
+
 def _dashboard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = stage(read_table(spark, data_dir, "persons"))
     return profile.dashboard_profile(value_counts(staged, STAGED_FIELDS))

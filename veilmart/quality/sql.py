@@ -132,3 +132,11 @@ SELECT field, month, {total("counts.n")} AS records, {total("earlier.n")} AS pre
        {count_where("earlier.n IS NULL")} AS new_values
 FROM counts FULL JOIN earlier USING (field, month, value)
 GROUP BY field, month HAVING count(counts.n) > 0 AND count(earlier.n) > 0"""
+
+LANDING_DELAYS = f"""
+WITH {RECORDS},
+delays AS (
+    SELECT load_id, epoch_us(max(fetched_at) OVER (ORDER BY seq)) - epoch_us(fetched_at) AS behind
+    FROM records)
+SELECT behind // 86400000000 AS days_late, count(*) AS records, count(DISTINCT load_id) AS loads
+FROM delays GROUP BY days_late"""

@@ -6,7 +6,8 @@ from veilmart.quality.sql import QUALITY_FIELD_METRICS, QUALITY_SUMMARY
 
 
 def _headline(covered: str) -> str:
-    return f"coalesce({percentage(count_where(f'{covered} AND {IS_GMAIL}'), count_where(covered))}, 0)"
+    users = count_where(f"{covered} AND {IS_GMAIL}")
+    return f"coalesce({percentage(users, count_where(covered))}, 0)"
 
 
 HEADLINE_COLUMNS = f"""{_headline(IN_COUNTRY)} AS gmail_germany,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
 from veilmart.functions.json import json_integer, json_type
-from veilmart.functions.numbers import sum_or_zero
+from veilmart.functions.numbers import percentage, sum_or_zero
 from veilmart.sources.responses import (
     ID_ONLY,
     MAX_ATTEMPTS,
@@ -50,6 +50,31 @@ def missing_pages(runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_yield(responses: DataFrame) -> DataFrame:
+    """What each attempt brings and costs, by the kind of failure that came before it.
+
+    ``after`` is null for a page's first logged attempt, and ``usable`` for a needless one.
+    """
+    size = F.array_size("data")
+    result = F.when(size.isNull(), F.col("error")).otherwise("usable")
+    attempts = parse_log(responses).select(
+        *REQUEST, "elapsed_ms", size.alias("records"), result.alias("result")
+    )
+    after = F.lag("result").over(Window.partitionBy(*PAGE).orderBy("attempt"))
+    return (
+        attempts.distinct()
+        .withColumn("after", after)
+        .groupBy("attempt", "after")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("records").alias("usable"),
+            percentage(F.count("records"), F.count("*")).alias("usable_percentage"),
+            sum_or_zero(F.col("records")).alias("records"),
+            sum_or_zero(F.col("elapsed_ms")).alias("elapsed_ms"),
+        )
+    )
+
+
 def envelope_classes(responses: DataFrame) -> DataFrame:
     """Responses counted by HTTP status, kind of body and the code that the body itself gives.
 
@@ -90,7 +115,7 @@ def delivery_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
     fetched = outcomes.groupBy("run_id").agg(
         F.count("records").alias("pages_fetched"), F.sum("records").alias("records_fetched")
     )
-    ids = kept_records(log, kept_pages(outcomes, runs)).groupBy("run_id")
+    ids = kept_records(log, kept_pages(outcomes, runs), F.col("data")).groupBy("run_id")
     ids = ids.agg(F.count_distinct("id").alias("distinct_ids"))
     kept = F.least("total", "records_fetched")
     return (

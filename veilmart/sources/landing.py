@@ -14,6 +14,7 @@ from veilmart.sources.responses import (
     kept_records,
     page_outcomes,
     parse_log,
+    usable_data,
 )
 from veilmart.sources.runs import check_options
 from veilmart.sources.schemas import LANDED
@@ -43,7 +44,7 @@ def land(workspace: Workspace, runs: DataFrame, responses: DataFrame) -> DataFra
     """
     pages = kept_pages(settle_pages(workspace, responses), runs)
     answers = responses.where(is_success()).dropDuplicates(REQUEST)
-    records = kept_records(parse_log(answers, WHOLE_RECORD), pages)
+    records = kept_records(answers, pages, usable_data(WHOLE_RECORD))
     landed = workspace.table("landed", LANDED).replace(records)
 
     statuses = workspace.table("landing_status")

@@ -19,10 +19,13 @@ def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_requests(read_table(spark, data_dir, "fetch_runs"))
 
 
-def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_fetch_outcomes(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """What became of each page under the retry rule; lost pages are kept as dead letters."""
+    workspace = workspace or Workspace.fresh(spark, "pages")
     responses = read_table(spark, data_dir, "api_responses")
-    return settle_pages(Workspace.fresh(spark, "pages"), responses)
+    return settle_pages(workspace, responses)
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,11 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.select("run_id", "page_no", "gender", "quantity", "attempts_made", "reason")
 
 
+def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a further attempt succeeds after each kind of failure, and the time it takes."""
+    return audits.retry_yield(read_table(spark, data_dir, "api_responses"))
+
+
 def response_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers by HTTP status and envelope, to show broken bodies and errors accepted unseen."""
     return audits.envelope_classes(read_table(spark, data_dir, "api_responses"))
@@ -48,7 +56,10 @@ def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.schema_drift(read_table(spark, data_dir, "api_responses"))
 
 
-def land_raw_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_raw_persons(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Land every run's records as Parquet, passing over failed attempts, and read them back."""
+    workspace = workspace or Workspace.fresh(spark, "landing")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
-    return land(Workspace.fresh(spark, "landing"), runs, responses)
+    return land(workspace, runs, responses)

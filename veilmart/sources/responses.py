@@ -98,15 +98,19 @@ def kept_pages(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     return shares.select(*REQUEST, F.col("taken").cast("int"))
 
 
-def kept_records(log: DataFrame, pages: DataFrame) -> DataFrame:
-    """The records taken from ``kept_pages``, out of a parsed log that has each request once."""
-    capped = log.join(pages, REQUEST).withColumn("data", F.slice("data", 1, F.col("taken")))
-    return unwrap(capped, *PAGE)
-
-
-def unwrap(log: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of ``data``: the ``keep`` columns, its place ``pos``, and its fields."""
-    fields = log.schema["data"].dataType.elementType.names
-    elements = log.select(*keep, F.posexplode("data").alias("pos", "record"))
-    records = elements.select(*keep, "pos", *[f"record.{name}" for name in fields])
-    return records.withColumn("id", json_integer(F.col("id")))
+def kept_records(log: DataFrame, pages: DataFrame, data: Column) -> DataFrame:
+    """The records taken from ``kept_pages``, out of a log that has each request once.
+
+    The array ``data`` is only computed for the responses that count.
+    """
+    return unwrap(log.join(pages, REQUEST), F.slice(data, 1, F.col("taken")), *PAGE)
+
+
+def unwrap(log: DataFrame, data: Column, *keep: str) -> DataFrame:
+    """One row per element of ``data``: the ``keep`` columns, its place ``pos``, and its fields.
+
+    Pass the parsing expression itself. Spark filters on a named array before exploding it, and
+    would parse every body three times.
+    """
+    elements = log.select(*keep, F.posexplode(data).alias("pos", "record"))
+    return elements.select(*keep, "pos", "record.*").withColumn("id", json_integer(F.col("id")))

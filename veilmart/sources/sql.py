@@ -1,6 +1,6 @@
 """What the queries on runs and responses must return, as DuckDB SQL."""
 
-from veilmart.functions.sql import total
+from veilmart.functions.sql import percentage, total
 
 
 def _json_integer(value: str) -> str:
@@ -86,6 +86,19 @@ SELECT run_id, planned.page_no, gender, batch_size AS quantity, count(attempt) A
 FROM planned LEFT JOIN answers USING (run_id, page_no)
 GROUP BY 1, 2, 3, 4 HAVING NOT coalesce(bool_or(usable), false)"""
 
+RETRY_EFFECTIVENESS = f"""
+WITH {RESPONSES},
+followed AS (
+    SELECT attempt, elapsed_ms, if(usable, size, NULL) AS got,
+           lag(CASE WHEN usable THEN 'usable' WHEN http_status IS NULL THEN 'timeout'
+                    WHEN http_status BETWEEN 200 AND 299 THEN 'bad_body' ELSE 'http_error' END)
+               OVER (PARTITION BY run_id, page_no ORDER BY attempt) AS after
+    FROM answers)
+SELECT attempt, after, count(*) AS requests, count(got) AS usable,
+       {percentage("count(got)", "count(*)")} AS usable_percentage, {total("got")} AS records,
+       {total("elapsed_ms")} AS elapsed_ms
+FROM followed GROUP BY attempt, after"""
+
 RESPONSE_ENVELOPE_AUDIT = f"""
 WITH {RESPONSES}
 SELECT http_status,
@@ -123,7 +136,8 @@ shapes AS (
 fields AS (
     SELECT run_id, known, unnest(names) AS field, unnest(kinds) AS kind FROM shapes
     UNION ALL
-    SELECT run_id, known, unnest([name FOR name IN known IF name NOT IN names]), 'ABSENT' FROM shapes)
+    SELECT run_id, known, unnest([name FOR name IN known IF name NOT IN names]), 'ABSENT'
+    FROM shapes)
 SELECT field,
        CASE WHEN kind = 'VARCHAR' THEN 'string'
             WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'

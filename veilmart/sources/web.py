@@ -10,7 +10,8 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
+from functools import partial
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
@@ -30,7 +31,6 @@ Page = Mapping[str, Any]
 # Sends one request for a row of the page plan within a timeout; gives the status and the body.
 Transport = Callable[[Page, float], tuple[int, str]]
 
-CONNECTIONS_PER_TASK = 10
 # Bodies can be large, so a task holds only this many pages per connection at a time.
 _PAGES_PER_CONNECTION = 16
 
@@ -70,49 +70,45 @@ class HttpTransport:
             return answer.status, answer.read().decode("utf-8-sig", errors="replace")
 
 
-def fetch_pages(
-    requests: DataFrame,
-    transport: Transport,
-    policy: RetryPolicy = RetryPolicy(),
-    *,
-    tasks: int | None = None,
-    connections: int = CONNECTIONS_PER_TASK,
-    sleep: Callable[[float], None] = time.sleep,
-) -> DataFrame:
-    """The log of fetching the planned ``requests``: one row per attempt, as in ``api_responses``.
-
-    A page that fails for good only leaves failed attempts in the log; it never fails the job. The
-    source sees at most ``tasks * connections`` requests at once. Every action on the result
-    fetches anew, so write it to a table before using it.
-    """
-    log_schema = to_arrow_schema(API_RESPONSES)
-    step = connections * _PAGES_PER_CONNECTION
+@dataclass(frozen=True)
+class WebSource:
+    """Fetches through a ``transport``, which sees at most ``tasks * connections`` requests at once.
 
-    def attempts_for(page: Page) -> list[dict[str, Any]]:
-        return request_page(page, transport, policy, sleep)
+    Without ``tasks``, every core of the cluster fetches.
+    """
 
-    def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(connections) as pool:
+    transport: Transport
+    policy: RetryPolicy = RetryPolicy()
+    tasks: int | None = None
+    connections: int = 10
+
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """The log of making the planned ``requests``: one row per attempt, as in ``api_responses``.
+
+        A page that fails for good only leaves failed attempts in the log; it never fails the job.
+        Every action on the result fetches anew, so write it to a table before using it.
+        """
+        tasks = self.tasks or requests.sparkSession.sparkContext.defaultParallelism
+        spread = requests.repartition(tasks, "run_id", "page_no")
+        return spread.mapInArrow(self._fetch_partition, API_RESPONSES)
+
+    def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema, step = to_arrow_schema(API_RESPONSES), self.connections * _PAGES_PER_CONNECTION
+        request = partial(request_page, transport=self.transport, policy=self.policy)
+        with ThreadPoolExecutor(self.connections) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, step):
-                    logs = pool.map(attempts_for, batch.slice(start, step).to_pylist())
-                    rows = [row for log in logs for row in log]
-                    yield pa.RecordBatch.from_pylist(rows, log_schema)
-
-    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
-    spread = requests.repartition(tasks, "run_id", "page_no")
-    return spread.mapInArrow(fetch_partition, API_RESPONSES)
+                    logs = pool.map(request, batch.slice(start, step).to_pylist())
+                    yield pa.RecordBatch.from_pylist([row for log in logs for row in log], schema)
 
 
-def request_page(
-    page: Page, transport: Transport, policy: RetryPolicy, sleep: Callable[[float], None]
-) -> list[dict[str, Any]]:
+def request_page(page: Page, transport: Transport, policy: RetryPolicy) -> list[dict[str, Any]]:
     """Ask for one page until an answer is usable or the attempts are spent; log each attempt."""
     log = []
     for attempt, wait in enumerate((0.0, *policy.waits), start=1):
         if wait:
-            sleep(wait)
-        requested_at, started = datetime.now(timezone.utc), time.monotonic()
+            time.sleep(wait)
+        requested_at, started = datetime.now(UTC), time.monotonic()
         try:
             status, body = transport(page, policy.timeout)
         except (OSError, HTTPException):

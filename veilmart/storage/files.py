@@ -32,7 +32,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str, drafts: str) -> None:
-    """Create a file that appears whole or not at all, by way of a draft in the folder ``drafts``."""
+    """Create a file that appears whole or not at all, from a draft in the folder ``drafts``."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{drafts}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)

@@ -55,7 +55,8 @@ class Table:
         number = files.count_entries(self.spark, f"{self.path}/versions")
         if not number:
             return Version()
-        return Version(number, **json.loads(files.read_text(self.spark, self._version_file(number))))
+        state = files.read_text(self.spark, self._version_file(number))
+        return Version(number, **json.loads(state))
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""

@@ -1,12 +1,13 @@
 """Starting a stream, and writing its batches so that a repeated row or batch adds nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veilmart.storage import Table, Workspace
+from veilmart.storage import Table, Workspace, cached
 
 
 def start(
@@ -19,8 +20,8 @@ def start(
 ) -> StreamingQuery:
     """Pass each batch to ``write``, which must bear being given the same batch again.
 
-    With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Otherwise it works
-    off what has arrived and ends.
+    With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Otherwise it
+    works off what has arrived and ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
@@ -33,23 +34,26 @@ def start(
 
 
 def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in the batch.
+    """The stored rows whose key is in a batch that has one row per key.
 
     Only files that overlap the batch's range of the first key column are read. Where that column
     rises with time, the cost thus follows how late rows are, not how much has been stored.
     """
     low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
     nearby = stored.where(F.col(key[0]).between(low, high))
-    return nearby.join(batch.select(*key).distinct(), list(key), "left_semi")
+    return nearby.join(batch.select(*key), list(key), "left_semi")
 
 
-def unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> DataFrame:
-    """One row for each key of the batch that the table does not hold yet.
+@contextmanager
+def unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Each row of the batch whose key the table does not hold yet, without its copies.
 
     The table itself remembers what has been seen. A streaming ``dropDuplicates`` would keep every
-    key in its state for ever, and send all rows of a hot key to one task.
+    key in its state for ever, and send all copies of a row to one task.
     """
-    rows = batch.dropDuplicates(list(key))
+    rows = batch.distinct()
     if not table.version().folders:
-        return rows
-    return rows.join(matching(table.read().select(*key), batch, key), list(key), "left_anti")
+        yield rows
+        return
+    with cached(rows):
+        yield rows.join(matching(table.read().select(*key), rows, key), list(key), "left_anti")

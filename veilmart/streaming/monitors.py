@@ -9,6 +9,7 @@ from veilmart.functions.periods import utc_day, utc_midnight
 from veilmart.load.masking import clear_values
 from veilmart.models.marts import leading_countries
 from veilmart.models.staging import stage, usage_by, with_percentage
+from veilmart.operators.reshape import stack
 from veilmart.settings import Settings
 from veilmart.sources.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct
 from veilmart.storage import Table, Workspace, cached, pass_on
@@ -46,7 +47,9 @@ def daily_quality(workspace: Workspace) -> Table:
     return workspace.table("daily_quality", schema).create()
 
 
-def watch_quality(workspace: Workspace, records: DataFrame, every: str | None = None) -> StreamingQuery:
+def watch_quality(
+    workspace: Workspace, records: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``daily_quality`` current; a late record corrects the day on which it was fetched.
 
     Records are first noted in ``counted_records``, and only those that are new there are added.
@@ -61,13 +64,14 @@ def watch_quality(workspace: Workspace, records: DataFrame, every: str | None =
     )
 
     def add(new: DataFrame, mark: int) -> None:
-        by_day = days.read().drop("valid_share").unionByName(new.drop("seq")).groupBy("window_start")
+        by_day = stack([days.read(), new]).groupBy("window_start")
         sums = by_day.agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
         days.replace(sums.withColumn("valid_share", F.try_divide("valid_records", "records")), mark)
 
     def write(batch: DataFrame) -> None:
         pass_on(counted, days, add)
-        counted.append(unseen(batch, counted, ["seq"]))
+        with unseen(batch, counted, ["seq"]) as new:
+            counted.append(new)
         pass_on(counted, days, add)
 
     return start(workspace, "watch_quality", tallies, write, every)

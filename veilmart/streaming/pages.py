@@ -10,13 +10,12 @@ from veilmart.sources.responses import (
     WHOLE_RECORD,
     failure_kind,
     is_success,
-    parse_log,
     unwrap,
     usable_data,
 )
 from veilmart.sources.runs import valid_runs
 from veilmart.sources.schemas import API_RESPONSES, INT, LONG, RECORD, TEXT, TIMESTAMP, struct
-from veilmart.storage import MergingTable, Table, Workspace, cached
+from veilmart.storage import MergingTable, Table, Workspace
 from veilmart.streaming.batches import matching, start, unseen
 
 # A run's pages are remembered as bits, 2**6 to a number.
@@ -34,16 +33,17 @@ def unusable_responses(workspace: Workspace) -> Table:
     return workspace.table("unusable_responses", struct(API_RESPONSES, error=TEXT)).create()
 
 
-def land_pages(workspace: Workspace, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+def land_pages(
+    workspace: Workspace, responses: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Unwrap responses into ``streamed_records`` and keep the rest in ``unusable_responses``."""
     records, dead_letters = streamed_records(workspace), unusable_responses(workspace)
 
     def write(batch: DataFrame) -> None:
-        answers = unseen(batch.where(is_success()), records, REQUEST)
-        records.append(unwrap(parse_log(answers, WHOLE_RECORD), *REQUEST))
-        with cached(batch.where(usable_data().isNull())) as unusable:
-            new = unseen(unusable, dead_letters, REQUEST)
-            dead_letters.append(new.withColumn("error", failure_kind()))
+        with unseen(batch.where(is_success()), records, REQUEST) as answers:
+            records.append(unwrap(answers, usable_data(WHOLE_RECORD), *REQUEST))
+        with unseen(batch.where(usable_data().isNull()), dead_letters, REQUEST) as unusable:
+            dead_letters.append(unusable.withColumn("error", failure_kind()))
 
     return start(workspace, "land_pages", responses, write, every)
 
@@ -85,8 +85,8 @@ def track_runs(
     )
 
     def write(batch: DataFrame) -> None:
-        added = page_bits.append(_merge_bits(batch))
-        states = _run_states(_merge_bits(matching(page_bits.read(), added, ["run_id"])), runs)
+        touched = page_bits.append(_merge_bits(batch)).select("run_id").distinct()
+        states = _run_states(_merge_bits(matching(page_bits.read(), touched, ["run_id"])), runs)
         progress.merge(states.withColumn("revision", F.lit(page_bits.version().number)))
 
     return start(workspace, "track_runs", bits, write, every)
@@ -109,5 +109,9 @@ def _run_states(words: DataFrame, runs: DataFrame) -> DataFrame:
     )
     plans = valid_runs(runs).select("run_id", F.col("pages").alias("pages_planned"))
     planned, fetched, failed = map(F.col, ("pages_planned", "pages_fetched", "pages_failed"))
-    state = F.when(fetched >= planned, "complete").when(fetched + failed >= planned, "ended_with_gaps")
-    return counts.join(plans, "run_id").withColumn("state", state.otherwise("running"))
+    state = (
+        F.when(fetched >= planned, "complete")
+        .when(fetched + failed >= planned, "ended_with_gaps")
+        .otherwise("running")
+    )
+    return counts.join(plans, "run_id").withColumn("state", state)

@@ -12,6 +12,7 @@ from veilmart.load.screening import is_loadable, load_blockers
 from veilmart.operators.dedupe import first_per_key, last_per_key
 from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import first_label
+from veilmart.operators.skew import largest_keys
 from veilmart.sources.schemas import LONG, PERSONS, TEXT, struct
 from veilmart.storage import Table, Workspace, cached
 from veilmart.streaming.batches import matching, start, unseen
@@ -31,7 +32,8 @@ def mask_stream(
     table = masked_records(workspace)
 
     def write(batch: DataFrame) -> None:
-        table.append(as_persons(unseen(batch, table, ["seq"]), "seq"))
+        with unseen(batch, table, ["seq"]) as new:
+            table.append(as_persons(new, "seq"))
 
     return start(workspace, "mask", essentials(records, as_of, "seq"), write, every)
 
@@ -60,16 +62,18 @@ def load_new_ids(
     loaded, refused = new_persons(workspace), set_aside(workspace)
 
     def write(batch: DataFrame) -> None:
-        with cached(batch):
-            conflicts = matching(persons.select("id"), batch, ["id"])
-            conflicts = conflicts.withColumn("conflict", F.lit("id_already_stored"))
-            judged = salted_join(batch, conflicts, ["id"], "left")
+        # A null fault sorts first, so an id's loadable records come before its others.
+        firsts = first_per_key(batch, ["id"], ["fault", "seq"], F.count("*").alias("rows"))
+        with cached(firsts), cached(matching(persons.select("id"), firsts, ["id"])) as stored:
+            conflicts = stored.withColumn("conflict", F.lit("id_already_stored"))
+            hot = largest_keys(firsts, ["id"], "rows")
+            judged = salted_join(batch, conflicts, ["id"], "left", spread_by="seq", hot=hot)
             judged = judged.withColumn("reason", F.coalesce("fault", "conflict"))
-            with cached(judged):
-                rejects = unseen(judged.where(F.isnotnull("reason")), refused, ["seq"])
+            with unseen(judged.where(F.isnotnull("reason")), refused, ["seq"]) as rejects:
                 refused.append(as_persons(rejects, "seq", "reason"))
-                firsts = first_per_key(judged.where(F.isnull("reason")), ["id"], ["seq"])
-                loaded.append(as_persons(unseen(firsts, loaded, ["id"]), "seq"))
+            known = stored.unionByName(matching(loaded.read().select("id"), firsts, ["id"]))
+            new = firsts.where(F.isnull("fault")).join(known, "id", "left_anti")
+            loaded.append(as_persons(new, "seq"))
 
     narrow = essentials(records, as_of, "seq", first_label(load_blockers()).alias("fault"))
     return start(workspace, "load_new_ids", narrow, write, every)

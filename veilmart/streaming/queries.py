@@ -1,4 +1,4 @@
-"""Each stream run over a dataset folder until its input is used up, and the table that it leaves."""
+"""Each stream run over a dataset folder until its input is used up, and the table it leaves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
