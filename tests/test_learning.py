@@ -15,6 +15,7 @@ from veilmart.learning.anomalies import score_loads
 from veilmart.learning.country import propose_countries
 from veilmart.learning.matching import decide_pairs
 from veilmart.learning.propensity import provider_propensity
+from veilmart.learning.training import fit_logistic
 from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_tables
 
@@ -27,6 +28,15 @@ def address_part(row, name):
     return (row["address"] or {}).get(name)
 
 
+@pytest.mark.parametrize("rows", [10**3, 10**6, 10**12])
+def test_the_fit_finds_known_odds_however_large_the_counts(spark, rows):
+    counts = [(0, True, rows), (0, False, 3 * rows), (1, True, 2 * rows), (1, False, rows)]
+    examples = spark.createDataFrame(counts, "x int, label boolean, count long")
+    model = fit_logistic(examples, {"x": F.col("x"), "never": F.lit(0)})
+    assert model.intercept == pytest.approx(-math.log(3), abs=0.02)
+    assert model.weights["x"] == pytest.approx(math.log(6), abs=0.02)
+
+
 def test_propensity_is_as_good_as_smoothed_country_shares(spark, data_dir, example_dir):
     persons = {row["id"]: row for row in staged_persons(data_dir)}
     scored = tuples(queries.learn_gmail_propensity(spark, data_dir))

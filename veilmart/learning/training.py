@@ -3,8 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +55,13 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, Column]) -> Logisti
         for label in (False, True)
     ]
     prior = examples.sparkSession.range(1, numPartitions=1).select(as_rows(prior))
-    rows = observed.unionByName(prior).withColumns(
+    # In a fixed order, the solver's sums and thus its steps do not depend on that of the input.
+    ordered = observed.unionByName(prior).orderBy(*observed.columns)
+    rows = ordered.withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("label").cast("double")}
     )
-    fitted = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-3
+    fitted = LogisticRegression(
+        weightCol="count", regParam=_PENALTY, standardization=False, tol=1e-4
     ).fit(rows)
     weights = fitted.coefficients.toArray().tolist()
     return LogisticModel(fitted.intercept, dict(zip(features, weights)))
