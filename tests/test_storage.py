@@ -10,7 +10,7 @@ from tests.compare import tuples
 from veilmart.errors import LoadRefusedError, MissingTableError
 from veilmart.sources.dataset import read_location
 from veilmart.sources.schemas import LONG, struct
-from veilmart.storage import MergingTable, files, materialize, pass_on
+from veilmart.storage import files, materialize
 from veilmart.storage.scratch import shared_folder
 
 SCHEMA = struct(id=LONG, value=LONG)
@@ -26,6 +26,11 @@ def table(workspace):
     return workspace.table("things", SCHEMA, key=["id"])
 
 
+@pytest.fixture
+def bundles_of_two(monkeypatch):
+    monkeypatch.setattr("veilmart.storage.table.APPENDS_PER_BUNDLE", 2)
+
+
 def test_a_table_is_created_once(table, rows):
     with pytest.raises(MissingTableError):
         table.read()
@@ -47,7 +52,7 @@ def test_a_failed_replacement_leaves_the_table_readable(spark, table, rows):
     with pytest.raises(LoadRefusedError):
         table.replace(rows((2, 20), (2, 21)))
     with pytest.raises(NumberFormatException):
-        table.replace(spark.range(3).selectExpr("id", "concat('x', id) AS value"))
+        table.replace(spark.range(3).selectExpr("id", "bigint(concat('x', id)) AS value"))
     assert tuples(table.read()) == [(1, 10)]
 
 
@@ -79,22 +84,25 @@ def test_a_version_cannot_be_published_twice(spark, tmp_path):
     assert files.read_text(spark, target) == "first"
 
 
-def test_late_and_repeated_merges_change_nothing_even_after_folding(workspace, rows):
-    merging = MergingTable(workspace.table("merged", SCHEMA), ["id"], ["value"], fold_after=2)
-    for change in [(1, 20), (2, 5), (1, 10), (1, 20), (2, 6)]:
-        merging.merge(rows(change))
-    assert tuples(merging.read()) == [(1, 20), (2, 6)]
-    assert tuples(merging.read(among=rows((2, 0)))) == [(2, 6)]
-    assert len(merging.table.version().folders) == 2
+def test_late_and_repeated_rows_change_nothing_however_a_table_is_opened(
+    spark, workspace, rows, bundles_of_two
+):
+    table = workspace.table("merged", SCHEMA, key=["id"], newest_by=["value"])
+    for change in [(1, 20), (2, 5), (1, 10), (1, 20), (2, 6), (2, None)]:
+        table.append(rows(change))
+    assert tuples(table.read()) == [(1, 20), (2, 6)]
+    assert tuples(read_location(spark, table.path, SCHEMA)) == [(1, 20), (2, 6)]
 
 
-def test_each_write_is_passed_on_once(workspace, rows):
+def test_each_write_is_passed_on_once_though_folders_are_bundled(workspace, rows, bundles_of_two):
     source, target = workspace.table("source", SCHEMA), workspace.table("target", SCHEMA)
-    for change in [(1, 10), (2, 20)]:
-        pass_on(source, target, target.append)
+    changes = [(1, 10), (1, 10), (2, 20), (3, 30), (4, 40)]
+    for change in changes:
+        source.pass_on(target, target.append)
         source.append(rows(change))
-        pass_on(source, target, target.append)
-    assert tuples(target.read()) == [(1, 10), (2, 20)]
+        source.pass_on(target, target.append)
+    assert tuples(source.read()) == tuples(target.read()) == changes
+    assert len(source.version().folders) == 3
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):

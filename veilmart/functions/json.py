@@ -1,5 +1,8 @@
 """Strict reading of JSON text that may be broken or loosely typed."""
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
@@ -10,6 +13,14 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISMATCH,
 }
+# Spark's names for the types of JSON values. All others are kinds of numbers.
+_TYPE_NAMES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "VOID": "null",
+}
 
 
 def parse_object(text: Column, shape: StructType) -> Column:
@@ -37,18 +48,13 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def json_type(spark_type: Column) -> Column:
-    """The JSON name of a type that ``schema_of_variant`` gave."""
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.isNull() | (spark_type == "VOID"), "null")
-        .otherwise("number")
-    )
+def json_type(value: Column) -> Column:
+    """The name that JSON gives to the type of a variant's value."""
+    names = F.create_map(*map(F.lit, chain.from_iterable(_TYPE_NAMES.items())))
+    name = F.try_element_at(names, F.substring_index(F.schema_of_variant(value), "<", 1))
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(name, F.lit("number")))
 
 
-def _evaluate_once(value: Column, use) -> Column:
+def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)

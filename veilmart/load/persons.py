@@ -11,7 +11,7 @@ from veilmart.load.screening import faulty_records, is_loadable, load_blockers
 from veilmart.operators.dedupe import first_per_key, last_per_key
 from veilmart.operators.keys import not_stored
 from veilmart.sources.schemas import LONG, PERSONS, TEXT, TIMESTAMP, struct
-from veilmart.storage import MergingTable, Table, Workspace, materialize
+from veilmart.storage import Table, Workspace, materialize
 
 # Of two records of one id, the one that is greater in these is the newer.
 RECENCY = ["fetched_at", "seq"]
@@ -22,13 +22,13 @@ def persons_table(workspace: Workspace) -> Table:
     return workspace.table("persons", PERSONS, key=["id"])
 
 
-def live_persons(workspace: Workspace, copy_of: str | None = None) -> MergingTable:
+def live_persons(workspace: Workspace, copy_of: str | None = None) -> Table:
     """A persons table for frequent small merges, whose rows say which record they stem from.
 
     If it is new, it starts as a copy of the persons at ``copy_of``, which any record outdates.
     """
     schema = struct(PERSONS, fetched_at=TIMESTAMP, seq=LONG)
-    return MergingTable(workspace.table("live_persons", schema).create(copy_of), ["id"], RECENCY)
+    return workspace.table("live_persons", schema, key=["id"], newest_by=RECENCY).create(copy_of)
 
 
 def first_essentials(records: DataFrame, as_of: date, *order: str) -> DataFrame:

@@ -7,7 +7,7 @@ from veilmart.load.masking import as_persons
 from veilmart.load.persons import RECENCY, latest_essentials, live_persons
 from veilmart.models.staging import COUNTED_FIELDS, USAGE_COUNTS, stage, usage_by, usage_changes
 from veilmart.settings import Settings
-from veilmart.storage import Workspace, materialize, pass_on
+from veilmart.storage import Workspace, materialize
 
 
 class CountryCounts:
@@ -26,9 +26,7 @@ class CountryCounts:
         self.changes = workspace.table("person_changes")
         self.counts = workspace.table("country_counts")
         if not self.counts.exists():
-            merged = self.persons.table.version().folders
-            persons = self.persons.read(COUNTED_FIELDS) if merged else self.persons.table.read()
-            self.counts.replace(usage_by(stage(persons), settings, "country"))
+            self.counts.replace(usage_by(stage(self.persons.read()), settings, "country"))
 
     def read(self) -> DataFrame:
         """Staged ``total_users`` and ``gmail_users`` of every country that has any."""
@@ -38,7 +36,9 @@ class CountryCounts:
         """Take in a delivery. Records that are not newer than the stored row change nothing."""
         self._catch_up()
         delivered = materialize(latest_essentials(records, self.settings.as_of), "delivered")
-        stored = self.persons.read(["id", *RECENCY, *COUNTED_FIELDS], among=delivered).select(
+        # Narrowed to the delivery's ids first, the table is not shuffled for a small delivery.
+        touched = self.persons.read().join(delivered, "id", "left_semi")
+        stored = touched.select(
             "id", F.struct(*RECENCY).alias("since"), F.struct(*COUNTED_FIELDS).alias("replaced")
         )
         is_newer = F.isnull("since") | (F.struct(*RECENCY) > F.col("since"))
@@ -46,11 +46,11 @@ class CountryCounts:
         self._catch_up()
 
     def _catch_up(self) -> None:
-        pass_on(self.changes, self.counts, self._update_counts)
-        pass_on(self.changes, self.persons.table, self._update_persons)
+        self.changes.pass_on(self.counts, self._update_counts)
+        self.changes.pass_on(self.persons, self._update_persons)
 
     def _update_persons(self, changes: DataFrame, mark: int) -> None:
-        self.persons.merge(as_persons(changes, *RECENCY), mark)
+        self.persons.append(as_persons(changes, *RECENCY), mark)
 
     def _update_counts(self, changes: DataFrame, mark: int) -> None:
         moved = self.read().unionByName(usage_changes(changes, self.settings))

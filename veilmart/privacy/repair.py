@@ -24,4 +24,4 @@ def repair_table(workspace: Workspace) -> DataFrame:
     The clear values stay in the superseded files until those are expired.
     """
     repaired = restore_masks(persons_table(workspace).read())
-    return workspace.table("persons", repaired.schema, key=["id"]).replace(repaired)
+    return workspace.table("persons", repaired.schema.toNullable()).replace(repaired)

@@ -176,7 +176,6 @@ def _shape(fields: str) -> Column:
     """An object's keys with their types. Records have few shapes, so these are counted first."""
 
     def typed(entry: Column) -> Column:
-        kind = json_type(F.schema_of_variant(entry["value"]))
-        return F.struct(entry["key"].alias("field"), kind.alias("json_type"))
+        return F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type"))
 
     return F.transform(F.map_entries(fields), typed)

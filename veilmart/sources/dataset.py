@@ -40,5 +40,7 @@ def read_location(spark: SparkSession, location: str, schema: StructType) -> Dat
     """The rows at a location, which may be a table that a job wrote or plain Parquet."""
     if not path_exists(spark, location):
         raise MissingTableError(f"there is no table at {location}; has it been loaded?")
-    table = Table(spark, location, schema)
-    return table.read() if table.exists() else spark.read.schema(schema).parquet(location)
+    table = Table(spark, location)
+    if table.exists():
+        return table.read().select(*schema.names)
+    return spark.read.schema(schema).parquet(location)

@@ -60,7 +60,8 @@ def page_outcomes(log: DataFrame) -> DataFrame:
     """Each page of a parsed log after the retry rule: deciding attempt, outcome and time spent.
 
     The deciding attempt is the lowest usable one, or else the highest. A page is ``fetched``,
-    ``failed`` once all attempts are spent, or else ``unfinished``.
+    ``failed`` once all attempts are spent, or else ``unfinished``. Copies go first, so the window
+    holds only a page's few attempts.
     """
     sizes = log.select(*REQUEST, "elapsed_ms", "error", F.array_size("data").alias("records"))
     usable_attempt = F.when(F.isnotnull("records"), F.col("attempt"))

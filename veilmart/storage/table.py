@@ -1,13 +1,17 @@
-"""A Parquet table whose writes count wholly or not at all, with an optional primary key."""
+"""A Parquet table whose writes count wholly or not at all, with an optional primary key.
+
+Spark's own save modes give neither: a failed overwrite loses the old rows, and a failed append can
+leave some of the new ones.
+"""
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,13 +19,17 @@ from veilmart.errors import MissingTableError
 from veilmart.operators.keys import require_primary_key, stored_among
 from veilmart.storage import files
 
+# So many appended folders are rewritten as one, lest a stream leave too many to list.
+APPENDS_PER_BUNDLE = 100
+_BUNDLE = "-bundle"
+
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table. Number 0 is that of a table that does not exist.
 
     ``base`` is a location that the table was copied from, ``folders`` are its own writes, and
-    ``mark`` is a number that the last writer left, such as a stream's batch id.
+    ``mark`` is a number that the last writer left.
     """
 
     number: int = 0
@@ -29,6 +37,8 @@ class Version:
     folders: Sequence[str] = ()
     mark: int | None = None
     schema: dict | None = None
+    key: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
 
 
 class Table:
@@ -36,6 +46,10 @@ class Table:
 
     Nothing is overwritten or deleted, so a failed write leaves the table as it was, and a job may
     read the table that it is replacing. There must be only one writer at a time.
+
+    A write that would repeat a ``key``, or leave it null, is refused. With ``newest_by``, each
+    append may bring a key once more, and its row that is greatest in those columns counts. A merge
+    then costs only the changed rows, and a row that comes twice or too late changes nothing.
     """
 
     def __init__(
@@ -44,19 +58,20 @@ class Table:
         path: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self.newest_by = list(newest_by)
 
     def version(self) -> Version:
         """The table's state as of now."""
         number = files.count_entries(self.spark, f"{self.path}/versions")
         if not number:
             return Version()
-        state = files.read_text(self.spark, self._version_file(number))
-        return Version(number, **json.loads(state))
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
@@ -64,23 +79,17 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        version = self.version()
+        version = self._open()
         if not version.number:
             raise MissingTableError(f"there is no table at {self.path}")
-        self.schema = self.schema or StructType.fromJson(version.schema)
-        return self._scan(version.folders, version.base)
-
-    def last_write(self) -> DataFrame:
-        """The rows that the latest write brought."""
-        version = self.version()
-        self.schema = self.schema or StructType.fromJson(version.schema)
-        return self._scan(version.folders[-1:])
+        rows = self._scan(version.folders, version.base)
+        return self._newest(rows) if version.folders else rows
 
     def create(self, copy_of: str | None = None) -> Table:
         """Create the table under its declared schema, unless it exists.
 
         It starts empty, or as a copy of the Parquet at ``copy_of``. A copy costs nothing, because
-        it shares those files until its rows are replaced; it never changes them.
+        it reads those files until its rows are replaced. It never changes them; nobody else may.
         """
         if not self.exists():
             self._publish(Version(), copy_of, [])
@@ -88,29 +97,28 @@ class Table:
 
     def clear(self) -> Table:
         """Empty the table if it exists."""
-        version = self.version()
-        if version.number:
-            self.schema = self.schema or StructType.fromJson(version.schema)
-            self._publish(version, None, [])
+        before = self._open()
+        if before.number:
+            self._publish(before, None, [])
         return self
 
     def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
         """Add rows and return them as read back. If any breaks the key, none is added."""
-        before = self.version()
+        before = self._open()
         folder = self._write(rows, before)
         added = self._scan([folder])
-        if self.key:
+        if self.key and not self.newest_by:
             keys = added.select(self.key)
             stored = stored_among(self._scan(before.folders, before.base), keys, self.key)
             require_primary_key(keys.unionByName(stored), self.key)
-        self._publish(before, before.base, [*before.folders, folder], mark)
+        self._publish(before, before.base, [*self._bundled(before), folder], mark)
         return added
 
     def replace(
         self, rows: DataFrame, mark: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make ``rows`` the only rows, unless they break the key, and return them as read back."""
-        before = self.version()
+        before = self._open()
         folder = self._write(rows, before, partition_by)
         written = self._scan([folder])
         if self.key:
@@ -118,6 +126,17 @@ class Table:
         self._publish(before, None, [folder], mark)
         return written
 
+    def pass_on(self, target: Table, apply: Callable[[DataFrame, int], object]) -> None:
+        """Apply this table's latest write to ``target``, unless that has been done.
+
+        ``apply`` gets the written rows and a mark, which it must leave with its one write to
+        ``target``. Called before and after every write, this passes each on exactly once, wherever
+        the job is stopped.
+        """
+        version = self._open()
+        if version.number and target.version().mark != version.number:
+            apply(self._scan(version.folders[-1:]), version.number)
+
     def superseded(self) -> list[str]:
         """Folders of replaced or failed writes, for a retention policy to expire."""
         version = self.version()
@@ -127,26 +146,51 @@ class Table:
             if name not in version.folders and int(name.partition("-")[0]) <= version.number
         ]
 
-    def _write(self, rows: DataFrame, before: Version, partition_by: Sequence[str] = ()) -> str:
-        self.schema = self.schema or rows.schema
-        folder = f"{before.number + 1:010d}-{uuid.uuid4().hex[:8]}"
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        rows.select(columns).write.partitionBy(*partition_by).parquet(self._data_folder(folder))
+    def _open(self) -> Version:
+        """The current version, from which anything that was not declared is taken."""
+        version = self.version()
+        if version.number:
+            self.schema = self.schema or StructType.fromJson(version.schema)
+            self.key = self.key or list(version.key)
+            self.newest_by = self.newest_by or list(version.newest_by)
+        return version
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.newest_by:
+            return rows
+        # A key has at most one row in each folder, so no window is large.
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
+        placed = rows.withColumn("_place", F.row_number().over(newest_first))
+        return placed.where(F.col("_place") == 1).drop("_place")
+
+    def _bundled(self, before: Version) -> list[str]:
+        bundles = [name for name in before.folders if name.endswith(_BUNDLE)]
+        loose = before.folders[len(bundles) :]
+        if len(loose) >= APPENDS_PER_BUNDLE:
+            loose = [self._write(self._newest(self._scan(loose)), before, suffix=_BUNDLE)]
+        return [*bundles, *loose]
+
+    def _write(
+        self, rows: DataFrame, before: Version, partition_by: Sequence[str] = (), suffix: str = ""
+    ) -> str:
+        self.schema = self.schema or rows.schema.toNullable()
+        folder = f"{before.number + 1:010d}-{uuid.uuid4().hex[:8]}{suffix}"
+        conformed = rows.select(*self.schema.names).to(self.schema)
+        conformed.write.partitionBy(*partition_by).parquet(self._data_folder(folder))
         return folder
 
     def _scan(self, folders: Sequence[str], base: str | None = None) -> DataFrame:
         paths = [*([base] if base else []), *map(self._data_folder, folders)]
         if paths:
             return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        return self.spark.range(1).select().to(self.schema).limit(0)
 
     def _publish(
         self, before: Version, base: str | None, folders: list[str], mark: int | None = None
     ) -> None:
-        state = {"base": base, "folders": folders, "mark": mark, "schema": self.schema.jsonValue()}
-        target = self._version_file(before.number + 1)
-        files.publish_text(self.spark, target, json.dumps(state), drafts=self.path)
+        number, schema = before.number + 1, self.schema.jsonValue()
+        state = asdict(Version(number, base, folders, mark, schema, self.key, self.newest_by))
+        files.publish_text(self.spark, self._version_file(number), json.dumps(state), self.path)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

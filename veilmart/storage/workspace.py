@@ -28,9 +28,15 @@ class Workspace:
         """Where something of this name lives."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType | None = None,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+    ) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), schema, key)
+        return Table(self.spark, self.path(name), schema, key, newest_by)
 
     def superseded(self) -> list[str]:
         """The folders that none of the workspace's tables reads any more."""

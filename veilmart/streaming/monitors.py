@@ -12,7 +12,7 @@ from veilmart.models.staging import stage, usage_by, with_percentage
 from veilmart.operators.reshape import stack
 from veilmart.settings import Settings
 from veilmart.sources.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct
-from veilmart.storage import Table, Workspace, cached, pass_on
+from veilmart.storage import Table, Workspace, cached
 from veilmart.streaming.batches import start, unseen
 
 _DAILY_COUNTS = ("records", "null_providers", "null_countries", "valid_records")
@@ -69,9 +69,9 @@ def watch_quality(
         days.replace(sums.withColumn("valid_share", F.try_divide("valid_records", "records")), mark)
 
     def write(batch: DataFrame) -> None:
-        pass_on(counted, days, add)
+        counted.pass_on(days, add)
         with unseen(batch, counted, ["seq"]) as new:
             counted.append(new)
-        pass_on(counted, days, add)
+        counted.pass_on(days, add)
 
     return start(workspace, "watch_quality", tallies, write, every)

@@ -15,7 +15,7 @@ from veilmart.sources.responses import (
 )
 from veilmart.sources.runs import valid_runs
 from veilmart.sources.schemas import API_RESPONSES, INT, LONG, RECORD, TEXT, TIMESTAMP, struct
-from veilmart.storage import MergingTable, Table, Workspace
+from veilmart.storage import Table, Workspace
 from veilmart.streaming.batches import matching, start, unseen
 
 # A run's pages are remembered as bits, 2**6 to a number.
@@ -48,7 +48,7 @@ def land_pages(
     return start(workspace, "land_pages", responses, write, every)
 
 
-def run_progress(workspace: Workspace) -> MergingTable:
+def run_progress(workspace: Workspace) -> Table:
     """Each run's current ``state``: ``running``, ``complete`` or ``ended_with_gaps``."""
     schema = struct(
         run_id=LONG,
@@ -59,7 +59,7 @@ def run_progress(workspace: Workspace) -> MergingTable:
         state=TEXT,
         revision=LONG,
     )
-    return MergingTable(workspace.table("run_progress", schema).create(), ["run_id"], ["revision"])
+    return workspace.table("run_progress", schema, key=["run_id"], newest_by=["revision"]).create()
 
 
 def track_runs(
@@ -87,7 +87,7 @@ def track_runs(
     def write(batch: DataFrame) -> None:
         touched = page_bits.append(_merge_bits(batch)).select("run_id").distinct()
         states = _run_states(_merge_bits(matching(page_bits.read(), touched, ["run_id"])), runs)
-        progress.merge(states.withColumn("revision", F.lit(page_bits.version().number)))
+        progress.append(states.withColumn("revision", F.lit(page_bits.version().number)))
 
     return start(workspace, "track_runs", bits, write, every)
 

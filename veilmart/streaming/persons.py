@@ -86,7 +86,7 @@ def upsert_stream(
     persons = live_persons(workspace)
 
     def write(batch: DataFrame) -> None:
-        persons.merge(as_persons(last_per_key(batch, ["id"], RECENCY), *RECENCY))
+        persons.append(as_persons(last_per_key(batch, ["id"], RECENCY), *RECENCY))
 
     narrow = essentials(records.where(is_loadable()), as_of, *RECENCY)
     return start(workspace, "upsert", narrow, write, every)

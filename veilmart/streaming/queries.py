@@ -69,7 +69,7 @@ def stream_upsert_persons(
     table = live_persons(workspace, copy_of=table_location(data_dir, "persons"))
     records = stream_table(spark, data_dir, "raw_persons")
     persons.upsert_stream(workspace, records, settings.as_of).awaitTermination()
-    return table.read(["id", *_VALUES, "seq"]).withColumnRenamed("seq", "last_seq")
+    return table.read().select("id", *_VALUES, "seq").withColumnRenamed("seq", "last_seq")
 
 
 def stream_top_countries(
