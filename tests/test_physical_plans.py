@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from veilmart.catalog import all_queries
 from veilmart.load.layout import publish_by_country, read_country
-from veilmart.sources.dataset import read_table
+from veilmart.load.persons import live_persons
+from veilmart.sources.dataset import read_table, table_location
 from veilmart.sources.responses import WHOLE_RECORD, unwrap, usable_data
 
 ONE_SCAN = [
@@ -79,6 +80,15 @@ def test_an_id_is_reduced_to_one_row_before_the_shuffle(spark, awkward_dir, fina
     assert "partial_min_by" in before_shuffle
 
 
+def test_a_small_delivery_narrows_the_live_table_before_any_shuffle(
+    spark, workspace, example_dir, final_plan
+):
+    table = live_persons(workspace, copy_of=table_location(example_dir, "persons"))
+    delivery = table.append(table.read().limit(3))
+    _, before_shuffle = final_plan(table.read(among=delivery)).split("Exchange hashpartitioning")
+    assert "LeftSemi" in before_shuffle
+
+
 def test_unwrapping_parses_each_body_once(spark, awkward_dir, final_plan):
     responses = read_table(spark, awkward_dir, "api_responses")
     assert final_plan(unwrap(responses, usable_data(WHOLE_RECORD))).count("from_json") == 1

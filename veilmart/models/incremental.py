@@ -36,9 +36,7 @@ class CountryCounts:
         """Take in a delivery. Records that are not newer than the stored row change nothing."""
         self._catch_up()
         delivered = materialize(latest_essentials(records, self.settings.as_of), "delivered")
-        # Narrowed to the delivery's ids first, the table is not shuffled for a small delivery.
-        touched = self.persons.read().join(delivered, "id", "left_semi")
-        stored = touched.select(
+        stored = self.persons.read(among=delivered).select(
             "id", F.struct(*RECENCY).alias("since"), F.struct(*COUNTED_FIELDS).alias("replaced")
         )
         is_newer = F.isnull("since") | (F.struct(*RECENCY) > F.col("since"))

@@ -77,12 +77,14 @@ class Table:
         """Whether the table has been created or written."""
         return self.version().number > 0
 
-    def read(self) -> DataFrame:
-        """The table's rows as of now."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of now, or only those whose key is ``among`` some rows."""
         version = self._open()
         if not version.number:
             raise MissingTableError(f"there is no table at {self.path}")
         rows = self._scan(version.folders, version.base)
+        if among is not None:
+            rows = rows.join(among.select(self.key), self.key, "left_semi")
         return self._newest(rows) if version.folders else rows
 
     def create(self, copy_of: str | None = None) -> Table:
