@@ -11,7 +11,7 @@ from veilmart.operators.skew import hot_keys
 from veilmart.storage import materialize
 
 # How two values compare. Each level but the first is a feature of the model.
-MISSING, DIFFERENT, CLOSE, SAME = range(4)
+DIFFERENT, MISSING, CLOSE, SAME = range(4)
 # Values are close if this many edits turn one into the other.
 MAX_TYPOS = 2
 
@@ -61,7 +61,7 @@ def decide_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     features = {
         f"{name}_{level}": F.col(name) == level
         for name in fields
-        for level in (DIFFERENT, CLOSE, SAME)
+        for level in (MISSING, CLOSE, SAME)
     }
     training = compared.where(F.col("split") == "train")
     patterns = training.groupBy(*fields, F.col("same_person").alias("label")).count()

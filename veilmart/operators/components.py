@@ -16,33 +16,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     that is joined only to itself is left out.
 
     In every pass each vertex follows the best of its neighbours and itself, and the followers of
-    one leader become one vertex. A hash decides who is best, so that a chain in rising order
-    shrinks by a share per pass and not by a single link. The passes go on until no edge is left.
+    one leader become one vertex, until no edge is left. The lowest number is best, which suits
+    edges that point at a group's first member. Once that fails to halve the edges, a hash decides,
+    so that a chain in rising order shrinks by a share per pass and not by a single link.
     """
-    passes: list[tuple[DataFrame, bool]] = []
-    edges = materialize(_simplify(edges, "a", "b"), "edges")
-    while count := edges.count():
-        may_be_hot = count >= skew.MIN_HOT_ROWS
-        leaders = materialize(_leaders(edges, seed=len(passes)), "leaders")
-        hubs = skew.largest_keys(leaders, ["vertex"], "degree") if may_be_hot else []
+    passes: list[tuple[DataFrame, int]] = []
+    edges, by_hash = materialize(_simplify(edges, "a", "b"), "edges"), False
+    while size := edges.count():
+        by_hash = by_hash or (bool(passes) and 2 * size > passes[-1][1])
+        leaders = materialize(_leaders(edges, seed=len(passes) if by_hash else None), "leaders")
+        hubs = skew.largest_keys(leaders, ["vertex"], "degree") if skew.may_be_hot(size) else []
         leaders = leaders.drop("degree")
         edges = materialize(_contract(edges, leaders, hubs), "edges")
-        passes.append((leaders, may_be_hot))
+        passes.append((leaders, size))
 
     if not passes:
         return edges.toDF("vertex", "component")
     labels = passes.pop()[0].withColumnRenamed("leader", "component")
-    for leaders, may_be_hot in reversed(passes):
-        hot = skew.hot_keys(leaders, ["leader"]) if may_be_hot else []
+    for leaders, size in reversed(passes):
+        hot = skew.hot_keys(leaders, ["leader"]) if skew.may_be_hot(size) else []
         later = labels.withColumnRenamed("vertex", "leader")
         joined = salted_join(leaders, later, ["leader"], "left", spread_by="vertex", hot=hot)
         labels = joined.select("vertex", F.coalesce("component", "leader").alias("component"))
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int | None) -> DataFrame:
     def rank(vertex: str) -> Column:
-        return F.xxhash64(F.lit(seed), vertex)
+        return F.col(vertex) if seed is None else F.xxhash64(F.lit(seed), vertex)
 
     a, b = F.col("a"), F.col("b")
     arcs = edges.select(as_rows([{"vertex": a, "neighbour": b}, {"vertex": b, "neighbour": a}]))

@@ -28,6 +28,11 @@ def piece_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows), MAX_PIECES)
 
 
+def may_be_hot(rows: int) -> bool:
+    """Whether so many rows are enough to hold a hot key at all."""
+    return rows >= MIN_HOT_ROWS
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The keys that would fill a good part of a shuffle partition, by an estimate of their size."""
     pieces = piece_count(rows)

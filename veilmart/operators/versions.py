@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from veilmart.operators.skew import hot_keys, is_hot, piece_count
+from veilmart.operators.skew import MAX_PIECES, hot_keys, is_hot, shuffle_partitions
 from veilmart.storage import materialize
 
 
 def state_versions(
-    events: DataFrame,
-    key: str,
-    time: str,
-    tie_break: str,
-    state: Sequence[str],
-    hot: Sequence[int] | None = None,
+    events: DataFrame, key: str, time: str, tie_break: str, state: Sequence[str]
 ) -> DataFrame:
     """One row per stretch in which a key's ``state`` columns stay the same.
 
@@ -27,44 +22,24 @@ def state_versions(
     of even size; runs are found within each slice, and then joined up at the seams.
     """
     events = events.select(key, time, tie_break, F.struct(*state).alias("state"))
-    hot = hot_keys(events, [key]) if hot is None else hot
+    hot = hot_keys(events, [key])
     is_long = is_hot([key], hot)
     short = events.where(~is_long).repartition(key).distinct().withColumn("slice", F.lit(0))
     runs = _runs_within_slices(short, key, time, tie_break)
     versions = runs.withColumnRenamed("run", "version").drop("slice")
     if hot:
-        long = events.where(is_long).distinct()
-        versions = versions.unionByName(_versions_across_slices(long, key, time, tie_break))
+        sliced = _cut_into_slices(events.where(is_long).distinct(), key, time, tie_break)
+        # Spark draws the cuts anew for every action, so they are fixed once for all that follows.
+        runs = materialize(_runs_within_slices(sliced, key, time, tie_break), "runs")
+        versions = versions.unionByName(_join_up(runs, key))
     return versions.select(key, "version", "state.*", "valid_from", "valid_to", "records")
 
 
-def _versions_across_slices(events: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
-    ranged = events.repartitionByRange(piece_count(events), key, time, tie_break)
-    # Spark draws the cuts anew for every action, so they are fixed once for all that follows.
-    sliced = ranged.withColumn("slice", F.spark_partition_id())
-    runs = materialize(_runs_within_slices(sliced, key, time, tie_break), "runs")
-
-    # A slice has two ends, so there are at most twice as many seams as slices.
-    numbered = runs.join(F.broadcast(_seams(runs, key)), [key, "slice"], "left").select(
-        key,
-        (F.col("run") + F.coalesce("offset", F.lit(0))).alias("version"),
-        "state",
-        "valid_from",
-        F.coalesce("valid_to", "next_from").alias("valid_to"),
-        "records",
-        "slice",
-        (F.col("offset").isNotNull() & ((F.col("run") == 1) | F.isnull("valid_to"))).alias("cut"),
-    )
-    rejoined = (
-        numbered.where("cut")
-        .groupBy(key, "version", "state")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max_by("valid_to", "slice").alias("valid_to"),
-            F.sum("records").alias("records"),
-        )
-    )
-    return numbered.where(~F.col("cut")).drop("slice", "cut").unionByName(rejoined)
+def _cut_into_slices(events: DataFrame, *order: str) -> DataFrame:
+    slices = min(shuffle_partitions(events), MAX_PIECES)
+    ranged = events.repartitionByRange(slices, *order).withColumn("slice", F.spark_partition_id())
+    # The windows would otherwise place slices by hash, and give some tasks several.
+    return ranged.repartitionById(slices, "slice")
 
 
 def _runs_within_slices(sliced: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
@@ -88,12 +63,36 @@ def _runs_within_slices(sliced: DataFrame, key: str, time: str, tie_break: str)
     )
 
 
-def _seams(runs: DataFrame, key: str) -> DataFrame:
-    """For the keys at either end of a slice: what to add to their run numbers, and what follows."""
-    run = F.struct(key, "run", "state", "valid_from")
-    ends = runs.groupBy("slice").agg(F.array(F.min(run), F.max(run)).alias("ends"))
-    pieces = ends.select("slice", F.inline("ends")).groupBy(key, "slice")
-    pieces = pieces.agg(
+def _join_up(runs: DataFrame, key: str) -> DataFrame:
+    """Number the runs of a key's slices through, and make one of those that a seam has cut."""
+    at_seam = (F.col("run") == 1) | F.isnull("valid_to")
+    # Slices are ranges, so there are fewer seams than hot keys plus slices: 2 * MAX_PIECES.
+    seams = F.broadcast(_seams(runs.where(at_seam), key))
+    numbered = runs.join(seams, [key, "slice"]).select(
+        key,
+        (F.col("run") + F.col("offset")).alias("version"),
+        "state",
+        "valid_from",
+        F.coalesce("valid_to", "next_from").alias("valid_to"),
+        "records",
+        "slice",
+        at_seam.alias("at_seam"),
+    )
+    rejoined = (
+        numbered.where("at_seam")
+        .groupBy(key, "version", "state")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by("valid_to", "slice").alias("valid_to"),
+            F.sum("records").alias("records"),
+        )
+    )
+    return numbered.where(~F.col("at_seam")).drop("slice", "at_seam").unionByName(rejoined)
+
+
+def _seams(outer_runs: DataFrame, key: str) -> DataFrame:
+    """For each slice of a key: what to add to its run numbers, and when the next slice begins."""
+    pieces = outer_runs.groupBy(key, "slice").agg(
         F.min_by("state", "run").alias("first_state"),
         F.max_by("state", "run").alias("last_state"),
         F.min("valid_from").alias("first_from"),
