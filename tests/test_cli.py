@@ -86,6 +86,8 @@ def test_bad_input_is_explained(fetch_arguments, awkward_dir, tmp_path, capsys):
 def test_any_query_can_be_listed_and_run(spark, workspace, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    assert main(["describe", "load_masked_persons"]) == 0
+    assert "quarantine" in capsys.readouterr().out
     command = ["run", "load_masked_persons", awkward_dir, "--workspace", workspace.root, *SETTINGS]
     assert main(command) == 0
     assert main([*command, "--output", str(tmp_path / "result")]) == 0

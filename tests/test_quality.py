@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import staged_persons, tuples
-from tests.rows import frame, person, write_dataset
+from tests.rows import at, frame, landed, pair, person, response, run, write_dataset
 from veilmart.errors import DataTestError
 from veilmart.functions.ages import age_bucket
 from veilmart.load.persons import persons_table
@@ -19,6 +19,28 @@ from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_table
 
 
+def test_broken_input_tables_are_found_out(spark, tmp_path):
+    moved = landed(3, 3, firstname=None, lastname="Orla")
+    dataset = write_dataset(
+        tmp_path,
+        fetch_runs=[run(1), run(1)],
+        api_responses=[response(1, 0, "{}"), response(1, 0, "{}"), response(9, 0, "{}")],
+        raw_persons=[landed(2, 2), landed(2, 2, fetched_at=at(microseconds=1)), landed(4, 4, None)]
+        + [moved, landed(3, 3, lastname=None)],
+        persons=[person(1), person(None)],
+        match_labels=[pair(1, 2, 7), pair(2, 3, 7)],
+    )
+    results = queries.check_input_tables(spark, dataset)
+    assert tuples(results.where("NOT passed"), "table_name", "test_name", "failures") == [
+        ("api_responses", "known_run_id", 1),
+        ("fetch_runs", "unique", 1),
+        ("match_labels", "known_seq_b", 1),
+        ("persons", "not_null", 1),
+        ("raw_persons", "copies_agree", 2),
+        ("raw_persons", "not_null", 1),
+    ]
+
+
 def test_the_gate_names_every_failed_test(spark):
     rows = [("[9-9]", None, ""), ("[9-9]", None, " "), ("[18-20]", "", ""), (None, "a", "")]
     results = data_tests.run_tests(spark.createDataFrame(rows, list(staging.STAGED_FIELDS)))

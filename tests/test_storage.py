@@ -66,6 +66,12 @@ def test_a_table_can_be_replaced_from_itself_and_nothing_is_deleted(workspace, t
     assert table.clear().read().isEmpty()
 
 
+def test_a_table_without_a_declared_schema_can_be_replaced_by_other_columns(workspace, rows):
+    workspace.table("loose").replace(rows((1, 10)))
+    workspace.table("loose").replace(rows((2, 20)).selectExpr("id", "true AS flag"))
+    assert tuples(workspace.table("loose").read()) == [(2, True)]
+
+
 def test_a_copy_never_touches_its_original(spark, table, rows, tmp_path):
     original = tmp_path / "original"
     rows((1, 10)).write.parquet(str(original))

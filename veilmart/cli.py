@@ -63,8 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("report", _report, _table_option, _settings_options)
     add("refresh", _refresh, _fetch_options, _settings_options)
     add("list", _list)
-    run = add("run", _run, _settings_options, _output_options)
-    run.add_argument("query", choices=all_queries(), metavar="query", help="a name from 'list'")
+    add("describe", _describe, _query_option)
+    run = add("run", _run, _query_option, _settings_options, _output_options)
     run.add_argument("dataset", help="the folder that holds the input tables")
     run.add_argument("--workspace", help="where a job keeps its tables; by default a new folder")
     add("superseded", _superseded).add_argument("workspace")
@@ -94,6 +94,10 @@ def _table_option(options: argparse.ArgumentParser) -> None:
     options.add_argument("table", help="a persons table that a job wrote, or plain Parquet")
 
 
+def _query_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("query", choices=all_queries(), metavar="query", help="a name from 'list'")
+
+
 def _settings_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--provider", default=Settings.provider, help="the provider to count")
     options.add_argument("--country", default=Settings.country, help="the country to single out")
@@ -154,6 +158,11 @@ def _list(arguments: Arguments) -> None:
         print(f"{name:<29}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _describe(arguments: Arguments) -> None:
+    """Say what a query returns and what it is for."""
+    print(inspect.getdoc(all_queries()[arguments.query]))
+
+
 def _run(arguments: Arguments) -> None:
     """Run a query over a dataset."""
     query = all_queries()[arguments.query]

@@ -11,14 +11,21 @@ from veilmart.storage import Workspace
 
 
 def approx_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uniqueness score of the landed fields, without the shuffle of exact distinct counts."""
+    """The uniqueness score of the landed fields, without the shuffle of exact distinct counts.
+
+    One row per field. ``non_null`` is exact, and the estimate is usually within 2%.
+    """
     return distinct.field_uniqueness(read_table(spark, data_dir, "raw_persons"))
 
 
 def approx_distinct_ids_rollup(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Distinct persons delivered per day, per month and overall, from stored daily sketches."""
+    """Distinct persons delivered per day, per month and overall, from stored daily sketches.
+
+    An id that comes on several days counts once in its month, so the levels do not add up.
+    ``row_count`` is exact, and the estimate is usually within 2%.
+    """
     workspace = workspace or Workspace.fresh(spark, "sketches")
     sketches = distinct.daily_id_sketches(read_table(spark, data_dir, "raw_persons"))
     stored = workspace.table("daily_id_sketches").replace(sketches)
@@ -26,24 +33,38 @@ def approx_distinct_ids_rollup(
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age distribution of each country, by which to judge the age limits and buckets."""
+    """The age distribution of each country, by which to judge the age limits and buckets.
+
+    One row per country, over all persons who have an age, staged or not.
+    """
     return distributions.age_quantiles(read_table(spark, data_dir, "persons"))
 
 
 def approx_frequent_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The common mail providers in a long tail of hosts, found with bounded memory."""
+    """The common mail providers in a long tail of hosts, found with bounded memory.
+
+    Common means at least one in 200 of the persons who have a provider. None of those is missed.
+    """
     return distributions.frequent_providers(read_table(spark, data_dir, "persons"))
 
 
 def approx_key_precheck(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Screen the landed ids against a compact summary of the stored ones."""
+    """Screen the landed ids against a compact summary of the stored ones.
+
+    One row per incoming id. Where ``maybe_stored`` is false the id is certainly new, so only the
+    rest need the exact check. The summary takes 14 bits per stored id.
+    """
     workspace = workspace or Workspace.fresh(spark, "precheck")
     store_key_filter(workspace, read_table(spark, data_dir, "persons"))
     return screen_ids(workspace, read_table(spark, data_dir, "raw_persons"))
 
 
 def stratified_person_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A weighted tenth of the staged persons of every country and age bucket."""
+    """A weighted tenth of the staged persons of every country and age bucket.
+
+    Dashboards on it are quick and still show the smallest groups. Sum ``weight`` instead of
+    counting rows. The same ``seed`` draws the same persons.
+    """
     return stratified_sample(stage(read_table(spark, data_dir, "persons"), "id"), seed=seed)

@@ -13,22 +13,38 @@ from veilmart.sources.dataset import read_table, read_tables
 def learn_gmail_propensity(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """How likely each staged person is to use one provider, going by age and country."""
+    """How likely each staged person is to use one provider, going by age and country.
+
+    This gives an expected value for the persons whose provider is ``unknown``. Rows whose ``split``
+    is ``test`` were held out, so the model can be judged on them.
+    """
     return provider_propensity(read_table(spark, data_dir, "persons"), settings)
 
 
 def learn_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed country for landed records that lack one, from their other fields."""
+    """A proposed country for landed records that lack one, from their other fields.
+
+    Such records would fail the not-null test. Held-out records are predicted too, under the
+    ``split`` ``test``, to show how far the proposals can be trusted.
+    """
     return propose_countries(read_table(spark, data_dir, "raw_persons"))
 
 
 def learn_duplicate_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each listed pair of landed records, whether both show the same person."""
+    """For each listed pair of landed records, whether both show the same person.
+
+    The model learns from the pairs that have a verdict and decides those that still wait for one. A
+    fifth of the former are held out as ``test``.
+    """
     return decide_pairs(*read_tables(spark, data_dir, "match_labels", "raw_persons"))
 
 
 def detect_anomalous_loads(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """Every load's deviation from a normal delivery, and why it stands out if it does."""
+    """Every load's deviation from a normal delivery, and why it stands out if it does.
+
+    ``score`` is in standard deviations. ``reasons`` lists the size, fault rates or provider mix for
+    which a load ``is_anomalous``.
+    """
     return score_loads(read_table(spark, data_dir, "raw_persons"), settings)

@@ -17,14 +17,21 @@ from veilmart.storage import Workspace
 def mask_records(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """Every landed row in the masked shape, to be shared without names, contacts or streets."""
+    """Every landed row in the masked shape, to be shared without names, contacts or streets.
+
+    Nothing is dropped or de-duplicated. An unreadable birthday gives a null age.
+    """
     return mask(read_table(spark, data_dir, "raw_persons"), settings.as_of, "seq")
 
 
 def quarantine_raw_records(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Set records that would break the load or the not-null tests apart, with every reason."""
+    """Set records that would break the load or the not-null tests apart, with every reason.
+
+    Each record goes once to the table ``quarantine`` or to ``clean``. Returns the former without
+    personal data; ``blocks_load`` tells the faults that stop an insert from those that fail a test.
+    """
     workspace = workspace or Workspace.fresh(spark, "screening")
     records = read_table(spark, data_dir, "raw_persons")
     faulty = quarantine(workspace, records)
@@ -37,7 +44,11 @@ def load_masked_persons(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Load all landed records into a new masked table, in which each id's first record wins."""
+    """Load all landed records into a new masked table, in which each id's first record wins.
+
+    Returns the table. Records without an id or with an unreadable birthday go to ``quarantine``
+    first, so they cannot displace a good record. Input without rows raises ``EmptyInputError``.
+    """
     workspace = workspace or Workspace.fresh(spark, "load")
     records = read_table(spark, data_dir, "raw_persons")
     return load_all(workspace, records, settings.as_of)
@@ -49,7 +60,10 @@ def append_new_persons(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Add the landed ids that are not stored yet; ``inserted`` marks them in the whole table."""
+    """Add the landed ids that are not stored yet; ``inserted`` marks them in the whole table.
+
+    Stored rows stay as they are, which makes it safe to load the same delivery twice.
+    """
     workspace = workspace or Workspace.fresh(spark, "append")
     stored = persons_table(workspace).create(copy_of=table_location(data_dir, "persons")).read()
     added = append_new(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
@@ -63,7 +77,11 @@ def upsert_persons(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Merge each id's newest landed record into the table, and say what happened to each row."""
+    """Merge each id's newest landed record into the table, and say what happened to each row.
+
+    Newest means fetched last, whenever it landed. It replaces the whole stored row, even with
+    nulls; ``upsert_preview`` shows beforehand what that would cost.
+    """
     workspace = workspace or Workspace.fresh(spark, "upsert")
     persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
     return upsert(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
@@ -72,7 +90,10 @@ def upsert_persons(
 def upsert_preview(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """A dry run of the merge: how many stored values of each column it would change or wipe."""
+    """A dry run of the merge: how many stored values of each column it would change or wipe.
+
+    One row per column, counted over the ids that are both stored and delivered. Nothing is written.
+    """
     records = read_table(spark, data_dir, "raw_persons")
     return audits.merge_effects(records, read_table(spark, data_dir, "persons"), settings.as_of)
 
@@ -80,7 +101,11 @@ def upsert_preview(
 def person_history(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Write each id's provider, country and masked zipcode as versions with validity periods."""
+    """Write each id's provider, country and masked zipcode as versions with validity periods.
+
+    The persons table only knows the present; this answers what held on an earlier day. One row per
+    id and version, the last of which ``is_current``.
+    """
     workspace = workspace or Workspace.fresh(spark, "history")
     versions = person_versions(read_table(spark, data_dir, "raw_persons"))
     return workspace.table("person_history").replace(versions)
@@ -89,34 +114,57 @@ def person_history(
 def publish_persons_by_country(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Write the persons table for lookups by country, and sum up each country as read back."""
+    """Write the persons table for lookups by country, and sum up each country as read back.
+
+    The figures come from the written files, so they show that no spelling of a country was lost or
+    merged. ``layout.read_country`` does the lookups.
+    """
     workspace = workspace or Workspace.fresh(spark, "publish")
     persons = read_table(spark, data_dir, "persons")
     return country_figures(publish_by_country(workspace, persons))
 
 
 def dedupe_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole landed record per id, as the load picks it, and how many rows the id has."""
+    """One whole landed record per id, as the load picks it, and how many rows the id has.
+
+    The record that landed first stays. Rows without an id count as one more id.
+    """
     return identity.first_record_per_id(read_table(spark, data_dir, "raw_persons"))
 
 
 def dedupe_by_content_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per id, email and birthday, under a surrogate key that shows none of them."""
+    """One row per id, email and birthday, under a surrogate key that shows none of them.
+
+    The source gives one id to different people, whom de-duplicating on id alone would merge. The
+    key is the same in every run.
+    """
     return identity.keyed_identities(read_table(spark, data_dir, "raw_persons"))
 
 
 def id_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that the source gave to different people, and what de-duplicating on id throws away."""
+    """Ids that the source gave to different people, and what de-duplicating on id throws away.
+
+    One row per id that came with more than one pair of email and birthday. ``records_lost`` counts
+    those that differ from its first record.
+    """
     return identity.id_collisions(read_table(spark, data_dir, "raw_persons"))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records grouped into people or households by shared emails and phones."""
+    """Landed records grouped into people or households by shared emails and phones.
+
+    Ids link nothing, as they are reused and reissued. One row per record, with its cluster's first
+    record, size and number of different ids.
+    """
     return identity.contact_clusters(read_table(spark, data_dir, "raw_persons"))
 
 
 def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load, whether an all-or-nothing insert with a 32-bit key would accept it."""
+    """For each load, whether an all-or-nothing insert with a 32-bit key would accept it.
+
+    The counts say why not: missing ids, ids that are too large or stored already, or unreadable
+    birthdays. Nothing is written.
+    """
     records = read_table(spark, data_dir, "raw_persons")
     return audits.strict_verdicts(records, read_table(spark, data_dir, "persons"))
 
@@ -124,17 +172,29 @@ def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_funnel(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """Account for every landed row on its way to staging."""
+    """Account for every landed row on its way to staging.
+
+    Eight rows, one per rule in the order applied and the last for those who arrive. A row counts at
+    the first rule that removes it, so the counts add up to the input.
+    """
     return audits.funnel(read_table(spark, data_dir, "raw_persons"), settings.as_of)
 
 
 def age_rule_impact(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """How many records change bucket because the load's age ignores month and day."""
+    """How many records change bucket because the load's age ignores month and day.
+
+    One row per pair of the bucket given and the bucket by completed years. Being too young or too
+    old for staging counts as a bucket.
+    """
     return audits.bucket_moves(read_table(spark, data_dir, "raw_persons"), settings.as_of)
 
 
 def decade_age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored persons regrouped into true decades, and how many stored labels differ."""
+    """Stored persons regrouped into true decades, and how many stored labels differ.
+
+    The load's label starts at the age itself, so it hides less than a decade would. A null or
+    negative age has no decade.
+    """
     return audits.decade_groups(read_table(spark, data_dir, "persons"))

@@ -15,28 +15,40 @@ from veilmart.storage import Workspace
 
 
 def stg_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging model: adults up to 80 with their age bucket, mail provider and country."""
+    """The staging model: adults up to 80 with their age bucket, mail provider and country.
+
+    One row per person from 18 on, without the id. Provider and country pass through as stored.
+    """
     return stage(read_table(spark, data_dir, "persons"))
 
 
 def persons_email_usage(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """One provider's share among the staged persons of one country."""
+    """One provider's share among the staged persons of one country.
+
+    Always one row; the percentage is null if nobody lives there.
+    """
     return Marts.of_staging(stg_persons(spark, data_dir), settings).email_usage()
 
 
 def persons_age_groups(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """One provider's share among seniors."""
+    """One provider's share among seniors.
+
+    Seniors are aged 61 to 80. There is one row, or none without any.
+    """
     return Marts.of_staging(stg_persons(spark, data_dir), settings).age_groups()
 
 
 def persons_location(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """The countries on the three highest ranks by users of one provider, most users first."""
+    """The countries on the three highest ranks by users of one provider, most users first.
+
+    Tied countries share a rank, so there may be more than three rows. Null is a country too.
+    """
     location = Marts.of_staging(stg_persons(spark, data_dir), settings).location()
     return location.orderBy(F.desc("gmail_users"), "country")
 
@@ -44,7 +56,11 @@ def persons_location(
 def build_models(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """Define the staging view and the three marts as views, and read the marts back."""
+    """Define the staging view and the three marts as views, and read the marts back.
+
+    Afterwards SQL in the same session can use ``stg_persons``, ``persons_email_usage``,
+    ``persons_age_groups`` and ``persons_location``. ``model`` says which mart a row is from.
+    """
     define_models_over(read_table(spark, data_dir, "persons"), settings)
     return read_marts(spark)
 
@@ -52,31 +68,48 @@ def build_models(
 def email_usage_by_demographics(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """One provider's share in every country and age bucket, with subtotals and a grand total."""
+    """One provider's share in every country and age bucket, with subtotals and a grand total.
+
+    ``level`` says what a row sums up, which also tells a subtotal from the persons without a
+    country.
+    """
     return breakdowns.usage_cube(stg_persons(spark, data_dir), settings)
 
 
 def top_providers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail providers on the three highest ranks within every country."""
+    """The mail providers on the three highest ranks within every country.
+
+    Ties all stay. Missing and empty providers are not ranked, but their persons count in the
+    percentages.
+    """
     return breakdowns.leading_providers(stg_persons(spark, data_dir))
 
 
 def gmail_adoption_trend(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """One provider's share of newly delivered adults, month by month and for each gender."""
+    """One provider's share of newly delivered adults, month by month and for each gender.
+
+    An id is new in the UTC month in which its first loadable record was fetched.
+    """
     return movements.adoption_by_month(read_table(spark, data_dir, "raw_persons"), settings)
 
 
 def month_end_usage(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """One provider's share in every country as it stood at the end of each month."""
+    """One provider's share in every country as it stood at the end of each month.
+
+    It replays the merges of the past. A month in which a country's counts did not move has no row.
+    """
     return movements.usage_at_month_end(read_table(spark, data_dir, "raw_persons"), settings)
 
 
 def provider_switches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many persons each mail provider won from others, and lost to them."""
+    """How many persons each mail provider won from others, and lost to them.
+
+    One row per provider that anybody came to or left. Each change of provider counts.
+    """
     return movements.switches_by_provider(read_table(spark, data_dir, "raw_persons"))
 
 
@@ -86,7 +119,11 @@ def incremental_mart_refresh(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Stored per-country counts before and after the landed records are applied as a delivery."""
+    """Stored per-country counts before and after the landed records are applied as a delivery.
+
+    The counts are moved by the new and changed persons alone, and still equal a full recount. One
+    row per country that has a staged person at either time.
+    """
     workspace = workspace or Workspace.fresh(spark, "counts")
     counts = CountryCounts(workspace, settings, copy_of=table_location(data_dir, "persons"))
     before = counts.read().toDF("country", "total_before", "gmail_before")

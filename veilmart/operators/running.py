@@ -17,17 +17,18 @@ def highest_before(rows: DataFrame, position: str, value: str, name: str) -> Dat
     Positions must be distinct 64-bit integers. Rows are compared within blocks of neighbouring
     positions, and the blocks' own maxima in the same way one level up. The rows are read twice.
     """
-    return _scan(rows, position, value, name, _LEVEL_BITS)
-
-
-def _scan(rows: DataFrame, position: str, value: str, name: str, bits: Sequence[int]) -> DataFrame:
-    is_top = len(bits) == 1
-    rows = rows.withColumn("_block", F.lit(0) if is_top else F.shiftright(position, bits[0]))
-    earlier = Window.partitionBy("_block").orderBy(position)
-    in_block = F.max(value).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    if is_top:
-        return rows.withColumn(name, in_block).drop("_block")
-    blocks = rows.groupBy(F.col("_block").alias(position)).agg(F.max(value).alias(value))
-    carried = _scan(materialize(blocks, "maxima"), position, value, name, bits[1:])
-    joined = rows.join(carried.select(F.col(position).alias("_block"), name), "_block")
-    return joined.withColumn(name, F.greatest(name, in_block)).drop("_block")
+    # With the sign bit flipped, the leading bits of a position number its block in the right order.
+    placed = rows.withColumn("_place", F.col(position).bitwiseXOR(-(2**63)))
+    return _scan(placed, value, name, _LEVEL_BITS).drop("_place")
+
+
+def _scan(rows: DataFrame, value: str, name: str, bits: Sequence[int]) -> DataFrame:
+    rows = rows.withColumn("_block", F.shiftrightunsigned("_place", bits[0]))
+    in_block = Window.partitionBy("_block").orderBy("_place")
+    highest = F.max(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    if len(bits) > 1:
+        blocks = rows.groupBy(F.col("_block").alias("_place")).agg(F.max(value).alias(value))
+        carried = _scan(materialize(blocks, "maxima"), value, name, bits[1:])
+        rows = rows.join(carried.select(F.col("_place").alias("_block"), name), "_block")
+        highest = F.greatest(name, highest)
+    return rows.withColumn(name, highest).drop("_block")

@@ -19,7 +19,12 @@ def ingest_persons(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Land, mask and insert the records of every logged run, all or nothing per run."""
+    """Land, mask and insert the records of every logged run, all or nothing per run.
+
+    Returns the masked persons of the runs that loaded, one row per run and id. A single record
+    without an id, or with an unreadable birthday, keeps its whole run out; the table
+    ``ingest_status`` says what became of each run.
+    """
     workspace = workspace or Workspace.fresh(spark, "ingest")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     ingest(workspace, runs, responses, settings.as_of)
@@ -32,7 +37,12 @@ def full_refresh(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Take every logged run through all stages up to its report, or up to the first that fails."""
+    """Take every logged run through all stages up to its report, or up to the first that fails.
+
+    One row per run. Its ``status`` is ``bad_options``, ``no_data``, ``load_failed``,
+    ``tests_failed`` or ``reported``, and only a reported run has figures. The dashboards are in the
+    table ``run_reports``.
+    """
     workspace = workspace or Workspace.fresh(spark, "refresh")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     outcomes = refresh(workspace, runs, responses, settings)
@@ -45,7 +55,11 @@ def rebuild_from_landed(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Rebuild table, models, tests and report from the landed records; publish if tests pass."""
+    """Rebuild table, models, tests and report from the landed records; publish if tests pass.
+
+    This is the way back after a rule has changed, because nothing is fetched again. Its one row
+    counts the records at every stage and has the report's figures, published or not.
+    """
     workspace = workspace or Workspace.fresh(spark, "rebuild")
     records = read_table(spark, data_dir, "raw_persons")
     return rebuild(workspace, records, settings)
@@ -57,7 +71,11 @@ def resume_load(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Load half of the deliveries, stop, and let a second start carry on from the stored record."""
+    """Load half of the deliveries, stop, and let a second start carry on from the stored record.
+
+    Returns the final table, in which ``load_id`` names the earliest delivery that brought the id.
+    To choose where a load may stop, use ``ResumableLoad`` itself.
+    """
     workspace = workspace or Workspace.fresh(spark, "resume")
     records = read_table(spark, data_dir, "raw_persons")
     ResumableLoad(workspace, settings.as_of).run(records, groups=2, stop_after=1)

@@ -12,14 +12,21 @@ from veilmart.storage import Workspace
 
 
 def pii_masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify the masking of the stored table column by column."""
+    """Verify the masking of the stored table column by column.
+
+    Rows may have been edited since the load. One row per masked column and one for ``all``, with
+    the number of unmasked rows and the first of them.
+    """
     return audits.masking_audit(read_table(spark, data_dir, "persons"))
 
 
 def repair_masking(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Mask a copy of the stored table anew, and list the persons and columns that needed it."""
+    """Mask a copy of the stored table anew, and list the persons and columns that needed it.
+
+    This mends what ``pii_masking_audit`` finds. Ages, providers and countries are left alone.
+    """
     workspace = workspace or Workspace.fresh(spark, "repair")
     persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
     repaired = repair_table(workspace).where(F.array_size("repaired") > 0)
@@ -27,19 +34,31 @@ def repair_masking(
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose own name, street or city would survive inside the provider or the country."""
+    """Records whose own name, street or city would survive inside the provider or the country.
+
+    Those two are stored in clear, and a family's own mail domain or a misplaced field puts private
+    text there. One row per record, column and private field.
+    """
     return audits.leaks(read_table(spark, data_dir, "raw_persons"))
 
 
 def reidentification_risk(
     spark: SparkSession, data_dir: str, min_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Per country, how many masked persons age, provider and zipcode prefix still single out."""
+    """Per country, how many masked persons age, provider and zipcode prefix still single out.
+
+    A person is ``at_risk`` if fewer than ``min_size`` persons of the country have the same three
+    values.
+    """
     return risk_by_country(read_table(spark, data_dir, "persons"), min_size)
 
 
 def k_anonymous_release(
     spark: SparkSession, data_dir: str, min_size: int = MIN_GROUP_SIZE
 ) -> DataFrame:
-    """Staged persons, coarsened step by step until every released group is large enough."""
+    """Staged persons, coarsened step by step until every released group is large enough.
+
+    The zipcode goes first, then the exact age, the provider and the country. One row per group of
+    at least ``min_size``; persons who fit none are withheld.
+    """
     return anonymous_groups(read_table(spark, data_dir, "persons"), min_size)

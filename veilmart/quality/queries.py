@@ -10,11 +10,20 @@ from veilmart.functions.formats import is_age_label
 from veilmart.functions.numbers import score_text
 from veilmart.models.staging import STAGED_FIELDS, stage
 from veilmart.operators.reshape import value_counts
-from veilmart.quality import data_tests, deliveries, profile, spellings
+from veilmart.quality import data_tests, deliveries, inputs, profile, spellings
 from veilmart.sources.dataset import read_table
 from veilmart.storage import Workspace
 
 
+def check_input_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a dataset's keys, copies and links between tables are as the jobs expect.
+
+    Run it on a new dataset before trusting any other result. One row per table and test.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in inputs.EXPECTATIONS}
+    return inputs.check_tables(tables)
+
+
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging model's four data tests; ``gate_open`` says whether reports may follow.
 
@@ -26,7 +35,10 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def failing_test_rows(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Write the persons behind each failed test to a table, in place of the last run's."""
+    """Write the persons behind each failed test to a table, in place of the last run's.
+
+    One row per staged person and column that is null, so that somebody can repair them.
+    """
     workspace = workspace or Workspace.fresh(spark, "tests")
     staged = stage(read_table(spark, data_dir, "persons"), "id", "age")
     failing = data_tests.failing_rows(staged).select("id", "column_name", "age")
@@ -46,18 +58,29 @@ def accepted_values_check(
 
 
 def staging_boundary_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket that staging gives every stored age. Fails if ages 20 and 21 are misplaced."""
+    """The bucket that staging gives every stored age. Fails if ages 20 and 21 are misplaced.
+
+    One row per age, with how many of its persons are stored and how many staged.
+    """
     data_tests.require_bucket_boundary(spark)
     return data_tests.buckets_by_age(read_table(spark, data_dir, "persons"))
 
 
 def quality_field_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality dashboard's detail table: three scores for each staging field."""
+    """The quality dashboard's detail table: three scores for each staging field.
+
+    Completeness is the share of filled values, and uniqueness the share of distinct ones among
+    them. Format validity is only a flag, which one well-formed value is enough to set.
+    """
     return profile.field_metrics(_dashboard_profile(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality dashboard's summary: record counts and the overall score."""
+    """The quality dashboard's summary: record counts and the overall score.
+
+    The score is the mean of the nine field scores and of masking, which is taken to be perfect.
+    Every staged record counts as valid.
+    """
     shown = score_text(F.col("overall_score")).alias("shown")
     return _dashboard_profile(spark, data_dir).select(
         "total_records", "valid_records", "pii_masking", "overall_score", shown
@@ -65,38 +88,63 @@ def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_profile_measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality summary with validity, valid records and masking really measured."""
+    """The quality summary with validity, valid records and masking really measured.
+
+    The dashboard's score stays high however many values are malformed or unmasked; this one drops.
+    """
     return profile.measured_profile(read_table(spark, data_dir, "persons"))
 
 
 def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged providers and countries that break the format rules."""
+    """The staged providers and countries that break the format rules.
+
+    One row per field and value, with the ``reason``, its number of persons and one id to look up.
+    """
     return profile.invalid_values(stage(read_table(spark, data_dir, "persons"), "id"))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged providers and countries that the marts miss because they are written another way."""
+    """Staged providers and countries that the marts miss because they are written another way.
+
+    The marts compare text exactly, so ``germany`` is not in the figure for ``Germany``. One row per
+    such value, with the spelling that most persons have.
+    """
     staged = stage(read_table(spark, data_dir, "persons"))
     return spellings.variants(staged, ["email_provider", "country"])
 
 
 def quality_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Completeness, validity and uniqueness of every landed load."""
+    """Completeness, validity and uniqueness of every landed load.
+
+    One row per load, over its records of any age, to trace bad data to the delivery that brought
+    it.
+    """
     return deliveries.load_scores(read_table(spark, data_dir, "raw_persons"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every text field of the landed records that shows no value."""
+    """A profile of every text field of the landed records that shows no value.
+
+    It can thus be shared although it is taken before masking. A high ``top_count`` points at a
+    placeholder, and a high ``max_length`` at text in the wrong field.
+    """
     return deliveries.column_profile(read_table(spark, data_dir, "raw_persons"))
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mix of providers, countries and genders moves from one month to the next."""
+    """How far the mix of providers, countries and genders moves from one month to the next.
+
+    ``distance`` runs from 0 for the same mix to 1 for no value in common. A month has a row only if
+    the calendar month before it has records too.
+    """
     return deliveries.monthly_drift(read_table(spark, data_dir, "raw_persons"))
 
 
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late records land, which says how long a day's figures may still change."""
+    """How many days late records land, which says how long a day's figures may still change.
+
+    One row per number of whole days, with the records and the loads that were so late.
+    """
     return deliveries.delay_histogram(read_table(spark, data_dir, "raw_persons"))
 
 

@@ -140,3 +140,49 @@ delays AS (
     FROM records)
 SELECT behind // 86400000000 AS days_late, count(*) AS records, count(DISTINCT load_id) AS loads
 FROM delays GROUP BY days_late"""
+
+
+def _repeated(rows: str, key: str) -> str:
+    return f"SELECT {key} FROM {rows} GROUP BY ALL HAVING count(*) > 1"
+
+
+def _unknown(table: str, column: str, target: str, key: str) -> str:
+    return f"SELECT {column} FROM {table} WHERE {column} NOT NULL EXCEPT SELECT {key} FROM {target}"
+
+
+def _with_nulls(table: str, *columns: str) -> str:
+    return f"FROM {table} WHERE {' OR '.join(f'{column} IS NULL' for column in columns)}"
+
+
+_INPUT_FAULTS = {
+    "fetch_runs": {
+        "not_null": _with_nulls("fetch_runs", "run_id", "started_at"),
+        "unique": _repeated("fetch_runs", "run_id"),
+    },
+    "api_responses": {
+        "not_null": _with_nulls("api_responses", "run_id", "page_no", "attempt", "requested_at"),
+        "copies_agree": _repeated(
+            "(SELECT DISTINCT * FROM api_responses)", "run_id, page_no, attempt"
+        ),
+        "known_run_id": _unknown("api_responses", "run_id", "fetch_runs", "run_id"),
+    },
+    "raw_persons": {
+        "not_null": _with_nulls("raw_persons", "seq", "load_id", "fetched_at"),
+        "copies_agree": _repeated("(SELECT DISTINCT * FROM raw_persons)", "seq"),
+    },
+    "persons": {"not_null": _with_nulls("persons", "id"), "unique": _repeated("persons", "id")},
+    "match_labels": {
+        "not_null": _with_nulls("match_labels", "pair_id", "seq_a", "seq_b"),
+        "unique": _repeated("match_labels", "pair_id"),
+        "known_seq_a": _unknown("match_labels", "seq_a", "raw_persons", "seq"),
+        "known_seq_b": _unknown("match_labels", "seq_b", "raw_persons", "seq"),
+    },
+}
+
+CHECK_INPUT_TABLES = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{test}' AS test_name, count(*) AS failures,
+               count(*) = 0 AS passed
+        FROM ({faults})"""
+    for table, tests in _INPUT_FAULTS.items()
+    for test, faults in tests.items()
+)

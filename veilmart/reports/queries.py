@@ -15,7 +15,10 @@ from veilmart.sources.dataset import table_location
 def top_countries(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """The three countries with most users of one provider, numbered for display."""
+    """The three countries with most users of one provider, numbered for display.
+
+    Unlike the location mart it never has more rows: ties go by name, with null last.
+    """
     top = country_list(Marts.of_staging(stg_persons(spark, data_dir), settings))
     entries = top.select(F.posexplode("top").alias("place", "entry"))
     return entries.select((F.col("place") + 1).alias("position"), "entry.*")
@@ -24,7 +27,11 @@ def top_countries(
 def gmail_headline_figures(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """The analytics dashboard's two headline percentages, as numbers and as shown."""
+    """The analytics dashboard's two headline percentages, as numbers and as shown.
+
+    They are the provider's share in the chosen country and among seniors, and 0 where there is
+    nobody to count.
+    """
     figures = headlines(Marts.of_staging(stg_persons(spark, data_dir), settings))
     listed = figures.unpivot([], list(HEADLINES), "metric", "percentage")
     return listed.withColumn("shown", percentage_text(F.col("percentage")))
@@ -33,5 +40,9 @@ def gmail_headline_figures(
 def generate_report(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
 ) -> DataFrame:
-    """Print the quality dashboard and the analytics dashboard, and return every figure."""
+    """Print the quality dashboard and the analytics dashboard, and return every figure.
+
+    One row per ``metric``; those of the top countries carry the country as ``label``. A missing
+    persons table raises ``MissingTableError``.
+    """
     return as_metrics(show_report(spark, table_location(data_dir, "persons"), settings))

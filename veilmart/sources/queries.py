@@ -10,56 +10,92 @@ from veilmart.storage import Workspace
 
 
 def validate_run_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's options with the defaults filled in, and the first that is bad."""
+    """Each run's options with the defaults filled in, and the first that is bad.
+
+    One row per run. ``error`` names the option, checked in the order total, gender, batch size; a
+    run without one gets its number of ``pages``.
+    """
     return check_options(read_table(spark, data_dir, "fetch_runs"))
 
 
 def plan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page requests that every valid run has to make."""
+    """The page requests that every valid run has to make.
+
+    One row per request. The last page still asks for a full batch, and ``wanted`` says how much of
+    it the run needs.
+    """
     return page_requests(read_table(spark, data_dir, "fetch_runs"))
 
 
 def page_fetch_outcomes(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """What became of each page under the retry rule; lost pages are kept as dead letters."""
+    """What became of each page under the retry rule; lost pages are kept as dead letters.
+
+    One row per logged page: ``fetched``, ``failed`` after three attempts, or ``unfinished``, with
+    the time spent up to the attempt that decided it.
+    """
     workspace = workspace or Workspace.fresh(spark, "pages")
     responses = read_table(spark, data_dir, "api_responses")
     return settle_pages(workspace, responses)
 
 
 def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages that a restarted run still has to fetch."""
+    """The pages that a restarted run still has to fetch.
+
+    One row per planned page without a usable answer. The ``reason`` tells pages that were never
+    asked for from those that were interrupted or have used up their attempts.
+    """
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     missing = audits.missing_pages(runs, responses)
     return missing.select("run_id", "page_no", "gender", "quantity", "attempts_made", "reason")
 
 
 def retry_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a further attempt succeeds after each kind of failure, and the time it takes."""
+    """How often a further attempt succeeds after each kind of failure, and the time it takes.
+
+    One row per attempt number and result of the attempt before it. It shows whether the last retry
+    is worth its wait.
+    """
     return audits.retry_yield(read_table(spark, data_dir, "api_responses"))
 
 
 def response_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers by HTTP status and envelope, to show broken bodies and errors accepted unseen."""
+    """Answers by HTTP status and envelope, to show broken bodies and errors accepted unseen.
+
+    The fetch job looks only at the HTTP status and the ``data`` array, so a row that is
+    ``accepted`` despite an error in ``envelope_code`` deserves a look.
+    """
     return audits.envelope_classes(read_table(spark, data_dir, "api_responses"))
 
 
 def run_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each run asked for beside what it got."""
+    """What each run asked for beside what it got.
+
+    One row per valid run, also if nothing came. ``shortfall`` is what lost and short pages cost,
+    and ``distinct_ids`` how many persons would be left after de-duplication.
+    """
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     return audits.delivery_summary(runs, responses)
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that the source really sends, beside the declared ones."""
+    """The fields and types that the source really sends, beside the declared ones.
+
+    One row per field and JSON type. Landing drops unknown fields and reads missing ones as null, so
+    a renamed field shows only here: as one that is not ``declared``, and one that is ``absent``.
+    """
     return audits.schema_drift(read_table(spark, data_dir, "api_responses"))
 
 
 def land_raw_persons(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Land every run's records as Parquet, passing over failed attempts, and read them back."""
+    """Land every run's records as Parquet, passing over failed attempts, and read them back.
+
+    One row per record that a valid run keeps, unmasked, with its page and its place ``pos`` there.
+    An id that is not a JSON integer lands as null.
+    """
     workspace = workspace or Workspace.fresh(spark, "landing")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     return land(workspace, runs, responses)

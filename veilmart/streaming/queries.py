@@ -14,7 +14,11 @@ _VALUES = ("age", "email_provider", "country", "masked_zipcode")
 def stream_land_pages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Unwrap responses as they arrive and land their records, each once."""
+    """Unwrap responses as they arrive and land their records, each once.
+
+    Run options play no part: every usable response counts in full. The others are kept in the table
+    ``unusable_responses``.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     pages.land_pages(workspace, stream_table(spark, data_dir, "api_responses")).awaitTermination()
     return pages.streamed_records(workspace).read()
@@ -23,7 +27,11 @@ def stream_land_pages(
 def stream_run_progress(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Follow each run through its responses, to tell when it is complete and can be loaded."""
+    """Follow each run through its responses, to tell when it is complete and can be loaded.
+
+    One row per valid run that has a response. It has ``ended_with_gaps`` once every page is fetched
+    or has failed for good, but not all were fetched.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     responses = stream_table(spark, data_dir, "api_responses")
     runs = read_table(spark, data_dir, "fetch_runs")
@@ -37,7 +45,10 @@ def stream_mask_records(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Mask landed records as they arrive, so that only masked rows reach the output."""
+    """Mask landed records as they arrive, so that only masked rows reach the output.
+
+    One row per landed record, however often and however late its copies arrive.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     records = stream_table(spark, data_dir, "raw_persons")
     persons.mask_stream(workspace, records, settings.as_of).awaitTermination()
@@ -50,7 +61,11 @@ def stream_dedupe_load(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Append each id that is not stored yet exactly once, and set key conflicts aside."""
+    """Append each id that is not stored yet exactly once, and set key conflicts aside.
+
+    Returns the new persons; ``seq`` names the record that each stems from. What could not be loaded
+    is in the table ``set_aside``.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     records = stream_table(spark, data_dir, "raw_persons")
     stored = read_table(spark, data_dir, "persons")
@@ -64,7 +79,11 @@ def stream_upsert_persons(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Keep a copy of the persons table current from the stream of landed records."""
+    """Keep a copy of the persons table current from the stream of landed records.
+
+    Returns the whole table. ``last_seq`` names the newest record of an id, and is null where the
+    stored row still stands.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     table = live_persons(workspace, copy_of=table_location(data_dir, "persons"))
     records = stream_table(spark, data_dir, "raw_persons")
@@ -78,7 +97,10 @@ def stream_top_countries(
     settings: Settings = EXAMPLE_SETTINGS,
     workspace: Workspace | None = None,
 ) -> DataFrame:
-    """Keep the ranking of countries by users of one provider current while persons stream in."""
+    """Keep the ranking of countries by users of one provider current while persons stream in.
+
+    Returns the three highest ranks as of the last batch, ties included.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     arriving = stream_table(spark, data_dir, "persons")
     monitors.rank_countries(workspace, arriving, settings).awaitTermination()
@@ -88,7 +110,11 @@ def stream_top_countries(
 def stream_quality_windows(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Watch completeness and format validity of arriving records per day of fetching."""
+    """Watch completeness and format validity of arriving records per day of fetching.
+
+    One row per UTC day. No day is ever closed, so a late record corrects the day that it belongs
+    to.
+    """
     workspace = workspace or Workspace.fresh(spark, "stream")
     records = stream_table(spark, data_dir, "raw_persons")
     monitors.watch_quality(workspace, records).awaitTermination()
