@@ -51,7 +51,11 @@ def accepted_values_check(
     column: str = "age_group",
     accepted: Sequence[str] = BUCKET_LABELS,
 ) -> DataFrame:
-    """The stored age labels that are none of staging's, and whether they look like a label."""
+    """The stored age labels that are none of staging's, and whether they look like a label.
+
+    One row per rejected value among persons of any age; no rows means that the test passes. Null is
+    left to the not-null test.
+    """
     test = data_tests.AcceptedValues(column, tuple(accepted))
     rejected = data_tests.rejected_values(read_table(spark, data_dir, "persons"), test)
     return rejected.withColumn("well_formed", is_age_label(F.col("value")))
