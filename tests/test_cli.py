@@ -53,6 +53,8 @@ def test_fetch_then_model_then_test_then_report(workspace, fetch_arguments, caps
     assert main(["fetch", *fetch_arguments, "--total", "3"]) == 0
     assert main(["models", table, *SETTINGS]) == 0
     assert "|persons_location   |Peru " in capsys.readouterr().out
+    assert main(["models", table, "--sql", "SELECT max(age_group) FROM stg_persons"]) == 0
+    assert "|[61-80] " in capsys.readouterr().out
     assert main(["test", table]) == 0
     assert main(["report", table, *SETTINGS]) == 0
     assert capsys.readouterr().out.endswith(DASHBOARDS)

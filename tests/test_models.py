@@ -41,7 +41,7 @@ def test_a_census_gives_the_same_marts_as_the_rows(spark, awkward_dir, mart):
     assert tuples(mart(from_census)) == tuples(mart(Marts.of_staging(staged, EXAMPLE_SETTINGS)))
 
 
-@pytest.mark.parametrize("table", ["country_counts", "live_persons"])
+@pytest.mark.parametrize("table", ["country_counts", "counted_persons"])
 def test_counts_equal_a_recount_after_stops_and_repeats(
     spark, workspace, tmp_path, stop_before_publishing, table
 ):

@@ -15,6 +15,7 @@ ONE_SCAN = [
     "age_rule_impact",
     "approx_uniqueness",
     "email_usage_by_demographics",
+    "gmail_headline_figures",
     "k_anonymous_release",
     "month_end_usage",
     "monthly_distribution_drift",

@@ -58,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch = add("fetch", _fetch, _fetch_options, _settings_options)
     fetch.add_argument("--run-id", type=int, default=1, help="the run that the persons belong to")
     fetch.add_argument("--narrow-ids", action="store_true", help="refuse ids beyond 32 bits")
-    add("models", _models, _table_option, _settings_options, _output_options)
+    models = add("models", _models, _table_option, _settings_options, _output_options)
+    models.add_argument("--sql", help="a query on the views, to give instead of the marts")
     add("test", _test, _table_option)
     add("report", _report, _table_option, _settings_options)
     add("refresh", _refresh, _fetch_options, _settings_options)
@@ -129,7 +130,7 @@ def _models(arguments: Arguments) -> None:
     """Build the staging model and the three marts over a persons table."""
     spark = build_session()
     define_models_over(_persons(spark, arguments), _settings(arguments))
-    _deliver(read_marts(spark), arguments)
+    _deliver(spark.sql(arguments.sql) if arguments.sql else read_marts(spark), arguments)
 
 
 def _test(arguments: Arguments) -> None:

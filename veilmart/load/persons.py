@@ -22,13 +22,15 @@ def persons_table(workspace: Workspace) -> Table:
     return workspace.table("persons", PERSONS, key=["id"])
 
 
-def live_persons(workspace: Workspace, copy_of: str | None = None) -> Table:
+def live_persons(
+    workspace: Workspace, copy_of: str | None = None, name: str = "live_persons"
+) -> Table:
     """A persons table for frequent small merges, whose rows say which record they stem from.
 
     If it is new, it starts as a copy of the persons at ``copy_of``, which any record outdates.
     """
     schema = struct(PERSONS, fetched_at=TIMESTAMP, seq=LONG)
-    return workspace.table("live_persons", schema, key=["id"], newest_by=RECENCY).create(copy_of)
+    return workspace.table(name, schema, key=["id"], newest_by=RECENCY).create(copy_of)
 
 
 def first_essentials(records: DataFrame, as_of: date, *order: str) -> DataFrame:

@@ -11,7 +11,7 @@ from veilmart.storage import Workspace, materialize
 
 
 class CountryCounts:
-    """The table ``country_counts``, kept in step with the workspace's ``live_persons``.
+    """The tables ``counted_persons`` and ``country_counts``, which only change together.
 
     A delivery's changes are first written down, with the rows that they replace. Both tables then
     take them from there, so a stop between the two is made good by the next delivery.
@@ -22,7 +22,7 @@ class CountryCounts:
     ) -> None:
         """Open the tables. The first time, count the persons at ``copy_of`` in full."""
         self.settings = settings
-        self.persons = live_persons(workspace, copy_of)
+        self.persons = live_persons(workspace, copy_of, name="counted_persons")
         self.changes = workspace.table("person_changes")
         self.counts = workspace.table("country_counts")
         if not self.counts.exists():

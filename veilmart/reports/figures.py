@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilmart.functions.ages import SENIOR_BUCKET
+from veilmart.functions.numbers import percentage
 from veilmart.models.marts import Marts
+from veilmart.models.staging import uses_provider
 from veilmart.operators.ranking import top_list
 from veilmart.operators.reshape import as_rows, side_by_side
 from veilmart.quality.profile import SCORE_COLUMNS, dashboard_profile
@@ -15,13 +18,14 @@ HEADLINES = ("gmail_germany", "gmail_over_60")
 TOP_COUNTRIES = 3
 
 
-def headlines(marts: Marts, *beside: DataFrame) -> DataFrame:
-    """One row with the two headline percentages, 0 where a mart has none, and any other figures."""
+def headlines(staged: DataFrame, settings: Settings) -> DataFrame:
+    """One row with only the two headline percentages, from one pass instead of one per mart."""
+    groups = (F.col("country") == settings.country, F.col("age_group") == SENIOR_BUCKET)
     shares = [
-        mart.select(*marts.scope, F.col("gmail_percentage").alias(name))
-        for name, mart in zip(HEADLINES, (marts.email_usage(), marts.age_groups()))
+        percentage(F.count_if(covered & uses_provider(settings)), F.count_if(covered)).alias(name)
+        for name, covered in zip(HEADLINES, groups)
     ]
-    return side_by_side([*beside, *shares], marts.scope).fillna(0.0, HEADLINES)
+    return staged.agg(*shares).fillna(0.0)
 
 
 def country_list(marts: Marts) -> DataFrame:
@@ -30,10 +34,14 @@ def country_list(marts: Marts) -> DataFrame:
 
 
 def report_figures(census: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
-    """One row with all figures. ``census`` is read several times, so it should be stored."""
+    """One row with all figures, 0 where a mart has none. It reads ``census`` several times."""
     marts = Marts.of_census(census, settings, scope)
-    figures = headlines(marts, dashboard_profile(census, scope), country_list(marts))
-    return figures.withColumn("top", F.coalesce("top", F.array()))
+    shares = [
+        mart.select(*scope, F.col("gmail_percentage").alias(name))
+        for name, mart in zip(HEADLINES, (marts.email_usage(), marts.age_groups()))
+    ]
+    figures = side_by_side([dashboard_profile(census, scope), country_list(marts), *shares], scope)
+    return figures.fillna(0.0, HEADLINES).withColumn("top", F.coalesce("top", F.array()))
 
 
 def as_metrics(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

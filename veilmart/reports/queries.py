@@ -32,7 +32,7 @@ def gmail_headline_figures(
     They are the provider's share in the chosen country and among seniors, and 0 where there is
     nobody to count.
     """
-    figures = headlines(Marts.of_staging(stg_persons(spark, data_dir), settings))
+    figures = headlines(stg_persons(spark, data_dir), settings)
     listed = figures.unpivot([], list(HEADLINES), "metric", "percentage")
     return listed.withColumn("shown", percentage_text(F.col("percentage")))
 
