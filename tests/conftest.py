@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that a result which depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -40,6 +41,12 @@ def small_keys_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
 
 
+@pytest.fixture
+def bundles_of_two(monkeypatch):
+    """Let tables rewrite their appended folders after two appends already."""
+    monkeypatch.setattr("veilmart.storage.table.APPENDS_PER_BUNDLE", 2)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as for tables that are too large to broadcast and too large to merge partitions."""

@@ -26,11 +26,6 @@ def table(workspace):
     return workspace.table("things", SCHEMA, key=["id"])
 
 
-@pytest.fixture
-def bundles_of_two(monkeypatch):
-    monkeypatch.setattr("veilmart.storage.table.APPENDS_PER_BUNDLE", 2)
-
-
 def test_a_table_is_created_once(table, rows):
     with pytest.raises(MissingTableError):
         table.read()

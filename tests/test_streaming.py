@@ -53,6 +53,18 @@ def test_a_restarted_stream_matches_its_sql(in_instalments, name, source, stop_a
     assert_same(result, run_sql(data_dir, sql_of(name)))
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, workspace, tmp_path, bundles_of_two):
+    data_dir, records = write_dataset(tmp_path / "dataset"), awkward_tables()["raw_persons"]
+    for part in range(4):
+        deliver(data_dir, "raw_persons", records[part::4])
+    backlog = stream_table(spark, data_dir, "raw_persons", bytes_per_batch=1)
+    stream = monitors.watch_quality(workspace, backlog)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 4
+    expected = run_sql(data_dir, sql_of("stream_quality_windows"))
+    assert_same(monitors.daily_quality(workspace).read(), expected)
+
+
 def test_every_response_is_landed_or_a_dead_letter_once(in_instalments, workspace):
     result, data_dir = in_instalments("stream_land_pages", "api_responses", "unusable_responses")
     assert_same(result, run_sql(data_dir, sql_of("stream_land_pages")))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilmart.operators.joins import join_null_safe
+from veilmart.storage import materialize
 
 
 def fill_quota(
@@ -36,6 +37,8 @@ def fill_quota(
         }
     )
     open_blocks = set_quota(blocks.drop("_size")).where(F.col("_before") < F.col("quota"))
+    # With their size known, few open blocks are broadcast, and other rows never reach a shuffle.
+    open_blocks = materialize(open_blocks, "blocks")
 
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
     room = F.col("quota") - F.col("_before") - _sum_before(in_block)

@@ -7,6 +7,7 @@ leave some of the new ones.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,8 @@ from veilmart.errors import MissingTableError
 from veilmart.operators.keys import require_primary_key, stored_among
 from veilmart.storage import files
 
+logger = logging.getLogger(__name__)
+
 # So many appended folders are rewritten as one, lest a stream leave too many to list.
 APPENDS_PER_BUNDLE = 100
 _BUNDLE = "-bundle"
@@ -50,6 +53,7 @@ class Table:
     A write that would repeat a ``key``, or leave it null, is refused. With ``newest_by``, each
     append may bring a key once more, and its row that is greatest in those columns counts. A merge
     then costs only the changed rows, and a row that comes twice or too late changes nothing.
+    Replacing such a table by its own rows drops those that no longer count.
     """
 
     def __init__(
@@ -67,7 +71,7 @@ class Table:
         self.newest_by = list(newest_by)
 
     def version(self) -> Version:
-        """The table's state as of now."""
+        """The table's state as of now. Version files are counted, so all of them must be kept."""
         number = files.count_entries(self.spark, f"{self.path}/versions")
         if not number:
             return Version()
@@ -194,6 +198,7 @@ class Table:
         number, schema = before.number + 1, self.schema.jsonValue()
         state = asdict(Version(number, base, folders, mark, schema, self.key, self.newest_by))
         files.publish_text(self.spark, self._version_file(number), json.dumps(state), self.path)
+        logger.info("%s is at version %d", self.path, number)
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
