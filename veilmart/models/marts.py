@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from veilmart.functions.ages import SENIOR_BUCKET
 from veilmart.functions.numbers import sum_or_zero
 from veilmart.models.staging import usage_by, with_percentage
-from veilmart.operators.ranking import top_ranks
+from veilmart.operators.ranking import top_list, top_ranks
 from veilmart.settings import Settings
 
 TOP_RANKS = 3
@@ -60,6 +60,14 @@ class Marts:
         """The countries on the highest ranks by the provider's users. Ties all stay."""
         return leading_countries(self.by_country.drop("total_users"), self.scope)
 
+    def location_head(self) -> DataFrame:
+        """The location mart cut to as many rows as it has ranks, as the array ``top``.
+
+        The first so many countries are always on those ranks, so no rank has to be computed.
+        """
+        with_users = self.by_country.where(F.col("gmail_users") > 0)
+        return top_list(with_users, "country", "gmail_users", TOP_RANKS, self.scope)
+
 
 def leading_countries(by_country: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The countries with users of the provider whose dense ``rank`` is among the highest."""

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from veilmart.functions.ages import SENIOR_BUCKET
 from veilmart.functions.numbers import percentage
-from veilmart.models.marts import Marts
+from veilmart.models.marts import TOP_RANKS, Marts
 from veilmart.models.staging import uses_provider
-from veilmart.operators.ranking import top_list
 from veilmart.operators.reshape import as_rows, side_by_side
 from veilmart.quality.profile import SCORE_COLUMNS, dashboard_profile
 from veilmart.settings import Settings
 
 HEADLINES = ("gmail_germany", "gmail_over_60")
-TOP_COUNTRIES = 3
 
 
 def headlines(staged: DataFrame, settings: Settings) -> DataFrame:
@@ -28,11 +26,6 @@ def headlines(staged: DataFrame, settings: Settings) -> DataFrame:
     return staged.agg(*shares).fillna(0.0)
 
 
-def country_list(marts: Marts) -> DataFrame:
-    """One row whose array ``top`` holds the location mart's first countries, with their users."""
-    return top_list(marts.location(), "country", "gmail_users", TOP_COUNTRIES, marts.scope)
-
-
 def report_figures(census: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
     """One row with all figures, 0 where a mart has none. It reads ``census`` several times."""
     marts = Marts.of_census(census, settings, scope)
@@ -40,8 +33,9 @@ def report_figures(census: DataFrame, settings: Settings, scope: Sequence[str] =
         mart.select(*scope, F.col("gmail_percentage").alias(name))
         for name, mart in zip(HEADLINES, (marts.email_usage(), marts.age_groups()))
     ]
-    figures = side_by_side([dashboard_profile(census, scope), country_list(marts), *shares], scope)
-    return figures.fillna(0.0, HEADLINES).withColumn("top", F.coalesce("top", F.array()))
+    parts = [dashboard_profile(census, scope), marts.location_head(), *shares]
+    figures = side_by_side(parts, scope).fillna(0.0, HEADLINES)
+    return figures.withColumn("top", F.coalesce("top", F.array()))
 
 
 def as_metrics(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +45,7 @@ def as_metrics(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         {"metric": name, "label": no_label, "value": F.col(name).cast("double")}
         for name in ("total_records", "valid_records", "overall_score", *SCORE_COLUMNS, *HEADLINES)
     ]
-    for place in range(TOP_COUNTRIES):
+    for place in range(TOP_RANKS):
         entry = F.get("top", place)
         users = entry["gmail_users"].cast("double")
         rows.append({"metric": f"top_{place + 1}", "label": entry["country"], "value": users})

@@ -7,7 +7,7 @@ from veilmart.functions.numbers import percentage_text
 from veilmart.models.marts import Marts
 from veilmart.models.queries import stg_persons
 from veilmart.reports.dashboards import show_report
-from veilmart.reports.figures import HEADLINES, as_metrics, country_list, headlines
+from veilmart.reports.figures import HEADLINES, as_metrics, headlines
 from veilmart.settings import EXAMPLE_SETTINGS, Settings
 from veilmart.sources.dataset import table_location
 
@@ -19,7 +19,7 @@ def top_countries(
 
     Unlike the location mart it never has more rows: ties go by name, with null last.
     """
-    top = country_list(Marts.of_staging(stg_persons(spark, data_dir), settings))
+    top = Marts.of_staging(stg_persons(spark, data_dir), settings).location_head()
     entries = top.select(F.posexplode("top").alias("place", "entry"))
     return entries.select((F.col("place") + 1).alias("position"), "entry.*")
 
