@@ -8,12 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import components_of, tuples
-from veilmart.errors import LoadRefusedError
 from veilmart.operators import bloom
 from veilmart.operators.components import connected_components
 from veilmart.operators.dedupe import first_per_key, last_per_key
 from veilmart.operators.joins import join_null_safe, salted_join
-from veilmart.operators.keys import require_primary_key
 from veilmart.operators.quota import fill_quota
 from veilmart.operators.ranking import top_list, top_ranks
 from veilmart.operators.running import highest_before
@@ -66,12 +64,6 @@ def test_the_first_and_the_last_row_of_a_key_stay_whole(spark):
     assert tuples(last_per_key(rows, ["key"], ["n"])) == [(1, 3, "a"), (None, 5, "x")]
 
 
-@pytest.mark.parametrize("rows", [[(1, 1), (1, 1)], [(1, None)]])
-def test_a_repeated_or_null_key_is_refused(spark, rows):
-    with pytest.raises(LoadRefusedError):
-        require_primary_key(spark.createDataFrame(rows, "a long, b long"), ["a", "b"])
-
-
 def test_ranks_keep_ties_and_lists_do_not(spark):
     counts = [("b", 5), (None, 5), ("a", 5), ("c", 4), ("d", 3), ("e", 2), ("f", None)]
     items = spark.createDataFrame(counts, "label string, n long").withColumn("group", F.lit("x"))

@@ -8,12 +8,13 @@ from urllib.response import addinfourl
 
 import pytest
 
-from tests.compare import tuples
+from tests.compare import input_rows, tuples
 from tests.rows import body, frame, record, response, run
 from veilmart.errors import InvalidOptionsError, MissingTableError
 from veilmart.sources import web
+from veilmart.sources.dataset import read_table
 from veilmart.sources.landing import land
-from veilmart.sources.responses import page_outcomes, parse_log
+from veilmart.sources.responses import REQUEST, page_outcomes, parse_log
 from veilmart.sources.runs import RunOptions, page_requests
 from veilmart.sources.saved import SavedPages
 
@@ -100,6 +101,22 @@ def test_a_page_that_always_fails_does_not_fail_the_others(spark):
     ]
 
 
+def test_the_fetcher_and_the_landing_agree_on_what_is_usable(spark, data_dir):
+    one_retry = web.RetryPolicy(waits=(0.0,))
+
+    def is_final(row):
+        answer = row["http_status"], row["body"]
+        return len(web.request_page(PAGE, lambda page, timeout: answer, one_retry)) == 1
+
+    sizes = [
+        (row["run_id"], row["page_no"], row["attempt"], len(json.loads(row["body"])["data"]))
+        for row in input_rows(data_dir, "api_responses")
+        if is_final(row)
+    ]
+    usable = parse_log(read_table(spark, data_dir, "api_responses")).dropna(subset="data")
+    assert tuples(usable.selectExpr(*REQUEST, "array_size(data)")) == sorted(sizes)
+
+
 def test_saved_pages_answer_the_planned_requests(spark, tmp_path):
     (tmp_path / "page-0.json").write_text(json.dumps({"data": [record(1)]}, indent=2))
     (tmp_path / "page-2.json").write_text("<html>")

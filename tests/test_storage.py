@@ -11,6 +11,7 @@ from veilmart.errors import LoadRefusedError, MissingTableError
 from veilmart.sources.dataset import read_location
 from veilmart.sources.schemas import LONG, struct
 from veilmart.storage import files, materialize
+from veilmart.storage.keys import require_primary_key
 from veilmart.storage.scratch import shared_folder
 
 SCHEMA = struct(id=LONG, value=LONG)
@@ -26,6 +27,12 @@ def table(workspace):
     return workspace.table("things", SCHEMA, key=["id"])
 
 
+@pytest.mark.parametrize("keys", [[(1, 1), (1, 1)], [(1, None)]])
+def test_a_repeated_or_partly_null_key_is_refused(rows, keys):
+    with pytest.raises(LoadRefusedError):
+        require_primary_key(rows(*keys), SCHEMA.names)
+
+
 def test_a_table_is_created_once(table, rows):
     with pytest.raises(MissingTableError):
         table.read()

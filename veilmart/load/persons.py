@@ -9,9 +9,9 @@ from veilmart.errors import EmptyInputError
 from veilmart.load.masking import as_persons, essentials
 from veilmart.load.screening import faulty_records, is_loadable, load_blockers
 from veilmart.operators.dedupe import first_per_key, last_per_key
-from veilmart.operators.keys import not_stored
 from veilmart.sources.schemas import LONG, PERSONS, TEXT, TIMESTAMP, struct
 from veilmart.storage import Table, Workspace, materialize
+from veilmart.storage.keys import not_stored
 
 # Of two records of one id, the one that is greater in these is the newer.
 RECENCY = ["fetched_at", "seq"]

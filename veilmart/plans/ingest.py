@@ -15,13 +15,13 @@ from veilmart.load.masking import as_persons, essentials
 from veilmart.load.screening import exceeds_32_bits, load_blockers
 from veilmart.operators.dedupe import first_per_key
 from veilmart.operators.joins import salted_join
-from veilmart.operators.keys import stored_among
 from veilmart.operators.reshape import any_of, labels_where
 from veilmart.operators.skew import largest_keys
 from veilmart.sources.landing import land
 from veilmart.sources.runs import RunOptions, page_requests
 from veilmart.sources.schemas import API_RESPONSES, LONG, PERSONS, struct
 from veilmart.storage import Table, Workspace, materialize
+from veilmart.storage.keys import stored_among
 
 RUN_KEY = ["run_id", "id"]
 

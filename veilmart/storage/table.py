@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from veilmart.errors import MissingTableError
-from veilmart.operators.keys import require_primary_key, stored_among
 from veilmart.storage import files
+from veilmart.storage.keys import require_primary_key, stored_among
 
 logger = logging.getLogger(__name__)
 

@@ -56,4 +56,5 @@ def unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> Iterator[DataF
         yield rows
         return
     with cached(rows):
-        yield rows.join(matching(table.read().select(*key), rows, key), list(key), "left_anti")
+        seen = matching(table.read().select(*key).distinct(), rows, key)
+        yield rows.join(seen, list(key), "left_anti")
