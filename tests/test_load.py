@@ -1,4 +1,7 @@
-"""Masking, quarantine, the ways of loading, the layout by country, and who is who."""
+"""Masking, quarantine, the ways of loading, the layout by country, and who is who.
+
+All contacts are made up for the tests.
+"""
 
 import re
 from collections import defaultdict
