@@ -36,8 +36,9 @@ class RunOptions:
 
     def as_runs(self, spark: SparkSession, run_id: int) -> DataFrame:
         """A table of runs that holds only this one."""
+        # Spark would fold a literal id into the joins on it, and leave them without a key.
         return spark.range(1, numPartitions=1).select(
-            F.lit(run_id).cast("long").alias("run_id"),
+            (F.col("id") + run_id).alias("run_id"),
             F.current_timestamp().alias("started_at"),
             F.lit(self.gender).alias("gender"),
             F.lit(self.batch_size).cast("int").alias("batch_size"),
