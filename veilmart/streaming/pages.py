@@ -86,7 +86,7 @@ def track_runs(
 
     def write(batch: DataFrame) -> None:
         touched = page_bits.append(_merge_bits(batch)).select("run_id").distinct()
-        states = _run_states(_merge_bits(matching(page_bits.read(), touched, ["run_id"])), runs)
+        states = matching(_run_states(_merge_bits(page_bits.read()), runs), touched, ["run_id"])
         progress.append(states.withColumn("revision", F.lit(page_bits.version().number)))
 
     return start(workspace, "track_runs", bits, write, every)
