@@ -74,7 +74,11 @@ def test_refresh_reports_only_if_the_tests_pass(fetch_arguments, capsys, monkeyp
 
 def test_bad_input_is_explained(fetch_arguments, awkward_dir, tmp_path, capsys):
     (tmp_path / "none").mkdir()
+    from_url = ["fetch", fetch_arguments[0], "--url"]
     failures = {
+        "url must be": [*from_url, "source.example"],
+        "tasks and connections": [*from_url, "https://source.example", "--tasks", "0"],
+        "none/persons.parquet": ["run", "stg_persons", str(tmp_path / "none")],
         "gender must be": ["fetch", *fetch_arguments, "--gender", "Male"],
         "delivered no records": ["fetch", fetch_arguments[0], "--pages", str(tmp_path / "none")],
         "there is no table": ["report", str(tmp_path / "missing")],

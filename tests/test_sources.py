@@ -3,10 +3,13 @@
 import io
 import json
 import logging
+import subprocess
+import sys
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import cloudpickle
 
 from tests.compare import input_rows, tuples
 from tests.rows import body, frame, record, response, run
@@ -101,6 +104,12 @@ def test_a_page_that_always_fails_does_not_fail_the_others(spark):
     ]
 
 
+def test_the_fetcher_unpickles_where_the_library_is_not_installed():
+    source = cloudpickle.dumps(web.WebSource(web.HttpTransport("https://source.example")))
+    load = "import pickle, sys; sys.modules['veilmart'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=source, check=True, timeout=60)
+
+
 def test_the_fetcher_and_the_landing_agree_on_what_is_usable(spark, data_dir):
     one_retry = web.RetryPolicy(waits=(0.0,))
 

@@ -63,6 +63,7 @@ def test_a_table_can_be_replaced_from_itself_and_nothing_is_deleted(workspace, t
     table.replace(table.read().selectExpr("id", "value + 1 AS value"))
     assert tuples(workspace.table("things").read()) == [(1, 11)]
     assert tuples(old) == [(1, 10)]
+    Path(workspace.path("not_a_table/data/other")).mkdir(parents=True)
     [superseded] = workspace.superseded()
     assert all(superseded in name for name in old.inputFiles())
     assert table.clear().read().isEmpty()

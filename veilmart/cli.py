@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from veilmart.catalog import all_queries
-from veilmart.errors import VeilmartError
+from veilmart.errors import InvalidOptionsError, VeilmartError
 from veilmart.models.staging import stage
 from veilmart.models.views import define_models_over, read_marts
 from veilmart.plans.ingest import PageSource, ingest_run, run_persons
@@ -200,6 +200,10 @@ def _persons(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _source(arguments: Arguments) -> PageSource:
     if arguments.pages:
         return SavedPages(arguments.pages)
+    if not arguments.url.startswith(("http://", "https://")):
+        raise InvalidOptionsError(f"url must be an http or https address, not {arguments.url!r}")
+    if min(arguments.tasks, arguments.connections) < 1:
+        raise InvalidOptionsError("tasks and connections must be at least 1")
     transport = HttpTransport(arguments.url)
     return WebSource(transport, tasks=arguments.tasks, connections=arguments.connections)
 

@@ -19,7 +19,7 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset's table, under its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
+    return _read_parquet(spark, table_location(data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -38,9 +38,13 @@ def stream_table(
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The rows at a location, which may be a table that a job wrote or plain Parquet."""
-    if not path_exists(spark, location):
-        raise MissingTableError(f"there is no table at {location}; has it been loaded?")
     table = Table(spark, location)
     if table.exists():
         return table.read().select(*schema.names)
+    return _read_parquet(spark, location, schema)
+
+
+def _read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    if not path_exists(spark, location):
+        raise MissingTableError(f"there is no table at {location}; has it been loaded?")
     return spark.read.schema(schema).parquet(location)

@@ -40,5 +40,5 @@ class Workspace:
 
     def superseded(self) -> list[str]:
         """The folders that none of the workspace's tables reads any more."""
-        names = entry_names(self.spark, self.root)
-        return [folder for name in names for folder in self.table(name).superseded()]
+        tables = map(self.table, entry_names(self.spark, self.root))
+        return [folder for table in tables if table.exists() for folder in table.superseded()]
