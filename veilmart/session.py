@@ -1,6 +1,7 @@
 """A Spark session for the command line and the tests."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_CONFIG, **(config or {})}).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

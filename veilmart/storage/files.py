@@ -45,6 +45,19 @@ def publish_text(spark: SparkSession, path: str, text: str, drafts: str) -> None
         raise FileExistsError(f"{path} was written by somebody else")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or a whole folder. Only for paths that this process has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a path that this process has made deleted when the process ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def _entries(spark: SparkSession, folder: str):
     system, location = _locate(spark, folder)
     return system.listStatus(location) if system.exists(location) else []

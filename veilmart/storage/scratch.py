@@ -4,12 +4,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilmart.session import configured
+from veilmart.storage import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,15 +42,60 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/veilmart/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts the lineage like ``checkpoint()``. As Parquet, the result is also compressed, can be
-    read by column, and has a true size, by which later joins choose their strategy.
+    read by column, and has a true size, by which later joins choose their strategy. The shuffle
+    files that led to it are released at once. The folder is removed at the end of the enclosing
+    ``scratch_scope``, or else when the process ends.
     """
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    with scratch_folder(spark, label) as folder, configured(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(folder, compression=compression)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for the block to fill, which then lasts as long as a materialized result."""
+    folder = new_folder(spark, label)
+    if scope := _scope.get():
+        scope.callback(files.remove, spark, folder)
+    try:
+        yield folder
+    finally:
+        files.remove_at_exit(spark, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove everything that the block materializes when the block ends, also if it fails."""
+    with ExitStack() as scope, _within(scope):
+        yield
+
+
+def leaves_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator compute its result at once, and remove its intermediate results."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scope.get()
+        with scratch_scope():
+            result = operator(*args, **kwargs)
+            with _within(outer):
+                return materialize(result, operator.__name__.strip("_"))
+
+    return run
+
+
+@contextmanager
+def _within(scope: ExitStack | None) -> Iterator[None]:
+    token = _scope.set(scope)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
 
 
 @contextmanager
