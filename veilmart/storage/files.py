@@ -11,6 +11,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it, made absolute and with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def count_entries(spark: SparkSession, folder: str) -> int:
     """How many files and folders a folder holds; 0 if it does not exist."""
     return len(_entries(spark, folder))
@@ -31,6 +37,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str, drafts: str) -> None:
     """Create a file that appears whole or not at all, from a draft in the folder ``drafts``."""
     system, location = _locate(spark, path)
