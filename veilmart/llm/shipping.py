@@ -1,0 +1,30 @@
+"""Getting this package to the Python workers, which may not have it installed."""
+
+import io
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from veilmart.storage import files
+from veilmart.storage.scratch import new_folder
+
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the sources by way of the shared folder, once, unless they came as a zip already."""
+    package = Path(__file__).resolve().parents[1]
+    if spark.sparkContext in _supplied or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for source in package.rglob("*.py"):
+            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{new_folder(spark, package.name)}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    files.remove_at_exit(spark, path)
+    spark.sparkContext.addPyFile(files.qualified(spark, path))
+    _supplied.add(spark.sparkContext)
