@@ -21,6 +21,7 @@ from veilmart.llm.corpus import bounded_sample
 from veilmart.llm.graph import smallest_reachable, unite
 from veilmart.llm.quantizer import SUBSPACES, Quantizer
 from veilmart.llm.shipping import ship_library
+from veilmart.llm.tiles import with_tiles
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
 from veilmart.storage import leaves_only_result, materialize
@@ -161,32 +162,14 @@ def _links_within(tight: DataFrame) -> DataFrame:
 
 
 def _compare_in_tiles(coded: DataFrame, index: Broadcast, threshold: float) -> DataFrame:
-    """Cut each list's members and queries into blocks, and meet every block with every other."""
-    roles = coded.withColumn("list", F.explode(F.array_union("probes", F.array("home"))))
-    is_member, is_query = F.col("list") == F.col("home"), F.array_contains("probes", F.col("list"))
-    cells = roles.groupBy(*_CELL).agg(
-        F.count("*").alias("rows"),
-        F.ceil(F.count_if(is_member) / TILE_MEMBERS).alias("across"),
-        F.ceil(F.count_if(is_query) / TILE_QUERIES).alias("down"),
-    )
-    across, down = F.col("across"), F.col("down")
-    cells = materialize(cells.where((across > 0) & (down > 0) & (F.col("rows") > 1)), "cells")
-    hot = skew.largest_keys(cells, _CELL, "rows")
-
-    column, line = F.pmod(F.xxhash64("vertex"), across), F.pmod(F.hash("vertex"), down)
-    as_member = F.transform(F.sequence(F.lit(0), down - 1), lambda n: n * across + column)
-    as_query = F.transform(F.sequence(F.lit(0), across - 1), lambda n: line * across + n)
-    tiles = F.array_union(
-        F.when(is_member, as_member).otherwise(F.array()),
-        F.when(is_query, as_query).otherwise(F.array()),
-    )
-    placed = salted_join(roles, cells, _CELL, spread_by="vertex", hot=hot)
-    placed = placed.withColumn("tile", F.explode(tiles)).select(
-        *_CELL,
-        *("tile", "vertex", "copies", "embedding", "home", "codes", "error"),
-        (is_member & (F.col("tile") % across == column)).alias("is_member"),
-        (is_query & (F.floor(F.col("tile") / across) == line)).alias("is_query"),
+    lists = F.explode(F.array_union("probes", F.array("home")))
+    roles = coded.withColumn("list", lists).withColumns(
+        {
+            "is_member": F.col("list") == F.col("home"),
+            "is_query": F.array_contains("probes", F.col("list")),
+        }
     )
+    placed = with_tiles(roles.drop("probes"), _CELL, F.lit(1), TILE_MEMBERS, TILE_QUERIES)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile.combine_chunks().to_batches()[0], index.value, threshold)
