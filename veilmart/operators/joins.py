@@ -39,8 +39,8 @@ def salted_join(
     keys = list(keys)
     hot = hot_keys(rows, keys) if hot is None else hot
     if hot:
-        pieces = piece_count(rows)
-        salted = is_hot([F.col(key).cast(rows.schema[key].dataType) for key in keys], hot)
+        pieces, schema = piece_count(rows), rows.schema.toNullable()
+        salted = is_hot([F.col(key).cast(schema[key].dataType) for key in keys], hot)
         # The input partition splits even exact copies, and is the same when a task is run again.
         piece = F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), F.lit(pieces)).cast("int")
         copies = F.sequence(F.lit(0), F.when(salted, pieces - 1).otherwise(0))
