@@ -31,6 +31,7 @@ BROKEN_BODIES += ['{"data": [{"id": 1}', '{"data": []} x', '{"data": []}{}', "{'
 BROKEN_BODIES += ['{"data": null}', '{"data": {}}', '{"data": "[]", "code": "7"}', '{"Data": []}']
 BROKEN_BODIES += ['{"data": {"id": 1}, "code": 1.5}', '{"data": [{"id": tru}, {"id": 2}]}']
 BROKEN_BODIES += ['{"data": ""}', '{"data": [], "code": 007}', '{"data": []},{"data": []}']
+BROKEN_BODIES += ['{"data":[{"id":1}]},null],"x":[1', '1],"pair":[{"data":[]}', '{"data":[]},{}]}']
 ODD_ELEMENTS = [None, 7, "text", "", [], [{"id": 1}], {}, {"ID": 3, "a.b": [1], "address": "here"}]
 ODD_ELEMENTS += [record("7"), record(7.5), record(True), record({"n": 1}), record(2**64)]
 ODD_ELEMENTS += [record(5, zipcode=10115, phone=5550100), record(6, address=None, extra=False)]

@@ -1,12 +1,14 @@
 """Strict reading of JSON text that may be broken or loosely typed."""
 
+import secrets
 from collections.abc import Callable
 from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
 _MISMATCH = "mismatch"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,20 +29,25 @@ def parse_object(text: Column, shape: StructType) -> Column:
     """The text as a struct, or null unless it is one whole, valid JSON object.
 
     A value that does not fit its declared type becomes null and leaves its neighbours alone.
-    ``from_json`` is fast but cannot tell such a value from broken text, so only the texts that it
-    complains about are read again as variants. Both readers stop at the end of the first value;
-    wrapping the text in a list of two makes anything that trails it count.
+    ``from_json`` is fast but cannot tell such a value from broken text, so the few texts that it
+    complains about are read again: as a variant, or, if they repeat a key, element by element.
+
+    All readers stop at the end of the first value. The text is therefore put into a list, ahead of
+    a seal whose name it cannot know; only a whole value leaves that seal in second place.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
-    pair_type = ArrayType(shape)
-    wrapper = StructType().add("pair", pair_type).add(_MISMATCH, StringType())
-    loose = F.try_variant_get(F.try_parse_json(wrapped), "$.pair", pair_type.simpleString())
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealed = StructType([*shape]).add(_SEAL, BooleanType())
+    variant = F.try_parse_json(wrapped)
+    pair = F.coalesce(
+        _read_strictly(wrapped, sealed),
+        F.try_variant_get(variant, f"$.{_SEAL}", ArrayType(sealed).simpleString()),
+        _read_by_element(wrapped, sealed),
+    )
 
-    def pick(typed: Column) -> Column:
-        return F.when(typed[_MISMATCH].isNull(), typed["pair"]).otherwise(loose)
+    def unseal(both: Column) -> Column:
+        return F.when(F.get(both, 1)[_SEAL], F.get(both, 0).dropFields(_SEAL))
 
-    pair = _evaluate_once(F.from_json(wrapped, wrapper, _STRICT), pick)
-    return _evaluate_once(pair, lambda both: F.when(F.array_size(both) == 2, F.get(both, 0)))
+    return _evaluate_once(pair, unseal)
 
 
 def json_integer(value: Column) -> Column:
@@ -55,6 +62,34 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNull(), "null").otherwise(F.coalesce(name, F.lit("number")))
 
 
+def _read_strictly(wrapped: Column, shape: StructType) -> Column:
+    """The wrapper's list, or null if the text is broken or any value does not fit."""
+    wrapper = StructType().add(_SEAL, ArrayType(shape)).add(_MISMATCH, StringType())
+    parsed = F.from_json(wrapped, wrapper, _STRICT)
+    return _evaluate_once(parsed, lambda typed: F.when(typed[_MISMATCH].isNull(), typed[_SEAL]))
+
+
+def _read_by_element(wrapped: Column, shape: StructType) -> Column:
+    """The same with arrays of objects first read as texts, so that one cannot spoil the others."""
+    arrays = {f.name: f.dataType.elementType for f in shape if isinstance(f.dataType, ArrayType)}
+    loose = StructType()
+    for field in shape:
+        loose.add(field.name, ArrayType(StringType()) if field.name in arrays else field.dataType)
+
+    def objects(texts: Column, kind: DataType) -> Column:
+        return F.transform(texts, lambda one: F.when(one.startswith("{"), F.from_json(one, kind)))
+
+    def typed(value: Column) -> Column:
+        for name, kind in arrays.items():
+            is_object = isinstance(kind, StructType | MapType)
+            texts = value[name]
+            elements = objects(texts, kind) if is_object else texts.try_cast(ArrayType(kind))
+            value = value.withField(name, elements)
+        return value
+
+    return F.transform(_read_strictly(wrapped, loose), typed)
+
+
 def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with a costly value computed once however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), 0)
