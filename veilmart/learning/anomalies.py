@@ -12,6 +12,8 @@ from veilmart.storage import materialize
 
 # A load is flagged from this many standard deviations on.
 THRESHOLD = 3.5
+# So many providers are watched one by one, and all others together.
+COMMON_PROVIDERS = 5
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 # However alike the loads are, sizes that differ by a quarter are within one standard deviation.
@@ -38,10 +40,16 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     usual spread from quartiles, which the outliers themselves hardly move.
     """
     faults = record_faults()
-    traits = faults | {"provider_mix": email_provider(F.col("email")) == settings.provider}
-    rows = each_once(records, "load_id", *[trait.alias(name) for name, trait in traits.items()])
-    counts = [F.count_if(name).alias(name) for name in traits]
-    loads = rows.groupBy("load_id").agg(F.count("*").alias("records"), *counts)
+    provider = email_provider(F.col("email")).alias("provider")
+    flags = [fault.alias(name) for name, fault in faults.items()]
+    hosts = each_once(records, "load_id", provider, *flags).groupBy("load_id", "provider")
+    counts = [F.count_if(name).alias(name) for name in faults]
+    hosts = materialize(hosts.agg(F.count("*").alias("records"), *counts), "hosts")
+
+    mix = _provider_mix(hosts, settings)
+    traits = [*faults, *mix]
+    sums = [F.sum(name).alias(name) for name in ("records", *faults)]
+    loads = hosts.groupBy("load_id").agg(*sums, *[count.alias(name) for name, count in mix.items()])
     loads = materialize(loads, "loads")
 
     size = F.col("records")
@@ -55,7 +63,9 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     for name, quartiles in zip(signals, spreads):
         low, middle, high = quartiles or (0.0, 0.0, 0.0)
         deviation = (F.col(name) - middle) / max((high - low) / _NORMAL_QUARTILE_RANGE, 1.0)
-        deviations[name] = F.least(deviation, F.col(name)) if name in faults else F.abs(deviation)
+        one_sided = name in faults or name == "top_host"
+        deviations[name] = F.least(deviation, F.col(name)) if one_sided else F.abs(deviation)
+    deviations["provider_mix"] = F.greatest(*[deviations.pop(name) for name in mix])
     score = F.greatest(*deviations.values())
     reasons = labels_where({name: value >= threshold for name, value in deviations.items()})
     return loads.select(
@@ -67,6 +77,19 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     )
 
 
+def _provider_mix(hosts: DataFrame, settings: Settings) -> dict[str, Column]:
+    """A load's records with each common provider, with any other, and with its top other host."""
+    provider, records = F.col("provider"), F.col("records")
+    spread = hosts.where(provider != settings.provider).groupBy("provider").count()
+    widest = spread.orderBy(F.desc("count"), "provider").take(COMMON_PROVIDERS - 1)
+    common = [settings.provider, *(row.provider for row in widest)]
+    uncommon = F.when(~provider.isin(common), records).otherwise(0)
+    return {
+        f"provider_{number}": F.sum(F.when(provider == name, records).otherwise(0))
+        for number, name in enumerate(common)
+    } | {"other_hosts": F.sum(uncommon), "top_host": F.max(uncommon)}
+
+
 def _surprise(hits: Column, size: Column, rate: float | None) -> Column:
     """The signed root of the binomial deviance: about standard normal if the rate holds."""
     if not rate or rate == 1:

@@ -67,11 +67,12 @@ def usage_at_month_end(records: DataFrame, settings: Settings) -> DataFrame:
 def switches_by_provider(records: DataFrame) -> DataFrame:
     """How many persons each provider ``gained`` from others and ``lost`` to them.
 
-    The source reuses ids, so a person is an id together with a birthday. A record without a
-    provider says nothing and is passed over.
+    The source reuses ids, so a person is an id together with a birthday and a name. Somebody who
+    goes back and forth counts once each way. A record without a provider is passed over.
     """
+    names = [F.lower(F.trim(name)).alias(name) for name in ("firstname", "lastname")]
     events = records.dropna(subset=["id", "birthday"]).select(
-        F.struct("id", "birthday").alias("person"),
+        F.struct("id", "birthday", *names).alias("person"),
         *RECENCY,
         email_provider(F.col("email")).alias("email_provider"),
     )
@@ -80,7 +81,9 @@ def switches_by_provider(records: DataFrame) -> DataFrame:
     came, went = F.col("version") > 1, F.isnotnull("valid_to")
     return (
         stays.where(came | went)
+        .groupBy("email_provider", "person")
+        .agg(F.bool_or(came).alias("came"), F.bool_or(went).alias("went"))
         .groupBy("email_provider")
-        .agg(F.count_if(came).alias("gained"), F.count_if(went).alias("lost"))
+        .agg(F.count_if("came").alias("gained"), F.count_if("went").alias("lost"))
         .withColumn("net", F.col("gained") - F.col("lost"))
     )
