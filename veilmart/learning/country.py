@@ -8,7 +8,7 @@ from veilmart.functions.text import comparable_phone
 from veilmart.learning.training import split_of
 from veilmart.load.screening import each_once
 from veilmart.operators.joins import salted_join
-from veilmart.storage import materialize
+from veilmart.storage import leaves_only_result, materialize
 
 # A country code and an area code fit into this many digits.
 DIALLING_PREFIX = 6
@@ -38,6 +38,7 @@ def learn_rules(training: DataFrame) -> DataFrame:
     return counts.groupBy("clue").agg(best.alias("country"), confidence.alias("confidence"))
 
 
+@leaves_only_result
 def propose_countries(records: DataFrame) -> DataFrame:
     """A ``predicted_country`` for every record whose own is ``missing`` or held out as ``test``.
 

@@ -8,7 +8,7 @@ from veilmart.learning.training import fit_logistic, probability, split_of
 from veilmart.load.screening import each_once
 from veilmart.operators.joins import salted_join
 from veilmart.operators.skew import hot_keys
-from veilmart.storage import materialize
+from veilmart.storage import leaves_only_result, materialize
 
 # How two values compare. Each level but the first is a feature of the model.
 DIFFERENT, MISSING, CLOSE, SAME = range(4)
@@ -34,6 +34,7 @@ def compared_fields() -> dict[str, Column]:
     }
 
 
+@leaves_only_result
 def compare_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     """The pairs whose two records exist, with a level of agreement in each compared field."""
     fields = compared_fields()
@@ -56,7 +57,7 @@ def decide_pairs(pairs: DataFrame, records: DataFrame) -> DataFrame:
     Agreement does not depend on which record is named first, so neither does the answer.
     """
     split = split_of(F.col("pair_id"), F.isnull("same_person"), "unreviewed")
-    compared = materialize(compare_pairs(pairs, records).withColumn("split", split), "pairs")
+    compared = compare_pairs(pairs, records).withColumn("split", split)
     fields = list(compared_fields())
     features = {
         f"{name}_{level}": F.col(name) == level

@@ -11,7 +11,7 @@ from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import stack
 from veilmart.operators.skew import largest_keys
 from veilmart.sources.schemas import DETAILS
-from veilmart.storage import materialize
+from veilmart.storage import leaves_only_result, materialize
 
 IDENTITY = ("id", "email", "birthday")
 
@@ -49,6 +49,7 @@ def id_collisions(records: DataFrame) -> DataFrame:
     return shared.select("id", "records", "identities", "loads", "first_seq", "records_lost")
 
 
+@leaves_only_result
 def contact_clusters(records: DataFrame) -> DataFrame:
     """Each record's cluster: all records that a chain of shared emails or phones joins it to.
 
