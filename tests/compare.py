@@ -10,16 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from veilmart.catalog import all_queries
-from veilmart.sources.schemas import TABLES
 
 
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over a dataset's tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            location = Path(data_dir) / f"{name}.parquet"
+        for location in Path(data_dir).glob("*.parquet"):
             files = location / "*.parquet" if location.is_dir() else location
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {location.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 
@@ -29,6 +27,12 @@ def sql_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def in_any_file(spark, folder, schema=None):
+    """The rows of all Parquet files below a folder, hidden folders included."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*map(str, Path(folder).rglob("part-*.parquet")))
+
+
 def input_rows(data_dir, name):
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 

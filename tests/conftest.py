@@ -1,4 +1,3 @@
-import json
 import os
 from pathlib import Path
 
@@ -7,6 +6,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.rows import write_dataset
 from veilmart import build_session
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.operators import skew
 from veilmart.storage import Workspace, files
 
@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
     config = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        # On so few rows, optimising generated code takes longer than running it.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.crossJoin.enabled": "false",
@@ -29,6 +32,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def example_settings(monkeypatch):
+    """Queries that are given no settings take those of the example data."""
+    monkeypatch.setenv("VEILMART_PROVIDER", EXAMPLE_SETTINGS.provider)
+    monkeypatch.setenv("VEILMART_COUNTRY", EXAMPLE_SETTINGS.country)
+    monkeypatch.setenv("VEILMART_AS_OF", EXAMPLE_SETTINGS.as_of.isoformat())
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
@@ -41,12 +52,6 @@ def small_keys_are_hot(monkeypatch):
     monkeypatch.setattr(skew, "PROBED_SHARE", 1.0)
 
 
-@pytest.fixture
-def bundles_of_two(monkeypatch):
-    """Let tables rewrite their appended folders after two appends already."""
-    monkeypatch.setattr("veilmart.storage.table.APPENDS_PER_BUNDLE", 2)
-
-
 @pytest.fixture
 def nothing_is_small(spark):
     """Plan as for tables that are too large to broadcast and too large to merge partitions."""
@@ -65,23 +70,28 @@ def nothing_is_small(spark):
 
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
-    """Make the next write to a table fail after its files are written, as if the job had died."""
-    publish = files.publish_text
+    """Make the next write to a table fail after its files are written, as if the job had died.
+
+    With ``halfway`` it dies later, when the old files are gone and the new ones not yet in place.
+    """
+    move = files.move
 
-    def arm(table_name):
-        def publish_or_stop(spark, path, text, drafts):
-            if drafts.endswith(f"/{table_name}") and json.loads(text)["folders"]:
-                monkeypatch.setattr(files, "publish_text", publish)
+    def arm(table_name, halfway=False):
+        def move_or_stop(spark, source, target):
+            if (f"/_ready/{table_name}/" if halfway else f"/_drafts/{table_name}-") in source:
+                monkeypatch.setattr(files, "move", move)
                 raise InterruptedError("the job was stopped")
-            publish(spark, path, text, drafts)
+            move(spark, source, target)
 
-        monkeypatch.setattr(files, "publish_text", publish_or_stop)
+        monkeypatch.setattr(files, "move", move_or_stop)
 
     return arm
 
 
 @pytest.fixture(scope="session")
 def example_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the example datasets")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

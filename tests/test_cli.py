@@ -49,7 +49,7 @@ def fetch_arguments(spark, workspace, tmp_path):
 
 
 def test_fetch_then_model_then_test_then_report(workspace, fetch_arguments, capsys):
-    table = workspace.path("run_persons")
+    table = workspace.path("persons")
     assert main(["fetch", *fetch_arguments, "--total", "3"]) == 0
     assert main(["models", table, *SETTINGS]) == 0
     assert "|persons_location   |Peru " in capsys.readouterr().out
@@ -61,6 +61,23 @@ def test_fetch_then_model_then_test_then_report(workspace, fetch_arguments, caps
 
     assert main(["fetch", *fetch_arguments, "--total", "3"]) == 1
     assert "nothing was inserted: id_already_stored" in capsys.readouterr().err
+    assert main(["rebuild", workspace.root, *SETTINGS]) == 0
+    assert main(["report", table, *SETTINGS]) == 0
+    assert capsys.readouterr().out.endswith(DASHBOARDS)
+
+    assert main(["publish", workspace.root, *SETTINGS]) == 0
+    assert main(["sql", workspace.root, "SELECT total_users * 111 FROM persons_email_usage"]) == 0
+    assert "222" in capsys.readouterr().out
+    for _ in range(2):
+        assert main(["clean", workspace.root]) == 0
+    assert main(["report", table]) == main(["sql", workspace.root, "FROM persons"]) == 1
+    assert main(["fetch", *fetch_arguments, "--total", "3"]) == 0
+
+
+def test_a_table_of_several_independent_runs_is_not_reported_as_one(spark, tmp_path, capsys):
+    spark.range(2).selectExpr("id AS run_id", "1L AS id").write.parquet(str(tmp_path / "runs"))
+    assert main(["report", str(tmp_path / "runs")]) == 1
+    assert "several runs" in capsys.readouterr().err
 
 
 def test_refresh_reports_only_if_the_tests_pass(fetch_arguments, capsys, monkeypatch):
@@ -99,6 +116,3 @@ def test_any_query_can_be_listed_and_run(spark, workspace, awkward_dir, tmp_path
     assert main([*command, "--output", str(tmp_path / "result")]) == 0
     written = spark.read.parquet(str(tmp_path / "result"))
     assert tuples(written) == tuples(workspace.table("persons").read()) != []
-    capsys.readouterr()
-    assert main(["superseded", workspace.root]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 2

@@ -9,8 +9,8 @@ from tests.compare import input_rows, provider_of, staged_persons, tuples
 from veilmart.estimates import queries
 from veilmart.estimates.distributions import frequent_providers
 from veilmart.estimates.sampling import stratified_sample
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.models.staging import stage
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_table
 
 

@@ -2,15 +2,17 @@
 
 import pytest
 
-from tests.compare import assert_same, run_sql, tuples
-from tests.rows import body, frame, landed, record, response, run
+from tests.compare import assert_same, in_any_file, run_sql, tuples
+from tests.rows import at, body, frame, landed, record, response, run
+from veilmart.functions.sql import EXAMPLE_SETTINGS
+from veilmart.load.persons import append_new, upsert
 from veilmart.models.views import MART_VIEWS
 from veilmart.plans import queries, sql
+from veilmart.plans.accumulate import accumulate
 from veilmart.plans.ingest import ingest, run_persons
 from veilmart.plans.rebuild import rebuild
 from veilmart.plans.refresh import refresh
 from veilmart.plans.resume import ResumableLoad
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_table
 
 AS_OF = EXAMPLE_SETTINGS.as_of
@@ -65,6 +67,41 @@ def test_a_refresh_can_be_repeated_and_reports_only_runs_that_pass(spark, worksp
     assert tuples(failed, "run_id", "column_name", "failures") == [(2, "email_provider", 1)]
     assert tuples(spark.table("persons_location")) == [(1, "Germany", 1, 1)]
     assert all(spark.catalog.tableExists(view) for view in ("stg_persons", *MART_VIEWS))
+    assert in_any_file(spark, workspace.root, "lastname string").dropna().count() == 4
+
+
+def test_runs_take_turns_and_a_refused_one_blocks_nobody(spark, workspace, small_keys_are_hot):
+    ids = {6: [1, 2, 2], 5: [2, 3], 4: [3, 4], 3: [4, 5], 2: [5, None], 1: [5, 6]}
+    _, responses = one_page_each(spark, {run_id: map(record, own) for run_id, own in ids.items()})
+    runs = frame(spark, "fetch_runs", [run(n) | {"started_at": at(-n)} for n in ids])
+    assert tuples(accumulate(workspace, runs, responses, AS_OF).drop("reason")) == [
+        (1, "loaded", 2, 2, 6),
+        (2, "load_failed", 2, 0, 4),
+        (3, "key_conflict", 2, 0, 4),
+        (4, "loaded", 2, 2, 4),
+        (5, "key_conflict", 2, 0, 2),
+        (6, "loaded", 3, 2, 2),
+    ]
+    in_order = [(run_id, id) for run_id, own in ids.items() for id in own]
+    landing = spark.read.parquet(workspace.path("raw_persons"))
+    numbered = [(seq, *row) for seq, row in enumerate(in_order, 1)]
+    assert tuples(landing, "seq", "load_id", "id") == numbered
+    assert tuples(append_new(workspace, landing, AS_OF)) == []
+    assert tuples(upsert(workspace, landing, AS_OF), "action") == [("unchanged",)] * 6
+
+
+@pytest.mark.parametrize("table", ["run_log", "persons"])
+def test_accumulating_again_makes_good_a_stop(spark, workspace, stop_before_publishing, table):
+    pages = {1: [record(1)], 2: [record(2), record(1)], 3: [record(2)]}
+    accumulate(workspace, *one_page_each(spark, {1: pages[1]}), AS_OF)
+    stop_before_publishing(table)
+    with pytest.raises(InterruptedError):
+        accumulate(workspace, *one_page_each(spark, pages), AS_OF)
+    log = accumulate(workspace, *one_page_each(spark, pages), AS_OF)
+    outcomes = tuples(log, "run_id", "status", "persons_after")
+    assert outcomes == [(1, "loaded", 1), (2, "key_conflict", 1), (3, "loaded", 2)]
+    assert tuples(workspace.table("raw_persons").read(), "seq") == [(1,), (2,), (3,), (4,)]
+    assert tuples(workspace.table("persons").read(), "id") == [(1,), (2,)]
 
 
 def test_a_rebuild_keeps_the_last_good_report_when_tests_fail(spark, workspace):
@@ -89,9 +126,9 @@ def test_a_load_stopped_during_a_write_ends_like_an_unbroken_one(
     assert_same(result, run_sql(awkward_dir, sql.RESUME_LOAD))
 
     again = ResumableLoad(workspace, AS_OF)
-    before = again.persons.version()
+    before = again.persons.files()
     assert again.run(records) == 0
-    assert again.persons.version() == before
+    assert again.persons.files() == before
 
 
 def test_a_late_load_is_taken_without_touching_finished_ones(spark, workspace):

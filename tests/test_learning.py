@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import distinct_records, input_rows, staged_persons, tuples
 from tests.rows import frame, landed, person
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.learning import queries
 from veilmart.learning.anomalies import score_loads
 from veilmart.learning.country import propose_countries
 from veilmart.learning.matching import decide_pairs
 from veilmart.learning.propensity import provider_propensity
 from veilmart.learning.training import fit_logistic
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_tables
 
 
@@ -146,6 +146,7 @@ def test_planted_loads_stand_out_and_ordinary_ones_do_not(spark):
     loads[100] = [ordinary() | {"birthday": "31.12.1990"} for _ in range(40)]
     loads[101] = [{"email": "orla@gmail.example"}] * 40
     loads[102] = [ordinary() for _ in range(1800)]
+    loads[103] = [{"email": f"orla@{host}.example"} for host in ("gmail", "new", "new") * 14]
     listed = [(load_id, fields) for load_id, rows in loads.items() for fields in rows]
     records = [landed(seq, seq, load_id, **fields) for seq, (load_id, fields) in enumerate(listed)]
     scored = score_loads(frame(spark, "raw_persons", records + records[:1] * 999), EXAMPLE_SETTINGS)
@@ -153,6 +154,7 @@ def test_planted_loads_stand_out_and_ordinary_ones_do_not(spark):
         (100, ["bad_birthday"]),
         (101, ["provider_mix"]),
         (102, ["size"]),
+        (103, ["provider_mix"]),
     ]
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import components_of, distinct_records, tuples
 from tests.rows import at, frame, landed, person
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.load import identity, queries
 from veilmart.load.layout import publish_by_country, read_country
 from veilmart.load.masking import mask
 from veilmart.load.persons import append_new, load_all, persons_table, upsert
 from veilmart.load.screening import quarantine
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_table
 from veilmart.sources.schemas import PERSONS
 

@@ -6,12 +6,15 @@ import pytest
 
 from tests.compare import tuples
 from tests.rows import at, frame, landed, person, write_dataset
+from veilmart.functions.sql import EXAMPLE_SETTINGS
+from veilmart.load.persons import persons_table
+from veilmart.models import queries
 from veilmart.models.incremental import CountryCounts
 from veilmart.models.marts import Marts
 from veilmart.models.movements import switches_by_provider, usage_at_month_end
 from veilmart.models.staging import stage, take_census, usage_by
-from veilmart.models.views import define_models_over
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
+from veilmart.models.views import MODEL_VIEWS, define_models_over, open_views, publish_views
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, table_location
 
 
@@ -26,6 +29,28 @@ def test_views_follow_the_settings_and_are_replaced(spark):
     assert tuples(spark.sql("FROM persons_location")) == [("Peru", 1, 1)]
 
 
+def test_queries_count_gmail_com_unless_told_otherwise(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("VEILMART_PROVIDER")
+    dataset = write_dataset(tmp_path, persons=[person(1, 30, "gmail.com"), person(2), person(3)])
+    assert tuples(queries.persons_email_usage(spark, dataset)) == [("Germany", 1, 3, 33.33)]
+
+
+@pytest.mark.parametrize("country", ["Germany", "d'Ivoire \\ ${x}"])
+def test_published_views_follow_the_table_in_a_new_session(spark, workspace, awkward_dir, country):
+    settings, reader = Settings("gmail.example", country), spark.newSession()
+    publish_views(workspace, Settings())
+    persons_table(workspace).append(frame(spark, "persons", [person(-99, country=country)]))
+    publish_views(workspace, settings)
+    open_views(reader, workspace.root)
+    assert reader.table("stg_persons").count() == 1
+
+    persons_table(workspace).append(read_table(spark, awkward_dir, "persons"))
+    define_models_over(persons_table(workspace).read(), settings)
+    for view in ("persons", *MODEL_VIEWS):
+        assert reader.table(view).dtypes == spark.table(view).dtypes
+        assert tuples(reader.table(view)) == tuples(spark.table(view))
+
+
 def test_the_location_mart_keeps_ties_and_lists_most_users_first(spark):
     countries = ["e"] * 2 + ["d"] * 3 + [None] * 5 + ["c"] * 4 + ["a"] * 5
     persons = [person(id, country=country) for id, country in enumerate(countries)]
@@ -36,9 +61,9 @@ def test_the_location_mart_keeps_ties_and_lists_most_users_first(spark):
 
 @pytest.mark.parametrize("mart", [Marts.email_usage, Marts.age_groups, Marts.location])
 def test_a_census_gives_the_same_marts_as_the_rows(spark, awkward_dir, mart):
-    staged = stage(read_table(spark, awkward_dir, "persons"))
-    from_census = Marts.of_census(take_census(staged, EXAMPLE_SETTINGS), EXAMPLE_SETTINGS)
-    assert tuples(mart(from_census)) == tuples(mart(Marts.of_staging(staged, EXAMPLE_SETTINGS)))
+    persons = read_table(spark, awkward_dir, "persons")
+    from_census = Marts.of_census(take_census(stage(persons), EXAMPLE_SETTINGS), EXAMPLE_SETTINGS)
+    assert tuples(mart(from_census)) == tuples(mart(Marts.of_persons(persons, EXAMPLE_SETTINGS)))
 
 
 @pytest.mark.parametrize("table", ["country_counts", "counted_persons"])
@@ -74,7 +99,14 @@ def test_a_person_who_moves_leaves_the_old_country_at_month_end(spark):
 def test_another_person_under_the_same_id_is_no_switch(spark):
     records = [landed(1, 1), landed(2, 1, email=None), landed(4, 1, email="o@post.example")]
     records += [landed(3, 1, email="o@other.example", birthday="1950-01-01")]
+    records += [landed(5, 1, email="i@other.example", firstname="Ines", lastname="Varga")]
     assert tuples(switches_by_provider(frame(spark, "raw_persons", records))) == [
         ("gmail.example", 0, 1, -1),
         ("post.example", 1, 0, 1),
     ]
+
+
+def test_a_person_who_goes_back_and_forth_counts_once_each_way(spark):
+    records = [landed(seq, 1, email=f"orla@{host}") for seq, host in enumerate("abab")]
+    switches = switches_by_provider(frame(spark, "raw_persons", records))
+    assert tuples(switches) == [("a", 1, 1, 0), ("b", 1, 1, 0)]

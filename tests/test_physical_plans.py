@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from veilmart.catalog import all_queries
@@ -10,6 +11,8 @@ from veilmart.load.layout import publish_by_country, read_country
 from veilmart.load.persons import live_persons
 from veilmart.sources.dataset import read_table, table_location
 from veilmart.sources.responses import WHOLE_RECORD, unwrap, usable_data
+from veilmart.storage import materialize
+from veilmart.storage.changes import matching, put
 
 ONE_SCAN = [
     "age_rule_impact",
@@ -81,18 +84,50 @@ def test_an_id_is_reduced_to_one_row_before_the_shuffle(spark, awkward_dir, fina
     assert "partial_min_by" in before_shuffle
 
 
-def test_a_small_delivery_narrows_the_live_table_before_any_shuffle(
-    spark, workspace, example_dir, final_plan
+@pytest.mark.parametrize("name", ["persons_location", "top_countries", "build_models"])
+def test_the_provider_is_filtered_at_the_scan(spark, awkward_dir, final_plan, name):
+    plan = final_plan(all_queries()[name](spark, awkward_dir))
+    assert "EqualTo(email_provider,gmail.example)" in plan
+
+
+@pytest.mark.parametrize("name", ["persons_age_groups", "build_models"])
+def test_seniors_are_filtered_at_the_scan(spark, awkward_dir, final_plan, name):
+    assert "GreaterThanOrEqual(age,61)" in final_plan(all_queries()[name](spark, awkward_dir))
+
+
+def test_a_merged_table_is_read_without_a_shuffle_and_by_the_ranges_asked_for(
+    spark, workspace, awkward_dir, final_plan
 ):
-    table = live_persons(workspace, copy_of=table_location(example_dir, "persons"))
-    delivery = table.append(table.read().limit(3))
-    _, before_shuffle = final_plan(table.read(among=delivery)).split("Exchange hashpartitioning")
-    assert "LeftSemi" in before_shuffle
+    table = live_persons(workspace, copy_of=table_location(awkward_dir, "persons"))
+    delivery = materialize(table.read().where("id IN (1, 500, 501)"), "delivery")
+    put(table, delivery)
+    assert "Exchange" not in final_plan(table.read())
+    lookup = final_plan(matching(table.read(), delivery, ["id"]))
+    assert "LessThanOrEqual(id,1)" in lookup and "GreaterThanOrEqual(id,500)" in lookup
+
+
+@pytest.mark.parametrize("name", ["land_raw_persons", "record_schema_drift", "stream_land_pages"])
+def test_bodies_are_read_once_and_never_shuffled(
+    spark, awkward_dir, nothing_is_small, monkeypatch, capsys, name
+):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    all_queries()[name](spark, awkward_dir).explain("formatted")
+    plans = capsys.readouterr().out.split("== Physical Plan ==")
+    [parsing] = [plan for plan in plans if "from_json" in plan]
+    assert not re.search(r"Exchange\nInput.*body#", parsing)
 
 
 def test_unwrapping_parses_each_body_once(spark, awkward_dir, final_plan):
     responses = read_table(spark, awkward_dir, "api_responses")
-    assert final_plan(unwrap(responses, usable_data(WHOLE_RECORD))).count("from_json") == 1
+    once = final_plan(responses.select(usable_data(WHOLE_RECORD).alias("data")))
+    unwrapped = final_plan(unwrap(responses, usable_data(WHOLE_RECORD)))
+    assert unwrapped.count("from_json") == once.count("from_json")
 
 
 def test_a_huge_country_is_spread_out_and_a_lookup_reads_one_folder(

@@ -10,12 +10,12 @@ from tests.compare import staged_persons, tuples
 from tests.rows import at, frame, landed, pair, person, response, run, write_dataset
 from veilmart.errors import DataTestError
 from veilmart.functions.ages import age_bucket
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.load.persons import persons_table
 from veilmart.models import staging
 from veilmart.privacy.audits import masking_audit
 from veilmart.privacy.queries import repair_masking
 from veilmart.quality import data_tests, profile, queries
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import read_table
 
 

@@ -25,7 +25,13 @@ WITHOUT_SQL = {
     "detect_anomalous_loads",
 }
 REFUSE_EMPTY_INPUT = {"load_masked_persons"}
-SPLIT_HOT_KEYS = ["ingest_persons", "person_history", "provider_switches", "strict_load_check"]
+SPLIT_HOT_KEYS = [
+    "erase_persons",
+    "ingest_persons",
+    "person_history",
+    "provider_switches",
+    "strict_load_check",
+]
 
 
 def test_only_queries_with_an_open_result_lack_sql():

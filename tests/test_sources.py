@@ -158,7 +158,7 @@ def test_landing_caps_runs_and_reports_what_was_lost(spark, workspace, caplog):
         (5000, 0, 3, "10115"),
     ]
     assert tuples(workspace.table("dead_letters").read()) == [(1, 0, 3, "http_error")]
-    assert tuples(workspace.table("landing_status").read()) == [
+    assert tuples(workspace.table("run_status").read()) == [
         (1, "landed", None, 3),
         (2, "no_data", None, 0),
         (3, "bad_options", "gender", 0),
@@ -167,6 +167,27 @@ def test_landing_caps_runs_and_reports_what_was_lost(spark, workspace, caplog):
     assert "1 runs failed with no_data" in caplog.text
 
 
+def test_every_page_is_landed_in_full_or_is_a_dead_letter(spark, workspace):
+    bodies = [
+        '{"data":[{"id":1,"x":1,"x":2},{"id":2,"address":"unknown","email":"e"}]}',
+        '{"status":"OK","status":"OK","data":[{"id":3},5]}',
+        '{"data":[{"id":4}]},null],"x":[1',
+        body(record(5, firstname="x" * 21_000_000)),
+        body(record(6), record(7)),
+    ]
+    responses = frame(spark, "api_responses", [response(1, *page) for page in enumerate(bodies)])
+    landed = land(workspace, frame(spark, "fetch_runs", [run(1, total=5)]), responses)
+    assert tuples(landed, "page_no", "pos", "id", "email") == [
+        (0, 0, 1, None),
+        (0, 1, 2, "e"),
+        (1, 0, 3, None),
+        (1, 1, None, None),
+        (4, 0, 6, "orla6@gmail.example"),
+    ]
+    lost = tuples(workspace.table("dead_letters").read(), "page_no", "error")
+    assert lost == [(2, "bad_body"), (3, "bad_body")]
+
+
 def test_a_second_landing_replaces_the_first(spark, workspace):
     runs = frame(spark, "fetch_runs", [run(1)])
     for id in (1, 2):

@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import AnalysisException, NumberFormatException
+from pyspark.sql import functions as F
 
-from tests.compare import tuples
+from tests.compare import in_any_file, tuples
 from veilmart.errors import LoadRefusedError, MissingTableError
 from veilmart.sources.dataset import read_location
 from veilmart.sources.schemas import LONG, struct
-from veilmart.storage import files, materialize
+from veilmart.storage import changes, files, leaves_only_result, materialize, scratch_scope
 from veilmart.storage.keys import require_primary_key
 from veilmart.storage.scratch import shared_folder
 
@@ -58,15 +59,35 @@ def test_a_failed_replacement_leaves_the_table_readable(spark, table, rows):
     assert tuples(table.read()) == [(1, 10)]
 
 
-def test_a_table_can_be_replaced_from_itself_and_nothing_is_deleted(workspace, table, rows):
-    old = table.replace(rows((1, 10)))
+def test_a_table_is_plain_parquet_and_leaves_no_replaced_rows(spark, workspace, table, rows):
+    table.replace(rows((1, 10)))
+    for foreign in ("things/_SUCCESS", "things/notes.txt", "notes.txt"):
+        Path(workspace.path(foreign)).touch()
+    table.append(rows((2, 20)))
     table.replace(table.read().selectExpr("id", "value + 1 AS value"))
-    assert tuples(workspace.table("things").read()) == [(1, 11)]
-    assert tuples(old) == [(1, 10)]
-    Path(workspace.path("not_a_table/data/other")).mkdir(parents=True)
-    [superseded] = workspace.superseded()
-    assert all(superseded in name for name in old.inputFiles())
-    assert table.clear().read().isEmpty()
+    assert tuples(in_any_file(spark, workspace.root)) == [(1, 11), (2, 21)]
+    table.drop()
+    assert not table.exists() and workspace.leftovers() == []
+    assert len(list(Path(workspace.root).rglob("notes.txt"))) == 2
+
+
+def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(spark, workspace, table, rows):
+    rows((1, 10)).write.parquet(table.path)
+    table.replace(rows((2, 20)))
+    assert tuples(spark.read.parquet(table.path)) == [(2, 20)]
+    assert tuples(spark.read.parquet(*workspace.leftovers())) == [(1, 10)]
+
+
+@pytest.mark.parametrize("halfway, expected", [(False, (1, 10)), (True, (2, 20))])
+def test_a_stopped_write_counts_wholly_or_not_at_all(
+    spark, workspace, table, rows, stop_before_publishing, halfway, expected
+):
+    table.replace(rows((1, 10)))
+    stop_before_publishing("things", halfway)
+    with pytest.raises(InterruptedError):
+        table.replace(rows((2, 20)))
+    assert tuples(workspace.table("things").read()) == [expected]
+    assert tuples(spark.read.parquet(table.path)) == [expected]
 
 
 def test_a_table_without_a_declared_schema_can_be_replaced_by_other_columns(workspace, rows):
@@ -85,33 +106,40 @@ def test_a_copy_never_touches_its_original(spark, table, rows, tmp_path):
     assert sorted(original.iterdir()) == before
 
 
-def test_a_version_cannot_be_published_twice(spark, tmp_path):
-    target = str(tmp_path / "versions" / "1.json")
-    files.publish_text(spark, target, "first", drafts=str(tmp_path))
-    with pytest.raises(FileExistsError):
-        files.publish_text(spark, target, "second", drafts=str(tmp_path))
-    assert files.read_text(spark, target) == "first"
-
-
-def test_late_and_repeated_rows_change_nothing_however_a_table_is_opened(
-    spark, workspace, rows, bundles_of_two
-):
-    table = workspace.table("merged", SCHEMA, key=["id"], newest_by=["value"])
-    for change in [(1, 20), (2, 5), (1, 10), (1, 20), (2, 6), (2, None)]:
-        table.append(rows(change))
-    assert tuples(table.read()) == [(1, 20), (2, 6)]
-    assert tuples(read_location(spark, table.path, SCHEMA)) == [(1, 20), (2, 6)]
-
-
-def test_each_write_is_passed_on_once_though_folders_are_bundled(workspace, rows, bundles_of_two):
-    source, target = workspace.table("source", SCHEMA), workspace.table("target", SCHEMA)
-    changes = [(1, 10), (1, 10), (2, 20), (3, 30), (4, 40)]
-    for change in changes:
-        source.pass_on(target, target.append)
-        source.append(rows(change))
-        source.pass_on(target, target.append)
-    assert tuples(source.read()) == tuples(target.read()) == changes
-    assert len(source.version().folders) == 3
+def test_a_change_rewrites_only_the_files_that_hold_its_keys(table, rows):
+    table.append(rows((1, 10), (2, 20)))
+    untouched = set(table.append(rows((3, 30), (4, 40))).inputFiles())
+    for _ in range(2):
+        changes.put(table, rows((2, 21), (9, 90)))
+    changes.delete_matching(table, rows((1, None), (7, None)), ["id"])
+    changes.delete_where(table, F.col("value") == 90)
+    assert tuples(table.read()) == [(2, 21), (3, 30), (4, 40)]
+    assert untouched < set(table.read().inputFiles())
+
+
+def test_keys_are_matched_in_more_ranges_than_a_scan_gets(rows):
+    keys = [-(2**63), -7, 0, 2**63 - 1, *(3**power for power in range(39))]
+    stored = rows(*[(key, 0) for key in (*keys, 5, None)])
+    found = changes.matching(stored, rows(*[(key, 1) for key in (*keys, 6, None)]), ["id"])
+    assert tuples(found, "id") == [(key,) for key in sorted(keys)]
+
+
+def test_an_operator_leaves_only_its_result_even_if_it_fails(spark, rows):
+    made = []
+
+    @leaves_only_result
+    def operator(fails):
+        step = materialize(rows((1, 10)), "step")
+        made.extend(step.inputFiles())
+        return step.select("unknown" if fails else "id")
+
+    with scratch_scope():
+        result = operator(fails=False)
+        with pytest.raises(AnalysisException):
+            operator(fails=True)
+        assert tuples(result) == [(1,)]
+        assert [files.path_exists(spark, name) for name in made] == [False, False]
+    assert not files.path_exists(spark, *result.inputFiles())
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark, rows):

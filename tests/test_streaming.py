@@ -10,8 +10,8 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_same, distinct_records, input_rows, run_sql, sql_of, tuples
 from tests.rows import deliver, landed, person, write_dataset
 from veilmart.catalog import all_queries
+from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.load.sql import MASK_RECORDS
-from veilmart.settings import EXAMPLE_SETTINGS
 from veilmart.sources.dataset import stream_table
 from veilmart.sources.sql import RESPONSES
 from veilmart.streaming import monitors, pages, persons, queries
@@ -21,14 +21,14 @@ from veilmart.streaming import monitors, pages, persons, queries
 def in_instalments(spark, workspace, tmp_path, stop_before_publishing):
     """Run a stream over three shuffled deliveries; it dies once while writing the second."""
 
-    def run(name, source, stop_at):
+    def run(name, source, stop_at, halfway=False):
         tables, query = awkward_tables(), all_queries()[name]
         rows = tables.pop(source)
         data_dir = write_dataset(tmp_path / "dataset", **tables)
         deliver(data_dir, source, rows[0::3])
         query(spark, data_dir, workspace=workspace)
         deliver(data_dir, source, rows[1::3])
-        stop_before_publishing(stop_at)
+        stop_before_publishing(stop_at, halfway)
         with pytest.raises(StreamingQueryException, match="the job was stopped"):
             query(spark, data_dir, workspace=workspace)
         deliver(data_dir, source, rows[2::3])
@@ -44,6 +44,7 @@ def in_instalments(spark, workspace, tmp_path, stop_before_publishing):
         ("stream_mask_records", "raw_persons", "masked_records"),
         ("stream_upsert_persons", "raw_persons", "live_persons"),
         ("stream_quality_windows", "raw_persons", "counted_records"),
+        ("stream_quality_windows", "raw_persons", "batch_counts"),
         ("stream_quality_windows", "raw_persons", "daily_quality"),
         ("stream_top_countries", "persons", "country_ranking"),
     ],
@@ -53,7 +54,14 @@ def test_a_restarted_stream_matches_its_sql(in_instalments, name, source, stop_a
     assert_same(result, run_sql(data_dir, sql_of(name)))
 
 
-def test_a_backlog_is_worked_off_in_batches(spark, workspace, tmp_path, bundles_of_two):
+def test_a_stream_stopped_while_publishing_leaves_a_plain_folder(spark, in_instalments, workspace):
+    name = "stream_mask_records"
+    _, data_dir = in_instalments(name, "raw_persons", "masked_records", halfway=True)
+    plain = spark.read.parquet(workspace.path("masked_records"))
+    assert_same(plain, run_sql(data_dir, sql_of(name)))
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, workspace, tmp_path):
     data_dir, records = write_dataset(tmp_path / "dataset"), awkward_tables()["raw_persons"]
     for part in range(4):
         deliver(data_dir, "raw_persons", records[part::4])

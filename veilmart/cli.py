@@ -9,13 +9,19 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veilmart.catalog import all_queries
 from veilmart.errors import InvalidOptionsError, VeilmartError
+from veilmart.load.persons import landing_table, persons_table
 from veilmart.models.staging import stage
-from veilmart.models.views import define_models_over, read_marts
-from veilmart.plans.ingest import PageSource, ingest_run, run_persons
+from veilmart.models.views import define_models_over, open_views, publish_views, read_marts
+from veilmart.plans.accumulate import accumulate_run
+from veilmart.plans.clean import clean
+from veilmart.plans.ingest import PageSource
+from veilmart.plans.rebuild import rebuild
 from veilmart.plans.refresh import refresh_run
+from veilmart.privacy import erasure, retention
 from veilmart.quality.data_tests import require_bucket_boundary, require_open_gate, run_tests
 from veilmart.reports.dashboards import show_report
 from veilmart.session import build_session
@@ -23,7 +29,7 @@ from veilmart.settings import Settings
 from veilmart.sources.dataset import read_location
 from veilmart.sources.runs import RunOptions
 from veilmart.sources.saved import SavedPages
-from veilmart.sources.schemas import PERSONS
+from veilmart.sources.schemas import ERASURE_REQUESTS, LONG, PERSONS, struct
 from veilmart.sources.web import HttpTransport, WebSource
 from veilmart.storage import Workspace, cached
 
@@ -56,24 +62,34 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     fetch = add("fetch", _fetch, _fetch_options, _settings_options)
-    fetch.add_argument("--run-id", type=int, default=1, help="the run that the persons belong to")
     fetch.add_argument("--narrow-ids", action="store_true", help="refuse ids beyond 32 bits")
     models = add("models", _models, _table_option, _settings_options, _output_options)
     models.add_argument("--sql", help="a query on the views, to give instead of the marts")
     add("test", _test, _table_option)
     add("report", _report, _table_option, _settings_options)
     add("refresh", _refresh, _fetch_options, _settings_options)
+    add("rebuild", _rebuild, _workspace_option, _settings_options)
+    add("publish", _publish, _workspace_option, _settings_options)
+    add("sql", _sql, _workspace_option, _output_options).add_argument("statement")
+    erase = add("erase", _erase, _workspace_option, _output_options)
+    erase.add_argument("requests", help="the erasure requests, as Parquet")
+    expire = add("expire", _expire, _workspace_option, _settings_options)
+    expire.add_argument("--days", type=int, default=retention.RETENTION_DAYS, help="days to keep")
+    add("clean", _clean, _workspace_option)
     add("list", _list)
     add("describe", _describe, _query_option)
     run = add("run", _run, _query_option, _settings_options, _output_options)
     run.add_argument("dataset", help="the folder that holds the input tables")
-    run.add_argument("--workspace", help="where a job keeps its tables; by default a new folder")
-    add("superseded", _superseded).add_argument("workspace")
+    run.add_argument("--workspace", help="where a job keeps its tables; by default it keeps none")
     return parser
 
 
+def _workspace_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("workspace", help="the folder in which the jobs keep their tables")
+
+
 def _fetch_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("workspace", help="the folder in which the job keeps its tables")
+    _workspace_option(options)
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the persons endpoint of the web source")
     source.add_argument("--pages", help="a folder of saved pages, named page-<number>.json")
@@ -85,14 +101,12 @@ def _fetch_options(options: argparse.ArgumentParser) -> None:
             default=os.environ.get(name.upper(), fallback),
             help=f"by default ${name.upper()}, or else {fallback}",
         )
-    options.add_argument("--tasks", type=int, default=1, help="tasks that fetch at the same time")
-    options.add_argument(
-        "--connections", type=int, default=WebSource.connections, help="open requests per task"
-    )
+    options.add_argument("--tasks", type=int, default=5, help="tasks that fetch at the same time")
+    options.add_argument("--connections", type=int, default=2, help="open requests per task")
 
 
 def _table_option(options: argparse.ArgumentParser) -> None:
-    options.add_argument("table", help="a persons table that a job wrote, or plain Parquet")
+    options.add_argument("table", help="a persons table, as Parquet")
 
 
 def _query_option(options: argparse.ArgumentParser) -> None:
@@ -100,10 +114,11 @@ def _query_option(options: argparse.ArgumentParser) -> None:
 
 
 def _settings_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--provider", default=Settings.provider, help="the provider to count")
-    options.add_argument("--country", default=Settings.country, help="the country to single out")
+    usual = Settings.from_environment()
+    options.add_argument("--provider", default=usual.provider, help="the provider to count")
+    options.add_argument("--country", default=usual.country, help="the country to single out")
     options.add_argument(
-        "--as-of", type=date.fromisoformat, default=date.today(), help="the day to take ages on"
+        "--as-of", type=date.fromisoformat, default=usual.as_of, help="the day to take ages on"
     )
 
 
@@ -115,15 +130,9 @@ def _output_options(options: argparse.ArgumentParser) -> None:
 def _fetch(arguments: Arguments) -> None:
     """Fetch one run's records, land them, mask them and insert them."""
     options, workspace = _run_options(arguments), _workspace(arguments)
-    records = ingest_run(
-        workspace,
-        options,
-        _source(arguments),
-        arguments.as_of,
-        run_id=arguments.run_id,
-        narrow_ids=arguments.narrow_ids,
-    )
-    print(f"{records} records fetched; their persons are in {run_persons(workspace).path}")
+    source = _source(arguments)
+    records = accumulate_run(workspace, options, source, arguments.as_of, arguments.narrow_ids)
+    print(f"{records} records fetched; their persons are in {persons_table(workspace).path}")
 
 
 def _models(arguments: Arguments) -> None:
@@ -144,7 +153,9 @@ def _test(arguments: Arguments) -> None:
 
 def _report(arguments: Arguments) -> None:
     """Print the quality dashboard and the analytics dashboard of a persons table."""
-    show_report(build_session(), arguments.table, _settings(arguments))
+    spark = build_session()
+    _persons(spark, arguments)
+    show_report(spark, arguments.table, _settings(arguments))
 
 
 def _refresh(arguments: Arguments) -> None:
@@ -153,6 +164,42 @@ def _refresh(arguments: Arguments) -> None:
     print(refresh_run(workspace, options, _source(arguments), _settings(arguments)))
 
 
+def _rebuild(arguments: Arguments) -> None:
+    """Load, model, test and report anew from a workspace's landing, without fetching again."""
+    workspace = _workspace(arguments)
+    summary = rebuild(workspace, landing_table(workspace).read(), _settings(arguments))
+    summary.show(truncate=False, vertical=True)
+
+
+def _publish(arguments: Arguments) -> None:
+    """Store the staging view and the marts in a workspace, for later sessions to use."""
+    publish_views(_workspace(arguments), _settings(arguments))
+
+
+def _sql(arguments: Arguments) -> None:
+    """Answer a query on a workspace's persons table and its published views."""
+    spark = build_session()
+    open_views(spark, arguments.workspace)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _erase(arguments: Arguments) -> None:
+    """Remove the persons who asked for it from a workspace's tables."""
+    requests = read_location(build_session(), arguments.requests, ERASURE_REQUESTS)
+    _deliver(erasure.erase(_workspace(arguments), requests), arguments)
+
+
+def _expire(arguments: Arguments) -> None:
+    """Move a workspace's older landed records to a masked archive."""
+    retention.expire(_workspace(arguments), arguments.as_of, arguments.days)
+
+
+def _clean(arguments: Arguments) -> None:
+    """Drop a workspace's persons table and views, and list the folders that can be deleted."""
+    for folder in clean(_workspace(arguments)):
+        print(folder)
+
+
 def _list(arguments: Arguments) -> None:
     """List the queries that 'run' knows."""
     for name, query in all_queries().items():
@@ -175,12 +222,6 @@ def _run(arguments: Arguments) -> None:
     _deliver(query(build_session(), arguments.dataset, **taken), arguments)
 
 
-def _superseded(arguments: Arguments) -> None:
-    """List the folders of a workspace that no table reads any more."""
-    for folder in _workspace(arguments).superseded():
-        print(folder)
-
-
 def _run_options(arguments: Arguments) -> RunOptions:
     return RunOptions(arguments.gender, arguments.batch_size, arguments.total)
 
@@ -194,7 +235,11 @@ def _workspace(arguments: Arguments) -> Workspace:
 
 
 def _persons(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return read_location(spark, arguments.table, PERSONS)
+    """The table's persons. One that holds independent runs would count an id once for each."""
+    persons = read_location(spark, arguments.table, struct(PERSONS, run_id=LONG))
+    if persons.agg(F.min("run_id") != F.max("run_id")).first()[0]:
+        raise InvalidOptionsError(f"{arguments.table} holds several runs, and is not keyed on id")
+    return persons.drop("run_id")
 
 
 def _source(arguments: Arguments) -> PageSource:

@@ -8,14 +8,15 @@ from veilmart.storage import Workspace
 
 
 def store_key_filter(workspace: Workspace, persons: DataFrame) -> None:
-    """Replace the table ``key_filter``. Its size in words is kept as the table's mark."""
+    """Replace the table ``key_filter``. Each row also says how many ``words`` the filter has."""
     words = words_needed(persons.count())
     bloom = build_filter(persons, "id", words).sortWithinPartitions("word")
-    workspace.table("key_filter").replace(bloom, mark=words)
+    workspace.table("key_filter").replace(bloom.withColumn("words", F.lit(words).cast("long")))
 
 
 def screen_ids(workspace: Workspace, records: DataFrame) -> DataFrame:
     """Each incoming id once, with ``maybe_stored``; false is certain. Only the filter is read."""
-    table = workspace.table("key_filter")
+    bloom = workspace.table("key_filter").read()
+    (words,) = bloom.select("words").first() or (words_needed(0),)
     ids = records.where(F.isnotnull("id")).select("id").distinct()
-    return probe_filter(ids, "id", table.read(), table.version().mark, "maybe_stored")
+    return probe_filter(ids, "id", bloom.drop("words"), words, "maybe_stored")

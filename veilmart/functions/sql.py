@@ -4,8 +4,12 @@ Those modules state what each query must return in the plainest way, without reg
 tests compare the queries with them; no job runs them.
 """
 
-from veilmart.settings import EXAMPLE_SETTINGS
+from datetime import date
 
+from veilmart.settings import Settings
+
+# The SQL is written for the example datasets, which use reserved host names and are frozen in time.
+EXAMPLE_SETTINGS = Settings(provider="gmail.example", as_of=date(2024, 7, 1))
 AS_OF = EXAMPLE_SETTINGS.as_of
 
 BORN = """CASE WHEN regexp_full_match(birthday, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -6,18 +6,19 @@ from veilmart.learning.anomalies import score_loads
 from veilmart.learning.country import propose_countries
 from veilmart.learning.matching import decide_pairs
 from veilmart.learning.propensity import provider_propensity
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, read_tables
 
 
 def learn_gmail_propensity(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """How likely each staged person is to use one provider, going by age and country.
 
     This gives an expected value for the persons whose provider is ``unknown``. Rows whose ``split``
     is ``test`` were held out, so the model can be judged on them.
     """
+    settings = settings or Settings.from_environment()
     return provider_propensity(read_table(spark, data_dir, "persons"), settings)
 
 
@@ -40,11 +41,12 @@ def learn_duplicate_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_anomalous_loads(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every load's deviation from a normal delivery, and why it stands out if it does.
 
     ``score`` is in standard deviations. ``reasons`` lists the size, fault rates or provider mix for
     which a load ``is_anomalous``.
     """
+    settings = settings or Settings.from_environment()
     return score_loads(read_table(spark, data_dir, "raw_persons"), settings)

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.load.masking import clear_values
+from veilmart.operators.running import sum_before
 from veilmart.operators.versions import state_versions
+from veilmart.storage import Table, Workspace, materialize
 
 TRACKED = ("email_provider", "country", "masked_zipcode")
 
 
+def history_table(workspace: Workspace) -> Table:
+    """Where a workspace keeps ``person_versions``."""
+    return workspace.table("person_history")
+
+
 def person_versions(records: DataFrame) -> DataFrame:
     """One row per id and period in which its provider, country and masked zipcode were the same.
 
@@ -25,3 +32,19 @@ def person_versions(records: DataFrame) -> DataFrame:
         F.isnull("valid_to").alias("is_current"),
         "records",
     )
+
+
+def version_numbers(records: DataFrame, seqs: DataFrame) -> DataFrame:
+    """For some ``seqs`` of records with an id, a ``version_number`` that is unique over all ids.
+
+    The records are sorted in among the starts of the versions, and count the starts ahead of them.
+    """
+    moment = F.struct("fetched_at", "seq").alias("moment")
+    events = records.where(F.isnotnull("id")).select("id", moment, "seq", *clear_values())
+    starts = state_versions(events, "id", "moment", "seq", TRACKED)
+    asked = events.select("id", "moment", "seq").distinct().join(seqs, "seq", "left_semi")
+    marks = asked.select("id", "moment", F.lit(True).alias("is_record"), F.lit(0).alias("starts"))
+    marks = marks.union(starts.select("id", "valid_from", F.lit(False), F.lit(1)))
+    order = ["id", "moment", "is_record"]
+    numbered = sum_before(materialize(marks, "marks"), order, "starts", "version_number")
+    return numbered.where("is_record").select("moment.seq", "version_number")

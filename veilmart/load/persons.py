@@ -9,9 +9,9 @@ from veilmart.errors import EmptyInputError
 from veilmart.load.masking import as_persons, essentials
 from veilmart.load.screening import faulty_records, is_loadable, load_blockers
 from veilmart.operators.dedupe import first_per_key, last_per_key
-from veilmart.sources.schemas import LONG, PERSONS, TEXT, TIMESTAMP, struct
-from veilmart.storage import Table, Workspace, materialize
-from veilmart.storage.keys import not_stored
+from veilmart.sources.schemas import LONG, PERSONS, RAW_PERSONS, TIMESTAMP, struct
+from veilmart.storage import Table, Workspace, leaves_only_result, materialize, scratch_scope
+from veilmart.storage.changes import matching, put
 
 # Of two records of one id, the one that is greater in these is the newer.
 RECENCY = ["fetched_at", "seq"]
@@ -22,6 +22,11 @@ def persons_table(workspace: Workspace) -> Table:
     return workspace.table("persons", PERSONS, key=["id"])
 
 
+def landing_table(workspace: Workspace) -> Table:
+    """The workspace's landed records of all loads, unmasked."""
+    return workspace.table("raw_persons", RAW_PERSONS)
+
+
 def live_persons(
     workspace: Workspace, copy_of: str | None = None, name: str = "live_persons"
 ) -> Table:
@@ -30,7 +35,7 @@ def live_persons(
     If it is new, it starts as a copy of the persons at ``copy_of``, which any record outdates.
     """
     schema = struct(PERSONS, fetched_at=TIMESTAMP, seq=LONG)
-    return workspace.table(name, schema, key=["id"], newest_by=RECENCY).create(copy_of)
+    return workspace.table(name, schema, key=["id"]).create(copy_of)
 
 
 def first_essentials(records: DataFrame, as_of: date, *order: str) -> DataFrame:
@@ -43,6 +48,13 @@ def latest_essentials(records: DataFrame, as_of: date) -> DataFrame:
     return last_per_key(essentials(records.where(is_loadable()), as_of, *RECENCY), ["id"], RECENCY)
 
 
+def newer_than_stored(delivered: DataFrame, table: Table) -> DataFrame:
+    """The delivered rows that outdate their row in a live table, with that as ``replaced``."""
+    stored = matching(table.read(), delivered, ["id"]).select("id", F.struct("*").alias("replaced"))
+    since = F.struct(*[f"replaced.{name}" for name in RECENCY])
+    return delivered.join(stored, "id", "left").where(F.struct(*RECENCY) > since)
+
+
 def load_all(workspace: Workspace, records: DataFrame, as_of: date) -> DataFrame:
     """Like ``replace_persons``, but input without rows is taken for a failed delivery."""
     if records.isEmpty():
@@ -55,9 +67,8 @@ def replace_persons(workspace: Workspace, records: DataFrame, as_of: date) -> Da
 
     Records that the table cannot take go to ``quarantine`` with their reasons.
     """
-    table = persons_table(workspace).create()
     workspace.table("quarantine").replace(faulty_records(records, load_blockers()))
-    return table.replace(as_persons(first_essentials(records, as_of, "seq")))
+    return persons_table(workspace).replace(as_persons(first_essentials(records, as_of, "seq")))
 
 
 def append_new(workspace: Workspace, records: DataFrame, as_of: date) -> DataFrame:
@@ -66,26 +77,26 @@ def append_new(workspace: Workspace, records: DataFrame, as_of: date) -> DataFra
     Stored rows are never rewritten, and the same records a second time add nothing.
     """
     table = persons_table(workspace).create()
-    delivered = materialize(first_essentials(records, as_of, "seq").drop("seq"), "delivered")
-    return table.append(as_persons(not_stored(delivered, table.read(), ["id"])))
+    with scratch_scope():
+        delivered = materialize(first_essentials(records, as_of, "seq").drop("seq"), "delivered")
+        # Narrowing the stored ids to the delivery's lets Spark broadcast a small delivery.
+        new = delivered.join(matching(table.read(), delivered, ["id"]), "id", "left_anti")
+        return table.swap([], as_persons(new))
 
 
+@leaves_only_result
 def upsert(workspace: Workspace, records: DataFrame, as_of: date) -> DataFrame:
-    """Let each id's newest loadable record replace or add its row; return the table afterwards.
+    """Let each id's newest loadable record replace or add its row.
 
-    The new files also keep each row's ``action``: ``inserted``, ``updated``, ``unchanged``, or
-    ``kept`` if no record came. Readers of the persons table do not see that column.
+    Only the files that hold an updated id are rewritten. Returns each delivered ``id`` with its
+    ``action``: ``inserted``, ``updated`` or ``unchanged``.
     """
-    values = F.struct(*PERSONS.names[1:])
-    stored = persons_table(workspace).create().read().select("id", values.alias("old"))
-    delivered = as_persons(latest_essentials(records, as_of)).select("id", values.alias("new"))
-    action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "kept")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
-    )
-    merged = stored.join(delivered, "id", "full")
-    merged = merged.select("id", F.coalesce("new", "old").alias("row"), action.alias("action"))
-    target = workspace.table("persons", struct(PERSONS, action=TEXT), key=["id"])
-    return target.replace(merged.select("id", "row.*", "action"))
+    table, values = persons_table(workspace).create(), F.struct(*PERSONS.names[1:])
+    delivered = as_persons(materialize(latest_essentials(records, as_of), "delivered"))
+    stored = matching(table.read(), delivered, ["id"]).select("id", values.alias("old"))
+    action = F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "unchanged")
+    compared = delivered.join(stored, "id", "left")
+    compared = compared.withColumn("action", action.otherwise("updated"))
+    compared = materialize(compared.drop("old"), "changes")
+    put(table, compared.where(F.col("action") != "unchanged"))
+    return compared.select("id", "action")

@@ -4,23 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilmart.load import audits, identity
-from veilmart.load.history import person_versions
+from veilmart.load.history import history_table, person_versions
 from veilmart.load.layout import country_figures, publish_by_country
 from veilmart.load.masking import mask
 from veilmart.load.persons import append_new, load_all, persons_table, upsert
 from veilmart.load.screening import quarantine
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, table_location
 from veilmart.storage import Workspace
 
 
 def mask_records(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Every landed row in the masked shape, to be shared without names, contacts or streets.
 
     Nothing is dropped or de-duplicated. An unreadable birthday gives a null age.
     """
+    settings = settings or Settings.from_environment()
     return mask(read_table(spark, data_dir, "raw_persons"), settings.as_of, "seq")
 
 
@@ -41,7 +42,7 @@ def quarantine_raw_records(
 def load_masked_persons(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Load all landed records into a new masked table, in which each id's first record wins.
@@ -49,6 +50,7 @@ def load_masked_persons(
     Returns the table. Records without an id or with an unreadable birthday go to ``quarantine``
     first, so they cannot displace a good record. Input without rows raises ``EmptyInputError``.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "load")
     records = read_table(spark, data_dir, "raw_persons")
     return load_all(workspace, records, settings.as_of)
@@ -57,13 +59,14 @@ def load_masked_persons(
 def append_new_persons(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Add the landed ids that are not stored yet; ``inserted`` marks them in the whole table.
 
     Stored rows stay as they are, which makes it safe to load the same delivery twice.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "append")
     stored = persons_table(workspace).create(copy_of=table_location(data_dir, "persons")).read()
     added = append_new(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
@@ -74,7 +77,7 @@ def append_new_persons(
 def upsert_persons(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Merge each id's newest landed record into the table, and say what happened to each row.
@@ -82,18 +85,21 @@ def upsert_persons(
     Newest means fetched last, whenever it landed. It replaces the whole stored row, even with
     nulls; ``upsert_preview`` shows beforehand what that would cost.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "upsert")
-    persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
-    return upsert(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
+    table = persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
+    actions = upsert(workspace, read_table(spark, data_dir, "raw_persons"), settings.as_of)
+    return table.read().join(actions, "id", "left").fillna("kept", "action")
 
 
 def upsert_preview(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """A dry run of the merge: how many stored values of each column it would change or wipe.
 
     One row per column, counted over the ids that are both stored and delivered. Nothing is written.
     """
+    settings = settings or Settings.from_environment()
     records = read_table(spark, data_dir, "raw_persons")
     return audits.merge_effects(records, read_table(spark, data_dir, "persons"), settings.as_of)
 
@@ -108,7 +114,7 @@ def person_history(
     """
     workspace = workspace or Workspace.fresh(spark, "history")
     versions = person_versions(read_table(spark, data_dir, "raw_persons"))
-    return workspace.table("person_history").replace(versions)
+    return history_table(workspace).replace(versions)
 
 
 def publish_persons_by_country(
@@ -170,24 +176,26 @@ def strict_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_funnel(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Account for every landed row on its way to staging.
 
     Eight rows, one per rule in the order applied and the last for those who arrive. A row counts at
     the first rule that removes it, so the counts add up to the input.
     """
+    settings = settings or Settings.from_environment()
     return audits.funnel(read_table(spark, data_dir, "raw_persons"), settings.as_of)
 
 
 def age_rule_impact(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """How many records change bucket because the load's age ignores month and day.
 
     One row per pair of the bucket given and the bucket by completed years. Being too young or too
     old for staging counts as a bucket.
     """
+    settings = settings or Settings.from_environment()
     return audits.bucket_moves(read_table(spark, data_dir, "raw_persons"), settings.as_of)
 
 

@@ -70,8 +70,7 @@ SELECT column_name, count(id) FILTER (old IS NOT DISTINCT FROM new) AS unchanged
 FROM (SELECT unnest({PERSONS.names[1:]}) AS column_name) LEFT JOIN cells USING (column_name)
 GROUP BY column_name"""
 
-PERSON_HISTORY = f"""
-WITH {RECORDS},
+NUMBERED = f"""{RECORDS},
 steps AS (
     SELECT *, [email_provider, country, masked_zipcode] AS state,
            state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY fetched_at, seq)
@@ -79,7 +78,10 @@ steps AS (
     FROM masked WHERE id IS NOT NULL),
 numbered AS (
     SELECT *, {count_where("starts")} OVER (PARTITION BY id ORDER BY fetched_at, seq) AS version
-    FROM steps)
+    FROM steps)"""
+
+PERSON_HISTORY = f"""
+WITH {NUMBERED}
 SELECT id, version, email_provider, country, masked_zipcode, min(fetched_at) AS valid_from,
        lead(min(fetched_at)) OVER (PARTITION BY id ORDER BY version) AS valid_to,
        valid_to IS NULL AS is_current, count(*) AS records

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.load.masking import as_persons
-from veilmart.load.persons import RECENCY, latest_essentials, live_persons
-from veilmart.models.staging import COUNTED_FIELDS, USAGE_COUNTS, stage, usage_by, usage_changes
+from veilmart.load.persons import RECENCY, latest_essentials, live_persons, newer_than_stored
+from veilmart.models.staging import USAGE_COUNTS, stage, usage_by, usage_changes
 from veilmart.settings import Settings
-from veilmart.storage import Workspace, materialize
+from veilmart.storage import Workspace, materialize, scratch_scope
+from veilmart.storage.changes import put
 
 
 class CountryCounts:
     """The tables ``counted_persons`` and ``country_counts``, which only change together.
 
-    A delivery's changes are first written down, with the rows that they replace. Both tables then
-    take them from there, so a stop between the two is made good by the next delivery.
+    A delivery's changes are first written down under its number, with the rows that they replace.
+    The counts say which delivery they include, and putting a person twice does no harm. So whatever
+    a stop has left undone can be made good before the next delivery.
     """
 
     def __init__(
@@ -23,34 +25,36 @@ class CountryCounts:
         """Open the tables. The first time, count the persons at ``copy_of`` in full."""
         self.settings = settings
         self.persons = live_persons(workspace, copy_of, name="counted_persons")
-        self.changes = workspace.table("person_changes")
+        self.pending = workspace.table("pending_changes")
         self.counts = workspace.table("country_counts")
         if not self.counts.exists():
-            self.counts.replace(usage_by(stage(self.persons.read()), settings, "country"))
+            counts = usage_by(stage(self.persons.read()), settings, "country")
+            self.counts.replace(counts.withColumn("delivery", F.lit(0)))
 
     def read(self) -> DataFrame:
         """Staged ``total_users`` and ``gmail_users`` of every country that has any."""
-        return self.counts.read()
+        return self.counts.read().where(F.col("total_users") > 0).drop("delivery")
 
     def apply(self, records: DataFrame) -> None:
         """Take in a delivery. Records that are not newer than the stored row change nothing."""
         self._catch_up()
-        delivered = materialize(latest_essentials(records, self.settings.as_of), "delivered")
-        stored = self.persons.read(among=delivered).select(
-            "id", F.struct(*RECENCY).alias("since"), F.struct(*COUNTED_FIELDS).alias("replaced")
-        )
-        is_newer = F.isnull("since") | (F.struct(*RECENCY) > F.col("since"))
-        self.changes.replace(delivered.join(stored, "id", "left").where(is_newer).drop("since"))
+        with scratch_scope():
+            delivered = materialize(latest_essentials(records, self.settings.as_of), "delivered")
+            changes = newer_than_stored(delivered, self.persons)
+            self.pending.replace(changes.withColumn("delivery", F.lit(self._last_counted() + 1)))
         self._catch_up()
 
-    def _catch_up(self) -> None:
-        self.changes.pass_on(self.counts, self._update_counts)
-        self.changes.pass_on(self.persons, self._update_persons)
-
-    def _update_persons(self, changes: DataFrame, mark: int) -> None:
-        self.persons.append(as_persons(changes, *RECENCY), mark)
+    def _last_counted(self) -> int:
+        return self.counts.read().agg(F.max("delivery")).first()[0] or 0
 
-    def _update_counts(self, changes: DataFrame, mark: int) -> None:
-        moved = self.read().unionByName(usage_changes(changes, self.settings))
-        updated = moved.groupBy("country").agg(*[F.sum(name).alias(name) for name in USAGE_COUNTS])
-        self.counts.replace(updated.where(F.col("total_users") > 0), mark)
+    def _catch_up(self) -> None:
+        if not self.pending.exists():
+            return
+        changes = self.pending.read()
+        uncounted = changes.where(F.col("delivery") > self._last_counted())
+        moved = self.counts.read().unionByName(usage_changes(uncounted, self.settings, "delivery"))
+        sums = [F.sum(name).alias(name) for name in USAGE_COUNTS]
+        latest = F.max("delivery").alias("delivery")
+        self.counts.replace(moved.groupBy("country").agg(*sums, latest))
+        put(self.persons, as_persons(changes, *RECENCY))
+        self.pending.drop()

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.functions.ages import SENIOR_BUCKET
+from veilmart.functions.ages import AGE_BUCKETS, SENIOR_BUCKET
 from veilmart.functions.numbers import sum_or_zero
-from veilmart.models.staging import usage_by, with_percentage
+from veilmart.models.staging import stage, usage_by, uses_provider, with_percentage
 from veilmart.operators.ranking import top_list, top_ranks
 from veilmart.settings import Settings
 
@@ -19,18 +19,27 @@ TOP_RANKS = 3
 
 @dataclass(frozen=True)
 class Marts:
-    """The marts of one staging model, held as its users by country and by age bucket."""
+    """The marts of one staging model, held as the three counts that they are made from."""
 
     by_country: DataFrame
-    by_age_group: DataFrame
+    seniors: DataFrame
+    users_by_country: DataFrame
     settings: Settings
     scope: Sequence[str] = ()
 
     @classmethod
-    def of_staging(cls, staged: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Marts:
-        """Marts that each read the staged rows, with their filter pushed down to the scan."""
-        by_country = usage_by(staged, settings, *scope, "country")
-        return cls(by_country, usage_by(staged, settings, *scope, "age_group"), settings, scope)
+    def of_persons(cls, persons: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Marts:
+        """Marts that each stage only the persons that they count, so the scan can skip the rest."""
+        is_senior = F.col("age") >= AGE_BUCKETS[-1][0]
+        staged, seniors = stage(persons, *scope), stage(persons.where(is_senior), *scope)
+        users = staged.where(uses_provider(settings)).groupBy(*scope, "country")
+        return cls(
+            usage_by(staged, settings, *scope, "country"),
+            usage_by(seniors, settings, *scope, "age_group"),
+            users.agg(F.count("*").alias("gmail_users")),
+            settings,
+            scope,
+        )
 
     @classmethod
     def of_census(cls, census: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> Marts:
@@ -40,7 +49,9 @@ class Marts:
             names = {"value": field, "records": "total_users"}
             return census.where(F.col("field") == field).drop("field").withColumnsRenamed(names)
 
-        return cls(usage("country"), usage("age_group"), settings, scope)
+        seniors = usage("age_group").where(F.col("age_group") == SENIOR_BUCKET)
+        users = usage("country").where(F.col("gmail_users") > 0).drop("total_users")
+        return cls(usage("country"), seniors, users, settings, scope)
 
     def email_usage(self) -> DataFrame:
         """The provider's share in the chosen country. Without a scope there is always one row."""
@@ -53,20 +64,18 @@ class Marts:
 
     def age_groups(self) -> DataFrame:
         """The provider's share in the oldest bucket. There is no row if that bucket is empty."""
-        seniors = with_percentage(self.by_age_group.where(F.col("age_group") == SENIOR_BUCKET))
-        return seniors.withColumnRenamed("total_users", "total_seniors")
+        return with_percentage(self.seniors).withColumnRenamed("total_users", "total_seniors")
 
     def location(self) -> DataFrame:
         """The countries on the highest ranks by the provider's users. Ties all stay."""
-        return leading_countries(self.by_country.drop("total_users"), self.scope)
+        return leading_countries(self.users_by_country, self.scope)
 
     def location_head(self) -> DataFrame:
         """The location mart cut to as many rows as it has ranks, as the array ``top``.
 
         The first so many countries are always on those ranks, so no rank has to be computed.
         """
-        with_users = self.by_country.where(F.col("gmail_users") > 0)
-        return top_list(with_users, "country", "gmail_users", TOP_RANKS, self.scope)
+        return top_list(self.users_by_country, "country", "gmail_users", TOP_RANKS, self.scope)
 
 
 def leading_countries(by_country: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilmart.functions.numbers import sum_or_zero
+from veilmart.load.persons import persons_table
 from veilmart.models import breakdowns, movements
 from veilmart.models.incremental import CountryCounts
 from veilmart.models.marts import Marts
-from veilmart.models.staging import stage
-from veilmart.models.views import define_models_over, read_marts
-from veilmart.operators.reshape import side_by_side
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
+from veilmart.models.staging import stage, uses_provider
+from veilmart.models.views import (
+    MODEL_VIEWS,
+    define_models_over,
+    open_views,
+    publish_views,
+    read_marts,
+)
+from veilmart.operators.reshape import side_by_side, stack
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, table_location
-from veilmart.storage import Workspace
+from veilmart.storage import Workspace, materialize
 
 
 def stg_persons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,56 +31,95 @@ def stg_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persons_email_usage(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One provider's share among the staged persons of one country.
 
     Always one row; the percentage is null if nobody lives there.
     """
-    return Marts.of_staging(stg_persons(spark, data_dir), settings).email_usage()
+    settings = settings or Settings.from_environment()
+    return Marts.of_persons(read_table(spark, data_dir, "persons"), settings).email_usage()
 
 
 def persons_age_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One provider's share among seniors.
 
     Seniors are aged 61 to 80. There is one row, or none without any.
     """
-    return Marts.of_staging(stg_persons(spark, data_dir), settings).age_groups()
+    settings = settings or Settings.from_environment()
+    return Marts.of_persons(read_table(spark, data_dir, "persons"), settings).age_groups()
 
 
 def persons_location(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The countries on the three highest ranks by users of one provider, most users first.
 
     Tied countries share a rank, so there may be more than three rows. Null is a country too.
     """
-    location = Marts.of_staging(stg_persons(spark, data_dir), settings).location()
+    settings = settings or Settings.from_environment()
+    location = Marts.of_persons(read_table(spark, data_dir, "persons"), settings).location()
     return location.orderBy(F.desc("gmail_users"), "country")
 
 
 def build_models(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Define the staging view and the three marts as views, and read the marts back.
 
     Afterwards SQL in the same session can use ``stg_persons``, ``persons_email_usage``,
     ``persons_age_groups`` and ``persons_location``. ``model`` says which mart a row is from.
     """
+    settings = settings or Settings.from_environment()
     define_models_over(read_table(spark, data_dir, "persons"), settings)
     return read_marts(spark)
 
 
+def publish_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Publish the views, fill the table under them, and describe all five from a new session.
+
+    One row per ``relation``, with its columns, its rows, and the provider's users that it holds or
+    covers. The new session is told nothing but the workspace's folder.
+    """
+    settings = settings or Settings.from_environment()
+    workspace = workspace or Workspace.fresh(spark, "catalog")
+    publish_views(workspace, settings)
+    persons_table(workspace).replace(read_table(spark, data_dir, "persons"))
+
+    reader = spark.newSession()
+    open_views(reader, workspace.root)
+
+    def describe(name: str) -> DataFrame:
+        relation = reader.table(name)
+        is_mart = "gmail_users" in relation.columns
+        users = F.col("gmail_users") if is_mart else uses_provider(settings).cast("long")
+        return relation.agg(
+            F.lit(name).alias("relation"),
+            F.lit("view" if name in MODEL_VIEWS else "table").alias("kind"),
+            F.lit(relation.columns).alias("column_names"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(users).alias("gmail_users"),
+        )
+
+    return stack(map(describe, ("persons", *MODEL_VIEWS)))
+
+
 def email_usage_by_demographics(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One provider's share in every country and age bucket, with subtotals and a grand total.
 
     ``level`` says what a row sums up, which also tells a subtotal from the persons without a
     country.
     """
+    settings = settings or Settings.from_environment()
     return breakdowns.usage_cube(stg_persons(spark, data_dir), settings)
 
 
@@ -86,29 +133,31 @@ def top_providers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gmail_adoption_trend(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One provider's share of newly delivered adults, month by month and for each gender.
 
     An id is new in the UTC month in which its first loadable record was fetched.
     """
+    settings = settings or Settings.from_environment()
     return movements.adoption_by_month(read_table(spark, data_dir, "raw_persons"), settings)
 
 
 def month_end_usage(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """One provider's share in every country as it stood at the end of each month.
 
     It replays the merges of the past. A month in which a country's counts did not move has no row.
     """
+    settings = settings or Settings.from_environment()
     return movements.usage_at_month_end(read_table(spark, data_dir, "raw_persons"), settings)
 
 
 def provider_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons each mail provider won from others, and lost to them.
 
-    One row per provider that anybody came to or left. Each change of provider counts.
+    One row per provider that anybody came to or left. A person counts once on each side.
     """
     return movements.switches_by_provider(read_table(spark, data_dir, "raw_persons"))
 
@@ -116,7 +165,7 @@ def provider_switches(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Stored per-country counts before and after the landed records are applied as a delivery.
@@ -124,9 +173,10 @@ def incremental_mart_refresh(
     The counts are moved by the new and changed persons alone, and still equal a full recount. One
     row per country that has a staged person at either time.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "counts")
     counts = CountryCounts(workspace, settings, copy_of=table_location(data_dir, "persons"))
-    before = counts.read().toDF("country", "total_before", "gmail_before")
+    before = materialize(counts.read(), "counts").toDF("country", "total_before", "gmail_before")
     counts.apply(read_table(spark, data_dir, "raw_persons"))
     after = counts.read().toDF("country", "total_after", "gmail_after")
     return side_by_side([before, after], ["country"]).fillna(0)

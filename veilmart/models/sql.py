@@ -1,8 +1,17 @@
 """What the models must return, as DuckDB SQL."""
 
-from veilmart.functions.sql import IN_COUNTRY, IS_GMAIL, PROVIDER, bucket, count_where, percentage
+from veilmart.functions.sql import (
+    EXAMPLE_SETTINGS,
+    IN_COUNTRY,
+    IS_GMAIL,
+    PROVIDER,
+    bucket,
+    count_where,
+    percentage,
+    total,
+)
 from veilmart.load.sql import RECORDS, UPSERT_PERSONS
-from veilmart.settings import EXAMPLE_SETTINGS
+from veilmart.sources.schemas import PERSONS
 
 GMAIL_USERS = count_where(IS_GMAIL)
 GMAIL_PERCENTAGE = percentage(GMAIL_USERS, "count(*)")
@@ -102,10 +111,12 @@ PROVIDER_SWITCHES = f"""
 WITH {RECORDS},
 steps AS (
     SELECT {PROVIDER} AS new,
-           lag(new) OVER (PARTITION BY id, birthday ORDER BY fetched_at, seq) AS old
+           [id::VARCHAR, birthday, lower(trim(firstname, ' ')), lower(trim(lastname, ' '))]
+               AS person,
+           lag(new) OVER (PARTITION BY person ORDER BY fetched_at, seq) AS old
     FROM records WHERE id IS NOT NULL AND birthday IS NOT NULL AND new <> ''),
 sides AS (
-    SELECT unnest([new, old]) AS email_provider, unnest([true, false]) AS won
+    SELECT DISTINCT person, unnest([new, old]) AS email_provider, unnest([true, false]) AS won
     FROM steps WHERE new <> old)
 SELECT email_provider, {count_where("won")} AS gained, {count_where("NOT won")} AS lost,
        gained - lost AS net
@@ -120,3 +131,29 @@ SELECT country, {count_where("NOT later")} AS total_before,
        {count_where(f"NOT later AND {IS_GMAIL}")} AS gmail_before,
        {count_where("later")} AS total_after, {count_where(f"later AND {IS_GMAIL}")} AS gmail_after
 FROM states WHERE age BETWEEN 18 AND 80 GROUP BY country"""
+
+
+def _relation(name: str, rows: str, columns: str) -> str:
+    users = total("gmail_users") if "gmail_users" in columns else GMAIL_USERS
+    return f"""SELECT '{name}' AS relation, '{"table" if name == "persons" else "view"}' AS kind,
+        {columns.split()} AS column_names, count(*) AS row_count, {users} AS gmail_users
+        FROM ({rows})"""
+
+
+PUBLISH_CATALOG = " UNION ALL ".join(
+    [
+        _relation("persons", "FROM persons", " ".join(PERSONS.names)),
+        _relation("stg_persons", STG_PERSONS, "age_group email_provider country"),
+        _relation(
+            "persons_email_usage",
+            PERSONS_EMAIL_USAGE,
+            "country gmail_users total_users gmail_percentage",
+        ),
+        _relation(
+            "persons_age_groups",
+            PERSONS_AGE_GROUPS,
+            "age_group total_seniors gmail_users gmail_percentage",
+        ),
+        _relation("persons_location", PERSONS_LOCATION, "country gmail_users rank"),
+    ]
+)

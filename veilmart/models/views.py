@@ -1,16 +1,21 @@
-"""The models as named views, for SQL users of the same session."""
+"""The models as named views: for SQL in this session, or published for later ones."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilmart.models.marts import Marts
+from veilmart.functions.ages import AGE_BUCKETS, BUCKET_LABELS, MAX_AGE, MIN_AGE, SENIOR_BUCKET
+from veilmart.load.persons import persons_table
+from veilmart.models.marts import TOP_RANKS, Marts
 from veilmart.models.staging import stage
-from veilmart.operators.reshape import stack
+from veilmart.operators.reshape import as_rows, stack
 from veilmart.settings import Settings
+from veilmart.sources.schemas import INT, TEXT, struct
+from veilmart.storage import Table, Workspace
 
 MART_VIEWS = ("persons_email_usage", "persons_age_groups", "persons_location")
+MODEL_VIEWS = ("stg_persons", *MART_VIEWS)
 
 
 def define_models(
@@ -21,12 +26,11 @@ def define_models(
     Nothing is computed until a view is read. Returns the staging view.
     """
     stage(spark.table(source), *scope).createOrReplaceTempView("stg_persons")
-    staged = spark.table("stg_persons")
-    marts = Marts.of_staging(staged, settings, scope)
+    marts = Marts.of_persons(spark.table(source), settings, scope)
     location = marts.location().orderBy(*scope, F.desc("gmail_users"), "country")
     for name, mart in zip(MART_VIEWS, (marts.email_usage(), marts.age_groups(), location)):
         mart.createOrReplaceTempView(name)
-    return staged
+    return spark.table("stg_persons")
 
 
 def define_models_over(
@@ -37,6 +41,12 @@ def define_models_over(
     return define_models(persons.sparkSession, settings, scope=scope)
 
 
+def drop_models(spark: SparkSession) -> None:
+    """Forget the session's views of the persons and of the models, if it has them."""
+    for name in (*reversed(MODEL_VIEWS), "persons"):
+        spark.catalog.dropTempView(name)
+
+
 def read_marts(spark: SparkSession) -> DataFrame:
     """The rows of the three mart views in one frame; ``label`` is a row's country or bucket."""
     names = {"country": "label", "age_group": "label", "total_seniors": "total_users"}
@@ -45,3 +55,65 @@ def read_marts(spark: SparkSession) -> DataFrame:
         for view in MART_VIEWS
     )
     return rows.select("model", "label", "gmail_users", "total_users", "gmail_percentage", "rank")
+
+
+def view_definitions(workspace: Workspace) -> Table:
+    """The published views as Spark SQL, in the order in which they build on each other."""
+    return workspace.table("views", struct(position=INT, name=TEXT, definition=TEXT))
+
+
+def publish_views(workspace: Workspace, settings: Settings | None = None) -> None:
+    """Store the views over the workspace's persons table, in place of any stored before.
+
+    The table is created if there is none, and otherwise left as it is.
+    """
+    persons_table(workspace).create()
+    definitions = _definitions(settings or Settings.from_environment())
+    rows = [
+        {"position": position, "name": name, "definition": definition}
+        for position, (name, definition) in enumerate(zip(MODEL_VIEWS, definitions))
+    ]
+    view_definitions(workspace).replace(workspace.spark.range(1).select(as_rows(rows)))
+
+
+def open_views(spark: SparkSession, root: str) -> None:
+    """Give any session ``persons`` and the views that were published in the workspace at ``root``.
+
+    They are resolved anew by every query, so they show the table as it is at that time.
+    """
+    workspace = Workspace(spark, root)
+    published = view_definitions(workspace).read().orderBy("position").collect()
+    location = persons_table(workspace).path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW persons AS SELECT * FROM parquet.`{location}`")
+    for _, name, definition in published:
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
+
+
+def _definitions(settings: Settings) -> list[str]:
+    provider, country = _quoted(settings.provider), _quoted(settings.country)
+    buckets = " ".join(
+        f"WHEN age <= {high} THEN '{label}'" for (_, high), label in zip(AGE_BUCKETS, BUCKET_LABELS)
+    )
+    users = f"count_if(email_provider = {provider})"
+    share = f"CAST(round(try_divide(100BD * {users}, count(*)), 2) AS DOUBLE)"
+    return [
+        f"""SELECT CASE {buckets} END AS age_group, email_provider, country
+            FROM persons WHERE age BETWEEN {MIN_AGE} AND {MAX_AGE}""",
+        f"""SELECT {country} AS country, {users} AS gmail_users, count(*) AS total_users,
+                {share} AS gmail_percentage
+            FROM stg_persons WHERE country = {country}""",
+        f"""SELECT age_group, count(*) AS total_seniors, {users} AS gmail_users,
+                {share} AS gmail_percentage
+            FROM stg_persons WHERE age_group = '{SENIOR_BUCKET}' GROUP BY age_group""",
+        f"""SELECT * FROM (
+                SELECT country, count(*) AS gmail_users,
+                    CAST(dense_rank() OVER (ORDER BY count(*) DESC) AS BIGINT) AS rank
+                FROM stg_persons WHERE email_provider = {provider} GROUP BY country
+            ) WHERE rank <= {TOP_RANKS} ORDER BY gmail_users DESC, country""",
+    ]
+
+
+def _quoted(text: str) -> str:
+    """A string literal in which nothing can end the string or name a variable."""
+    escaped = (f"\\u{ord(each):04x}" if each in "\\'$" else each for each in text)
+    return f"'{''.join(escaped)}'"

@@ -25,7 +25,7 @@ def fill_quota(
 
     ``set_quota`` gets a frame with the ``group`` columns and ``group_size``, the sum of ``size``,
     and adds the column ``quota``. The result has the rows from which anything is taken, with
-    ``group_size``, ``quota`` and ``taken``.
+    ``group_size``, ``quota``, the size ``ahead`` of them in their group, and ``taken``.
     """
     rows = rows.withColumns({"_block": block, "_size": size})
     in_group = Window.partitionBy(*group)
@@ -41,10 +41,10 @@ def fill_quota(
     open_blocks = materialize(open_blocks, "blocks")
 
     in_block = Window.partitionBy(*group, "_block").orderBy(*order)
-    room = F.col("quota") - F.col("_before") - _sum_before(in_block)
     return (
         join_null_safe(rows, open_blocks, [*group, "_block"])
-        .withColumn("taken", F.least("_size", room))
+        .withColumn("ahead", F.col("_before") + _sum_before(in_block))
+        .withColumn("taken", F.least("_size", F.col("quota") - F.col("ahead")))
         .where(F.col("taken") > 0)
         .drop("_block", "_size", "_before")
     )

@@ -1,10 +1,11 @@
-"""A running maximum over a whole table, without sorting the table in one task."""
+"""Running maxima and sums over a whole table, without sorting the table in one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from veilmart.operators.skew import MAX_PIECES, shuffle_partitions
 from veilmart.storage import materialize
 
 # How many of a position's 64 bits each level covers. No window has more than 2**18 rows.
@@ -22,6 +23,22 @@ def highest_before(rows: DataFrame, position: str, value: str, name: str) -> Dat
     return _scan(placed, value, name, _LEVEL_BITS).drop("_place")
 
 
+def sum_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over all rows that come earlier in ``order``.
+
+    The order must tell rows apart. It is cut into at most ``MAX_PIECES`` ranges of even size, whose
+    totals say where each range starts. The rows are read twice.
+    """
+    ranged = rows.repartitionByRange(min(shuffle_partitions(rows), MAX_PIECES), *order)
+    # Spark draws the cuts anew for every action, so they are fixed once for all that follows.
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    start = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
+    inside = F.sum(value).over(Window.partitionBy("_range").orderBy(*order)) - F.col(value)
+    started = ranged.join(F.broadcast(totals.select("_range", start.alias(name))), "_range")
+    return started.withColumn(name, F.col(name) + inside).drop("_range")
+
+
 def _scan(rows: DataFrame, value: str, name: str, bits: Sequence[int]) -> DataFrame:
     rows = rows.withColumn("_block", F.shiftrightunsigned("_place", bits[0]))
     in_block = Window.partitionBy("_block").orderBy("_place")

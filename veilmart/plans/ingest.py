@@ -1,36 +1,29 @@
-"""The fetch job: check options, gather pages, land them, mask them and insert them.
+"""The fetch job for independent runs: check options, gather pages, land, mask and insert them.
 
-Runs are independent of each other, so their persons are kept under the key (``run_id``, ``id``).
+Each run starts from an empty table, so their persons are kept under the key (``run_id``, ``id``).
+For runs that are to fill one table together, see ``accumulate``.
 """
 
-from collections.abc import Mapping
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.errors import EmptyInputError, InvalidOptionsError, LoadRefusedError
 from veilmart.load.masking import as_persons, essentials
 from veilmart.load.screening import exceeds_32_bits, load_blockers
 from veilmart.operators.dedupe import first_per_key
 from veilmart.operators.joins import salted_join
-from veilmart.operators.reshape import any_of, labels_where
+from veilmart.operators.reshape import labels_where
 from veilmart.operators.skew import largest_keys
-from veilmart.sources.landing import land
-from veilmart.sources.runs import RunOptions, page_requests
+from veilmart.sources.landing import land_records, landing_status, report_runs
+from veilmart.sources.runs import page_requests
 from veilmart.sources.schemas import API_RESPONSES, LONG, PERSONS, struct
-from veilmart.storage import Table, Workspace, materialize
+from veilmart.storage import Table, Workspace
 from veilmart.storage.keys import stored_among
 
 RUN_KEY = ["run_id", "id"]
-
-# The error that each way of failing means for somebody who started a single run.
-_FAILURES = {
-    "bad_options": (InvalidOptionsError, "an option is not valid"),
-    "no_data": (EmptyInputError, "the source delivered no records"),
-    "load_failed": (LoadRefusedError, "nothing was inserted"),
-}
+ALREADY_STORED = "id_already_stored"
 
 
 class PageSource(Protocol):
@@ -61,60 +54,51 @@ def ingest(
 
     A run is refused if a record has no id or an unreadable birthday, if one of its ids is stored
     already, or, with ``narrow_ids``, if an id does not fit 32 bits. Returns the table
-    ``ingest_status``: each run is ``loaded``, or has ``bad_options``, ``no_data`` or
-    ``load_failed`` with the ``reason``.
+    ``run_status``: each run is ``loaded``, or has ``bad_options``, ``no_data`` or ``load_failed``
+    with the ``reason``.
     """
-    table = run_persons(workspace).create()
-    landed = land(workspace, runs, responses)
-    landing = workspace.table("landing_status").read()
-    faults = load_blockers()
-    if narrow_ids:
-        faults["id_too_large"] = exceeds_32_bits(F.col("id"))
-    refused = materialize(_refusals(landed, table.read(), faults), "refused")
+    table = run_persons(workspace)
+    landed = land_records(workspace, runs, responses)
+    statuses = screen_runs(runs, landed, narrow_ids)
+    if table.exists():
+        conflicts = stored_among(table.read(), landed.select(RUN_KEY).distinct(), RUN_KEY)
+        statuses = refuse_conflicts(statuses, conflicts, "load_failed")
+    statuses = report_runs(workspace.table("run_status"), statuses)
 
     records = essentials(landed, as_of, "run_id", "page_no", "pos")
-    hot = largest_keys(landing, ["run_id"], "records")
+    refused = statuses.where(F.col("status") == "load_failed").select("run_id")
+    hot = largest_keys(statuses, ["run_id"], "records")
     accepted = salted_join(records, refused, ["run_id"], "left_anti", spread_by="page_no", hot=hot)
-    table.append(as_persons(first_per_key(accepted, RUN_KEY, ["page_no", "pos"]), "run_id"))
+    # The refusals have ruled out null and stored ids, so the key needs no second check.
+    table.swap([], as_persons(first_per_key(accepted, RUN_KEY, ["page_no", "pos"]), "run_id"))
+    return statuses
 
-    status = (
-        F.when(F.isnotnull("refusal"), "load_failed")
-        .when(F.col("status") == "landed", "loaded")
-        .otherwise(F.col("status"))
-    )
-    statuses = landing.join(refused, "run_id", "left").select(
-        "run_id", status.alias("status"), F.coalesce("refusal", "reason").alias("reason"), "records"
+
+def screen_runs(runs: DataFrame, landed: DataFrame, narrow_ids: bool = False) -> DataFrame:
+    """Each run's ``status``, ``reason`` and ``records``, were it loaded into an empty table."""
+    faults = load_blockers()
+    if narrow_ids:
+        faults["id_too_large"] = exceeds_32_bits(F.col("id"))
+    found = labels_where({name: F.bool_or(faults[name]) for name in sorted(faults)})
+    sizes = landed.groupBy("run_id").agg(
+        F.count("*").alias("records"), F.array_join(found, ", ").alias("faults")
     )
-    return workspace.table("ingest_status").replace(statuses)
+    statuses = landing_status(runs, sizes, keep=["faults"]).replace("landed", "loaded", "status")
+    return _refuse(statuses, F.col("faults") != "", "load_failed", F.col("faults")).drop("faults")
 
 
-def ingest_run(
-    workspace: Workspace,
-    options: RunOptions,
-    source: PageSource,
-    as_of: date,
-    *,
-    run_id: int = 1,
-    narrow_ids: bool = False,
-) -> int:
-    """Fetch and ingest a single run, and return its number of records. Raises if it fails."""
-    runs = options.as_runs(workspace.spark, run_id)
-    outcome = ingest(workspace, runs, fetch(workspace, runs, source), as_of, narrow_ids).first()
-    raise_if_failed(outcome)
-    return outcome["records"]
-
-
-def raise_if_failed(outcome: Row) -> None:
-    """Raise the error that a run's ``status`` and ``reason`` stand for, if any."""
-    if outcome["status"] in _FAILURES:
-        error, message = _FAILURES[outcome["status"]]
-        raise error(f"{message}: {outcome['reason']}" if outcome["reason"] else message)
-
-
-def _refusals(landed: DataFrame, stored: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    faulty = landed.where(any_of(faults.values()))
-    faulty = faulty.select("run_id", F.explode(labels_where(faults)).alias("fault"))
-    conflicts = stored_among(stored, landed.select(RUN_KEY).distinct(), RUN_KEY)
-    conflicts = conflicts.select("run_id", F.lit("id_already_stored").alias("fault"))
-    reasons = F.array_join(F.sort_array(F.collect_set("fault")), ", ")
-    return faulty.unionByName(conflicts).groupBy("run_id").agg(reasons.alias("refusal"))
+def refuse_conflicts(statuses: DataFrame, conflicts: DataFrame, status: str) -> DataFrame:
+    """Give a ``status`` to the runs that would load, but are among the conflicts."""
+    marked = conflicts.select("run_id", F.lit(True).alias("conflict")).distinct()
+    joined = statuses.join(marked, "run_id", "left")
+    return _refuse(joined, F.col("conflict"), status, F.lit(ALREADY_STORED)).drop("conflict")
+
+
+def _refuse(statuses: DataFrame, condition: Column, status: str, reason: Column) -> DataFrame:
+    refused = condition & (F.col("status") == "loaded")
+    return statuses.withColumns(
+        {
+            "status": F.when(refused, status).otherwise(F.col("status")),
+            "reason": F.when(refused, reason).otherwise(F.col("reason")),
+        }
+    )

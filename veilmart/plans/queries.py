@@ -2,39 +2,63 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veilmart.load.persons import landing_table, persons_table
+from veilmart.models.views import MODEL_VIEWS, open_views, publish_views, view_definitions
+from veilmart.operators.reshape import as_rows
+from veilmart.plans.accumulate import accumulate
+from veilmart.plans.clean import clean
 from veilmart.plans.ingest import ingest, run_persons
 from veilmart.plans.rebuild import rebuild
 from veilmart.plans.refresh import refresh
 from veilmart.plans.resume import ResumableLoad
 from veilmart.reports.figures import HEADLINES
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
-from veilmart.sources.dataset import read_table, read_tables
-from veilmart.sources.schemas import PERSONS
-from veilmart.storage import Workspace
+from veilmart.settings import Settings
+from veilmart.sources.dataset import read_table, read_tables, table_location
+from veilmart.sources.schemas import BOOLEAN, LONG, PERSONS, TEXT, struct
+from veilmart.storage import Table, Workspace, files
 
 
 def ingest_persons(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Land, mask and insert the records of every logged run, all or nothing per run.
 
     Returns the masked persons of the runs that loaded, one row per run and id. A single record
     without an id, or with an unreadable birthday, keeps its whole run out; the table
-    ``ingest_status`` says what became of each run.
+    ``run_status`` says what became of each run.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "ingest")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     ingest(workspace, runs, responses, settings.as_of)
     return run_persons(workspace).read()
 
 
+def accumulate_runs(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    workspace: Workspace | None = None,
+) -> DataFrame:
+    """Add every logged run to one landing and one persons table, refusing runs with a stored id.
+
+    One row per run, with its ``status``, the records it ``landed``, the persons it ``inserted`` and
+    the size of the table after it. Runs take their turns as they were started, and a refused one
+    stands in nobody's way. The tables are ``raw_persons`` and ``persons``.
+    """
+    settings = settings or Settings.from_environment()
+    workspace = workspace or Workspace.fresh(spark, "accumulate")
+    runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
+    return accumulate(workspace, runs, responses, settings.as_of).drop("reason")
+
+
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Take every logged run through all stages up to its report, or up to the first that fails.
@@ -43,6 +67,7 @@ def full_refresh(
     ``tests_failed`` or ``reported``, and only a reported run has figures. The dashboards are in the
     table ``run_reports``.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "refresh")
     runs, responses = read_tables(spark, data_dir, "fetch_runs", "api_responses")
     outcomes = refresh(workspace, runs, responses, settings)
@@ -52,7 +77,7 @@ def full_refresh(
 def rebuild_from_landed(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Rebuild table, models, tests and report from the landed records; publish if tests pass.
@@ -60,6 +85,7 @@ def rebuild_from_landed(
     This is the way back after a rule has changed, because nothing is fetched again. Its one row
     counts the records at every stage and has the report's figures, published or not.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "rebuild")
     records = read_table(spark, data_dir, "raw_persons")
     return rebuild(workspace, records, settings)
@@ -68,7 +94,7 @@ def rebuild_from_landed(
 def resume_load(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Load half of the deliveries, stop, and let a second start carry on from the stored record.
@@ -76,9 +102,46 @@ def resume_load(
     Returns the final table, in which ``load_id`` names the earliest delivery that brought the id.
     To choose where a load may stop, use ``ResumableLoad`` itself.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "resume")
     records = read_table(spark, data_dir, "raw_persons")
     ResumableLoad(workspace, settings.as_of).run(records, groups=2, stop_after=1)
     restarted = ResumableLoad(workspace, settings.as_of)
     restarted.run(records)
     return restarted.persons.read().select("id", "load_id", *PERSONS.names[1:])
+
+
+def clean_workspace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new workspace as runs would, clean it, and report what is really left in it.
+
+    It gets the landed records twice, the persons and the views. One row per item: its rows before,
+    its rows in any file afterwards, and whether it is gone. Only the current landing may stay.
+    """
+    workspace = Workspace.fresh(spark, "clean")
+    tables = {"landed": landing_table(workspace), "persons": persons_table(workspace)}
+    tables["landed"].create(copy_of=table_location(data_dir, "raw_persons"))
+    tables["landed"].replace(read_table(spark, data_dir, "raw_persons"))
+    tables["persons"].create(copy_of=table_location(data_dir, "persons"))
+    publish_views(workspace)
+    open_views(spark, workspace.root)
+    before = {item: table.read().count() for item, table in tables.items()}
+
+    clean(workspace)
+    published = view_definitions(workspace).exists()
+    report = [
+        (item, before[item], _rows_in_any_file(workspace, table), not table.exists())
+        for item, table in tables.items()
+    ]
+    for view in MODEL_VIEWS:
+        report.append((view, None, None, not (published or spark.catalog.tableExists(view))))
+    schema = struct(item=TEXT, rows_before=LONG, rows_left=LONG, removed=BOOLEAN)
+    rows = [dict(zip(schema.names, row)) for row in report]
+    return spark.range(1).select(as_rows(rows)).to(schema)
+
+
+def _rows_in_any_file(workspace: Workspace, table: Table) -> int:
+    """A table's current rows, and those that lie in its replaced or half-written files."""
+    spark = workspace.spark
+    own = [path for path in workspace.leftovers() if path.rpartition("/")[2].startswith(table.name)]
+    folders = [path for path in (table.path, *own) if files.parquet_files(spark, path)]
+    return spark.read.parquet(*folders).count() if folders else 0

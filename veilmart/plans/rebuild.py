@@ -26,7 +26,7 @@ def rebuild(
 
     Returns one row that sums up every stage, with the figures even if they were not published.
     """
-    settings = settings or Settings()
+    settings = settings or Settings.from_environment()
     persons = replace_persons(workspace, records, settings.as_of)
     staged = define_models_over(persons, settings)
     census = materialize(take_census(staged, settings), "census")

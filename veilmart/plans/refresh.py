@@ -7,10 +7,13 @@ drops out there and does not hold up the others.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veilmart.load.persons import landing_table, persons_table
 from veilmart.models.staging import take_census
-from veilmart.models.views import define_models_over
+from veilmart.models.views import define_models_over, publish_views
 from veilmart.operators.reshape import stack
-from veilmart.plans.ingest import PageSource, fetch, ingest, raise_if_failed, run_persons
+from veilmart.plans.accumulate import accumulate_run
+from veilmart.plans.clean import clean
+from veilmart.plans.ingest import PageSource, ingest, run_persons
 from veilmart.quality.data_tests import require_open_gate, verdicts
 from veilmart.reports.dashboards import with_dashboards
 from veilmart.reports.figures import HEADLINES, report_figures
@@ -19,7 +22,7 @@ from veilmart.sources.landing import LANDING_TABLES
 from veilmart.sources.runs import RunOptions
 from veilmart.storage import Workspace, materialize
 
-REFRESHED_TABLES = (*LANDING_TABLES, "run_persons", "ingest_status", "run_tests", "run_reports")
+REFRESHED_TABLES = (*LANDING_TABLES, "run_persons", "run_tests", "run_reports")
 
 _PER_RUN = ["run_id"]
 
@@ -33,7 +36,7 @@ def refresh(
     ``run_reports``. Otherwise the status is that of ``ingest``, or ``tests_failed``.
     """
     for name in REFRESHED_TABLES:
-        workspace.table(name).clear()
+        workspace.table(name).drop()
     statuses = ingest(workspace, runs, responses, settings.as_of)
     loaded = statuses.where(F.col("status") == "loaded").select("run_id")
 
@@ -58,8 +61,16 @@ def refresh(
 def refresh_run(
     workspace: Workspace, options: RunOptions, source: PageSource, settings: Settings
 ) -> str:
-    """Fetch a single run, take it through all stages, and return its dashboards. Raises if not."""
-    runs = options.as_runs(workspace.spark, run_id=1)
-    raise_if_failed(refresh(workspace, runs, fetch(workspace, runs, source), settings).first())
-    require_open_gate(workspace.table("run_tests").read())
-    return workspace.table("run_reports").read().first()["dashboards"]
+    """Start the shared tables anew with a single run, and return its dashboards.
+
+    Raises at the first stage that fails.
+    """
+    clean(workspace)
+    landing_table(workspace).drop()
+    accumulate_run(workspace, options, source, settings.as_of)
+    publish_views(workspace, settings)
+    staged = define_models_over(persons_table(workspace).read(), settings)
+    census = materialize(take_census(staged, settings), "census")
+    require_open_gate(workspace.table("test_results").replace(verdicts(census)))
+    report = with_dashboards(report_figures(census, settings), settings)
+    return workspace.table("report").replace(report).first()["dashboards"]

@@ -44,3 +44,34 @@ RESUME_LOAD = f"""
 WITH {RECORDS}
 SELECT DISTINCT ON (id) id, load_id, * EXCLUDE (id, load_id, seq, fetched_at)
 FROM loadable ORDER BY id, load_id, seq"""
+
+ACCUMULATE_RUNS = f"""
+WITH RECURSIVE {LANDED},
+loads AS (
+    SELECT run_id, count(*) AS size, list(DISTINCT id) AS ids, bool_and({LOADABLE}) AS sound
+    FROM landed GROUP BY run_id),
+turns AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY started_at, run_id) AS turn
+    FROM (SELECT run_id, started_at FROM fetch_runs) JOIN checked_runs USING (run_id)
+        LEFT JOIN loads USING (run_id)),
+played(turn, loaded, stored) AS (
+    SELECT 0::BIGINT, false, []::BIGINT[]
+    UNION ALL
+    SELECT turns.turn, coalesce(sound AND NOT list_has_any(ids, stored), false) AS fits,
+           CASE WHEN fits THEN stored || ids ELSE stored END
+    FROM played JOIN turns ON turns.turn = played.turn + 1)
+SELECT run_id,
+       CASE WHEN error IS NOT NULL THEN 'bad_options' WHEN size IS NULL THEN 'no_data'
+            WHEN NOT sound THEN 'load_failed' WHEN loaded THEN 'loaded' ELSE 'key_conflict'
+       END AS status,
+       coalesce(size, 0) AS landed, CASE WHEN loaded THEN len(ids) ELSE 0 END AS inserted,
+       len(stored) AS persons_after
+FROM turns JOIN played USING (turn)"""
+
+CLEAN_WORKSPACE = """
+SELECT 'landed' AS item, count(*) AS rows_before, count(*) AS rows_left, false AS removed
+FROM raw_persons
+UNION ALL SELECT 'persons', count(*), 0, true FROM persons
+UNION ALL
+SELECT unnest(['stg_persons', 'persons_email_usage', 'persons_age_groups', 'persons_location']),
+       NULL, NULL, true"""

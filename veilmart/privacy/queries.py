@@ -1,14 +1,19 @@
-"""Privacy checks on a dataset folder. None of them returns a private value."""
+"""Privacy checks and jobs on a dataset folder. None of them returns a private value."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilmart.load.persons import persons_table
+from veilmart.load.history import history_table, person_versions
+from veilmart.load.persons import landing_table, persons_table
+from veilmart.operators.reshape import side_by_side
 from veilmart.privacy import audits
 from veilmart.privacy.anonymity import MIN_GROUP_SIZE, anonymous_groups, risk_by_country
+from veilmart.privacy.erasure import MAX_BIRTHDAYS, erase
 from veilmart.privacy.repair import repair_table
+from veilmart.privacy.retention import RETENTION_DAYS, archive_table, expire
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, table_location
-from veilmart.storage import Workspace
+from veilmart.storage import Workspace, scratch_scope
 
 
 def pii_masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +34,7 @@ def repair_masking(
     """
     workspace = workspace or Workspace.fresh(spark, "repair")
     persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
-    repaired = repair_table(workspace).where(F.array_size("repaired") > 0)
-    return repaired.select("id", "repaired", "masked_zipcode")
+    return repair_table(workspace).select("id", "repaired", "masked_zipcode")
 
 
 def pii_leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +66,51 @@ def k_anonymous_release(
     at least ``min_size``; persons who fit none are withheld.
     """
     return anonymous_groups(read_table(spark, data_dir, "persons"), min_size)
+
+
+def erase_persons(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    max_birthdays: int = MAX_BIRTHDAYS,
+) -> DataFrame:
+    """Remove the persons who asked for it from copies of the landing, history and persons table.
+
+    One row per request, with what it alone removes from each. It ``needs_review`` if it names an
+    id, email or phone that is seen with more than ``max_birthdays`` birthdays, and is not followed.
+    """
+    workspace = workspace or Workspace.fresh(spark, "erasure")
+    persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
+    landing = landing_table(workspace).create(copy_of=table_location(data_dir, "raw_persons"))
+    if not (history := history_table(workspace)).exists():
+        with scratch_scope():
+            history.replace(person_versions(landing.read()))
+    return erase(workspace, read_table(spark, data_dir, "erasure_requests"), max_birthdays)
+
+
+def expire_landed_records(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    workspace: Workspace | None = None,
+    days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Move records past their retention period from a copy of the landing to a masked archive.
+
+    One row per load: its records in the archive, its rows that left the landing and that are still
+    there, copies included, and the time at which the oldest of those was fetched.
+    """
+    settings = settings or Settings.from_environment()
+    workspace = workspace or Workspace.fresh(spark, "retention")
+    landing = landing_table(workspace).create(copy_of=table_location(data_dir, "raw_persons"))
+    expire(workspace, settings.as_of, days)
+
+    rows, oldest = F.count("*"), F.min("fetched_at").alias("oldest_kept")
+    figures = [
+        read_table(spark, data_dir, "raw_persons").groupBy("load_id").agg(rows.alias("given")),
+        archive_table(workspace).read().groupBy("load_id").agg(rows.alias("archived")),
+        landing.read().groupBy("load_id").agg(rows.alias("rows_kept"), oldest),
+    ]
+    deleted = (F.col("given") - F.col("rows_kept")).alias("rows_deleted")
+    loads = side_by_side(figures, ["load_id"]).fillna(0)
+    return loads.select("load_id", "archived", deleted, "rows_kept", "oldest_kept")

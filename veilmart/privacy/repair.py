@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from veilmart.functions.masks import constant_masks, mask_checks, masked_zipcode
 from veilmart.load.persons import persons_table
 from veilmart.operators.reshape import labels_where
-from veilmart.storage import Workspace
+from veilmart.storage import Workspace, materialize
+from veilmart.storage.changes import put
 
 
 def restore_masks(persons: DataFrame) -> DataFrame:
@@ -19,9 +20,10 @@ def restore_masks(persons: DataFrame) -> DataFrame:
 
 
 def repair_table(workspace: Workspace) -> DataFrame:
-    """Rewrite the persons table fully masked, and return its rows with what was ``repaired``.
-
-    The clear values stay in the superseded files until those are expired.
-    """
-    repaired = restore_masks(persons_table(workspace).read())
-    return workspace.table("persons", repaired.schema.toNullable()).replace(repaired)
+    """Mask stored persons anew where needed, and return those with what was ``repaired``."""
+    table = persons_table(workspace)
+    repaired = restore_masks(table.read()).where(F.array_size("repaired") > 0)
+    repaired = materialize(repaired, "repaired")
+    put(table, repaired)
+    workspace.warn_of_leftovers()
+    return repaired

@@ -2,7 +2,16 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from veilmart.functions.sql import FULLY_MASKED, MASK_CHECKS, PROVIDER, count_where, share, total
+from veilmart.functions.sql import (
+    AS_OF,
+    FULLY_MASKED,
+    MASK_CHECKS,
+    PROVIDER,
+    count_where,
+    share,
+    total,
+)
+from veilmart.load.sql import NUMBERED
 from veilmart.models.sql import STAGED
 
 
@@ -70,3 +79,38 @@ SELECT id,
        if({MASK_CHECKS["masked_zipcode"]}, masked_zipcode, concat(masked_zipcode[1:2], '***'))
            AS masked_zipcode
 FROM persons WHERE NOT {FULLY_MASKED}"""
+
+_VALUES = f"""unnest([
+    'id:' || id,
+    CASE WHEN regexp_matches(trim(email, ' '), '(?s)^[^@]+@.')
+         THEN 'email:' || {_lowered("trim(email, ' ')")} END,
+    CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 7
+         THEN 'phone:' || regexp_replace(phone, '[^0-9]', '', 'g') END]) AS value"""
+
+ERASE_PERSONS = f"""
+WITH {NUMBERED},
+shown AS (SELECT seq, id, birthday, {_VALUES} FROM records),
+shared AS (SELECT value FROM shown GROUP BY value HAVING count(DISTINCT birthday) > 5),
+asked AS (SELECT request_id, {_VALUES} FROM erasure_requests),
+own AS (FROM asked ANTI JOIN shared USING (value)),
+leads AS (
+    FROM (FROM own UNION SELECT request_id, 'id:' || id FROM own JOIN shown USING (value))
+    ANTI JOIN shared USING (value)),
+erased AS (SELECT DISTINCT request_id, seq FROM leads JOIN shown USING (value))
+SELECT request_id,
+    (SELECT count(*) FROM erased WHERE request_id = this.request_id) AS landed_records,
+    (SELECT count(DISTINCT (id, version)) FROM erased JOIN numbered USING (seq)
+     WHERE request_id = this.request_id) AS history_versions,
+    (SELECT count(*) FROM leads JOIN persons ON value = 'id:' || persons.id
+     WHERE request_id = this.request_id) AS stored_persons,
+    request_id IN (SELECT request_id FROM asked JOIN shared USING (value)) AS needs_review
+FROM (SELECT request_id FROM erasure_requests) AS this"""
+
+EXPIRE_LANDED_RECORDS = f"""
+WITH aged AS (
+    SELECT *, epoch_us(fetched_at) < epoch_us(TIMESTAMP '{AS_OF}' - INTERVAL 90 DAYS) AS expired
+    FROM raw_persons)
+SELECT load_id, count(DISTINCT seq) FILTER (WHERE expired) AS archived,
+       {count_where("expired")} AS rows_deleted, {count_where("NOT expired")} AS rows_kept,
+       min(fetched_at) FILTER (WHERE NOT expired) AS oldest_kept
+FROM aged GROUP BY load_id"""

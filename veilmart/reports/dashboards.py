@@ -28,12 +28,13 @@ def show_report(
     show: Callable[[str], None] = print,
 ) -> DataFrame:
     """Show both dashboards for the persons table at ``location``, and return their figures."""
-    settings = settings or Settings()
+    settings = settings or Settings.from_environment()
     staged = stage(read_location(spark, location, PERSONS))
     census = materialize(take_census(staged, settings), "census")
-    figures = materialize(report_figures(census, settings), "figures")
-    show(with_dashboards(figures, settings).first()["dashboards"])
-    return figures
+    figures = with_dashboards(report_figures(census, settings), settings)
+    row = figures.toArrow()
+    show(row["dashboards"][0].as_py())
+    return spark.createDataFrame(row, figures.schema).drop("dashboards")
 
 
 def with_dashboards(figures: DataFrame, settings: Settings) -> DataFrame:

@@ -8,41 +8,44 @@ from veilmart.models.marts import Marts
 from veilmart.models.queries import stg_persons
 from veilmart.reports.dashboards import show_report
 from veilmart.reports.figures import HEADLINES, as_metrics, headlines
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
-from veilmart.sources.dataset import table_location
+from veilmart.settings import Settings
+from veilmart.sources.dataset import read_table, table_location
 
 
 def top_countries(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The three countries with most users of one provider, numbered for display.
 
     Unlike the location mart it never has more rows: ties go by name, with null last.
     """
-    top = Marts.of_staging(stg_persons(spark, data_dir), settings).location_head()
+    settings = settings or Settings.from_environment()
+    top = Marts.of_persons(read_table(spark, data_dir, "persons"), settings).location_head()
     entries = top.select(F.posexplode("top").alias("place", "entry"))
     return entries.select((F.col("place") + 1).alias("position"), "entry.*")
 
 
 def gmail_headline_figures(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """The analytics dashboard's two headline percentages, as numbers and as shown.
 
     They are the provider's share in the chosen country and among seniors, and 0 where there is
     nobody to count.
     """
+    settings = settings or Settings.from_environment()
     figures = headlines(stg_persons(spark, data_dir), settings)
     listed = figures.unpivot([], list(HEADLINES), "metric", "percentage")
     return listed.withColumn("shown", percentage_text(F.col("percentage")))
 
 
 def generate_report(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE_SETTINGS
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Print the quality dashboard and the analytics dashboard, and return every figure.
 
     One row per ``metric``; those of the top countries carry the country as ``label``. A missing
     persons table raises ``MissingTableError``.
     """
+    settings = settings or Settings.from_environment()
     return as_metrics(show_report(spark, table_location(data_dir, "persons"), settings))

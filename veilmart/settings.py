@@ -1,5 +1,8 @@
 """The parameters that the load, the marts and the reports share."""
 
+from __future__ import annotations
+
+import os
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -16,6 +19,12 @@ class Settings:
     country: str = "Germany"
     as_of: date = field(default_factory=date.today)
 
-
-# The example datasets use reserved host names and are frozen in time.
-EXAMPLE_SETTINGS = Settings(provider="gmail.example", as_of=date(2024, 7, 1))
+    @classmethod
+    def from_environment(cls) -> Settings:
+        """The defaults, unless VEILMART_PROVIDER, VEILMART_COUNTRY or VEILMART_AS_OF is set."""
+        as_of = os.environ.get("VEILMART_AS_OF")
+        return cls(
+            os.environ.get("VEILMART_PROVIDER", cls.provider),
+            os.environ.get("VEILMART_COUNTRY", cls.country),
+            date.fromisoformat(as_of) if as_of else date.today(),
+        )

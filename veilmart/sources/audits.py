@@ -55,11 +55,8 @@ def retry_yield(responses: DataFrame) -> DataFrame:
 
     ``after`` is null for a page's first logged attempt, and ``usable`` for a needless one.
     """
-    size = F.array_size("data")
-    result = F.when(size.isNull(), F.col("error")).otherwise("usable")
-    attempts = parse_log(responses).select(
-        *REQUEST, "elapsed_ms", size.alias("records"), result.alias("result")
-    )
+    result = F.when(F.isnull("records"), F.col("error")).otherwise("usable").alias("result")
+    attempts = parse_log(responses).select(*REQUEST, "elapsed_ms", "records", result)
     after = F.lag("result").over(Window.partitionBy(*PAGE).orderBy("attempt"))
     return (
         attempts.distinct()
@@ -110,12 +107,12 @@ def envelope_classes(responses: DataFrame) -> DataFrame:
 
 def delivery_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """For every valid run, what it asked for beside what it fetched and kept."""
-    log = materialize(parse_log(responses, ID_ONLY).dropDuplicates(REQUEST), "ids")
+    log = materialize(parse_log(responses, ID_ONLY), "ids")
     outcomes = page_outcomes(log)
     fetched = outcomes.groupBy("run_id").agg(
         F.count("records").alias("pages_fetched"), F.sum("records").alias("records_fetched")
     )
-    ids = kept_records(log, kept_pages(outcomes, runs), F.col("data")).groupBy("run_id")
+    ids = kept_records(log, kept_pages(outcomes, runs)).groupBy("run_id")
     ids = ids.agg(F.count_distinct("id").alias("distinct_ids"))
     kept = F.least("total", "records_fetched")
     return (
@@ -141,18 +138,18 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 
     A declared field that a record lacks counts under the type ``absent``.
     """
-    bodies = responses.where(is_success()).select(*REQUEST, "http_status", "body")
-    records = (
-        bodies.dropDuplicates(REQUEST)
-        .select("run_id", F.explode(usable_data(_ANY_OBJECT)).alias("record"))
-        .where(F.isnotnull("record"))
-    )
+    logged = responses.withColumn("entry", F.monotonically_increasing_id())
+    records = logged.select(*REQUEST, "entry", F.explode(usable_data(_ANY_OBJECT)).alias("record"))
     address = F.try_element_at("record", F.lit("address")).try_cast(_ANY_OBJECT)
+    # Shapes are counted per logged row where it is read. Its copies then give equal counts.
     shapes = (
-        records.select("run_id", "record", address.alias("address"))
-        .select("run_id", _shape("record").alias("outer"), _shape("address").alias("inner"))
-        .groupBy("run_id", "outer", "inner")
+        records.where(F.isnotnull("record"))
+        .withColumn("address", address)
+        .withColumns({"outer": _shape("record"), "inner": _shape("address")})
+        .groupBy(*REQUEST, "entry", "outer", "inner")
         .agg(F.count("*").alias("records"))
+        .drop("entry")
+        .distinct()
     )
 
     def in_address(entry: Column) -> Column:

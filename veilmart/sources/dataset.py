@@ -5,7 +5,6 @@ from pyspark.sql.types import StructType
 
 from veilmart.errors import MissingTableError
 from veilmart.sources.schemas import TABLES
-from veilmart.storage import Table
 from veilmart.storage.files import path_exists
 
 # A stream that starts on a large backlog works it off in batches of about this size.
@@ -19,7 +18,7 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset's table, under its declared schema."""
-    return _read_parquet(spark, table_location(data_dir, name), TABLES[name])
+    return read_location(spark, table_location(data_dir, name), TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -37,14 +36,7 @@ def stream_table(
 
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The rows at a location, which may be a table that a job wrote or plain Parquet."""
-    table = Table(spark, location)
-    if table.exists():
-        return table.read().select(*schema.names)
-    return _read_parquet(spark, location, schema)
-
-
-def _read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The Parquet at a location, under a declared schema."""
     if not path_exists(spark, location):
         raise MissingTableError(f"there is no table at {location}; has it been loaded?")
     return spark.read.schema(schema).parquet(location)

@@ -1,61 +1,67 @@
 """Landing: the records of all runs, unmasked, as Parquet, and the pages that were lost."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from veilmart.sources.responses import (
     PAGE,
-    REQUEST,
     WHOLE_RECORD,
-    is_success,
     kept_pages,
     kept_records,
     page_outcomes,
     parse_log,
-    usable_data,
 )
 from veilmart.sources.runs import check_options
 from veilmart.sources.schemas import LANDED
-from veilmart.storage import Workspace
+from veilmart.storage import Table, Workspace, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-LANDING_TABLES = ("page_outcomes", "dead_letters", "landed", "landing_status")
+LANDING_TABLES = ("dead_letters", "landed", "run_status")
+FAILED_STATUSES = ("bad_options", "no_data", "load_failed", "key_conflict")
 
 
 def settle_pages(workspace: Workspace, responses: DataFrame) -> DataFrame:
     """Write and return every page's outcome; pages that failed for good go to ``dead_letters``."""
-    outcomes = workspace.table("page_outcomes").replace(page_outcomes(parse_log(responses)))
-    failed = outcomes.where(F.col("outcome") == "failed").select(*PAGE, "attempts", "error")
-    dead_letters = workspace.table("dead_letters")
-    if lost := dead_letters.replace(failed).count():
-        logger.warning("%d pages failed every attempt; see %s", lost, dead_letters.path)
+    outcomes = page_outcomes(parse_log(responses)).drop("entry")
+    outcomes = workspace.table("page_outcomes").replace(outcomes)
+    _keep_dead_letters(workspace, outcomes.where(F.col("outcome") == "failed"))
     return outcomes
 
 
-def land(workspace: Workspace, runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Replace the table ``landed`` by the records that the valid runs keep, and return them.
+def gather_records(workspace: Workspace, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """The records that the valid runs keep; see ``kept_records``. Use it in a ``scratch_scope``.
 
-    A first, light reading of the bodies only counts records and decides which responses count.
-    Only those are then read in full. ``landing_status`` says for each run whether it has
-    ``bad_options``, failed with ``no_data``, or ``landed``.
+    Every body is parsed once, where it is read, and none is shuffled. Attempts, copies and quotas
+    are settled on the sizes that this same parse gave, so what is counted is what lands. A page
+    goes to ``dead_letters`` if it failed every attempt, or if its last answer could not be read.
     """
-    pages = kept_pages(settle_pages(workspace, responses), runs)
-    answers = responses.where(is_success()).dropDuplicates(REQUEST)
-    records = kept_records(answers, pages, usable_data(WHOLE_RECORD))
-    landed = workspace.table("landed", LANDED).replace(records)
-
-    statuses = workspace.table("landing_status")
-    failures = statuses.replace(_landing_status(runs, landed)).where(F.col("status") != "landed")
-    for status, count in sorted(failures.groupBy("status").count().collect()):
-        logger.warning("%d runs failed with %s; see %s", count, status, statuses.path)
-    return landed
+    log = materialize(parse_log(responses, WHOLE_RECORD), "parsed")
+    outcomes = materialize(page_outcomes(log), "outcomes")
+    lost = (F.col("outcome") == "failed") | (F.col("error") == "bad_body")
+    _keep_dead_letters(workspace, outcomes.where(lost))
+    return kept_records(log, kept_pages(outcomes, runs))
+
 
+def land_records(workspace: Workspace, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace the table ``landed`` by the records that the valid runs keep, and return them."""
+    with scratch_scope():
+        return workspace.table("landed", LANDED).replace(gather_records(workspace, runs, responses))
 
-def _landing_status(runs: DataFrame, landed: DataFrame) -> DataFrame:
+
+def land(workspace: Workspace, runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Land and return the records, and say in ``run_status`` what became of each run."""
+    landed = land_records(workspace, runs, responses)
     sizes = landed.groupBy("run_id").agg(F.count("*").alias("records"))
+    report_runs(workspace.table("run_status"), landing_status(runs, sizes))
+    return landed
+
+
+def landing_status(runs: DataFrame, sizes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Whether each run has ``bad_options``, ``no_data`` or ``landed``, from its ``records``."""
     status = F.when(F.isnotnull("error"), "bad_options").when(F.isnull("records"), "no_data")
     return (
         check_options(runs)
@@ -65,5 +71,24 @@ def _landing_status(runs: DataFrame, landed: DataFrame) -> DataFrame:
             status.otherwise("landed").alias("status"),
             F.col("error").alias("reason"),
             F.coalesce("records", F.lit(0)).alias("records"),
+            *keep,
         )
     )
+
+
+def report_runs(table: Table, statuses: DataFrame) -> DataFrame:
+    """Replace a table by the runs' statuses, log how many failed, and return them as stored."""
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in FAILED_STATUSES]
+    stored = table.replace(statuses.observe(failures := Observation(), *counts))
+    for status, count in failures.get.items():
+        if count:
+            logger.warning("%d runs failed with %s; see %s", count, status, table.path)
+    return stored
+
+
+def _keep_dead_letters(workspace: Workspace, pages: DataFrame) -> None:
+    table, lost = workspace.table("dead_letters"), Observation()
+    letters = pages.select(*PAGE, "attempts", "error")
+    table.replace(letters.observe(lost, F.count("*").alias("pages")))
+    if count := lost.get["pages"]:
+        logger.warning("%d pages failed every attempt or cannot be read; see %s", count, table.path)

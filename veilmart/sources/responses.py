@@ -49,11 +49,22 @@ def failure_kind() -> Column:
     return by_status.otherwise("bad_body")
 
 
-def parse_log(responses: DataFrame, record: DataType = NO_FIELDS) -> DataFrame:
-    """The log with each body replaced by its ``data``, and the ``error`` it means without any."""
-    return responses.select(
-        *REQUEST, "elapsed_ms", usable_data(record).alias("data"), failure_kind().alias("error")
+def parse_log(responses: DataFrame, record: DataType = NO_FIELDS, *keep: str) -> DataFrame:
+    """The log with each body replaced by its ``data``, and the ``error`` it means without any.
+
+    ``records`` is the size of the data. ``entry`` tells all rows apart, copies too, and may be
+    joined on once the result is stored.
+    """
+    parsed = responses.select(
+        *REQUEST,
+        "requested_at",
+        "elapsed_ms",
+        F.monotonically_increasing_id().alias("entry"),
+        usable_data(record).alias("data"),
+        failure_kind().alias("error"),
+        *keep,
     )
+    return parsed.withColumn("records", F.array_size("data"))
 
 
 def page_outcomes(log: DataFrame) -> DataFrame:
@@ -63,10 +74,10 @@ def page_outcomes(log: DataFrame) -> DataFrame:
     ``failed`` once all attempts are spent, or else ``unfinished``. Copies go first, so the window
     holds only a page's few attempts.
     """
-    sizes = log.select(*REQUEST, "elapsed_ms", "error", F.array_size("data").alias("records"))
+    sizes = log.groupBy(*REQUEST, "elapsed_ms", "error", "records")
     usable_attempt = F.when(F.isnotnull("records"), F.col("attempt"))
     needed = (
-        sizes.distinct()
+        sizes.agg(F.min("entry").alias("entry"))
         .withColumn("first_usable", F.min(usable_attempt).over(Window.partitionBy(*PAGE)))
         .where(F.isnull("first_usable") | (F.col("attempt") <= F.col("first_usable")))
     )
@@ -78,6 +89,7 @@ def page_outcomes(log: DataFrame) -> DataFrame:
         F.max("records").alias("records"),
         F.when(~fetched, F.max_by("error", "attempt")).alias("error"),
         sum_or_zero(F.col("elapsed_ms")).alias("elapsed_ms"),
+        F.max_by("entry", "attempt").alias("entry"),
     )
 
 
@@ -89,22 +101,24 @@ def kept_pages(outcomes: DataFrame, runs: DataFrame) -> DataFrame:
     quotas = valid_runs(runs).select("run_id", F.col("total").alias("quota"))
     filled = outcomes.where(F.col("records") > 0)
     shares = fill_quota(
-        filled.select(*PAGE, F.col("attempts").alias("attempt"), "records"),
+        filled.select(*PAGE, "entry", "records"),
         group=["run_id"],
         order=["page_no"],
         block=F.shiftright("page_no", _PAGE_BLOCK_BITS),
         size=F.col("records"),
         set_quota=lambda blocks: blocks.join(quotas, "run_id"),
     )
-    return shares.select(*REQUEST, F.col("taken").cast("int"))
+    return shares.select("entry", "ahead", F.col("taken").cast("int"))
 
 
-def kept_records(log: DataFrame, pages: DataFrame, data: Column) -> DataFrame:
-    """The records taken from ``kept_pages``, out of a log that has each request once.
+def kept_records(log: DataFrame, pages: DataFrame) -> DataFrame:
+    """The records taken from ``kept_pages``, out of the stored log that those stem from.
 
-    The array ``data`` is only computed for the responses that count.
+    Each has its page, ``requested_at``, its place ``pos`` there, and its ``number`` in the run.
     """
-    return unwrap(log.join(pages, REQUEST), F.slice(data, 1, F.col("taken")), *PAGE)
+    taken = F.slice("data", 1, F.col("taken"))
+    records = unwrap(log.join(pages, "entry"), taken, *PAGE, "requested_at", "ahead")
+    return records.withColumn("number", F.col("ahead") + F.col("pos")).drop("ahead")
 
 
 def unwrap(log: DataFrame, data: Column, *keep: str) -> DataFrame:

@@ -70,10 +70,13 @@ PERSONS = struct(
 
 MATCH_LABELS = struct(pair_id=LONG, seq_a=LONG, seq_b=LONG, same_person=BOOLEAN)
 
+ERASURE_REQUESTS = struct(request_id=LONG, requested_at=TIMESTAMP, id=LONG, email=TEXT, phone=TEXT)
+
 TABLES = {
     "fetch_runs": FETCH_RUNS,
     "api_responses": API_RESPONSES,
     "raw_persons": RAW_PERSONS,
     "persons": PERSONS,
     "match_labels": MATCH_LABELS,
+    "erasure_requests": ERASURE_REQUESTS,
 }

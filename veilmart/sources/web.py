@@ -1,7 +1,7 @@
 """Request planned pages from the web source, many at a time, and log every attempt.
 
-This is the one place where Python runs inside tasks. The module is sent to the executors with
-the task, so they need nothing installed beyond Spark's own requirements.
+The module is sent to the executors with the task, so they need nothing installed beyond Spark's
+own requirements.
 """
 
 import json

@@ -1,6 +1,4 @@
-"""Small files and listings, on any file system that Spark can read."""
-
-import uuid
+"""Small files, listings and moves, on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +15,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders a folder holds; 0 if it does not exist."""
-    return len(_entries(spark, folder))
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder, sorted; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the files and folders in a folder, sorted."""
-    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+def parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files of a folder and of its partitions, relative to the folder."""
+    found = []
+    for name in entry_names(spark, folder):
+        if name.startswith(("_", ".")):
+            continue
+        if name.endswith(".parquet"):
+            found.append(name)
+        elif "=" in name:
+            found += [f"{name}/{inner}" for inner in parquet_files(spark, f"{folder}/{name}")]
+    return found
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -47,18 +55,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, drafts: str) -> None:
-    """Create a file that appears whole or not at all, from a draft in the folder ``drafts``."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{drafts}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, at which there must be nothing yet."""
+    system, location = _locate(spark, target)
     system.mkdirs(location.getParent())
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} was written by somebody else")
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{source} cannot be moved to {target}")
 
 
 def remove(spark: SparkSession, path: str) -> None:
@@ -74,11 +82,6 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
-def _entries(spark: SparkSession, folder: str):
-    system, location = _locate(spark, folder)
-    return system.listStatus(location) if system.exists(location) else []
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -28,12 +28,3 @@ def stored_among(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     """The keys of a table that a delivery has too."""
     keys = list(keys)
     return stored.select(keys).join(rows.select(keys), keys, "left_semi")
-
-
-def not_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a delivery, one per key, whose key a much larger table lacks.
-
-    An anti join alone would shuffle all stored keys. Narrowing them to the delivery's first lets
-    Spark broadcast the delivery instead whenever it measures it as small enough.
-    """
-    return rows.join(stored_among(stored, rows, keys), list(keys), "left_anti")

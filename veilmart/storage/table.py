@@ -1,4 +1,4 @@
-"""A Parquet table whose writes count wholly or not at all, with an optional primary key.
+"""A plain Parquet folder whose writes count wholly or not at all, with an optional primary key.
 
 Spark's own save modes give neither: a failed overwrite loses the old rows, and a failed append can
 leave some of the new ones.
@@ -6,14 +6,12 @@ leave some of the new ones.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from veilmart.errors import MissingTableError
@@ -22,186 +20,139 @@ from veilmart.storage.keys import require_primary_key, stored_among
 
 logger = logging.getLogger(__name__)
 
-# So many appended folders are rewritten as one, lest a stream leave too many to list.
-APPENDS_PER_BUNDLE = 100
-_BUNDLE = "-bundle"
+# The folders beside the tables: writes under way, writes that have passed, and replaced files.
+DRAFTS, READY, REPLACED = "_drafts", "_ready", "_replaced"
+_REPLACES = "_replaces"
 
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is that of a table that does not exist.
-
-    ``base`` is a location that the table was copied from, ``folders`` are its own writes, and
-    ``mark`` is a number that the last writer left.
-    """
-
-    number: int = 0
-    base: str | None = None
-    folders: Sequence[str] = ()
-    mark: int | None = None
-    schema: dict | None = None
-    key: Sequence[str] = ()
-    newest_by: Sequence[str] = ()
+_made_by_this_process: set[str] = set()
 
 
 class Table:
-    """Write, audit, publish: every write goes to a new folder, which a version file then lists.
+    """Write, check, publish: rows go to a draft folder, and its files are moved in if they pass.
 
-    Nothing is overwritten or deleted, so a failed write leaves the table as it was, and a job may
-    read the table that it is replacing. There must be only one writer at a time.
+    Any Parquet reader finds the current rows at ``path``. If a job stops during the moves, the next
+    use of the table completes them. There must be only one writer at a time, and a DataFrame that
+    was read before a write is not valid after it.
 
-    A write that would repeat a ``key``, or leave it null, is refused. With ``newest_by``, each
-    append may bring a key once more, and its row that is greatest in those columns counts. A merge
-    then costs only the changed rows, and a row that comes twice or too late changes nothing.
-    Replacing such a table by its own rows drops those that no longer count.
+    A replaced file is deleted if this process wrote it. Any other is set aside under ``_replaced``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        root: str,
+        name: str,
         schema: StructType | None = None,
         key: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.root = root
+        self.name = name
+        self.path = f"{root}/{name}"
         self.schema = schema
         self.key = list(key)
-        self.newest_by = list(newest_by)
+        self._ready = f"{root}/{READY}/{name}"
 
-    def version(self) -> Version:
-        """The table's state as of now. Version files are counted, so all of them must be kept."""
-        number = files.count_entries(self.spark, f"{self.path}/versions")
-        if not number:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+    def files(self) -> list[str]:
+        """The names of the table's files as of now."""
+        self._publish()
+        return files.parquet_files(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether the table has been created or written."""
-        return self.version().number > 0
+        return bool(self.files())
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The table's rows as of now, or only those whose key is ``among`` some rows."""
-        version = self._open()
-        if not version.number:
+    def read(self, only: Sequence[str] | None = None) -> DataFrame:
+        """The table's rows as of now, or those of some of its files."""
+        if only:
+            return self._scan(*[f"{self.path}/{name}" for name in only])
+        if not self.exists():
             raise MissingTableError(f"there is no table at {self.path}")
-        rows = self._scan(version.folders, version.base)
-        if among is not None:
-            rows = rows.join(among.select(self.key), self.key, "left_semi")
-        return self._newest(rows) if version.folders else rows
+        return self._scan(self.path) if only is None else self._scan(self.path).limit(0)
 
     def create(self, copy_of: str | None = None) -> Table:
-        """Create the table under its declared schema, unless it exists.
-
-        It starts empty, or as a copy of the Parquet at ``copy_of``. A copy costs nothing, because
-        it reads those files until its rows are replaced. It never changes them; nobody else may.
-        """
+        """Create the table unless it exists: empty, or as a copy of the Parquet at ``copy_of``."""
         if not self.exists():
-            self._publish(Version(), copy_of, [])
-        return self
-
-    def clear(self) -> Table:
-        """Empty the table if it exists."""
-        before = self._open()
-        if before.number:
-            self._publish(before, None, [])
+            blank = self.spark.range(0, numPartitions=1).select()
+            self._write([], self._scan(copy_of) if copy_of else blank.to(self.schema))
         return self
 
-    def append(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Add rows and return them as read back. If any breaks the key, none is added."""
-        before = self._open()
-        folder = self._write(rows, before)
-        added = self._scan([folder])
-        if self.key and not self.newest_by:
+
+        def check(added: DataFrame) -> None:
             keys = added.select(self.key)
-            stored = stored_among(self._scan(before.folders, before.base), keys, self.key)
-            require_primary_key(keys.unionByName(stored), self.key)
-        self._publish(before, before.base, [*self._bundled(before), folder], mark)
-        return added
-
-    def replace(
-        self, rows: DataFrame, mark: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+            if self.exists():
+                keys = keys.unionByName(stored_among(self.read(), keys, self.key))
+            require_primary_key(keys, self.key)
+
+        return self.read(self._write([], rows, check))
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the only rows, unless they break the key, and return them as read back."""
-        self.schema = self.schema or rows.schema.toNullable()
-        before = self._open()
-        folder = self._write(rows, before, partition_by)
-        written = self._scan([folder])
-        if self.key:
-            require_primary_key(written, self.key)
-        self._publish(before, None, [folder], mark)
-        return written
-
-    def pass_on(self, target: Table, apply: Callable[[DataFrame, int], object]) -> None:
-        """Apply this table's latest write to ``target``, unless that has been done.
-
-        ``apply`` gets the written rows and a mark, which it must leave with its one write to
-        ``target``. Called before and after every write, this passes each on exactly once, wherever
-        the job is stopped.
-        """
-        version = self._open()
-        if version.number and target.version().mark != version.number:
-            apply(self._scan(version.folders[-1:]), version.number)
-
-    def superseded(self) -> list[str]:
-        """Folders of replaced or failed writes, for a retention policy to expire."""
-        version = self.version()
-        return [
-            self._data_folder(name)
-            for name in files.entry_names(self.spark, f"{self.path}/data")
-            if name not in version.folders and int(name.partition("-")[0]) <= version.number
-        ]
-
-    def _open(self) -> Version:
-        """The current version, from which anything that was not declared is taken."""
-        version = self.version()
-        if version.number:
-            self.schema = self.schema or StructType.fromJson(version.schema)
-            self.key = self.key or list(version.key)
-            self.newest_by = self.newest_by or list(version.newest_by)
-        return version
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        if not self.newest_by:
-            return rows
-        # A key has at most one row in each folder, so no window is large.
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, self.newest_by))
-        placed = rows.withColumn("_place", F.row_number().over(newest_first))
-        return placed.where(F.col("_place") == 1).drop("_place")
-
-    def _bundled(self, before: Version) -> list[str]:
-        bundles = [name for name in before.folders if name.endswith(_BUNDLE)]
-        loose = before.folders[len(bundles) :]
-        if len(loose) >= APPENDS_PER_BUNDLE:
-            loose = [self._write(self._newest(self._scan(loose)), before, suffix=_BUNDLE)]
-        return [*bundles, *loose]
+        self._write(self.files(), rows, partial(require_primary_key, keys=self.key), partition_by)
+        return self._scan(self.path)
 
-    def _write(
-        self, rows: DataFrame, before: Version, partition_by: Sequence[str] = (), suffix: str = ""
-    ) -> str:
-        self.schema = self.schema or rows.schema.toNullable()
-        folder = f"{before.number + 1:010d}-{uuid.uuid4().hex[:8]}{suffix}"
-        conformed = rows.select(*self.schema.names).to(self.schema)
-        conformed.write.partitionBy(*partition_by).parquet(self._data_folder(folder))
-        return folder
-
-    def _scan(self, folders: Sequence[str], base: str | None = None) -> DataFrame:
-        paths = [*([base] if base else []), *map(self._data_folder, folders)]
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        return self.spark.range(1).select().to(self.schema).limit(0)
-
-    def _publish(
-        self, before: Version, base: str | None, folders: list[str], mark: int | None = None
-    ) -> None:
-        number, schema = before.number + 1, self.schema.jsonValue()
-        state = asdict(Version(number, base, folders, mark, schema, self.key, self.newest_by))
-        files.publish_text(self.spark, self._version_file(number), json.dumps(state), self.path)
-        logger.info("%s is at version %d", self.path, number)
+    def swap(self, old: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Put rows in the place of some files, if any. The caller vouches for their keys."""
+        return self.read(self._write(old, rows))
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}.json"
+    def drop(self) -> None:
+        """Take away all of the table's files, if there are any."""
+        for name in self.files():
+            self._retire(f"{self.path}/{name}")
 
-    def _data_folder(self, name: str) -> str:
-        return f"{self.path}/data/{name}"
+    def _scan(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*paths)
+
+    def _write(
+        self,
+        old: Sequence[str],
+        rows: DataFrame,
+        check_key: Callable[[DataFrame], None] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> list[str]:
+        self._publish()
+        self.schema = self.schema or rows.schema.toNullable()
+        rows = rows.select(*self.schema.names).to(self.schema)
+        draft = f"{self.root}/{DRAFTS}/{self.name}-{uuid.uuid4().hex}"
+        try:
+            rows.write.partitionBy(*partition_by).parquet(draft)
+            if not (new := files.parquet_files(self.spark, draft)):
+                # Without rows there are no partitions, and no file would hold the schema.
+                return self._write(old, rows.limit(0))
+            if self.key and check_key:
+                check_key(self._scan(draft))
+            _made_by_this_process.update(f"{self.path}/{name}" for name in new)
+            if not files.path_exists(self.spark, self.path):
+                files.move(self.spark, draft, self.path)
+                return new
+            files.write_bytes(self.spark, f"{draft}/{_REPLACES}", "\n".join(old).encode())
+            files.move(self.spark, draft, self._ready)
+            _made_by_this_process.add(self._ready)
+        finally:
+            files.remove(self.spark, draft)
+        self._publish()
+        return new
+
+    def _publish(self) -> None:
+        """Move in a write that has passed. Any part of this may have been done before."""
+        if not files.path_exists(self.spark, self._ready):
+            return
+        if files.path_exists(self.spark, f"{self._ready}/{_REPLACES}"):
+            old = files.read_text(self.spark, f"{self._ready}/{_REPLACES}").splitlines()
+            for name in set(old).intersection(files.parquet_files(self.spark, self.path)):
+                self._retire(f"{self.path}/{name}")
+        for name in files.parquet_files(self.spark, self._ready):
+            files.move(self.spark, f"{self._ready}/{name}", f"{self.path}/{name}")
+        self._retire(self._ready)
+
+    def _retire(self, path: str) -> None:
+        if path in _made_by_this_process:
+            files.remove(self.spark, path)
+            _made_by_this_process.remove(path)
+        else:
+            name = f"{uuid.uuid4().hex[:8]}-{path.rpartition('/')[2]}"
+            files.move(self.spark, path, f"{self.root}/{REPLACED}/{self.name}/{name}")
+            logger.debug("%s is from an earlier run and was set aside", path)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from veilmart.storage.files import entry_names
-from veilmart.storage.scratch import new_folder
-from veilmart.storage.table import Table
+from veilmart.storage import files
+from veilmart.storage.scratch import scratch_folder
+from veilmart.storage.table import DRAFTS, REPLACED, Table
+
+logger = logging.getLogger(__name__)
 
 
 class Workspace:
@@ -21,24 +24,28 @@ class Workspace:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Workspace:
-        """An empty workspace in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, label))
+        """An empty workspace in the cluster's shared folder, which goes when the process ends."""
+        with scratch_folder(spark, label) as root:
+            files.make_folder(spark, root)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         """Where something of this name lives."""
         return f"{self.root}/{name}"
 
-    def table(
-        self,
-        name: str,
-        schema: StructType | None = None,
-        key: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-    ) -> Table:
+    def table(self, name: str, schema: StructType | None = None, key: Sequence[str] = ()) -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.path(name), schema, key, newest_by)
-
-    def superseded(self) -> list[str]:
-        """The folders that none of the workspace's tables reads any more."""
-        tables = map(self.table, entry_names(self.spark, self.root))
-        return [folder for table in tables if table.exists() for folder in table.superseded()]
+        return Table(self.spark, self.root, name, schema, key)
+
+    def leftovers(self) -> list[str]:
+        """Folders with replaced or half-written files of earlier runs, which nothing reads."""
+        return [
+            self.path(f"{kind}/{name}")
+            for kind in (DRAFTS, REPLACED)
+            for name in files.entry_names(self.spark, self.path(kind))
+        ]
+
+    def warn_of_leftovers(self) -> None:
+        """Log where rows that have been deleted from the tables may still lie."""
+        for folder in self.leftovers():
+            logger.warning("files of earlier runs are left in %s; please delete it", folder)

@@ -4,21 +4,21 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilmart.storage import Table, Workspace, cached
+from veilmart.storage.changes import matching
 
 
 def start(
     workspace: Workspace,
     name: str,
     stream: DataFrame,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Pass each batch to ``write``, which must bear being given the same batch again.
+    """Pass each batch and its number to ``write``, which must bear being given them again.
 
     With ``every``, such as ``"10 minutes"``, the stream runs until it is stopped. Otherwise it
     works off what has arrived and ends.
@@ -27,23 +27,12 @@ def start(
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", workspace.path(f"checkpoints/{name}"))
-        .foreachBatch(lambda batch, _: write(batch))
+        .foreachBatch(write)
         .trigger(**trigger)
         .start()
     )
 
 
-def matching(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in a batch that has one row per key.
-
-    Only files that overlap the batch's range of the first key column are read. Where that column
-    rises with time, the cost thus follows how late rows are, not how much has been stored.
-    """
-    low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
-    nearby = stored.where(F.col(key[0]).between(low, high))
-    return nearby.join(batch.select(*key), list(key), "left_semi")
-
-
 @contextmanager
 def unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> Iterator[DataFrame]:
     """Each row of the batch whose key the table does not hold yet, without its copies.
@@ -52,7 +41,7 @@ def unseen(batch: DataFrame, table: Table, key: Sequence[str]) -> Iterator[DataF
     key in its state for ever, and send all copies of a row to one task.
     """
     rows = batch.distinct()
-    if not table.version().folders:
+    if table.read().isEmpty():
         yield rows
         return
     with cached(rows):

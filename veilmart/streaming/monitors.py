@@ -9,7 +9,6 @@ from veilmart.functions.periods import utc_day, utc_midnight
 from veilmart.load.masking import clear_values
 from veilmart.models.marts import leading_countries
 from veilmart.models.staging import stage, usage_by, with_percentage
-from veilmart.operators.reshape import stack
 from veilmart.settings import Settings
 from veilmart.sources.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, struct
 from veilmart.storage import Table, Workspace, cached
@@ -32,7 +31,7 @@ def rank_countries(
     """Publish ``country_ranking`` after every batch. The state is two counts per country."""
     ranking = country_ranking(workspace)
 
-    def write(by_country: DataFrame) -> None:
+    def write(by_country: DataFrame, number: int) -> None:
         with cached(by_country):
             ranking.replace(with_percentage(leading_countries(by_country)))
 
@@ -52,9 +51,12 @@ def watch_quality(
 ) -> StreamingQuery:
     """Keep ``daily_quality`` current; a late record corrects the day on which it was fetched.
 
-    Records are first noted in ``counted_records``, and only those that are new there are added.
+    ``counted_records`` notes each record under the batch that brought it first, and
+    ``batch_counts`` has each batch's counts per day. A repeated batch adds to neither.
     """
-    counted, days = workspace.table("counted_records"), daily_quality(workspace)
+    tally = struct(batch=LONG, window_start=TIMESTAMP, **dict.fromkeys(_DAILY_COUNTS, LONG))
+    counted = workspace.table("counted_records", struct(tally, seq=LONG)).create()
+    batches, days = workspace.table("batch_counts", tally).create(), daily_quality(workspace)
     day = utc_midnight(utc_day(F.col("fetched_at"))).alias("window_start")
     flags = (F.lit(True), F.isnull("email_provider"), F.isnull("country"), is_valid_record())
     tallies = records.select("seq", day, *clear_values()).select(
@@ -62,16 +64,16 @@ def watch_quality(
         "window_start",
         *[flag.cast("long").alias(name) for name, flag in zip(_DAILY_COUNTS, flags)],
     )
+    sums = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
 
-    def add(new: DataFrame, mark: int) -> None:
-        by_day = stack([days.read(), new]).groupBy("window_start")
-        sums = by_day.agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
-        days.replace(sums.withColumn("valid_share", F.try_divide("valid_records", "records")), mark)
-
-    def write(batch: DataFrame) -> None:
-        counted.pass_on(days, add)
+    def write(batch: DataFrame, number: int) -> None:
         with unseen(batch, counted, ["seq"]) as new:
-            counted.append(new)
-        counted.pass_on(days, add)
+            counted.append(new.withColumn("batch", F.lit(number)))
+        in_batch = F.col("batch") == number
+        if batches.read().where(in_batch).isEmpty():
+            by_day = counted.read().where(in_batch).groupBy("batch", "window_start")
+            batches.append(by_day.agg(*sums))
+        totals = batches.read().groupBy("window_start").agg(*sums)
+        days.replace(totals.withColumn("valid_share", F.try_divide("valid_records", "records")))
 
     return start(workspace, "watch_quality", tallies, write, every)

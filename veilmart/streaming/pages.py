@@ -8,15 +8,15 @@ from veilmart.sources.responses import (
     MAX_ATTEMPTS,
     REQUEST,
     WHOLE_RECORD,
-    failure_kind,
-    is_success,
+    parse_log,
     unwrap,
     usable_data,
 )
 from veilmart.sources.runs import valid_runs
 from veilmart.sources.schemas import API_RESPONSES, INT, LONG, RECORD, TEXT, TIMESTAMP, struct
-from veilmart.storage import Table, Workspace
-from veilmart.streaming.batches import matching, start, unseen
+from veilmart.storage import Table, Workspace, materialize, scratch_scope
+from veilmart.storage.changes import matching, put
+from veilmart.streaming.batches import start
 
 # A run's pages are remembered as bits, 2**6 to a number.
 _WORD_BITS = 6
@@ -39,11 +39,15 @@ def land_pages(
     """Unwrap responses into ``streamed_records`` and keep the rest in ``unusable_responses``."""
     records, dead_letters = streamed_records(workspace), unusable_responses(workspace)
 
-    def write(batch: DataFrame) -> None:
-        with unseen(batch.where(is_success()), records, REQUEST) as answers:
-            records.append(unwrap(answers, usable_data(WHOLE_RECORD), *REQUEST))
-        with unseen(batch.where(usable_data().isNull()), dead_letters, REQUEST) as unusable:
-            dead_letters.append(unusable.withColumn("error", failure_kind()))
+    def write(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            # Each body is parsed once, where it is read, and kept only if it is of no use.
+            log = parse_log(batch, WHOLE_RECORD, "http_status", "body")
+            unusable = F.isnull("records")
+            log = materialize(log.withColumn("body", F.when(unusable, F.col("body"))), "parsed")
+            answers = _first_entries(log.where(~unusable), records)
+            records.append(unwrap(answers, F.col("data"), *REQUEST))
+            dead_letters.append(_first_entries(log.where(unusable), dead_letters))
 
     return start(workspace, "land_pages", responses, write, every)
 
@@ -57,9 +61,8 @@ def run_progress(workspace: Workspace) -> Table:
         pages_failed=LONG,
         last_request_at=TIMESTAMP,
         state=TEXT,
-        revision=LONG,
     )
-    return workspace.table("run_progress", schema, key=["run_id"], newest_by=["revision"]).create()
+    return workspace.table("run_progress", schema, key=["run_id"]).create()
 
 
 def track_runs(
@@ -70,7 +73,9 @@ def track_runs(
     What is known of each page is kept as bits in ``page_bits``. Setting a bit twice is harmless,
     so neither repeated rows nor a repeated batch need to be recognised.
     """
-    page_bits, progress = workspace.table("page_bits"), run_progress(workspace)
+    schema = struct(run_id=LONG, word=INT, fetched=LONG, spent=LONG, requested_at=TIMESTAMP)
+    page_bits = workspace.table("page_bits", schema, key=["run_id", "word"]).create()
+    progress = run_progress(workspace)
 
     def bit_if(condition: Column) -> Column:
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("page_no", 2**_WORD_BITS))
@@ -84,14 +89,24 @@ def track_runs(
         "requested_at",
     )
 
-    def write(batch: DataFrame) -> None:
-        touched = page_bits.append(_merge_bits(batch)).select("run_id").distinct()
-        states = matching(_run_states(_merge_bits(page_bits.read()), runs), touched, ["run_id"])
-        progress.append(states.withColumn("revision", F.lit(page_bits.version().number)))
+    def write(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            arrived = materialize(_merge_bits(batch), "bits")
+            known = matching(page_bits.read(), arrived.select("run_id").distinct(), ["run_id"])
+            words = materialize(_merge_bits(known.unionByName(arrived)), "bits")
+            put(page_bits, words)
+            put(progress, materialize(_run_states(words, runs), "states"))
 
     return start(workspace, "track_runs", bits, write, every)
 
 
+def _first_entries(log: DataFrame, table: Table) -> DataFrame:
+    """One row of a stored log for each request that a table does not hold yet."""
+    firsts = materialize(log.groupBy(*REQUEST).agg(F.min("entry").alias("entry")), "requests")
+    seen = matching(table.read().select(*REQUEST), firsts, REQUEST).distinct()
+    return log.join(firsts.join(seen, REQUEST, "left_anti"), "entry", "left_semi")
+
+
 def _merge_bits(bits: DataFrame) -> DataFrame:
     return bits.groupBy("run_id", "word").agg(
         F.bit_or("fetched").alias("fetched"),

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veilmart.load.masking import as_persons, essentials
-from veilmart.load.persons import RECENCY, live_persons
+from veilmart.load.persons import RECENCY, live_persons, newer_than_stored
 from veilmart.load.screening import is_loadable, load_blockers
 from veilmart.operators.dedupe import first_per_key, last_per_key
 from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import first_label
 from veilmart.operators.skew import largest_keys
 from veilmart.sources.schemas import LONG, PERSONS, TEXT, struct
-from veilmart.storage import Table, Workspace, cached
-from veilmart.streaming.batches import matching, start, unseen
+from veilmart.storage import Table, Workspace, cached, materialize, scratch_scope
+from veilmart.storage.changes import matching, put
+from veilmart.streaming.batches import start, unseen
 
 MASKED_RECORD = struct(struct(seq=LONG), PERSONS)
 
@@ -31,7 +32,7 @@ def mask_stream(
     """Append arriving records to ``masked_records``, however far apart their copies arrive."""
     table = masked_records(workspace)
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         with unseen(batch, table, ["seq"]) as new:
             table.append(as_persons(new, "seq"))
 
@@ -61,7 +62,7 @@ def load_new_ids(
     """
     loaded, refused = new_persons(workspace), set_aside(workspace)
 
-    def write(batch: DataFrame) -> None:
+    def write(batch: DataFrame, number: int) -> None:
         # A null fault sorts first, so an id's loadable records come before its others.
         firsts = first_per_key(batch, ["id"], ["fault", "seq"], F.count("*").alias("rows"))
         with cached(firsts), cached(matching(persons.select("id"), firsts, ["id"])) as stored:
@@ -85,8 +86,11 @@ def upsert_stream(
     """Merge arriving records into ``live_persons``. A late record never overwrites a newer one."""
     persons = live_persons(workspace)
 
-    def write(batch: DataFrame) -> None:
-        persons.append(as_persons(last_per_key(batch, ["id"], RECENCY), *RECENCY))
+    def write(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            latest = materialize(last_per_key(batch, ["id"], RECENCY), "delivered")
+            newer = materialize(newer_than_stored(latest, persons).drop("replaced"), "changes")
+            put(persons, as_persons(newer, *RECENCY))
 
     narrow = essentials(records.where(is_loadable()), as_of, *RECENCY)
     return start(workspace, "upsert", narrow, write, every)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from veilmart.load.persons import live_persons
-from veilmart.settings import EXAMPLE_SETTINGS, Settings
+from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, stream_table, table_location
 from veilmart.storage import Workspace
 from veilmart.streaming import monitors, pages, persons
@@ -42,13 +42,14 @@ def stream_run_progress(
 def stream_mask_records(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Mask landed records as they arrive, so that only masked rows reach the output.
 
     One row per landed record, however often and however late its copies arrive.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "stream")
     records = stream_table(spark, data_dir, "raw_persons")
     persons.mask_stream(workspace, records, settings.as_of).awaitTermination()
@@ -58,7 +59,7 @@ def stream_mask_records(
 def stream_dedupe_load(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Append each id that is not stored yet exactly once, and set key conflicts aside.
@@ -66,6 +67,7 @@ def stream_dedupe_load(
     Returns the new persons; ``seq`` names the record that each stems from. What could not be loaded
     is in the table ``set_aside``.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "stream")
     records = stream_table(spark, data_dir, "raw_persons")
     stored = read_table(spark, data_dir, "persons")
@@ -76,7 +78,7 @@ def stream_dedupe_load(
 def stream_upsert_persons(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Keep a copy of the persons table current from the stream of landed records.
@@ -84,6 +86,7 @@ def stream_upsert_persons(
     Returns the whole table. ``last_seq`` names the newest record of an id, and is null where the
     stored row still stands.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "stream")
     table = live_persons(workspace, copy_of=table_location(data_dir, "persons"))
     records = stream_table(spark, data_dir, "raw_persons")
@@ -94,13 +97,14 @@ def stream_upsert_persons(
 def stream_top_countries(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE_SETTINGS,
+    settings: Settings | None = None,
     workspace: Workspace | None = None,
 ) -> DataFrame:
     """Keep the ranking of countries by users of one provider current while persons stream in.
 
     Returns the three highest ranks as of the last batch, ties included.
     """
+    settings = settings or Settings.from_environment()
     workspace = workspace or Workspace.fresh(spark, "stream")
     arriving = stream_table(spark, data_dir, "persons")
     monitors.rank_countries(workspace, arriving, settings).awaitTermination()
