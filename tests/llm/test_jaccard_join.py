@@ -62,6 +62,8 @@ def test_families_and_chains_match_brute_force(spark, monkeypatch, request, widt
     if width == 5:
         request.getfixturevalue("small_keys_are_hot")
         monkeypatch.setattr(graph, "LINKS_PER_TASK", 150)
+        monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 3000)
+        monkeypatch.setattr(jaccard_join, "CROWD", 4)
     draw, chain = random.Random(width), [prose("chain", 130)]
     for step in range(30):
         chain.append(edited(chain[-1], step, 2))

@@ -10,26 +10,34 @@ make the candidates quadratic, so they are taken in two sweeps:
    compared. A link inside a group could change nothing, so the groups are exact.
 
 A candidate must pass a filter on sizes and positions, then one on bitmaps, and is then verified on
-the words of both texts.
+the words of both texts. The pairs of a crowded bucket are never listed: its texts meet in tiles of
+bounded size, which verify them all at once and hand back one link per text at most.
 """
 
+import math
 from fractions import Fraction
 from functools import lru_cache, partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.llm.arrays import per_text
 from veilmart.llm.corpus import text_bytes
-from veilmart.llm.graph import smallest_reachable
-from veilmart.llm.shingles import PROFILE, Profiler, frequency_levels, shingle_set
+from veilmart.llm.graph import smallest_reachable, unite
+from veilmart.llm.shingles import PROFILE, Profiler, frequency_levels, overlaps, shingle_set
+from veilmart.llm.tiles import with_tiles
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
 from veilmart.storage import leaves_only_result, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# A bucket is crowded if it has more vertices of about the same size than this.
+CROWD = 16
+# Each side of a tile has about so many shingles at most, with every text counted as 200 or more.
+TILE_SHINGLES = 200_000
 
 _POSTING = ("vertex", "size", "reach")
 
@@ -62,13 +70,15 @@ def near_duplicate_groups(
     )
     sets = materialize(sets, "sets")
     postings = _shared_postings(sets, similarity)
-    verified = partial(_verified, texts=texts, width=width, similarity=similarity)
 
     to_pivots = _plausible(_pairs_with_pivots(postings), sets, similarity)
     closest = to_pivots.groupBy("a").agg(F.min(F.struct("rank", "b"))["b"].alias("b"))
-    links = verified(materialize(closest, "pairs"))
-    across = _pairs_across_groups(postings, smallest_reachable(links))
-    links = links.unionByName(verified(_plausible(across, sets, similarity)))
+    links = _verified(materialize(closest, "pairs"), None, texts, width, similarity)
+
+    unsettled, hot = _unsettled(postings, smallest_reachable(links), similarity)
+    pairs = _plausible(_pairs_across_groups(unsettled.where("NOT crowded"), hot), sets, similarity)
+    crowds = _crowds(unsettled.where("crowded"))
+    links = links.unionByName(_verified(pairs, crowds, texts, width, similarity))
 
     groups = smallest_reachable(links.unionByName(_links_of_copies(linkable, sets)))
     return profiles.join(groups, F.col("doc_id") == F.col("vertex"), "left").select(
@@ -130,38 +140,58 @@ def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     return followers.select(F.col("vertex").alias("a"), F.col("pivot.vertex").alias("b"), "pivot.rank")
 
 
-def _pairs_across_groups(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The candidates between different groups. One side of each is outside its pivot's group."""
+def _unsettled(
+    postings: DataFrame, groups: DataFrame, similarity: Fraction
+) -> tuple[DataFrame, list[int]]:
+    """The entries of buckets that still hold several groups, and the hot ones of those buckets.
+
+    Each entry has its ``group``, and says if that is ``outside`` the group of the bucket's pivot.
+    """
     placed = postings.join(groups, "vertex", "left").select(
-        "signature",
-        "count",
-        *_POSTING,
+        *("signature", "count", *_POSTING),
         F.coalesce("component", "vertex").alias("group"),
-        (F.col("vertex") == F.col("pivot.vertex")).alias("is_pivot"),
+        F.col("pivot.vertex").alias("pivot"),
     )
     placed = materialize(placed, "grouped-postings")
-    mixed = (
-        placed.groupBy("signature")
-        .agg(
-            F.coalesce(F.min(F.when(F.col("is_pivot"), F.col("group"))), F.min("group")).alias("main"),
-            F.max("count").alias("count"),
-            (F.min("group") != F.max("group")).alias("mixed"),
-        )
-        .where("mixed")
+
+    size_class = F.floor(F.log("size") / math.log(1.01 / similarity)).cast("int")
+    classes = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), size_class)))
+    of_pivot = F.min(F.when(F.col("vertex") == F.col("pivot"), F.col("group")))
+    buckets = placed.groupBy("signature").agg(
+        F.coalesce(of_pivot, F.min("group")).alias("main"),
+        (F.count("*") > CROWD * classes).alias("crowded"),
+        (F.min("group") != F.max("group")).alias("mixed"),
+        F.max("count").alias("count"),
     )
-    mixed = materialize(mixed, "mixed-buckets")
+    mixed = materialize(buckets.where("mixed"), "mixed-buckets")
     hot = skew.largest_keys(mixed, ["signature"], "count")
-    by_bucket = partial(salted_join, keys=["signature"], spread_by="vertex", hot=hot)
+    entries = salted_join(placed.drop("count"), mixed, ["signature"], spread_by="vertex", hot=hot)
+    entries = entries.withColumn("outside", F.col("group") != F.col("main"))
+    return materialize(entries.drop("count", "mixed"), "unsettled"), hot
+
 
-    members = by_bucket(placed.drop("count", "is_pivot"), mixed.select("signature", "main"))
-    outside = F.col("group") != F.col("main")
-    outsiders = members.where(outside).select("signature", F.struct(*_POSTING, "group").alias("other"))
-    once = ~outside | (F.col("group") < F.col("other.group"))
-    pairs = by_bucket(members, outsiders).where(once & _may_match("other"))
+def _pairs_across_groups(entries: DataFrame, hot: list[int]) -> DataFrame:
+    """The candidates between different groups, at least one of which is outside."""
+    other = F.struct(*_POSTING, "group").alias("other")
+    outsiders = entries.where("outside").select("signature", other)
+    once = ~F.col("outside") | (F.col("group") < F.col("other.group"))
+    met = salted_join(entries, outsiders, ["signature"], spread_by="vertex", hot=hot)
     ends = ("vertex", "other.vertex")
+    pairs = met.where(once & _may_match("other"))
     return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
 
 
+def _crowds(entries: DataFrame) -> DataFrame | None:
+    """The vertices of crowded buckets in tiles. Buckets with one pivot are nearly the same crowd."""
+    if entries.isEmpty():
+        return None
+    crowds = entries.groupBy("pivot", "vertex").agg(
+        F.max("size").alias("size"), F.lit(True).alias("is_member"), F.max("outside").alias("is_query")
+    )
+    weight = F.greatest("size", F.lit(200))
+    return with_tiles(materialize(crowds, "crowds"), ["pivot"], weight, TILE_SHINGLES, TILE_SHINGLES)
+
+
 def _may_match(other: str) -> Column:
     return (F.col(f"{other}.size") <= F.col("reach")) & (F.col("size") <= F.col(f"{other}.reach"))
 
@@ -189,12 +219,17 @@ def _differing_bits(a: Column, b: Column) -> Column:
 
 
 @leaves_only_result
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """The stored pairs whose texts are really similar."""
+def _verified(
+    pairs: DataFrame, crowds: DataFrame | None, texts: DataFrame, width: int, similarity: Fraction
+) -> DataFrame:
+    """The stored pairs whose texts are really similar, and links that span those within crowds."""
     pairs = pairs.select("a", "b")
-    if pairs.isEmpty():
+    if crowds is None and pairs.isEmpty():
         return pairs
 
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile, width, similarity)
+
     def are_similar(first: pa.Array, second: pa.Array) -> pa.Array:
         # The join leaves the pairs of one second text next to each other.
         remembered = lru_cache(1)(shingle_set)
@@ -205,10 +240,29 @@ def _verified(pairs: DataFrame, texts: DataFrame, width: int, similarity: Fracti
             verdicts.append(common > 0 and common >= similarity * (len(a) + len(b) - common))
         return pa.array(verdicts, pa.bool_())
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = materialize(texts.join(ends, "doc_id", "left_semi").distinct(), "texts")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("vertex"))
+    if crowds is not None:
+        wanted = wanted.union(crowds.select("vertex"))
+    needed = texts.toDF("vertex", "data").join(wanted.distinct(), "vertex", "left_semi")
+    needed = materialize(needed.distinct(), "texts")
+
     similar = F.arrow_udf(are_similar, "boolean")("of_a", "of_b")
-    return _with_both_ends(pairs, needed).where(similar).select("a", "b")
+    links = _with_both_ends(pairs, needed).where(similar).select("a", "b")
+    if crowds is None:
+        return links
+    tiles = crowds.join(needed, "vertex").groupBy("pivot", "tile")
+    return links.union(tiles.applyInArrow(link_tile, "a long, b long"))
+
+
+def _links_in_tile(tile: pa.Table, width: int, similarity: Fraction) -> pa.Table:
+    shared, whole = similarity.as_integer_ratio()
+    queries, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_query", "is_member"))
+    sizes, common = overlaps(tile["data"].to_pylist(), width, queries, members)
+    unions = sizes[queries, None] + sizes[members] - common
+    rows, columns = np.nonzero((common > 0) & (common * whole >= unions * shared))
+    ids = tile["vertex"].to_numpy()
+    roots = ids[unite(np.arange(len(ids)), queries[rows], members[columns])]
+    return pa.table({"a": ids, "b": roots}).filter(ids != roots)
 
 
 def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:

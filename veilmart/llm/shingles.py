@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,7 @@ _STRIPES = 1024
 _STRIPE = "stripe int, counts binary"
 _WHOLE_WEIGHT = 6
 _BITMAP_BITS_PER_SHINGLE = 2
+_CELLS_AT_ONCE = 2**22
 
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -47,6 +49,34 @@ def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(width, len(words))))))
 
 
+def overlaps(
+    texts: list[bytes], width: int, some: np.ndarray, others: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text's set, and how many shingles ``some`` texts share with ``others``.
+
+    This is a product of matrices over the shingles that several of the texts have. What it gives
+    for a text with itself has no meaning.
+    """
+    numbers: dict[bytes, int] = {}
+    sets = [
+        [numbers.setdefault(b" ".join(shingle), len(numbers)) for shingle in shingle_set(text, width)]
+        for text in texts
+    ]
+    sizes = np.array([len(own) for own in sets])
+    shingles = np.fromiter(chain.from_iterable(sets), np.int64)
+    is_shared = np.bincount(shingles) > 1
+    kept = is_shared[shingles]
+    owners, columns = arrays.owners_of(sizes)[kept], np.cumsum(is_shared)[shingles[kept]] - 1
+
+    common, step = np.zeros((len(some), len(others)), np.int64), _CELLS_AT_ONCE // len(texts) + 1
+    for first in range(0, is_shared.sum(), step):
+        inside = (first <= columns) & (columns < first + step)
+        has = np.zeros((len(texts), min(step, is_shared.sum() - first)), np.float32)
+        has[owners[inside], columns[inside] - first] = 1
+        common += (has[some] @ has[others].T).astype(np.int64)
+    return sizes, common
+
+
 def frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell, how far its count over all texts (``data``) stands out: 0, or by powers of 2."""
     ship_library(texts.sparkSession)
