@@ -38,7 +38,7 @@ def assert_exact(spark, rows, items, width, **options):
     docs = with_clashing_columns(documents(spark, rows))
     benchmark = with_clashing_columns(spark.createDataFrame(items, ITEMS))
     found = [
-        (row.doc_id, row.n_words, [w for span in row.word_spans for w in range(*span)], row.item_ids)
+        (row.doc_id, row.n_words, [w for hit in row.word_spans for w in range(*hit)], row.item_ids)
         for row in find_contamination(docs, benchmark, width, **options).collect()
     ]
     assert in_order(found) == in_order(brute_force(rows, items, width))
@@ -91,7 +91,8 @@ def test_an_empty_benchmark_hits_nothing(spark):
 
 def test_passages_are_cut_or_their_documents_dropped(spark):
     docs = documents(spark, ["Café: One, two THREE four; später", "one two three", "one two", None])
-    findings = find_contamination(docs, spark.createDataFrame([(1, "one two three four")], ITEMS), 3)
+    benchmark = spark.createDataFrame([(1, "one two three four")], ITEMS)
+    findings = find_contamination(docs, benchmark, 3)
     assert rows_of(drop_contaminated(docs, findings), "doc_id") == [(2,), (3,)]
     left = rows_of(cut_contaminated(docs, findings), "doc_id", "text", "n_chars")
     assert left == [(0, "Café: ; später", 14), (2, "one two", 7), (3, None, None)]

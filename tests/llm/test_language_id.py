@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 import regex
@@ -38,14 +39,15 @@ class PlainBackoff:
 
     def cost(self, word, lang):
         for kind in (0, 4, 3, 2, 1):
-            if known := [self.costs[kind, f] for f in features_of(word, kind) if (kind, f) in self.costs]:
+            keys = [(kind, feature) for feature in features_of(word, kind)]
+            if known := [self.costs[key] for key in keys if key in self.costs]:
                 return sum(costs.get(lang, -math.log(5e-7)) for costs in known) / len(known)
         return 0.0
 
     def verdict(self, text):
         if not (words := words_of(text)):
             return "und", 0.0, 0
-        means = {lang: sum(self.cost(w, lang) for w in words) / len(words) for lang in self.languages}
+        means = {lang: fmean(self.cost(word, lang) for word in words) for lang in self.languages}
         best = min(means, key=means.get)
         return best, 1 / sum(math.exp(means[best] - mean) for mean in means.values()), len(words)
 
@@ -53,7 +55,8 @@ class PlainBackoff:
 def test_verdicts_match_a_plain_backoff(spark):
     unseen = ["Ungschpfkeitachzu", "ЩАЖИМЫКАЛОЕТ—ни«ка»", "üq", "梦", "…😀́ ²", "th3er_an"]
     rows = [*enumerate(unseen, 200), *odd_rows()]
-    model = LanguageModel.train(with_clashing_columns(documents(spark, [*TRAINING, (9, "ü", None)])))
+    training = documents(spark, [*TRAINING, (9, "ü", None)])
+    model = LanguageModel.train(with_clashing_columns(training))
     found = identify_languages(with_clashing_columns(documents(spark, rows)), model)
 
     plain = PlainBackoff(TRAINING)

@@ -18,7 +18,7 @@ def test_statistics_of_a_text_worked_out_by_hand(spark):
     null, found, empty = (row.asDict() for row in measured.collect())
     assert null == empty == dict.fromkeys(STATISTICS, 0.0)
     of_bytes = {"upper": 2, "digit": 1, "space": 7, "punctuation": 2, "symbol": 1, "non_ascii": 2}
-    of_words = {"short_word": 6, "long_word": 0, "distinct_word": 4, "top_word": 4, "distinct_pair": 6}
+    of_words = dict(short_word=6, long_word=0, distinct_word=4, top_word=4, distinct_pair=6)
     assert found == pytest.approx(
         {f"{name}_share": count / 27 for name, count in of_bytes.items()}
         | {f"{name}_share": count / 8 for name, count in of_words.items()}
@@ -45,9 +45,11 @@ def test_held_out_labels_are_predicted_and_teach_nothing(spark, example_dir, dat
 
 def test_the_compiled_score_is_the_sum_of_the_rules_that_hold(spark):
     # The junk is made up for the test: shouting, and one word over and over.
-    junk = [prose(n, 50).upper().replace(" ", "!! ") if n % 2 else "buy " * n for n in range(20, 50)]
+    junk = [prose(n, 50).upper().replace(" ", "!! ") for n in range(15)]
+    junk += ["buy " * n for n in range(20, 35)]
     texts = [prose(n, 20 + n) for n in range(60)] + junk
-    labels = [(n, int(n < 60)) for n in range(90) if n % 3] + [(0, None), (None, 1), (3, 7), (999, 0)]
+    labels = [(n, int(n < 60)) for n in range(90) if n % 3]
+    labels += [(0, None), (None, 1), (3, 7), (999, 0)]
     statistics = measure(with_clashing_columns(documents(spark, texts + odd_rows())))
     labels = with_clashing_columns(spark.createDataFrame(labels, LABELS))
     ensemble = RuleEnsemble.fit(statistics, labels, training_rows=50)
@@ -64,7 +66,10 @@ def test_the_compiled_score_is_the_sum_of_the_rules_that_hold(spark):
             assert (row.score > 0.5) == (row.doc_id < 60)
 
 
-@pytest.mark.parametrize("labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "labels, score", [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 0), (1, 1)], 0.5)]
+)
 def test_labels_that_teach_nothing_give_every_text_their_share(spark, labels, score):
-    scores = score_quality(documents(spark, ["a", "a", None]), spark.createDataFrame(labels, LABELS))
+    docs = documents(spark, ["a", "a", None])
+    scores = score_quality(docs, spark.createDataFrame(labels, LABELS))
     assert [row.score for row in scores.collect()] == pytest.approx([score] * 3)

@@ -46,7 +46,9 @@ def test_query_matches_its_sql(spark, example_dir, query, statement):
     assert rows_of(query(spark, example_dir), "*") == in_order(expected)
 
 
-@pytest.mark.parametrize("query", [*ON_DOCUMENTS, queries.embedding_duplicates, queries.archived_pages])
+@pytest.mark.parametrize(
+    "query", [*ON_DOCUMENTS, queries.embedding_duplicates, queries.archived_pages]
+)
 def test_empty_tables_give_no_rows(spark, bare_dirs, query):
     assert query(spark, bare_dirs[0]).collect() == []
 

@@ -38,7 +38,7 @@ def reader_of(content):
 def foreign_package(path, warc_method=zipfile.ZIP_STORED):
     """A package as another tool might write it: a plain WARC and an index of two gzip members."""
     records = [
-        b"WARC/1.0\r\nwarc-type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
+        b"WARC/1.0\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(body), body)
         for body in (b"first", b"second")
     ]
     places = [("0", str(len(records[0]))), (str(len(records[0])), str(len(records[1])))]
@@ -57,7 +57,8 @@ def test_members_are_found_from_the_directory(monkeypatch, zip64):
     with zipfile.ZipFile(buffer := io.BytesIO(), "w") as package:
         package.comment = b"PK\x05\x06 in a comment that is long enough to pass for a record"
         for name, data in members.items():
-            package.writestr(name, data, zipfile.ZIP_DEFLATED if "b" in name else zipfile.ZIP_STORED)
+            method = zipfile.ZIP_DEFLATED if "b" in name else zipfile.ZIP_STORED
+            package.writestr(name, data, method)
     content = buffer.getvalue()
     assert (b"PK\x06\x06" in content) == zip64
 
@@ -102,7 +103,8 @@ def test_the_query_describes_the_full_payload_of_revisits_too(spark, dataset):
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    write_packages(spark.createDataFrame(ROWS[:7], PAGES), str(tmp_path / "a"), revisit_from_bytes=1)
+    pages = spark.createDataFrame(ROWS[:7], PAGES)
+    write_packages(pages, str(tmp_path / "a"), revisit_from_bytes=1)
     assert read_index(spark, str(tmp_path / "a")).where("mime = 'warc/revisit'").count() == 4
 
 

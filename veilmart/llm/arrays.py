@@ -16,7 +16,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
-    """Consecutive rows with at most ``max_bytes`` of text. A longer text is a portion of its own."""
+    """Consecutive rows with at most ``max_bytes`` of text. A longer text stands alone."""
     bounds = bounds_of(pc.binary_length(texts).to_numpy())
     first = 0
     while first < len(texts):

@@ -91,7 +91,7 @@ class _Windows:
         )
 
     def _in_symbols_of(self, vocabulary: pa.Array) -> np.ndarray:
-        """The phrases in a shard's symbols. A word that it lacks becomes 0, which is never found."""
+        """The phrases in a shard's symbols. A word that it lacks is 0, which is never found."""
         own = pc.index_in(vocabulary, self.vocabulary).fill_null(-1).to_numpy()
         symbols = np.zeros(len(self.vocabulary) + 1, np.int32)
         symbols[own[own >= 0]] = np.flatnonzero(own >= 0) + _FIRST_WORD
@@ -113,7 +113,7 @@ def find_contamination(
     width: int = WINDOW_WORDS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Where each document has ``width`` consecutive words of a benchmark item (``item_id``, ``text``).
+    """Where documents have ``width`` consecutive words of a benchmark item (``item_id``, ``text``).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z folded. An item with fewer
     words is looked for whole, and one without words, or null, matches nothing.
@@ -161,7 +161,7 @@ def cut_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _hit(findings: DataFrame) -> DataFrame:
     # Stored by themselves, the few hits have a known size, and the corpus need not be shuffled.
-    return materialize(findings.where(F.size("spans") > 0).select(*ROW_KEY, "spans"), "contaminated")
+    return materialize(findings.where(F.size("spans") > 0).select(*ROW_KEY, "spans"), "hit")
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -174,7 +174,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield items.toArrow()
         return
     draw = F.xxhash64(*items.columns)
-    lined_up = with_shuffled_offsets(items.withColumn("line", F.lit(0)), "line", draw, [], size, "at")
+    in_one_line = items.withColumn("line", F.lit(0))
+    lined_up = with_shuffled_offsets(in_one_line, "line", draw, [], size, "at")
     lined_up = materialize(lined_up, "benchmark")
     for start in range(0, total, block_bytes):
         yield lined_up.where(F.col("at").between(start, start + block_bytes - 1)).toArrow()

@@ -124,7 +124,8 @@ def _train(
     vertices: DataFrame, threshold: float, recall: float, sample_values: int
 ) -> Quantizer | None:
     """An index for the commonest length of vector, or None if there is no vector."""
-    commonest = vertices.groupBy("dimensions").count().orderBy(F.desc("count"), "dimensions").first()
+    lengths = vertices.groupBy("dimensions").count()
+    commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
     if commonest is None:
         return None
     dimensions, count = commonest
@@ -145,9 +146,10 @@ def _code_vectors(batches: Iterator[pa.RecordBatch], index: Quantizer) -> Iterat
                 homes, probed = index.route(units)
                 codes, errors = index.encode(units, homes)
                 owners, lists = np.nonzero(probed)
+                probes = arrays.list_array(lists.astype(np.int32), owners, len(rows))
                 yield (
                     rows.append_column("home", pa.array(homes, pa.int32()))
-                    .append_column("probes", arrays.list_array(lists.astype("i4"), owners, len(rows)))
+                    .append_column("probes", probes)
                     .append_column("codes", pa.array(map(bytes, codes), pa.binary()))
                     .append_column("error", pa.array(errors, pa.float32()))
                 )
@@ -180,7 +182,8 @@ def _compare_in_tiles(coded: DataFrame, index: Broadcast, threshold: float) -> D
 def _compare(tile: pa.RecordBatch, index: Quantizer, threshold: float) -> pa.Table:
     ids, copies, homes = (tile[name].to_numpy() for name in ("vertex", "copies", "home"))
     members, queries = (
-        np.flatnonzero(tile[role].to_numpy(zero_copy_only=False)) for role in ("is_member", "is_query")
+        np.flatnonzero(tile[role].to_numpy(zero_copy_only=False))
+        for role in ("is_member", "is_query")
     )
     home = tile["list"][0].as_py()
     codes = arrays.flat_bytes(tile["codes"])[0].reshape(-1, SUBSPACES)[members]

@@ -79,7 +79,8 @@ class FmIndex:
         bounds = np.tile([[0], [self.size]], len(found))
         for column in reversed(range(phrases.shape[1])):
             symbols = phrases[found, column]
-            bounds = np.where(symbols == NOTHING, bounds, self.transform.sorted_rank(bounds, symbols))
+            narrowed = self.transform.sorted_rank(bounds, symbols)
+            bounds = np.where(symbols == NOTHING, bounds, narrowed)
             occurs = bounds[0] < bounds[1]
             found, bounds = found[occurs], bounds[:, occurs]
         return found, bounds[0], bounds[1]
@@ -90,5 +91,6 @@ class FmIndex:
         while len(pending):
             known = self.sampled.at(rows)
             positions[pending[known]] = self.samples[self.sampled.rank(rows[known])] + steps
-            pending, rows, steps = pending[~known], self.transform.sorted_rank(rows[~known]), steps + 1
+            pending, rows = pending[~known], self.transform.sorted_rank(rows[~known])
+            steps += 1
         return positions

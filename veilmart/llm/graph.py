@@ -31,7 +31,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         return stars.toDF("vertex", "component")
 
     labels = materialize(connected_components(stars), "labels")
-    names = labels.groupBy("component").agg(F.min("vertex").alias("name"), F.count("*").alias("size"))
+    size = F.count("*").alias("size")
+    names = labels.groupBy("component").agg(F.min("vertex").alias("name"), size)
     names = materialize(names, "components")
     hot = skew.largest_keys(names, ["component"], "size")
     named = salted_join(labels, names, ["component"], spread_by="vertex", hot=hot)

@@ -116,9 +116,10 @@ def _shared_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
     shared, whole = similarity.as_integer_ratio()
     lacking = F.least("place", "rare").cast("long")
     reach = F.floor((F.col("size").cast("long") * whole - lacking * (shared + whole)) / shared)
-    entries = sets.select("vertex", "size", "rare", F.posexplode("prefix").alias("place", "signature"))
+    entries = sets.select("*", F.posexplode("prefix").alias("place", "signature"))
     rank = (F.col("rare") / F.col("size") * 1000).cast("short")
-    postings = entries.select("signature", "vertex", "size", reach.alias("reach"), rank.alias("rank"))
+    ranked = entries.withColumns({"reach": reach, "rank": rank})
+    postings = ranked.select("signature", *_POSTING, "rank")
 
     # Most signatures occur once, so they are first counted without anything else in tow.
     counts = materialize(entries.groupBy("signature").count().where(F.col("count") > 1), "counts")
@@ -132,12 +133,13 @@ def _shared_postings(sets: DataFrame, similarity: Fraction) -> DataFrame:
         F.max("reach").alias("most_reach"),
     )
     in_reach = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
-    return by_bucket(postings, buckets).where(in_reach).select("signature", *_POSTING, "pivot", "count")
+    with_pivots = by_bucket(postings, buckets).where(in_reach)
+    return with_pivots.select("signature", *_POSTING, "pivot", "count")
 
 
 def _pairs_with_pivots(postings: DataFrame) -> DataFrame:
     followers = postings.where(_may_match("pivot") & (F.col("vertex") != F.col("pivot.vertex")))
-    return followers.select(F.col("vertex").alias("a"), F.col("pivot.vertex").alias("b"), "pivot.rank")
+    return followers.select("vertex", "pivot.vertex", "pivot.rank").toDF("a", "b", "rank")
 
 
 def _unsettled(
@@ -182,14 +184,17 @@ def _pairs_across_groups(entries: DataFrame, hot: list[int]) -> DataFrame:
 
 
 def _crowds(entries: DataFrame) -> DataFrame | None:
-    """The vertices of crowded buckets in tiles. Buckets with one pivot are nearly the same crowd."""
+    """The vertices of crowded buckets in tiles. Buckets with one pivot are much the same crowd."""
     if entries.isEmpty():
         return None
     crowds = entries.groupBy("pivot", "vertex").agg(
-        F.max("size").alias("size"), F.lit(True).alias("is_member"), F.max("outside").alias("is_query")
+        F.max("size").alias("size"),
+        F.lit(True).alias("is_member"),
+        F.max("outside").alias("is_query"),
     )
     weight = F.greatest("size", F.lit(200))
-    return with_tiles(materialize(crowds, "crowds"), ["pivot"], weight, TILE_SHINGLES, TILE_SHINGLES)
+    crowds = materialize(crowds, "crowds")
+    return with_tiles(crowds, ["pivot"], weight, TILE_SHINGLES, TILE_SHINGLES)
 
 
 def _may_match(other: str) -> Column:
@@ -204,7 +209,8 @@ def _plausible(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataF
     both = _with_both_ends(materialize(pairs.distinct(), "candidates"), bitmaps)
     sizes = F.col("of_a.size").cast("long") + F.col("of_b.size")
     differing = _differing_bits(F.col("of_a.bitmap"), F.col("of_b.bitmap"))
-    return both.where(differing * (whole + shared) <= sizes * (whole - shared)).select(pairs.columns)
+    few_enough = differing * (whole + shared) <= sizes * (whole - shared)
+    return both.where(few_enough).select(pairs.columns)
 
 
 def _differing_bits(a: Column, b: Column) -> Column:

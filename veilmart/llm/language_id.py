@@ -1,4 +1,4 @@
-"""Language identification by words, with a backoff to character n-grams (Jauhiainen and others, 2016).
+"""Language identification by words, backing off to n-grams (Jauhiainen and others, 2016).
 
 A word that any language is known to use costs each language the negative log of its frequency
 there. Any other word is scored by its character n-grams: the longest of which at least one is
@@ -140,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _words_of(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
-    """Tokens between ASCII non-letters, the lower-case words in each distinct one, and their bounds.
+    """Tokens between ASCII non-letters, the lower-case words of each distinct one, their bounds.
 
     A word is a run of letters and marks with at least one letter, in any script.
     """

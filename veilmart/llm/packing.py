@@ -149,7 +149,8 @@ def _shares(sources: list[str | None], sizes: list[int], weights: dict[str, floa
     if unweighted and left < 1e-9:
         raise ValueError("the weights leave no share for the sources that have none")
     return [
-        weights.get(source, left * size / max(unweighted, 1)) for source, size in zip(sources, sizes)
+        weights.get(source, left * size / max(unweighted, 1))
+        for source, size in zip(sources, sizes)
     ]
 
 

@@ -86,7 +86,7 @@ class RuleEnsemble:
 
     def score(self) -> Column:
         """The probability of a good text, from the columns that ``measure`` gives."""
-        terms = [F.when(_holds(rule), weight).otherwise(0.0) for rule, weight in self.weights.items()]
+        terms = [_holds(rule).cast("double") * weight for rule, weight in self.weights.items()]
         return 1 / (1 + F.exp(-_sum([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:
@@ -96,7 +96,7 @@ class RuleEnsemble:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and the statistics of its text, computed once to be fitted and scored."""
+    """Each row's ``doc_id`` and the statistics of its text, stored to be fitted and scored."""
     measured = docs.select("doc_id", text_statistics().alias("statistics"))
     return materialize(measured.select("doc_id", "statistics.*"), "statistics")
 

@@ -72,7 +72,8 @@ class Quantizer:
         squares = self._squared_distances(units)
         homes, borders = self._borders(squares)
         to_pivots = np.sqrt(squares[:, self.first_tight :])
-        probes = np.hstack([borders <= self.margin + _SLACK, to_pivots <= 1.5 * self.radius + _SLACK])
+        near_pivots = to_pivots <= 1.5 * self.radius + _SLACK
+        probes = np.hstack([borders <= self.margin + _SLACK, near_pivots])
 
         inside, pivots = np.nonzero(to_pivots <= self.radius / 2 - _SLACK)
         homes[inside] = self.first_tight + pivots
@@ -126,7 +127,8 @@ class Quantizer:
             borders = self._borders(self._squared_distances(queries))[1]
             needed.append(borders[rows, homes[found]][rows + first != found])
         three_deviations = 3 * self.radius / np.sqrt(sample.any(axis=0).sum())
-        return float(min(self.radius, max(three_deviations, np.quantile(np.hstack(needed), recall))))
+        seen = np.quantile(np.hstack(needed), recall)
+        return float(min(self.radius, max(three_deviations, seen)))
 
 
 def _crowds(sample: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:

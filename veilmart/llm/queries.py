@@ -26,7 +26,7 @@ LEAST_QUALITY_SCORE = 0.3
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to passages of 200 bytes that occur twice, and a digest of the rest."""
+    """What each document loses to repeated passages of 200 bytes, and a digest of the rest."""
     return remove_repeats(_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",

@@ -52,7 +52,7 @@ class ShardTree:
         return replace(self, shards=self.shards + by)
 
     def place(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Add the column ``name``, the shard of each row's ``key``. Null is a key like any other."""
+        """Add the column ``name``, the shard of each row's ``key``. Null is a key too."""
         regions = -(-self.shards // self._span(_REGION))
         rows = rows.withColumn(name, F.lit(0))
         for level, fan in (
@@ -61,7 +61,8 @@ class ShardTree:
             (_SHARD, self.shards_per_rack),
         ):
             children = [F.col(name) * fan + place for place in range(fan)]
-            times = [self._draw(key, level, node) + self._lag(key, level, node) for node in children]
+            lags = self._lags(key, level)
+            times = [self._draw(key, level, node) + _by_node(node, lags, 0.0) for node in children]
             earliest = F.array_min(F.arrays_zip(F.array(*times), F.array(*children)))
             rows = rows.withColumn(name, earliest["1"])
         return rows
@@ -87,9 +88,6 @@ class ShardTree:
         bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(level), node), 12)
         return -F.log((bits + 0.5) / 2.0**52) / rate
 
-    def _lag(self, key: str, level: int, node: Column) -> Column:
-        return _by_node(node, self._lags(key, level), 0.0)
-
     def _lags(self, key: str, level: int) -> dict[int, Column]:
         """For the nodes with vacancies, how much later than the node its first shard is due."""
         span, never = self._span(level), F.lit(float("inf"))
@@ -117,7 +115,8 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     an order that is shuffled but the same in every run. Rows with equal or null keys share a shard
     and get neighbouring slots, in no particular order.
     """
-    placed = tree.place(rows.select(F.struct("*").alias("row"), F.col(key).alias("key")), "key", "shard")
+    keyed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    placed = tree.place(keyed, "key", "shard")
     draw = F.xxhash64("key", F.lit("slot"))
     numbered = with_shuffled_offsets(placed, "shard", draw, ["key"], F.lit(1), "slot")
     return numbered.select("row", *tree.region_and_rack("shard"), "shard", "slot")

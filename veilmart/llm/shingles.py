@@ -59,7 +59,7 @@ def overlaps(
     """
     numbers: dict[bytes, int] = {}
     sets = [
-        [numbers.setdefault(b" ".join(shingle), len(numbers)) for shingle in shingle_set(text, width)]
+        [numbers.setdefault(b" ".join(words), len(numbers)) for words in shingle_set(text, width)]
         for text in texts
     ]
     sizes = np.array([len(own) for own in sets])
@@ -78,7 +78,7 @@ def overlaps(
 
 
 def frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """For each cell, how far its count over all texts (``data``) stands out: 0, or by powers of 2."""
+    """For each cell, how far its count over all texts (``data``) stands out, in powers of 2."""
     ship_library(texts.sparkSession)
     counted = texts.select("data").mapInArrow(partial(_count_cells, width=width), _STRIPE)
     counts = np.zeros((_STRIPES, 2**CELL_BITS // _STRIPES), np.float32)

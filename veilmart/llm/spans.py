@@ -45,7 +45,7 @@ def bytes_without(data: Column, spans: Column) -> Column:
 
 
 def cut_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The documents, with all their columns, without the byte ``spans`` found for their ``ROW_KEY``.
+    """The documents, with all columns, without the byte ``spans`` found for their ``ROW_KEY``.
 
     A character that a cut runs through is removed whole, and ``n_chars``, if there is such a
     column, follows the text. A document of which only white space is left is dropped. Those without
@@ -67,7 +67,8 @@ def cut_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
     # Marked as it is, the function is not copied into the filter and run a second time.
     rows = with_findings(docs, findings).withColumn("left", left)
     rows = rows.where(untouched | F.col("left").isNotNull())
-    return rows.select(F.when(untouched, F.col("row")).otherwise(edited).alias("row")).select("row.*")
+    rows = rows.withColumn("row", F.when(untouched, F.col("row")).otherwise(edited))
+    return rows.select("row.*")
 
 
 def _remains(text: pa.Scalar, spans: pa.Scalar) -> list[bytes]:

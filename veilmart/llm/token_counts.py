@@ -52,7 +52,8 @@ class UnigramModel:
         for piece in pieces:
             state = 0
             for character in piece:
-                state = states.setdefault(state << _CHARACTER_BITS | ord(character), len(states) + 1)
+                edge = state << _CHARACTER_BITS | ord(character)
+                state = states.setdefault(edge, len(states) + 1)
             ends.append(state)
         scores = np.full(len(states) + 1, -np.inf)
         scores[ends] = list(pieces.values())

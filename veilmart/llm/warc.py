@@ -33,8 +33,8 @@ def target_uri(url: str | None) -> str:
 def format_record(page: Mapping, captured_at: datetime) -> tuple[bytes, dict]:
     """A page's record as a gzip member of its own, and what the index says about it.
 
-    The page has ``page_id``, ``url``, ``record_id``, ``payload`` and ``original``. With an original,
-    which has a ``record_id`` and a ``url``, the record is a revisit and leaves the payload out.
+    The page has ``page_id``, ``url``, ``record_id``, ``payload`` and ``original``. With an
+    original (``record_id`` and ``url``), the record is a revisit and leaves the payload out.
     """
     payload, original = page["payload"], page["original"]
     date = f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"

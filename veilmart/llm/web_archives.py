@@ -104,7 +104,8 @@ def write_packages(
         revisits = _revisits(rows.where(F.length("payload") >= revisit_from_bytes))
         planned = rows.join(revisits, "record_id", "left").drop("content")
         # In a fixed order, a second attempt cuts its packages at the same records.
-        written = planned.sortWithinPartitions("record_id").mapInArrow(write, from_arrow_schema(_PACKAGES))
+        ordered = planned.sortWithinPartitions("record_id")
+        written = ordered.mapInArrow(write, from_arrow_schema(_PACKAGES))
         written.write.parquet(f"{folder}/_manifest")
 
 
@@ -162,7 +163,8 @@ def _revisits(rows: DataFrame) -> DataFrame:
     """The records whose payload another one stores, each with that ``original``."""
     rows = materialize(rows.drop("payload"), "digests")
     repeated = rows.groupBy("content").agg(
-        F.count("*").alias("copies"), F.max(F.struct("page_id", "url", "record_id")).alias("original")
+        F.count("*").alias("copies"),
+        F.max(F.struct("page_id", "url", "record_id")).alias("original"),
     )
     repeated = materialize(repeated.where(F.col("copies") > 1), "originals")
     hot = skew.largest_keys(repeated, ["content"], "copies")
@@ -205,7 +207,7 @@ def _fill_package(
     index = "".join(sorted(lines)).encode()
     package.writestr("indexes/index.cdxj", index, zipfile.ZIP_DEFLATED)
     resources = [
-        {"name": posixpath.basename(path), "path": path, "hash": f"sha256:{digest}", "bytes": length}
+        dict(name=posixpath.basename(path), path=path, hash=f"sha256:{digest}", bytes=length)
         for path, digest, length in (
             (f"archive/{_WARC_NAME}", checksum.hexdigest(), size),
             ("indexes/index.cdxj", hashlib.sha256(index).hexdigest(), len(index)),
@@ -224,7 +226,7 @@ def _index_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _entries(package: pa.NativeFile) -> Iterator[dict]:
-    """The entries of all a package's indexes, with offsets counted from the start of the package."""
+    """The entries of all a package's indexes, with offsets from the start of the package."""
     members = read_directory(package.read_at, package.size())
 
     @cache

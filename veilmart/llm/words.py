@@ -52,4 +52,5 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool =
 
     words = binary_array(raw.translate(None, separators), stops - starts).dictionary_encode()
     word_bounds = np.searchsorted(starts, bounds)
-    return Words(words.dictionary, words.indices.to_numpy(), word_bounds, starts, stops, bounds[:-1])
+    ids = words.indices.to_numpy()
+    return Words(words.dictionary, ids, word_bounds, starts, stops, bounds[:-1])
