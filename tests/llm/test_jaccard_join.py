@@ -73,6 +73,15 @@ def test_families_and_chains_match_brute_force(spark, monkeypatch, request, widt
     assert_exact(documents(spark, texts), width, threshold)
 
 
+def test_the_whole_join_lists_every_link_between_different_sets(spark):
+    texts = [edited(prose(n // 50, 100), n, 1 + n % 3) for n in range(56)]
+    sets = [set_of(text, 5) for text in texts]
+    pairs = combinations(range(len(texts)), 2)
+    expected = [(a, b, False) for a, b in pairs if are_similar(sets[a], sets[b], 0.8)]
+    found = jaccard_join.similar_pairs(documents(spark, [*texts, texts[3].upper(), None, None]))
+    assert rows_of(found, "*") == in_order([*expected, (56, 3, True)])
+
+
 def test_a_family_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     compared, plausible = [], jaccard_join._plausible
 

@@ -56,19 +56,9 @@ def near_duplicate_groups(
     A text without words, or null, is linked with nothing. So is a row with a null id, whose
     ``component_id`` is null. Rows that share an id are one document, with the links of them all.
     """
-    if width < 1 or not 0.5 < threshold <= 1:
-        raise ValueError("width must be positive, and threshold above 0.5 and at most 1")
-    similarity = Fraction(threshold).limit_denominator(10_000)
-    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
-
+    texts, similarity = _texts(docs), _as_fraction(threshold)
     profiles = _profiles(texts, width, similarity)
-    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    sets = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("vertex"),
-        F.count("*").alias("copies"),
-        *[F.first(name).alias(name) for name in ("size", "rare", "prefix", "bitmap")],
-    )
-    sets = materialize(sets, "sets")
+    sets = _distinct_sets(profiles)
     postings = _shared_postings(sets, similarity)
 
     to_pivots = _plausible(_pairs_with_pivots(postings), sets, similarity)
@@ -80,7 +70,7 @@ def near_duplicate_groups(
     crowds = _crowds(unsettled.where("crowded"))
     links = links.unionByName(_verified(pairs, crowds, texts, width, similarity))
 
-    groups = smallest_reachable(links.unionByName(_links_of_copies(linkable, sets)))
+    groups = smallest_reachable(links.unionByName(_links_of_copies(profiles, sets)))
     return profiles.join(groups, F.col("doc_id") == F.col("vertex"), "left").select(
         "doc_id",
         F.col("size").cast("long").alias("n_shingles"),
@@ -88,7 +78,42 @@ def near_duplicate_groups(
     )
 
 
+@leaves_only_result
+def similar_pairs(
+    docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = SIMILARITY
+) -> DataFrame:
+    """The whole join, as ids ``a`` and ``b`` and whether they are ``copies``, with equal sets.
+
+    A copy is paired only with the smallest id that has its set, as ``b``. Between those smallest
+    ids, every link is listed once, with ``a`` below ``b``. The rules for words, nulls and shared
+    ids are those of ``near_duplicate_groups``, which is far cheaper if groups are all that counts.
+    """
+    texts, similarity = _texts(docs), _as_fraction(threshold)
+    profiles = _profiles(texts, width, similarity)
+    sets = _distinct_sets(profiles)
+
+    no_groups = sets.select("vertex", F.col("vertex").alias("component")).limit(0)
+    entries, hot = _unsettled(_shared_postings(sets, similarity), no_groups, similarity)
+    pairs = _plausible(_pairs_across_groups(entries.where("NOT crowded"), hot), sets, similarity)
+    crowds = _crowds(entries.where("crowded"))
+    links = _verified(pairs, crowds, texts, width, similarity, spanning=False).distinct()
+    copies = _links_of_copies(profiles, sets).distinct()
+    return links.withColumn("copies", F.lit(False)).union(copies.withColumn("copies", F.lit(True)))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("data"))
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0.5 < threshold <= 1:
+        raise ValueError("threshold must be above 0.5 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    if width < 1:
+        raise ValueError("width must be positive")
     profiler = Profiler(frequency_levels(texts, width), width, similarity)
     shared = texts.sparkSession.sparkContext.broadcast(profiler)
     describe = per_text(lambda portion: shared.value.profiles(portion), PROFILE)
@@ -96,6 +121,17 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     return materialize(described.select("doc_id", "profile.*"), "profiles")
 
 
+def _distinct_sets(profiles: DataFrame) -> DataFrame:
+    """One profile per set that can be linked, with its smallest id as ``vertex``."""
+    linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+    sets = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("vertex"),
+        F.count("*").alias("copies"),
+        *[F.first(name).alias(name) for name in ("size", "rare", "prefix", "bitmap")],
+    )
+    return materialize(sets, "sets")
+
+
 def _links_of_copies(profiles: DataFrame, sets: DataFrame) -> DataFrame:
     copied = sets.where(F.col("copies") > 1).select("digest", "vertex", "copies")
     hot = skew.largest_keys(copied, ["digest"], "copies")
@@ -226,15 +262,20 @@ def _differing_bits(a: Column, b: Column) -> Column:
 
 @leaves_only_result
 def _verified(
-    pairs: DataFrame, crowds: DataFrame | None, texts: DataFrame, width: int, similarity: Fraction
+    pairs: DataFrame,
+    crowds: DataFrame | None,
+    texts: DataFrame,
+    width: int,
+    similarity: Fraction,
+    spanning: bool = True,
 ) -> DataFrame:
-    """The stored pairs whose texts are really similar, and links that span those within crowds."""
+    """The stored pairs that are really similar, and the links in crowds, or enough to span them."""
     pairs = pairs.select("a", "b")
     if crowds is None and pairs.isEmpty():
         return pairs
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, width, similarity)
+        return _links_in_tile(tile, width, similarity, spanning)
 
     def are_similar(first: pa.Array, second: pa.Array) -> pa.Array:
         # The join leaves the pairs of one second text next to each other.
@@ -260,15 +301,15 @@ def _verified(
     return links.union(tiles.applyInArrow(link_tile, "a long, b long"))
 
 
-def _links_in_tile(tile: pa.Table, width: int, similarity: Fraction) -> pa.Table:
+def _links_in_tile(tile: pa.Table, width: int, similarity: Fraction, spanning: bool) -> pa.Table:
     shared, whole = similarity.as_integer_ratio()
     queries, members = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_query", "is_member"))
     sizes, common = overlaps(tile["data"].to_pylist(), width, queries, members)
     unions = sizes[queries, None] + sizes[members] - common
     rows, columns = np.nonzero((common > 0) & (common * whole >= unions * shared))
-    ids = tile["vertex"].to_numpy()
-    roots = ids[unite(np.arange(len(ids)), queries[rows], members[columns])]
-    return pa.table({"a": ids, "b": roots}).filter(ids != roots)
+    ids, a, b = tile["vertex"].to_numpy(), queries[rows], members[columns]
+    a, b = (ids, ids[unite(np.arange(len(ids)), a, b)]) if spanning else (ids[a], ids[b])
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)}).filter(a != b)
 
 
 def _with_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
