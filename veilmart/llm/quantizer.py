@@ -19,6 +19,7 @@ CODES = 256
 # A ball must hold so many vectors of the sample to become a tight list.
 TIGHT_MEMBERS = 32
 
+_CROWD_SEEDS = 2048
 _ITERATIONS = 8
 _CODEBOOK_SAMPLE = 8192
 _CALIBRATION_QUERIES = 2048
@@ -133,16 +134,17 @@ class Quantizer:
 
 def _crowds(sample: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """The centres of the balls that are crowded, and a sample that has each crowd only once."""
-    cosine = 1 - radius**2 / 2
+    from_centre, across = 1 - radius**2 / 2, 1 - 2 * radius**2 - _SLACK
+    seeds = np.array_split(sample[:_CROWD_SEEDS], _CROWD_SEEDS // 64)
+    company = np.concatenate([np.count_nonzero(some @ sample.T >= across, 1) for some in seeds])
+
     pivots, loose = [], np.ones(len(sample), bool)
-    for seed in range(min(len(sample), 256)):
+    for seed in np.flatnonzero(company >= TIGHT_MEMBERS):
         if loose[seed]:
-            near = loose & (sample @ sample[seed] >= 1 - 2 * radius**2 - _SLACK)
-            if near.sum() < TIGHT_MEMBERS:
-                continue
+            near = loose & (sample @ sample[seed] >= across)
             centre = sample[near].mean(axis=0)
             centre /= np.linalg.norm(centre)
-            if (sample[near] @ centre >= cosine).sum() >= TIGHT_MEMBERS:
+            if (sample[near] @ centre >= from_centre).sum() >= TIGHT_MEMBERS:
                 pivots.append(centre)
                 loose &= ~near
                 loose[seed] = True
