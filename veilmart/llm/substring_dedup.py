@@ -9,7 +9,8 @@ whole:
 2. Spark counts the buckets. One with a single piece is settled, and that is most of a corpus.
 3. The other buckets are shuffled to tasks, which refine them to the full depth (see ``suffixes``).
 4. A crowded bucket is not sent to one task. Its equal pieces are counted, and the distinct ones go
-   through the same steps once more with the whole window as the q-gram, which splits any bucket.
+   through the same steps with a longer q-gram. The last is the whole window, which splits any
+   bucket down to equal pieces.
 
 Hashes only choose buckets. Whether two windows are equal is decided on their bytes.
 """
@@ -34,7 +35,7 @@ WINDOW_BYTES = 200
 # A long text is handled as overlapping segments with so many windows each.
 SEGMENT_WINDOWS = 16_384
 # A bucket with more pieces than this is crowded.
-BUCKET_PIECES = 512
+BUCKET_PIECES = 2048
 
 _SEGMENT_KEY = [*ROW_KEY, "origin"]
 _PIECES = "doc long, tag long, origin int, bucket long, first int, windows int"
@@ -73,13 +74,15 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     segment = F.substring("data", F.col("origin") + 1, F.lit(SEGMENT_WINDOWS + length - 1))
     segments = texts.withColumn("origin", F.explode(origins)).withColumn("data", segment)
 
-    found = _repeats(segments, length, gram=max(1, length // 3))
+    grams = sorted({length // 3, length * 7 // 8, length} - {0})
+    found = _repeats(segments, length, grams)
     per_text = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return per_text.withColumn("spans", spans.merged(F.col("spans")))
 
 
-def _repeats(segments: DataFrame, length: int, gram: int) -> DataFrame:
+def _repeats(segments: DataFrame, length: int, grams: list[int]) -> DataFrame:
     """Spans that together cover exactly the repeated windows of the segments."""
+    gram, *longer = grams
     pieces = _pieces_of_shared_buckets(segments, length, gram)
     buckets = pieces.where(~F.col("crowded")).repartition("bucket").sortWithinPartitions("bucket")
     found = buckets.mapInArrow(partial(_refine_buckets, length=length), _FOUND)
@@ -93,9 +96,7 @@ def _repeats(segments: DataFrame, length: int, gram: int) -> DataFrame:
     distinct = materialize(counted.select("first.*", "data", "copies"), "distinct-pieces")
     copied = crowded.join(distinct.where(F.col("copies") == 1), _SEGMENT_KEY, "left_anti")
     found = found.unionByName(copied.select(*ROW_KEY, F.col("origin").alias("start"), "stop"))
-    if gram == length:
-        return found
-    return found.unionByName(_repeats(distinct.drop("copies"), length, gram=length))
+    return found.unionByName(_repeats(distinct.drop("copies"), length, longer)) if longer else found
 
 
 @leaves_only_result
