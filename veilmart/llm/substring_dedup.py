@@ -76,8 +76,11 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
 
     grams = sorted({length // 3, length * 7 // 8, length} - {0})
     found = _repeats(segments, length, grams)
-    per_text = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return per_text.withColumn("spans", spans.merged(F.col("spans")))
+    # A text that repeats one byte has a span per window, so each segment's are merged first.
+    segment_spans = spans.merged(F.collect_set(F.struct("start", "stop"))).alias("spans")
+    near = found.groupBy(*ROW_KEY, F.floor(F.col("start") / SEGMENT_WINDOWS)).agg(segment_spans)
+    text_spans = spans.merged(F.flatten(F.collect_list("spans"))).alias("spans")
+    return near.groupBy(*ROW_KEY).agg(text_spans)
 
 
 def _repeats(segments: DataFrame, length: int, grams: list[int]) -> DataFrame:
