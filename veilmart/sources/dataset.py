@@ -37,6 +37,7 @@ def stream_table(
 
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The Parquet at a location, under a declared schema."""
-    if not path_exists(spark, location):
+    rows = spark.read.schema(schema).parquet(location) if path_exists(spark, location) else None
+    if rows is None or not rows.inputFiles():
         raise MissingTableError(f"there is no table at {location}; has it been loaded?")
-    return spark.read.schema(schema).parquet(location)
+    return rows
