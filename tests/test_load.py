@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import components_of, distinct_records, tuples
-from tests.rows import at, frame, landed, person
+from tests.rows import at, frame, landed, person, write_dataset
 from veilmart.functions.sql import EXAMPLE_SETTINGS
 from veilmart.load import identity, queries
 from veilmart.load.layout import publish_by_country, read_country
 from veilmart.load.masking import mask
-from veilmart.load.persons import append_new, load_all, persons_table, upsert
+from veilmart.load.persons import append_new, load_all, persons_table
 from veilmart.load.screening import quarantine
 from veilmart.sources.dataset import read_table
 from veilmart.sources.schemas import PERSONS
@@ -51,21 +51,21 @@ def test_appending_the_same_records_again_adds_nothing(spark, workspace):
     assert tuples(persons_table(workspace).read(), "id", "country") == [(1, "Chad"), (2, "Germany")]
 
 
-def test_a_merge_can_fail_or_be_repeated(spark, workspace, stop_before_publishing):
+def test_a_merge_can_fail_or_be_repeated(spark, workspace, tmp_path, stop_before_publishing):
     table = persons_table(workspace)
     before = tuples(table.append(frame(spark, "persons", [person(1), person(2)])))
     records = [landed(1, 2, fetched_at=at(1), country=None), landed(2, 2), landed(3, 3)]
-    records = frame(spark, "raw_persons", records)
+    dataset = write_dataset(tmp_path / "dataset", raw_persons=records)
     stop_before_publishing("persons")
     with pytest.raises(InterruptedError):
-        upsert(workspace, records, AS_OF)
+        queries.upsert_persons(spark, dataset, workspace=workspace)
     assert tuples(table.read()) == before
 
-    merged = upsert(workspace, records, AS_OF)
+    merged = queries.upsert_persons(spark, dataset, workspace=workspace)
     assert tuples(merged, "id", "action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
-    repeated = upsert(workspace, records, AS_OF)
+    repeated = queries.upsert_persons(spark, dataset, workspace=workspace)
     assert tuples(repeated, "id", "action") == [(1, "kept"), (2, "unchanged"), (3, "unchanged")]
-    assert tuples(table.read()) == tuples(merged, *PERSONS.names)
+    assert tuples(table.read()) == tuples(repeated, *PERSONS.names)
 
 
 def test_the_layout_by_country_reads_back_unchanged(spark, workspace, awkward_dir):
