@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from veilmart.llm.shipping import ship_library
+from veilmart.llm.workers import prepare_workers
 
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 2 * 2**20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,7 +61,7 @@ def per_text(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in portions(texts, max_bytes)])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 

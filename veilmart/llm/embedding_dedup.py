@@ -20,8 +20,8 @@ from veilmart.llm import arrays
 from veilmart.llm.corpus import bounded_sample
 from veilmart.llm.graph import smallest_reachable, unite
 from veilmart.llm.quantizer import SUBSPACES, Quantizer
-from veilmart.llm.shipping import ship_library
 from veilmart.llm.tiles import with_tiles
+from veilmart.llm.workers import prepare_workers
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
 from veilmart.storage import leaves_only_result, materialize
@@ -108,7 +108,7 @@ def _search(vertices: DataFrame, threshold: float, recall: float, sample_values:
     index = _train(vertices, threshold, recall, sample_values)
     if index is None:
         return vertices.sparkSession.createDataFrame([], _FOUND)
-    ship_library(vertices.sparkSession)
+    prepare_workers(vertices.sparkSession)
     shared = vertices.sparkSession.sparkContext.broadcast(index)
     coded = vertices.mapInArrow(
         lambda batches: _code_vectors(batches, shared.value), f"{vertices.schema.toDDL()}, {_CODED}"

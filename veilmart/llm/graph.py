@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from veilmart.llm.shipping import ship_library
+from veilmart.llm.workers import prepare_workers
 from veilmart.operators import skew
 from veilmart.operators.components import connected_components
 from veilmart.operators.joins import salted_join
@@ -24,7 +24,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Tasks first reduce bounded shares of the links to stars. If there was more than one share,
     the stars are then joined by contraction, in a number of passes that grows like log n.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     shares = links.count() // LINKS_PER_TASK + 1
     stars = links.select("a", "b").repartition(shares).mapInArrow(_stars, "a long, b long")
     if shares == 1:

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from veilmart.llm import arrays
 from veilmart.llm.corpus import valid_text_bytes
-from veilmart.llm.shipping import ship_library
 from veilmart.llm.words import NON_ALPHANUMERIC, Words, split_words
+from veilmart.llm.workers import prepare_workers
 from veilmart.storage import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -53,7 +53,7 @@ class LanguageModel:
     @classmethod
     def train(cls, docs: DataFrame, least_share: float = LEAST_SHARE) -> LanguageModel:
         """Count the words and n-grams in every ``text`` whose ``lang`` is not null."""
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         labelled = docs.where(F.col("lang").isNotNull())
         texts = labelled.select(F.col("lang").cast("string"), valid_text_bytes().alias("data"))
         with scratch_scope():

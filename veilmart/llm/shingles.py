@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from veilmart.llm import arrays
-from veilmart.llm.shipping import ship_library
 from veilmart.llm.words import split_words
+from veilmart.llm.workers import prepare_workers
 
 PROFILE = "struct<digest: binary, size: int, rare: int, prefix: array<long>, bitmap: array<long>>"
 
@@ -79,7 +79,7 @@ def overlaps(
 
 def frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
     """For each cell, how far its count over all texts (``data``) stands out, in powers of 2."""
-    ship_library(texts.sparkSession)
+    prepare_workers(texts.sparkSession)
     counted = texts.select("data").mapInArrow(partial(_count_cells, width=width), _STRIPE)
     counts = np.zeros((_STRIPES, 2**CELL_BITS // _STRIPES), np.float32)
     for stripe, summed in counted.repartition("stripe").mapInArrow(_sum_cells, _STRIPE).collect():

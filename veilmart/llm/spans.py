@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.llm.corpus import text_bytes, with_findings
-from veilmart.llm.shipping import ship_library
+from veilmart.llm.workers import prepare_workers
 
 SPANS = "array<struct<start: int, stop: int>>"
 
@@ -57,7 +57,7 @@ def cut_documents(docs: DataFrame, findings: DataFrame) -> DataFrame:
         joined = ("".join(part.decode(errors="ignore") for part in parts) for parts in remains)
         return pa.array((text if text.strip() else None for text in joined), pa.string())
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     untouched = F.col("spans").isNull()
     data = text_bytes(F.when(~untouched, F.col("row.text")))
     left = F.arrow_udf(cut, "string").asNondeterministic()(data, "spans")

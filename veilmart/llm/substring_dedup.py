@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from veilmart.llm import arrays, spans
 from veilmart.llm.corpus import ROW_KEY, row_key, text_bytes, with_findings
-from veilmart.llm.shipping import ship_library
 from veilmart.llm.suffixes import bucket_pointers
+from veilmart.llm.workers import prepare_workers
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
 from veilmart.storage import leaves_only_result, materialize
@@ -68,7 +68,7 @@ def repeated_spans(docs: DataFrame, length: int = WINDOW_BYTES) -> DataFrame:
     """The merged byte ``spans`` of repeated windows, by ``ROW_KEY``, for texts that have any."""
     if not 0 < length < 2 ** (_PLACE_BITS - 1):
         raise ValueError(f"length must be positive and below {2 ** (_PLACE_BITS - 1)}")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(*row_key(), text_bytes().alias("data")).where(F.length("data") >= length)
     origins = F.sequence(F.lit(0), F.length("data") - length, F.lit(SEGMENT_WINDOWS))
     segment = F.substring("data", F.col("origin") + 1, F.lit(SEGMENT_WINDOWS + length - 1))

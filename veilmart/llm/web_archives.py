@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from veilmart.llm import warc
 from veilmart.llm.arrays import PORTION_BYTES, in_portions
 from veilmart.llm.corpus import text_bytes
-from veilmart.llm.shipping import ship_library
+from veilmart.llm.workers import prepare_workers
 from veilmart.llm.zip_directory import STORED, BrokenArchiveError, inflate, read_directory
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
@@ -89,7 +89,7 @@ def write_packages(
     A package gets its name only when it is complete, and a task that is run again takes the same
     names. ``_manifest`` lists the packages, and is committed once all are there.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     folder = files.qualified(pages.sparkSession, folder)
     url = F.make_valid_utf8("url").alias("url")
     rows = pages.select(F.col("page_id").cast("long"), url, text_bytes("html").alias("payload"))
@@ -115,7 +115,7 @@ def read_index(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> Dat
     ``url``, ``mime`` and ``digest`` are as the index states them. A package that is broken, has no
     index or has its WARC files compressed by ZIP fails the job, with its path in the message.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return listed.select("path").mapInArrow(_index_partition, from_arrow_schema(_ENTRIES))
 
@@ -126,7 +126,7 @@ def read_records(entries: DataFrame) -> DataFrame:
     Each has ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``payload_digest`` and
     ``payload``. A revisit has no payload, and names the record that has it as ``original_id``.
     """
-    ship_library(entries.sparkSession)
+    prepare_workers(entries.sparkSession)
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
     ranges = entries.select("path", "offset", "length")
     # The entries are tiny beside their records, so Spark must not merge partitions by their size.

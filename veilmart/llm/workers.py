@@ -1,4 +1,4 @@
-"""Getting this package to the Python workers, which may not have it installed."""
+"""Getting the Python workers ready: they may lack this package, and have little memory."""
 
 import io
 import zipfile
@@ -11,10 +11,21 @@ from pyspark.sql import SparkSession
 from veilmart.storage import files
 from veilmart.storage.scratch import new_folder
 
+# Texts reach Python in batches of this size. Several copies of one lie outside the JVM's heap.
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has a bound of its own, and send the code."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _send_sources(spark)
+
+
+def _send_sources(spark: SparkSession) -> None:
     """Send the sources by way of the shared folder, once, unless they came as a zip already."""
     package = Path(__file__).resolve().parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
