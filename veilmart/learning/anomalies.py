@@ -12,8 +12,9 @@ from veilmart.storage import materialize
 
 # A load is flagged from this many standard deviations on.
 THRESHOLD = 3.5
-# So many providers are watched one by one, and all others together.
+# Up to so many providers are watched one by one, if they occur in this share of the loads.
 COMMON_PROVIDERS = 5
+COMMON_SHARE = 0.25
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 # However alike the loads are, sizes that differ by a quarter are within one standard deviation.
@@ -63,7 +64,7 @@ def score_loads(records: DataFrame, settings: Settings, threshold: float = THRES
     for name, quartiles in zip(signals, spreads):
         low, middle, high = quartiles or (0.0, 0.0, 0.0)
         deviation = (F.col(name) - middle) / max((high - low) / _NORMAL_QUARTILE_RANGE, 1.0)
-        one_sided = name in faults or name == "top_host"
+        one_sided = name in faults or name in ("other_hosts", "top_host")
         deviations[name] = F.least(deviation, F.col(name)) if one_sided else F.abs(deviation)
     deviations["provider_mix"] = F.greatest(*[deviations.pop(name) for name in mix])
     score = F.greatest(*deviations.values())
@@ -82,7 +83,8 @@ def _provider_mix(hosts: DataFrame, settings: Settings) -> dict[str, Column]:
     provider, records = F.col("provider"), F.col("records")
     spread = hosts.where(provider != settings.provider).groupBy("provider").count()
     widest = spread.orderBy(F.desc("count"), "provider").take(COMMON_PROVIDERS - 1)
-    common = [settings.provider, *(row.provider for row in widest)]
+    least = COMMON_SHARE * hosts.select("load_id").distinct().count()
+    common = [settings.provider, *(name for name, loads in widest if loads >= least)]
     uncommon = F.when(~provider.isin(common), records).otherwise(0)
     return {
         f"provider_{number}": F.sum(F.when(provider == name, records).otherwise(0))
