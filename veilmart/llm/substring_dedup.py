@@ -29,6 +29,7 @@ from veilmart.llm.suffixes import bucket_pointers
 from veilmart.llm.workers import prepare_workers
 from veilmart.operators import skew
 from veilmart.operators.joins import salted_join
+from veilmart.operators.reshape import stack
 from veilmart.storage import leaves_only_result, materialize
 
 WINDOW_BYTES = 200
@@ -94,12 +95,25 @@ def _repeats(segments: DataFrame, length: int, grams: list[int]) -> DataFrame:
     if crowded.isEmpty():
         return found
     counted = crowded.groupBy("data").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_SEGMENT_KEY)).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct(*_SEGMENT_KEY, "stop")).alias("first")
     )
     distinct = materialize(counted.select("first.*", "data", "copies"), "distinct-pieces")
-    copied = crowded.join(distinct.where(F.col("copies") == 1), _SEGMENT_KEY, "left_anti")
-    found = found.unionByName(copied.select(*ROW_KEY, F.col("origin").alias("start"), "stop"))
-    return found.unionByName(_repeats(distinct.drop("copies"), length, longer)) if longer else found
+    found = found.unionByName(_spans_of_all_but(crowded, distinct.where(F.col("copies") == 1)))
+    if not longer:
+        return found
+    return found.unionByName(_repeats(distinct.select(*_SEGMENT_KEY, "data"), length, longer))
+
+
+def _spans_of_all_but(pieces: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """What pieces cover. They mostly adjoin, so they are merged where the exceptions meet them."""
+    span = F.struct(F.col("origin").alias("start"), "stop")
+    excepted = exceptions.withColumn("excepted", F.col("origin"))
+    both = stack([pieces.withColumn("span", span), excepted])
+    near = both.groupBy(*ROW_KEY, F.floor(F.col("origin") / SEGMENT_WINDOWS)).agg(
+        F.collect_set("span").alias("spans"), F.collect_set("excepted").alias("excepted")
+    )
+    others = F.filter("spans", lambda each: ~F.array_contains("excepted", each["start"]))
+    return near.select(*ROW_KEY, F.inline(spans.merged(others)))
 
 
 @leaves_only_result
