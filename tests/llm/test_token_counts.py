@@ -1,5 +1,6 @@
 import math
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -52,6 +53,13 @@ def test_odd_rows_match_a_plain_viterbi(spark):
     assert_matches_viterbi(counted, docs, pieces)
 
 
+def test_later_portions_of_a_batch_are_counted_like_the_first():
+    model = UnigramModel.of_pieces({" ": -1.0, "é": -2.0, "ab": -1.0})
+    texts = [text.encode() for text in ("ab é" * 40, "", "éab ab", "b é")]
+    later = token_counts._count(pa.array(texts)[1:], model)
+    assert later.to_pylist() == token_counts._count(pa.array(texts), model).to_pylist()[1:]
+
+
 def test_counts_of_the_example_corpus_are_near_those_of_the_tokenizer(spark, example_dir):
     texts = [doc.text for doc in read_corpus_table(spark, example_dir, "documents").collect()]
     tokenizer = SentencePieceProcessor(model_file=tokenizer_file(queries.COUNTING_VOCABULARY))

@@ -108,9 +108,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def _count(texts: pa.Array, model: UnigramModel) -> pa.Array:
-    filled = pc.if_else(pc.equal(pc.binary_length(texts), 0), None, texts)
-    runs = pc.split_pattern(filled, " ")
-    bounds = arrays.bounds_of(pc.list_value_length(runs).fill_null(0).to_numpy())
+    filled = pc.binary_length(texts).to_numpy() > 0
+    runs = pc.split_pattern(texts, " ")
+    bounds = arrays.bounds_of(pc.list_value_length(runs).to_numpy())
     distinct = runs.flatten().dictionary_encode()
 
     spaced = pc.binary_replace_slice(distinct.dictionary, 0, 0, " ")
@@ -123,7 +123,8 @@ def _count(texts: pa.Array, model: UnigramModel) -> pa.Array:
 
     def per_text(values: np.ndarray) -> np.ndarray:
         per_run = arrays.sums_between(values, arrays.bounds_of(parts))
-        return arrays.sums_between(per_run[distinct.indices.to_numpy()], bounds)
+        sums = arrays.sums_between(per_run[distinct.indices.to_numpy()], bounds)
+        return np.where(filled, sums, 0)
 
     return arrays.struct_of(
         n_pretokens=per_text(np.ones_like(counts)),
