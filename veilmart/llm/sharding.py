@@ -64,7 +64,8 @@ class ShardTree:
             lags = self._lags(key, level)
             times = [self._draw(key, level, node) + _by_node(node, lags, 0.0) for node in children]
             earliest = F.array_min(F.arrays_zip(F.array(*times), F.array(*children)))
-            rows = rows.withColumn(name, earliest["1"])
+            # Were it nullable, a join on it would push a copy of the whole descent into a filter.
+            rows = rows.withColumn(name, F.coalesce(earliest["1"], F.lit(0)))
         return rows
 
     def region_and_rack(self, shard: str) -> list[Column]:
