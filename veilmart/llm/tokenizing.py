@@ -11,13 +11,14 @@ from tokenizers import Tokenizer
 
 from veilmart.llm.arrays import per_text
 from veilmart.llm.corpus import valid_text_bytes
+from veilmart.llm.words import WHITE_SPACE
 
 # Each Python worker remembers the ids of so many words, none of them longer than this.
 CACHED_WORDS = 2**19
 _CACHED_WORD_BYTES = 64
 
 _TRAILING = b".,"
-_PROBE = "One, two  three.\n\tFour's five... (six) 78 naïve,\r\n the end. "
+_PROBE = "One, two  three.\n\tFour's five... (six) 78 naïve,\r\n McEnd. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,6 +69,8 @@ class _WordIds(dict[bytes, bytes]):
     def __init__(self, tokenizer: Tokenizer, typecode: str) -> None:
         self.tokenizer = tokenizer
         self.typecode = typecode
+        self.model = tokenizer.model
+        self.folds_case = self.encode_whole(b"A") == self.encode_whole(b"a")
 
     def encode_whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
@@ -80,7 +83,14 @@ class _WordIds(dict[bytes, bytes]):
         stem = word.rstrip(_TRAILING)
         if stem != word and stem[-1:].isalpha():
             return self[stem] + self[word[len(stem) :]]
-        ids = self.encode_whole(word)
+        if not word.isalpha():
+            ids = self.encode_whole(word)
+        elif self.folds_case and not word.islower():
+            return self[word.lower()]
+        else:
+            # ASCII letters are one pre-token as they are, and the model alone is much faster.
+            tokens = self.model.tokenize(word.decode())
+            ids = array(self.typecode, [token.id for token in tokens]).tobytes()
         if len(self) < CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
@@ -88,8 +98,9 @@ class _WordIds(dict[bytes, bytes]):
 
 def _encodes_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer itself cuts a text wherever the word cache does."""
-    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if tokenizer.pre_tokenizer is None or any(c.isspace() or c.encode() in _TRAILING for c in added):
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    missable = (token.isalpha() or set(token) & set(_TRAILING + WHITE_SPACE) for token in added)
+    if tokenizer.pre_tokenizer is None or any(missable):
         return False
     parts = [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str("a, b.\nc\td")]
     words, probe = _WordIds(tokenizer, "I"), _PROBE.encode()
