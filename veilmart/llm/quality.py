@@ -13,6 +13,8 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from veilmart.llm.corpus import bounded_sample
 from veilmart.llm.text_statistics import STATISTICS, text_statistics
+from veilmart.llm.workers import prepare_workers
 from veilmart.storage import materialize, scratch_scope
 
 # The rules are fitted on at most so many labelled documents.
@@ -67,6 +70,7 @@ class RuleEnsemble:
         count as often as they occur. Without both kinds of label, every text gets the smoothed
         share of good ones, which is a half if there are no labels at all.
         """
+        prepare_workers(statistics.sparkSession)
         labels = labels.select("doc_id", F.col("quality").cast("double").alias("label"))
         with scratch_scope():
             labelled = statistics.join(labels.where(F.col("label").isin(0, 1)), "doc_id")
@@ -78,7 +82,7 @@ class RuleEnsemble:
             if not rules:
                 return cls(math.log((good + 1) / (size - good + 1)), {})
 
-            met = F.array(*[_holds(rule).cast("double") for rule in rules])
+            met = _rules_met(rules)
             lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, tol=1e-5)
             fitted = lasso.fit(sample.select("label", array_to_vector(met).alias("features")))
         weights = zip(rules, fitted.coefficients.toArray().tolist())
@@ -130,6 +134,20 @@ def _tree_paths(sample: DataFrame) -> list[Rule]:
     return sorted(rules)
 
 
+def _rules_met(rules: list[Rule]) -> Column:
+    """Ones and zeros for all candidate rules, which are too many to compile for a single use."""
+
+    def evaluate(statistics: pa.Array) -> pa.Array:
+        values = {name: statistics.field(name).to_numpy() for name in STATISTICS}
+        met = np.ones((len(statistics), len(rules)), np.float32)
+        for number, rule in enumerate(rules):
+            for test in rule:
+                met[:, number] *= (values[test.statistic] > test.threshold) == test.above
+        return pa.ListArray.from_arrays(np.arange(len(met) + 1) * len(rules), met.ravel())
+
+    return F.arrow_udf(evaluate, "array<float>")(F.struct(*STATISTICS))
+
+
 def _simplified(path: list[Condition]) -> Rule:
     """Further down a path, a bound on the same side of a statistic is always the tighter one."""
     return tuple(sorted({(step.statistic, step.above): step for step in path}.values()))
