@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,8 +22,13 @@ def encoder():
     return TextEncoder(tokenizer_file(WORD_BPE), end_id=1)
 
 
+@cache
+def plain_tokenizer(name):
+    return Tokenizer.from_file(tokenizer_file(name))
+
+
 def plain_ids(texts, name=WORD_BPE):
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer = plain_tokenizer(name)
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
 
 
@@ -65,6 +72,26 @@ def test_ids_are_those_of_the_tokenizer(spark, name, by_word):
     assert [np.frombuffer(ids, "u2").tolist() for (ids,) in rows] == plain_ids(texts, name)
 
 
+@pytest.fixture(scope="module")
+def used_encoder():
+    """An encoder that runs in this process, and keeps its words from one text to the next."""
+    return TextEncoder(tokenizer_file(WORD_BPE), end_id=1)
+
+
+FRAGMENTS = st.one_of(
+    st.sampled_from([*" .,'#<>|\n7asTéßİΣǅ\u0301", "'re", "'LL", "<|endoftext|>", "<|EndOfText|>"]),
+    st.characters(max_codepoint=0x600),
+    st.characters(codec="utf-8"),
+)
+
+
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(FRAGMENTS, max_size=20).map("".join))
+def test_words_that_are_looked_up_get_the_ids_of_the_whole_text(used_encoder, text):
+    (ids,) = used_encoder.encode_texts(pa.array([text.encode()])).to_pylist()
+    assert [np.frombuffer(ids, "u2").tolist()] == plain_ids([text])
+
+
 def test_the_example_corpus_is_covered_piece_by_piece(spark, example_dir):
     docs = read_corpus_table(spark, example_dir, "documents").collect()
     expected = dict(zip((doc.doc_id for doc in docs), plain_ids(doc.text for doc in docs)))

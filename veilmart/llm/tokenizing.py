@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` file, which needs to exist only where the job is started."""
 
 import os
+import re
+import string
 from array import array
 from functools import cached_property
 from pathlib import Path
@@ -18,6 +20,10 @@ CACHED_WORDS = 2**19
 _CACHED_WORD_BYTES = 64
 
 _TRAILING = b".,"
+_STOP_AFTER_LETTER = re.compile(rb"\.(?<=[A-Za-z]\.)")
+_COMMA_AFTER_LETTER = re.compile(rb",(?<=[A-Za-z],)")
+# The Latin, Greek and Cyrillic letters lie below this. No two of them compose into one character.
+_ALPHABETS_END = 0x530
 _PROBE = "One, two  three.\n\tFour's five... (six) 78 naïve,\r\n McEnd. "
 
 
@@ -43,10 +49,11 @@ class TextEncoder:
     def encode(self, spark: SparkSession, text: Column | str) -> Column:
         """The packed ids of a text column. A null text gives just the end id."""
         shared = spark.sparkContext.broadcast(self)
-        encode = per_text(lambda texts: shared.value._encode(texts), "binary")
+        encode = per_text(lambda texts: shared.value.encode_texts(texts), "binary")
         return encode(valid_text_bytes(text))
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of some texts, given as valid UTF-8 bytes."""
         words = self._words
         encode = words.encode_by_word if self.by_word else words.encode_whole
         end = array(words.typecode, [self.end_id]).tobytes()
@@ -71,34 +78,63 @@ class _WordIds(dict[bytes, bytes]):
         self.typecode = typecode
         self.model = tokenizer.model
         self.folds_case = self.encode_whole(b"A") == self.encode_whole(b"a")
+        self.spellings = _spellings(tokenizer)
+        self.letters = frozenset(map(chr, self.spellings))
+        self.added = [token.lower() for token in _added_tokens(tokenizer)]
+        self.marks = "".join(filter(self._ends_a_word, string.punctuation))
 
     def encode_whole(self, text: bytes) -> bytes:
         ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
         return array(self.typecode, ids).tobytes()
 
     def encode_by_word(self, text: bytes) -> bytes:
+        # With case folded and the commonest marks set off, far more words are known already.
+        lowered = text.lower()
+        if self.folds_case and not any(token in lowered for token in self.added):
+            text = lowered
+        text = _COMMA_AFTER_LETTER.sub(b" ,", _STOP_AFTER_LETTER.sub(b" .", text))
         return b"".join(map(self.__getitem__, text.split()))
 
+    def _ends_a_word(self, mark: str) -> bool:
+        mark = mark.encode()
+        cuts = self.encode_whole(b"a" + mark) == self.encode_whole(b"a " + mark)
+        return cuts and not any(mark in token for token in self.added)
+
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_TRAILING)
-        if stem != word and stem[-1:].isalpha():
-            return self[stem] + self[word[len(stem) :]]
-        if not word.isalpha():
-            ids = self.encode_whole(word)
-        elif self.folds_case and not word.islower():
-            return self[word.lower()]
-        else:
-            # ASCII letters are one pre-token as they are, and the model alone is much faster.
-            tokens = self.model.tokenize(word.decode())
+        characters = word.decode()
+        if self.letters.issuperset(characters):
+            # A run of letters is one pre-token, and the model alone is much faster.
+            tokens = self.model.tokenize(characters.translate(self.spellings))
             ids = array(self.typecode, [token.id for token in tokens]).tobytes()
+        elif (stem := characters.rstrip(self.marks)) != characters and stem[-1:] in self.letters:
+            return self[stem.encode()] + self[characters[len(stem) :].encode()]
+        else:
+            ids = self.encode_whole(word)
         if len(self) < CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _added_tokens(tokenizer: Tokenizer) -> list[bytes]:
+    return [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each letter reaches the tokenizer's model, for those at which it does not cut a word."""
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        word = f"a{letter}a"
+        if tokenizer.normalizer:
+            word = tokenizer.normalizer.normalize_str(word)
+        match tokenizer.pre_tokenizer and tokenizer.pre_tokenizer.pre_tokenize_str(word):
+            case [(spelled, _)] if spelled[0] == spelled[-1] == "a":
+                spellings[ord(letter)] = spelled[1:-1]
+    return spellings
+
+
 def _encodes_by_word(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer itself cuts a text wherever the word cache does."""
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    added = _added_tokens(tokenizer)
     missable = (token.isalpha() or set(token) & set(_TRAILING + WHITE_SPACE) for token in added)
     if tokenizer.pre_tokenizer is None or any(missable):
         return False
