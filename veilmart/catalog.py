@@ -1,7 +1,7 @@
 """All queries by name. A query is a public function of a package's ``queries`` module."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -20,9 +20,9 @@ PACKAGES = (
 )
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Each query takes a session and a dataset folder, and returns a DataFrame."""
-    modules = [import_module(f"veilmart.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"veilmart.{package}.queries") for package in packages]
     return {
         name: member
         for module in modules
