@@ -68,6 +68,28 @@ def test_verdicts_match_a_plain_backoff(spark):
     assert [verdict[1] for verdict in verdicts[:5]] == ["de", "ru", "de", "ru", "und"]
 
 
+def test_hundreds_of_languages_take_only_the_entries_that_each_uses(spark):
+    def in_script(number, seed):
+        """A made-up language that has 26 ideographs for its letters."""
+        letters = {ord("a") + place: 0x4E00 + 26 * number + place for place in range(26)}
+        return number, prose(seed, 150).lower().translate(letters), f"script-{number}"
+
+    training = [in_script(number, "seen") for number in range(400)]
+    model = LanguageModel.train(documents(spark, training))
+    entries = sum(len(lexicon.hashes) for lexicon in model.lexicons)
+    assert entries == len(training) * len(PlainBackoff(training[:1]).costs)
+
+    unseen = documents(spark, [in_script(number, "unseen") for number in range(400)])
+    found = identify_languages(unseen, model)
+    assert rows_of(found, "doc_id", "lang") == rows_of(unseen, "doc_id", "lang")
+
+
+def test_a_filter_on_the_verdict_does_not_score_texts_twice(spark, capsys):
+    docs = documents(spark, TRAINING)
+    identify_languages(docs, LanguageModel([], [])).where("score > 0.5").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_held_out_documents_are_recognised_and_teach_nothing(spark, example_dir, dataset):
     docs = read_corpus_table(spark, example_dir, "documents")
     hidden = docs.where(in_fold(2, 4)).replace(["en", "de", "fr", "es"], "secret", "lang")
@@ -79,7 +101,7 @@ def test_held_out_documents_are_recognised_and_teach_nothing(spark, example_dir,
     assert "secret" not in {row.lang_pred for row in rows}
 
 
-@pytest.mark.parametrize("limit", ["MAX_LANGUAGES", "MAX_MODEL_CELLS"])
+@pytest.mark.parametrize("limit", ["MAX_LANGUAGES", "MAX_MODEL_ENTRIES"])
 def test_a_model_beyond_its_bounds_is_refused(spark, monkeypatch, limit):
     monkeypatch.setattr(language_id, limit, 2)
     with pytest.raises(ValueError):

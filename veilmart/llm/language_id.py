@@ -4,17 +4,20 @@ A word that any language is known to use costs each language the negative log of
 there. Any other word is scored by its character n-grams: the longest of which at least one is
 known. A language that lacks a known word or n-gram pays a fixed penalty, and the language with the
 least cost per word wins.
+
+The model lists a feature only under the languages that use it, as what they save on the penalty. So
+it grows in step with the number of languages, and not with its square.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,30 +32,58 @@ LONGEST_GRAM = 4
 # A language keeps the words, and the n-grams of each length, that have at least this share. That
 # is at most 200,000 of each kind, however large the corpus is.
 LEAST_SHARE = 5e-6
-# Training refuses to go on beyond so many languages, or so many pairs of feature and language.
+# Training refuses to go on beyond so many languages, or so many entries of 14 bytes.
 MAX_LANGUAGES = 1000
-MAX_MODEL_CELLS = 2**25
+MAX_MODEL_ENTRIES = 2**24
 
 _WORD = 0
+_ENTRIES_AT_ONCE = 2**22
+# The seed of Spark's xxhash64, by which the model names its features.
+_HASH_SEED = 42
 _NON_LETTERS = NON_ALPHANUMERIC + b"0123456789"
 _COUNTS = "lang string, kind int, feature binary, count long"
 _VERDICT = "struct<lang: string, score: double, n_words: long>"
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """The features of one kind, with an entry for each language that uses one, sorted by hash."""
+
+    hashes: np.ndarray
+    languages: np.ndarray
+    savings: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> Lexicon:
+        """The lexicon with these rows of ``hash``, ``language`` and ``saving``."""
+        ordered = entries.sort_by("hash")
+        return cls(*(ordered[name].to_numpy() for name in ("hash", "language", "saving")))
+
+    def look_up(self, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the entries of each feature start, and how many it has."""
+        distinct = features.dictionary_encode()
+        spellings, kinds = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+        digests = (xxhash.xxh64_intdigest(spelling, _HASH_SEED) for spelling in spellings)
+        hashes = np.fromiter(digests, np.uint64).view(np.int64)
+        starts, stops = (self.hashes.searchsorted(hashes, side) for side in ("left", "right"))
+        return starts[kinds], (stops - starts)[kinds]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``features`` and their ``costs`` per language, by kind: words are 0, and n-grams are n.
+    """The ``lexicons`` by kind of feature: words are 0, and n-grams are n.
 
     The languages are ordered by their amount of training text, which is how ties are broken.
     """
 
     languages: list[str]
-    features: list[pa.Array]
-    costs: list[np.ndarray]
+    lexicons: list[Lexicon]
 
     @classmethod
     def train(cls, docs: DataFrame, least_share: float = LEAST_SHARE) -> LanguageModel:
         """Count the words and n-grams in every ``text`` whose ``lang`` is not null."""
+        if not 0 < least_share <= 1:
+            raise ValueError("least_share must be above 0 and at most 1")
         prepare_workers(docs.sparkSession)
         labelled = docs.where(F.col("lang").isNotNull())
         texts = labelled.select(F.col("lang").cast("string"), valid_text_bytes().alias("data"))
@@ -66,25 +97,21 @@ class LanguageModel:
             languages = [row.lang for row in ranked.take(MAX_LANGUAGES + 1)]
             if len(languages) > MAX_LANGUAGES:
                 raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-            share = (F.col("count") / F.col("total")).alias("share")
-            shares = counts.join(F.broadcast(totals), ["lang", "kind"])
-            kept = shares.select("lang", "kind", "feature", share).where(share >= least_share)
-            if kept.count() * len(languages) > MAX_MODEL_CELLS:
+            share = F.col("count") / F.col("total")
+            number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+            kept = counts.join(F.broadcast(totals), ["lang", "kind"]).where(share >= least_share)
+            entries = kept.select(
+                F.col("kind").cast("byte"),
+                F.xxhash64("feature").alias("hash"),
+                number.cast("short").alias("language"),
+                F.log(share / (least_share / 10)).cast("float").alias("saving"),
+            )
+            most_entries = len(languages) * (LONGEST_GRAM + 1) / least_share
+            if most_entries > MAX_MODEL_ENTRIES and entries.count() > MAX_MODEL_ENTRIES:
                 raise ValueError("the model would be too large to broadcast; raise least_share")
-            return cls._of_shares(languages, kept.toArrow(), penalty=-math.log(least_share / 10))
-
-    @classmethod
-    def _of_shares(cls, languages: list[str], shares: pa.Table, penalty: float) -> LanguageModel:
-        features, costs = [], []
-        for kind in range(LONGEST_GRAM + 1):
-            rows = shares.filter(pc.equal(shares["kind"], kind))
-            known = rows["feature"].combine_chunks().cast(pa.large_binary()).dictionary_encode()
-            columns = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
-            table = np.full((len(known.dictionary), len(languages)), penalty, np.float32)
-            table[known.indices.to_numpy(), columns] = -np.log(rows["share"].to_numpy())
-            features.append(known.dictionary)
-            costs.append(table)
-        return cls(languages, features, costs)
+            table = entries.toArrow()
+        by_kind = (table.filter(pc.field("kind") == kind) for kind in range(LONGEST_GRAM + 1))
+        return cls(languages, [Lexicon.of(rows) for rows in by_kind])
 
     def identify(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the text's ``lang``, a ``score`` from 0 to 1, and its ``n_words``.
@@ -96,7 +123,8 @@ class LanguageModel:
         # A portion's words are scored for all languages at once, so more languages take less text.
         portion = arrays.PORTION_BYTES // (1 + len(self.languages) // 32)
         identify = arrays.per_text(lambda texts: shared.value._identify(texts), _VERDICT, portion)
-        return identify(valid_text_bytes(text))
+        # Marked as it is, the function is not copied into a filter, nor moved ahead of a shuffle.
+        return identify.asNondeterministic()(valid_text_bytes(text))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         tokens, words, word_bounds = _words_of(texts)
@@ -108,26 +136,31 @@ class LanguageModel:
         counts = per_text(np.ones(len(words), np.int64))
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
-            totals = np.column_stack([per_text(costs) for costs in self._word_costs(words).T])
+            savings = np.zeros((len(words), len(self.languages)), np.float32)
+            for some in arrays.portions(words, _ENTRIES_AT_ONCE // len(self.languages)):
+                savings[some] = self._savings(words[some])
+            totals = np.column_stack([per_text(of_language) for of_language in savings.T])
             means = totals[counts > 0] / counts[counts > 0, None]
-            best[counts > 0] = means.argmin(axis=1)
-            score[counts > 0] = 1 / np.exp(means.min(axis=1, keepdims=True) - means).sum(axis=1)
+            best[counts > 0] = means.argmax(axis=1)
+            score[counts > 0] = 1 / np.exp(means - means.max(axis=1, keepdims=True)).sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return arrays.struct_of(lang=names, score=score, n_words=counts)
 
-    def _word_costs(self, words: pa.Array) -> np.ndarray:
-        """What each word costs each language. One of which nothing is known costs all the same."""
-        costs = np.zeros((len(words), len(self.languages)), np.float32)
-        pending = np.arange(len(words))
+    def _savings(self, words: pa.Array) -> np.ndarray:
+        """What each word saves each language. One of which nothing is known saves nothing."""
+        width = len(self.languages)
+        savings, pending = np.zeros((len(words), width), np.float32), np.arange(len(words))
         for kind in (_WORD, *range(LONGEST_GRAM, 0, -1)):
+            lexicon = self.lexicons[kind]
             features, owners = _features(words.take(pending), kind)
-            rows = pc.index_in(features, self.features[kind]).fill_null(-1).to_numpy()
-            rows, hits = rows[rows >= 0], np.bincount(owners[rows >= 0], minlength=len(pending))
-            bounds = arrays.bounds_of(hits[hits > 0])
-            sums = np.add.reduceat(self.costs[kind][rows], bounds[:-1], dtype=np.float64)
-            costs[pending[hits > 0]] = sums / hits[hits > 0, None]
+            starts, counts = lexicon.look_up(features)
+            entries = arrays.ranges(starts, counts)
+            cells = np.repeat(owners, counts) * width + lexicon.languages[entries]
+            sums = np.bincount(cells, lexicon.savings[entries], len(pending) * width)
+            hits = np.bincount(owners[counts > 0], minlength=len(pending))
+            savings[pending] = sums.reshape(-1, width) / np.maximum(hits, 1)[:, None]
             pending = pending[hits == 0]
-        return costs
+        return savings
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
