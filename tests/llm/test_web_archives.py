@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import zipfile
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
@@ -11,7 +12,7 @@ from pyspark.errors import AnalysisException, PythonException
 from tests.llm.samples import in_order, prose, rows_of, with_clashing_columns
 from veilmart.llm import queries, warc
 from veilmart.llm.web_archives import read_index, read_records, resolve_revisits, write_packages
-from veilmart.llm.zip_directory import BrokenArchiveError, read_directory
+from veilmart.llm.zip_directory import BrokenArchiveError, inflate, read_directory
 
 PAGES = "page_id long, url string, html string"
 # Made up for the tests, among them a url and a page that imitate the archive's own syntax.
@@ -70,6 +71,41 @@ def test_members_are_found_from_the_directory(monkeypatch, zip64):
             read_directory(reader_of(content[:size]), size)
 
 
+def test_a_changed_member_fails_its_checksum():
+    with zipfile.ZipFile(buffer := io.BytesIO(), "w") as package:
+        package.writestr("index", b"first line\nsecond line\n")
+    # Corrupted on purpose, into a blank line that a reader of lines would pass over.
+    content = buffer.getvalue().replace(b"second line", b" " * 11)
+    member = read_directory(reader_of(content), len(content))["index"]
+    with pytest.raises(BrokenArchiveError, match="checksum"):
+        list(member.chunks(reader_of(content)))
+
+
+def test_only_whole_streams_are_inflated():
+    for size in (0, 2**20 - 1, 2**20, 2**20 + 1, 2**21):
+        for window_bits in (warc.GZIP, -zlib.MAX_WBITS):
+            stream = zlib.compress(b"x" * size, wbits=window_bits)
+            assert b"".join(inflate([stream], window_bits)) == b"x" * size
+    # Cut off or corrupted on purpose.
+    stream = gzip.compress(b"line\n" * 100)
+    for broken in [*(stream[:size] for size in range(len(stream))), stream[::-1]]:
+        with pytest.raises(BrokenArchiveError):
+            list(inflate([broken], warc.GZIP))
+
+
+def test_a_folder_that_lacks_packages_is_refused(spark, tmp_path):
+    write_packages(spark.createDataFrame(ROWS[:7], PAGES), str(tmp_path / "a"), package_bytes=1)
+    lost = min((tmp_path / "a").glob("*.wacz"))
+    lost.unlink()
+    with pytest.raises(BrokenArchiveError, match=lost.name):
+        read_index(spark, str(tmp_path / "a"))
+
+    (tmp_path / "stopped" / "_manifest").mkdir(parents=True)
+    foreign_package(tmp_path / "stopped" / "first.wacz")
+    with pytest.raises(BrokenArchiveError, match="did not finish"):
+        read_index(spark, str(tmp_path / "stopped"))
+
+
 def test_every_page_comes_back_from_the_packages(spark, tmp_path, small_keys_are_hot):
     folder = tmp_path / "web 100% archives"
     pages = with_clashing_columns(spark.createDataFrame(ROWS, PAGES))

@@ -43,6 +43,7 @@ PACKAGE_RECORDS = 200_000
 # The records in a stretch of a package of this size are read by the same task.
 STRETCH_BYTES = 8 * 2**20
 
+_MANIFEST = "_manifest"
 _WARC_NAME = "data.warc.gz"
 _INDEX_ENDINGS = (".cdx", ".cdxj", ".cdx.gz", ".cdxj.gz")
 _ROWS_AT_ONCE = 10_000
@@ -106,7 +107,7 @@ def write_packages(
         # In a fixed order, a second attempt cuts its packages at the same records.
         ordered = planned.sortWithinPartitions("record_id")
         written = ordered.mapInArrow(write, from_arrow_schema(_PACKAGES))
-        written.write.parquet(f"{folder}/_manifest")
+        written.write.parquet(f"{folder}/{_MANIFEST}")
 
 
 def read_index(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> DataFrame:
@@ -114,10 +115,12 @@ def read_index(spark: SparkSession, folder: str, pattern: str = "*.wacz") -> Dat
 
     ``url``, ``mime`` and ``digest`` are as the index states them. A package that is broken, has no
     index or has its WARC files compressed by ZIP fails the job, with its path in the message.
+    A folder that has a manifest is refused unless that is committed and all its packages are there.
     """
     prepare_workers(spark)
-    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return listed.select("path").mapInArrow(_index_partition, from_arrow_schema(_ENTRIES))
+    if files.path_exists(spark, f"{folder}/{_MANIFEST}"):
+        _require_all_packages(spark, folder)
+    return _paths(spark, folder, pattern).mapInArrow(_index_partition, from_arrow_schema(_ENTRIES))
 
 
 def read_records(entries: DataFrame) -> DataFrame:
@@ -151,6 +154,22 @@ def resolve_revisits(records: DataFrame, inherited: Iterable[str] = ("payload",)
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
+def _paths(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return listed.select("path")
+
+
+def _require_all_packages(spark: SparkSession, folder: str) -> None:
+    manifest = f"{folder}/{_MANIFEST}"
+    if not files.parquet_files(spark, manifest):
+        raise BrokenArchiveError(f"{folder}: the job that wrote these packages did not finish")
+    written = spark.read.schema(from_arrow_schema(_PACKAGES)).parquet(f"{manifest}/*.parquet")
+    name = F.substring_index("path", "/", -1).alias("name")
+    missing = written.join(_paths(spark, folder, "*.wacz").select(name), "name", "left_anti")
+    if lost := missing.first():
+        raise BrokenArchiveError(f"{folder}: {lost.name} with {lost.records} records is missing")
+
+
 def _record_id() -> Column:
     """A name-based UUID, so that a revisit can name a record that another task writes."""
     digits = F.md5(F.to_json(F.struct("page_id", "url", "content")))

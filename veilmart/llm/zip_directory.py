@@ -16,7 +16,7 @@ STORED, DEFLATED = 0, 8
 _END = (b"PK\x05\x06", struct.Struct("<12xIIH"))
 _ZIP64_LOCATOR = (b"PK\x06\x07", struct.Struct("<8xQ4x"))
 _ZIP64_END = (b"PK\x06\x06", struct.Struct("<40xQQ"))
-_ENTRY = (b"PK\x01\x02", struct.Struct("<8xHH8xIIHHH8xI"))
+_ENTRY = (b"PK\x01\x02", struct.Struct("<8xHH4xIIIHHH8xI"))
 _LOCAL_HEADER = (b"PK\x03\x04", struct.Struct("<26xHH"))
 _ZIP64_FIELD = 1
 _SEE_ZIP64 = 0xFFFFFFFF
@@ -38,6 +38,7 @@ class Member:
     method: int
     stored_size: int
     header_offset: int
+    crc32: int
 
     def data_offset(self, read_at: ReadAt) -> int:
         """Where its bytes begin. The local header may be longer than the directory's entry."""
@@ -46,13 +47,18 @@ class Member:
         return self.header_offset + size + name_size + extra_size
 
     def chunks(self, read_at: ReadAt) -> Iterator[bytes]:
-        """Its content, a little at a time."""
+        """Its content, a little at a time. Raises at the end if that fails the checksum."""
         if self.method not in (STORED, DEFLATED):
             raise BrokenArchiveError(f"{self.name} is compressed by method {self.method}")
         start = self.data_offset(read_at)
         stop = start + self.stored_size
         raw = (read_at(min(_READ_BYTES, stop - at), at) for at in range(start, stop, _READ_BYTES))
-        return raw if self.method == STORED else inflate(raw, -zlib.MAX_WBITS)
+        checksum = 0
+        for chunk in raw if self.method == STORED else inflate(raw, -zlib.MAX_WBITS):
+            checksum = zlib.crc32(chunk, checksum)
+            yield chunk
+        if checksum != self.crc32:
+            raise BrokenArchiveError(f"{self.name} does not match its checksum")
 
 
 def read_directory(read_at: ReadAt, size: int) -> dict[str, Member]:
@@ -60,7 +66,7 @@ def read_directory(read_at: ReadAt, size: int) -> dict[str, Member]:
     directory = read_at(*_locate_directory(read_at, size))
     members, at = {}, 0
     while at < len(directory):
-        flags, method, stored, plain, *lengths, offset = _unpack(_ENTRY, directory, at)
+        flags, method, crc32, stored, plain, *lengths, offset = _unpack(_ENTRY, directory, at)
         name_at = at + _ENTRY[1].size
         extra_at = name_at + lengths[0]
         name = directory[name_at:extra_at].decode("utf-8" if flags & _UTF8_NAME else "cp437")
@@ -68,21 +74,26 @@ def read_directory(read_at: ReadAt, size: int) -> dict[str, Member]:
             raise BrokenArchiveError(f"{name} is encrypted")
         extra = directory[extra_at : extra_at + lengths[1]]
         _, stored, offset = _widen([plain, stored, offset], extra)
-        members[name] = Member(name, method, stored, offset)
+        members[name] = Member(name, method, stored, offset, crc32)
         at = name_at + sum(lengths)
     return members
 
 
 def inflate(chunks: Iterable[bytes], window_bits: int) -> Iterator[bytes]:
-    """Decompress one stream, or several that follow each other."""
+    """Decompress one stream, or several that follow each other. Each must be whole."""
     stream = zlib.decompressobj(window_bits)
     for chunk in chunks:
         while chunk:
             if stream.eof:
                 stream = zlib.decompressobj(window_bits)
-            yield stream.decompress(chunk, _READ_BYTES)
+            try:
+                yield stream.decompress(chunk, _READ_BYTES)
+            except zlib.error as error:
+                raise BrokenArchiveError(f"a member cannot be decompressed: {error}") from error
             chunk = stream.unused_data if stream.eof else stream.unconsumed_tail
     yield stream.flush()
+    if not stream.eof:
+        raise BrokenArchiveError("a compressed member is cut off")
 
 
 def _locate_directory(read_at: ReadAt, size: int) -> tuple[int, int]:
