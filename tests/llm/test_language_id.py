@@ -1,12 +1,14 @@
 import math
 from collections import Counter, defaultdict
+from itertools import permutations, product
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 import regex
 
 from tests.llm.samples import documents, in_order, odd_rows, prose, rows_of, with_clashing_columns
-from veilmart.llm import language_id, queries
+from veilmart.llm import arrays, language_id, queries
 from veilmart.llm.corpus import in_fold, read_corpus_table
 from veilmart.llm.language_id import LanguageModel, identify_languages
 
@@ -84,6 +86,15 @@ def test_hundreds_of_languages_take_only_the_entries_that_each_uses(spark):
     assert rows_of(found, "doc_id", "lang") == rows_of(unseen, "doc_id", "lang")
 
 
+def test_features_that_look_alike_get_different_hashes():
+    anagrams = map(bytes, permutations(b"abcdefgh"))
+    short = (bytes(gram) for size in range(3) for gram in product(range(256), repeat=size))
+    features = pa.array([*anagrams, *short])
+    hashes = arrays.text_hashes(features).tolist()
+    assert len(set(hashes)) == len(features)
+    assert arrays.text_hashes(features[7:9]).tolist() == hashes[7:9]
+
+
 def test_a_filter_on_the_verdict_does_not_score_texts_twice(spark, capsys):
     docs = documents(spark, TRAINING)
     identify_languages(docs, LanguageModel([], [])).where("score > 0.5").explain()

@@ -127,3 +127,10 @@ def chain_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     chained += second
     chained *= _ODD_MULTIPLIER
     return chained
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """Signed 64-bit hashes of non-null texts: sums over a hash of each byte with its place."""
+    data, bounds = flat_bytes(texts)
+    placed = (ranges(1, np.diff(bounds)) << 8 | data).view(np.uint64)
+    return sums_between(chain_hashes(chain_hashes(placed, placed), placed).view(np.int64), bounds)

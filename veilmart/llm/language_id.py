@@ -17,7 +17,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +37,6 @@ MAX_MODEL_ENTRIES = 2**24
 
 _WORD = 0
 _ENTRIES_AT_ONCE = 2**22
-# The seed of Spark's xxhash64, by which the model names its features.
-_HASH_SEED = 42
 _NON_LETTERS = NON_ALPHANUMERIC + b"0123456789"
 _COUNTS = "lang string, kind int, feature binary, count long"
 _VERDICT = "struct<lang: string, score: double, n_words: long>"
@@ -62,11 +59,11 @@ class Lexicon:
     def look_up(self, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where the entries of each feature start, and how many it has."""
         distinct = features.dictionary_encode()
-        spellings, kinds = distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
-        digests = (xxhash.xxh64_intdigest(spelling, _HASH_SEED) for spelling in spellings)
-        hashes = np.fromiter(digests, np.uint64).view(np.int64)
+        # Searching in rising order keeps to neighbouring memory.
+        hashes, places = np.unique(arrays.text_hashes(distinct.dictionary), return_inverse=True)
         starts, stops = (self.hashes.searchsorted(hashes, side) for side in ("left", "right"))
-        return starts[kinds], (stops - starts)[kinds]
+        places = places[distinct.indices.to_numpy()]
+        return starts[places], (stops - starts)[places]
 
 
 @dataclass(frozen=True)
@@ -100,9 +97,10 @@ class LanguageModel:
             share = F.col("count") / F.col("total")
             number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
             kept = counts.join(F.broadcast(totals), ["lang", "kind"]).where(share >= least_share)
+            hashed = arrays.per_text(lambda some: pa.array(arrays.text_hashes(some)), "long")
             entries = kept.select(
                 F.col("kind").cast("byte"),
-                F.xxhash64("feature").alias("hash"),
+                hashed("feature").alias("hash"),
                 number.cast("short").alias("language"),
                 F.log(share / (least_share / 10)).cast("float").alias("saving"),
             )
