@@ -1,10 +1,14 @@
 """From raw documents to packed training sequences, in five stages."""
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from veilmart.llm import stages
+from veilmart.llm import packing, stages
 from veilmart.llm.corpus import read_corpus_table
-from veilmart.storage import leaves_only_result, materialize
+from veilmart.session import build_session
+from veilmart.storage import files, leaves_only_result, materialize, scratch_scope
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -27,3 +31,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages, and write the padded sequences to a folder that must not exist yet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+
+    spark = SparkSession.getActiveSession() or build_session()
+    if files.path_exists(spark, arguments.output):
+        parser.error(f"{arguments.output} exists already")
+    with scratch_scope():
+        packing.assemble(run(spark, arguments.dataset)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
