@@ -49,6 +49,16 @@ def test_a_run_packs_what_is_left(spark, dataset, texts, packed):
     assert rows_of(corpus_pipeline.run(spark, folder), "doc_id") == packed
 
 
+def test_the_command_writes_padded_sequences_to_a_new_folder(spark, dataset, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    folder = dataset(documents=documents(spark, [PASSAGE, ITEM]), benchmark=benchmark(spark))
+    corpus_pipeline.main(arguments := [folder, str(tmp_path / "sequences")])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    (sequence,) = spark.read.parquet(arguments[1]).collect()
+    assert (sequence.doc_ids, len(sequence.ids)) == ([0], 4 * 2048)
+
+
 def test_without_any_stated_language_only_texts_without_letters_go(spark):
     docs = documents(spark, [(1, "some words", None), (2, "123", None), (3, None, None)])
     assert rows_of(stages.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
