@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.compare import tuples
+from tests.rows import landed, write_dataset
 from veilmart.catalog import all_queries
 from veilmart.load.layout import publish_by_country, read_country
 from veilmart.load.persons import live_persons
@@ -52,6 +54,20 @@ def final_plan(spark, capsys):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+def broadcast_tables(plans):
+    return set(re.findall(r"BroadcastExchange.*?Location: [^]]*/(\w+)[^]/]*]", plans, re.DOTALL))
+
+
+def with_many_persons(spark, folder, **tables):
+    """A dataset with the persons 1 to 1,200,000, whose files take a few MB."""
+    given = write_dataset(folder / "given", **tables)
+    dataset = str(folder / "dataset")
+    for name in tables:
+        read_table(spark, given, name).write.parquet(table_location(dataset, name))
+    spark.range(1, 1_200_001).write.parquet(table_location(dataset, "persons"))
+    return dataset
+
+
 @pytest.mark.parametrize("name", ONE_SCAN)
 def test_the_input_is_read_once_and_stays_in_the_jvm(
     spark, awkward_dir, nothing_is_small, final_plan, name
@@ -140,3 +156,13 @@ def test_a_huge_country_is_spread_out_and_a_lookup_reads_one_folder(
     assert max(sizes) < sum(sizes) / 8
     lookup = final_plan(read_country(workspace, "Peru"))
     assert re.search(r"PartitionFilters: \[[^]]*folder#\d+ = ", lookup)
+
+
+def test_the_load_check_does_not_broadcast_many_persons_from_small_files(
+    spark, tmp_path, final_plan
+):
+    records = [landed(1, 7), landed(2, 1_200_000), landed(3, 2_000_000, load_id=2)]
+    dataset = with_many_persons(spark, tmp_path, raw_persons=records)
+    verdicts = all_queries()["strict_load_check"](spark, dataset)
+    assert "persons" not in broadcast_tables(final_plan(verdicts))
+    assert tuples(verdicts) == [(1, 2, 2, 0, 0, 2, 0, False), (2, 1, 1, 0, 0, 0, 0, True)]

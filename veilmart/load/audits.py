@@ -10,7 +10,7 @@ from veilmart.functions.numbers import share, sum_or_zero
 from veilmart.load.masking import as_persons, record_age
 from veilmart.load.persons import latest_essentials
 from veilmart.load.screening import each_once, exceeds_32_bits
-from veilmart.operators.joins import salted_join
+from veilmart.operators.joins import salted_join, shuffled_if_many
 from veilmart.operators.reshape import as_rows
 from veilmart.operators.skew import hot_keys
 from veilmart.sources.schemas import PERSONS
@@ -27,7 +27,7 @@ def strict_verdicts(records: DataFrame, persons: DataFrame) -> DataFrame:
         .groupBy("load_id", "id")
         .agg(F.count("*").alias("records"), F.count_if("bad").alias("bad"))
     )
-    stored = persons.select("id", F.lit(True).alias("stored"))
+    stored = shuffled_if_many(persons.select("id", F.lit(True).alias("stored")))
     hot = hot_keys(records, ["id"])
     checked = salted_join(ids, stored, ["id"], "left", spread_by="load_id", hot=hot)
     faults = {

@@ -7,9 +7,20 @@ from pyspark.sql import functions as F
 
 from veilmart.operators.skew import hot_keys, is_hot, piece_count
 
+# So many 64-bit keys make a hash table of about 64 MB, which a broadcast builds in one process.
+MAX_BROADCAST_ROWS = 1_000_000
+
 _SALT = "_salt"
 
 
+def shuffled_if_many(rows: DataFrame) -> DataFrame:
+    """The same rows, which no join will broadcast if they are many. They are counted once.
+
+    Spark judges a side by the size of its compressed files, where millions of keys look small.
+    """
+    return rows.hint("merge") if rows.count() > MAX_BROADCAST_ROWS else rows
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
