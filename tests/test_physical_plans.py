@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import tuples
-from tests.rows import landed, write_dataset
+from tests.rows import START, landed, person, write_dataset
 from veilmart.catalog import all_queries
 from veilmart.load.layout import publish_by_country, read_country
 from veilmart.load.persons import live_persons
+from veilmart.operators import joins
 from veilmart.sources.dataset import read_table, table_location
 from veilmart.sources.responses import WHOLE_RECORD, unwrap, usable_data
 from veilmart.storage import materialize
@@ -54,6 +55,19 @@ def final_plan(spark, capsys):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def written_plans(final_plan, monkeypatch, capsys):
+    """The plans with which all writes so far have set out."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out
+
+
 def broadcast_tables(plans):
     return set(re.findall(r"BroadcastExchange.*?Location: [^]]*/(\w+)[^]/]*]", plans, re.DOTALL))
 
@@ -166,3 +180,38 @@ def test_the_load_check_does_not_broadcast_many_persons_from_small_files(
     verdicts = all_queries()["strict_load_check"](spark, dataset)
     assert "persons" not in broadcast_tables(final_plan(verdicts))
     assert tuples(verdicts) == [(1, 2, 2, 0, 0, 2, 0, False), (2, 1, 1, 0, 0, 0, 0, True)]
+
+
+def test_an_erasure_does_not_broadcast_many_persons_from_small_files(
+    spark, workspace, tmp_path, written_plans
+):
+    requests = [dict(request_id=id, requested_at=START, id=id) for id in (7, 2_000_000)]
+    records = [landed(1, 7), landed(2, 8)]
+    dataset = with_many_persons(spark, tmp_path, raw_persons=records, erasure_requests=requests)
+    report = all_queries()["erase_persons"](spark, dataset, workspace)
+    assert tuples(report) == [(7, 1, 1, 1, False), (2_000_000, 0, 0, 0, False)]
+    assert workspace.table("persons").read().count() == 1_199_999
+    broadcast = broadcast_tables(written_plans())
+    assert broadcast and "persons" not in broadcast
+
+
+def test_an_erasure_does_not_broadcast_the_many_keys_that_one_request_reaches(
+    spark, workspace, tmp_path, monkeypatch, written_plans
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    # The address is made up for the test.
+    email = "orla@many.example"
+    dataset = write_dataset(
+        tmp_path / "dataset",
+        raw_persons=[*(landed(n, n, email=email) for n in range(1, 5)), landed(5, 5)],
+        persons=map(person, range(1, 6)),
+        erasure_requests=[dict(request_id=1, requested_at=START, email=email)],
+    )
+    report = all_queries()["erase_persons"](spark, dataset, workspace)
+    assert tuples(report) == [(1, 4, 4, 4, False)]
+    for name in ("raw_persons", "person_history", "persons"):
+        assert tuples(workspace.table(name).read().select("id")) == [(5,)]
+    plans = written_plans()
+    assert "shared" in broadcast_tables(plans)
+    assert not broadcast_tables(plans) & {"seen", "keys", "stored", "persons"}
+    assert not re.search(r"BroadcastHashJoin \[(id|seq)#.*Left(Semi|Anti)", plans)

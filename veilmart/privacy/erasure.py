@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from veilmart.functions.text import comparable_email, comparable_phone
 from veilmart.load.history import history_table, person_versions, version_numbers
 from veilmart.load.persons import landing_table, persons_table
-from veilmart.operators.joins import salted_join
+from veilmart.operators.joins import salted_join, shuffled_if_many
 from veilmart.operators.reshape import side_by_side
 from veilmart.operators.skew import hot_keys
 from veilmart.storage import Workspace, materialize, scratch_scope
 from veilmart.storage.changes import delete_matching, replace_matching
+from veilmart.storage.scratch import releasing_shuffles
 
 MAX_BIRTHDAYS = 5
 
@@ -33,26 +34,26 @@ def erase(
     """
     landing, persons = landing_table(workspace), persons_table(workspace)
     records = landing.read()
-    with scratch_scope():
+    with scratch_scope(), releasing_shuffles(workspace.spark):
         # Requests that name the same values are one claim, however often they are made.
         named = requests.select("request_id", _values().alias("values"))
         named = materialize(named.withColumn("claim", F.sha2(F.to_json("values"), 256)), "requests")
         asked = named.select("claim", F.explode("values").alias("value")).dropna().distinct()
-        shown = records.select("seq", "id", "birthday", F.explode(_values()).alias("value"))
-        shown = shown.where(F.isnotnull("value"))
+        shown = _shown(records, F.explode(_values()))
         hot = hot_keys(shown, ["value"])
 
         direct, shared = _follow(asked, shown, hot, max_birthdays)
         found = direct.select("claim", _id_value().alias("value"))
         ids = asked.union(found).where(F.col("value").startswith("id:")).distinct()
-        by_id, shared_ids = _follow(ids, shown, hot, max_birthdays)
+        by_id, shared_ids = _follow(ids, _shown(records, _id_value()), hot, max_birthdays)
         erased = materialize(direct.union(by_id).distinct(), "erased")
 
         own_ids = ids.join(shared_ids, "value", "left_anti")
         own_ids = own_ids.withColumn("id", F.substring_index("value", ":", -1).try_cast("long"))
-        stored = materialize(own_ids.join(persons.read(), "id", "left_semi"), "stored")
+        person_ids = shuffled_if_many(persons.read().select("id"))
+        stored = materialize(own_ids.join(person_ids, "id", "left_semi"), "stored")
 
-        seqs, touched = (erased.select(name).dropna().distinct() for name in ("seq", "id"))
+        seqs, touched = _keys(erased, "seq"), _keys(erased, "id")
         timelines = salted_join(records, touched, ["id"], "left_semi", spread_by="seq")
         timelines = materialize(timelines, "timelines")
         figures = [
@@ -62,7 +63,7 @@ def erase(
         ]
         report = workspace.table("erasure_report").replace(_report(named, figures))
 
-        delete_matching(persons, stored, ["id"])
+        delete_matching(persons, shuffled_if_many(stored), ["id"])
         remaining = salted_join(timelines, seqs, ["seq"], "left_anti", spread_by="seq")
         if (history := history_table(workspace)).exists():
             versions = materialize(person_versions(remaining), "versions")
@@ -83,18 +84,27 @@ def _values() -> Column:
     return F.array(_id_value(), email, phone)
 
 
+def _shown(records: DataFrame, value: Column) -> DataFrame:
+    return records.select("seq", "id", "birthday", value.alias("value")).where(F.isnotnull("value"))
+
+
+def _keys(rows: DataFrame, name: str) -> DataFrame:
+    """A column's distinct values, computed once for the several joins that look them up."""
+    return shuffled_if_many(materialize(rows.select(name).dropna().distinct(), "keys"))
+
+
 def _follow(
     asked: DataFrame, shown: DataFrame, hot: list[int], max_birthdays: int
 ) -> tuple[DataFrame, DataFrame]:
     """The records that claims reach by their values, and those values that are shared."""
-    wanted = asked.select("value").distinct()
+    wanted = shuffled_if_many(asked.select("value").distinct())
     seen = salted_join(shown, wanted, ["value"], "left_semi", spread_by="seq", hot=hot)
     seen = materialize(seen.distinct(), "seen")
     birthdays = seen.groupBy("value").agg(F.count_distinct("birthday").alias("birthdays"))
     shared = birthdays.where(F.col("birthdays") > max_birthdays).select("value")
-    shared = materialize(shared, "shared")
+    shared = shuffled_if_many(materialize(shared, "shared"))
     own = asked.join(shared, "value", "left_anti")
-    reached = salted_join(seen, own, ["value"], spread_by="seq", hot=hot)
+    reached = salted_join(shuffled_if_many(seen), own, ["value"], spread_by="seq", hot=hot)
     return materialize(reached.select("claim", "seq", "id"), "reached"), shared
 
 

@@ -14,6 +14,7 @@ from veilmart.privacy.retention import RETENTION_DAYS, archive_table, expire
 from veilmart.settings import Settings
 from veilmart.sources.dataset import read_table, table_location
 from veilmart.storage import Workspace, scratch_scope
+from veilmart.storage.scratch import releasing_shuffles
 
 
 def pii_masking_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def erase_persons(
     persons_table(workspace).create(copy_of=table_location(data_dir, "persons"))
     landing = landing_table(workspace).create(copy_of=table_location(data_dir, "raw_persons"))
     if not (history := history_table(workspace)).exists():
-        with scratch_scope():
+        with scratch_scope(), releasing_shuffles(spark):
             history.replace(person_versions(landing.read()))
     return erase(workspace, read_table(spark, data_dir, "erasure_requests"), max_birthdays)
 

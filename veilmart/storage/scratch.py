@@ -5,7 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -51,11 +51,16 @@ def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> Dat
     ``scratch_scope``, or else when the process ends.
     """
     spark = rows.sparkSession
-    with scratch_folder(spark, label) as folder, configured(spark, _RELEASE_SHUFFLES, "true"):
+    with scratch_folder(spark, label) as folder, releasing_shuffles(spark):
         rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each action of the block release its shuffle files as soon as it ends."""
+    return configured(spark, _RELEASE_SHUFFLES, "true")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder for the block to fill, which then lasts as long as a materialized result."""
