@@ -10,8 +10,9 @@ from tests.compare import tuples
 from tests.rows import START, landed, person, write_dataset
 from veilmart.catalog import all_queries
 from veilmart.load.layout import publish_by_country, read_country
-from veilmart.load.persons import live_persons
+from veilmart.load.persons import landing_table, live_persons, persons_table
 from veilmart.operators import joins
+from veilmart.privacy.erasure import erase
 from veilmart.sources.dataset import read_table, table_location
 from veilmart.sources.responses import WHOLE_RECORD, unwrap, usable_data
 from veilmart.storage import materialize
@@ -195,6 +196,35 @@ def test_an_erasure_does_not_broadcast_many_persons_from_small_files(
     assert broadcast and "persons" not in broadcast
 
 
+def test_an_erasure_does_not_go_back_to_a_table_for_what_it_has_read(
+    spark, workspace, tmp_path, monkeypatch, written_plans
+):
+    dataset = write_dataset(
+        tmp_path / "dataset",
+        raw_persons=[landed(1, 7), landed(2, 8)],
+        persons=map(person, (7, 8)),
+        erasure_requests=[dict(request_id=1, requested_at=START, id=7)],
+    )
+    landing_table(workspace).create(copy_of=table_location(dataset, "raw_persons"))
+    persons_table(workspace).create(copy_of=table_location(dataset, "persons"))
+    requests = read_table(spark, dataset, "erasure_requests")
+
+    def explained(action):
+        def explain_and_run(rows):
+            rows.explain()
+            return action(rows)
+
+        return explain_and_run
+
+    for name in ("collect", "count"):
+        monkeypatch.setattr(type(requests), name, explained(getattr(type(requests), name)))
+    erase(workspace, requests)
+    scans = re.findall(rf"Location: [^]]*?{re.escape(workspace.root)}/(\w+)", written_plans())
+    # For hot keys, by contact, by id, for the files to change, and to rewrite those.
+    assert scans.count("raw_persons") == 5
+    assert scans.count("persons") == 2
+
+
 def test_an_erasure_does_not_broadcast_the_many_keys_that_one_request_reaches(
     spark, workspace, tmp_path, monkeypatch, written_plans
 ):

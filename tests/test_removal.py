@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import in_any_file, tuples
 from tests.rows import START, at, frame, landed, pair, person, write_dataset
 from veilmart.catalog import all_queries
 from veilmart.load.history import person_versions
-from veilmart.privacy import queries
+from veilmart.operators.skew import hot_keys
+from veilmart.privacy import erasure, queries
 from veilmart.storage import scratch
 
 SWITCHBOARD = "555 000 0000"
@@ -55,6 +57,45 @@ def test_an_erasure_reaches_one_step_and_survives_a_stop(
     assert tuples(in_any_file(spark, workspace.root, "id long").dropna().distinct()) == [(1,), (8,)]
 
 
+def test_an_erasure_copes_with_hot_keys_missing_ids_and_rows_that_come_twice(
+    spark, workspace, tmp_path, small_keys_are_hot
+):
+    reused = [landed(20 + n, 1, email=None, birthday=f"199{n}-01-01") for n in range(6)]
+    erased = [
+        landed(1, None, email="orla@a.example"),
+        landed(2, 7, address=None, birthday=None),
+        landed(2, None, email=None),
+        landed(3, 7, email=None),
+        landed(3, 7, email=None),
+    ]
+    staying = [*reused, landed(4, None, email=None), landed(5, 8)]
+    requests = [request(1, email="orla@a.example"), request(2, 7), request(2, 7), request(3, 1)]
+    dataset = write_dataset(
+        tmp_path / "dataset",
+        raw_persons=erased + staying,
+        persons=map(person, (7, 7, 1, 8)),
+        erasure_requests=requests,
+    )
+    assert tuples(queries.erase_persons(spark, dataset, workspace)) == [
+        (1, 1, 0, 0, False),
+        (2, 2, 2, 1, False),
+        (2, 2, 2, 1, False),
+        (3, 0, 0, 0, True),
+    ]
+    remaining = frame(spark, "raw_persons", staying)
+    assert tuples(workspace.table("raw_persons").read()) == tuples(remaining)
+    assert tuples(workspace.table("person_history").read()) == tuples(person_versions(remaining))
+    assert tuples(workspace.table("persons").read().select("id")) == [(1,), (8,)]
+
+
+def test_one_probe_finds_both_a_hot_id_and_a_hot_contact(spark, small_keys_are_hot):
+    rows = [landed(n, 1 if n % 2 else n, email=None, phone=SWITCHBOARD) for n in range(1, 41)]
+    records = frame(spark, "raw_persons", rows)
+    contacts = records.select(F.explode(F.array(*erasure._contacts())).alias("value")).dropna()
+    each = hot_keys(records, ["id"]) + hot_keys(contacts, ["value"])
+    assert len(each) == 2 and erasure._hot_values(records) == sorted(each)
+
+
 def test_expired_records_stay_landed_until_they_are_archived(
     spark, workspace, tmp_path, stop_before_publishing
 ):

erase_persons: reuse lookups instead of scanning again

Symptom: erase_persons read 28.3 million rows to erase from 1.2 million landed records and 1 million persons.
Evidence: The landing was scanned 11 times and persons 5 times; requested ids were looked up twice, their records were fetched again for the history, and hot keys were probed 7 times.
Fix: Ids are looked up once, with the columns the history needs; later steps reuse those records, their hot ids, and the files in which the persons were found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 1607 s, shuffle 3.86 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 5.92 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6826 -> 4867 s, shuffle 52.12 -> 41.76 GB, spill 1.44 -> 1.45 GB, read 39.40 -> 35.17 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1737 -> 1310 s, shuffle 3.86 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 5.93 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,8 @@
 """What each id's masked values were at any time."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.load.masking import clear_values
@@ -16,14 +18,20 @@ def history_table(workspace: Workspace) -> Table:
     return workspace.table("person_history")
 
 
-def person_versions(records: DataFrame) -> DataFrame:
+def history_inputs() -> list[Column]:
+    """What versions need of a landed record besides its ``id`` and ``seq``."""
+    address = F.struct("address.country", "address.zipcode").alias("address")
+    return [F.col("fetched_at"), F.col("email"), address]
+
+
+def person_versions(records: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """One row per id and period in which its provider, country and masked zipcode were the same.
 
     Records take their place by the time of fetching, however late they landed. A return to an
-    earlier state is a new version.
+    earlier state is a new version. ``hot`` names the hot ids, if they are known already.
     """
     events = records.where(F.isnotnull("id")).select("id", "fetched_at", "seq", *clear_values())
-    return state_versions(events, "id", "fetched_at", "seq", TRACKED).select(
+    return state_versions(events, "id", "fetched_at", "seq", TRACKED, hot).select(
         "id",
         "version",
         *TRACKED,
@@ -34,14 +42,16 @@ def person_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def version_numbers(records: DataFrame, seqs: DataFrame) -> DataFrame:
+def version_numbers(
+    records: DataFrame, seqs: DataFrame, hot: Sequence[int] | None = None
+) -> DataFrame:
     """For some ``seqs`` of records with an id, a ``version_number`` that is unique over all ids.
 
     The records are sorted in among the starts of the versions, and count the starts ahead of them.
     """
     moment = F.struct("fetched_at", "seq").alias("moment")
     events = records.where(F.isnotnull("id")).select("id", moment, "seq", *clear_values())
-    starts = state_versions(events, "id", "moment", "seq", TRACKED)
+    starts = state_versions(events, "id", "moment", "seq", TRACKED, hot)
     asked = events.select("id", "moment", "seq").distinct().join(seqs, "seq", "left_semi")
     marks = asked.select("id", "moment", F.lit(True).alias("is_record"), F.lit(0).alias("starts"))
     marks = marks.union(starts.select("id", "valid_from", F.lit(False), F.lit(1)))

@@ -10,7 +10,12 @@ from veilmart.storage import materialize
 
 
 def state_versions(
-    events: DataFrame, key: str, time: str, tie_break: str, state: Sequence[str]
+    events: DataFrame,
+    key: str,
+    time: str,
+    tie_break: str,
+    state: Sequence[str],
+    hot: Sequence[int] | None = None,
 ) -> DataFrame:
     """One row per stretch in which a key's ``state`` columns stay the same.
 
@@ -19,10 +24,11 @@ def state_versions(
     equal in them must be copies, which count once.
 
     An ordinary key's timeline is walked in one task. The timelines of hot keys are cut into slices
-    of even size; runs are found within each slice, and then joined up at the seams.
+    of even size; runs are found within each slice, and then joined up at the seams. Finding the
+    hot keys reads the events once more, so pass ``hot`` if they are known.
     """
     events = events.select(key, time, tie_break, F.struct(*state).alias("state"))
-    hot = hot_keys(events, [key])
+    hot = hot_keys(events, [key]) if hot is None else hot
     is_long = is_hot([key], hot)
     short = events.where(~is_long).repartition(key).distinct().withColumn("slice", F.lit(0))
     runs = _runs_within_slices(short, key, time, tie_break)

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilmart.functions.text import comparable_email, comparable_phone
-from veilmart.load.history import history_table, person_versions, version_numbers
+from veilmart.load.history import history_inputs, history_table, person_versions, version_numbers
 from veilmart.load.persons import landing_table, persons_table
 from veilmart.operators.joins import salted_join, shuffled_if_many
-from veilmart.operators.reshape import side_by_side
+from veilmart.operators.reshape import as_rows, side_by_side, stack
 from veilmart.operators.skew import hot_keys
 from veilmart.storage import Workspace, materialize, scratch_scope
-from veilmart.storage.changes import delete_matching, replace_matching
+from veilmart.storage.changes import delete_matching, locate, replace_matching
 from veilmart.storage.scratch import releasing_shuffles
 
 MAX_BIRTHDAYS = 5
@@ -36,37 +36,47 @@ def erase(
     records = landing.read()
     with scratch_scope(), releasing_shuffles(workspace.spark):
         # Requests that name the same values are one claim, however often they are made.
-        named = requests.select("request_id", _values().alias("values"))
-        named = materialize(named.withColumn("claim", F.sha2(F.to_json("values"), 256)), "requests")
-        asked = named.select("claim", F.explode("values").alias("value")).dropna().distinct()
-        shown = _shown(records, F.explode(_values()))
-        hot = hot_keys(shown, ["value"])
-
-        direct, shared = _follow(asked, shown, hot, max_birthdays)
-        found = direct.select("claim", _id_value().alias("value"))
-        ids = asked.union(found).where(F.col("value").startswith("id:")).distinct()
-        by_id, shared_ids = _follow(ids, _shown(records, _id_value()), hot, max_birthdays)
+        claim = F.sha2(F.to_json(_values()), 256).alias("claim")
+        contacts = F.array(*_contacts()).alias("contacts")
+        named = materialize(requests.select("request_id", claim, "id", contacts), "requests")
+        hot = _hot_values(records)
+
+        asked = named.select("claim", F.explode("contacts").alias("value")).dropna().distinct()
+        wanted = shuffled_if_many(asked.select("value").distinct())
+        seen = _look_up(_shown(records, F.explode(contacts)), wanted, hot)
+        direct, shared = _follow(asked, seen, hot, max_birthdays)
+        direct = materialize(direct, "reached")
+
+        # Named and found ids are followed in one pass, which also fetches what the history needs.
+        asked_ids = named.select("claim", F.col("id").alias("value"))
+        ids = materialize(asked_ids.union(direct.select("claim", "id")).dropna().distinct(), "ids")
+        of_ids = _look_up(_shown(records, F.col("id"), *history_inputs()), _keys(ids, "value"), hot)
+        by_id, shared_ids = _follow(ids, of_ids, hot, max_birthdays)
         erased = materialize(direct.union(by_id).distinct(), "erased")
 
-        own_ids = ids.join(shared_ids, "value", "left_anti")
-        own_ids = own_ids.withColumn("id", F.substring_index("value", ":", -1).try_cast("long"))
-        person_ids = shuffled_if_many(persons.read().select("id"))
-        stored = materialize(own_ids.join(person_ids, "id", "left_semi"), "stored")
+        own_ids = ids.join(shared_ids, "value", "left_anti").withColumnRenamed("value", "id")
+        stored = locate(persons, _keys(own_ids, "id"), ["id"])
+        stored = shuffled_if_many(materialize(stored, "stored"))
 
         seqs, touched = _keys(erased, "seq"), _keys(erased, "id")
-        timelines = salted_join(records, touched, ["id"], "left_semi", spread_by="seq")
-        timelines = materialize(timelines, "timelines")
+        long_ids = hot_keys(of_ids, ["id"])
+        timelines = salted_join(of_ids, touched, ["id"], "left_semi", spread_by="seq", hot=long_ids)
+        timelines = materialize(timelines.drop("value", "birthday"), "timelines")
+        stored_ids = own_ids.join(stored, "id", "left_semi")
+        refused = [asked.join(shared, "value"), asked_ids.join(shared_ids, "value")]
+        refused = stack(rows.select("claim") for rows in refused)
         figures = [
-            _landed_figures(erased, version_numbers(timelines, seqs)),
-            stored.groupBy("claim").agg(F.count("*").alias("stored_persons")),
-            asked.join(shared, "value").groupBy("claim").agg(F.lit(True).alias("needs_review")),
+            _landed_figures(erased, version_numbers(timelines, seqs, long_ids)),
+            stored_ids.groupBy("claim").agg(F.count("*").alias("stored_persons")),
+            refused.groupBy("claim").agg(F.lit(True).alias("needs_review")),
         ]
         report = workspace.table("erasure_report").replace(_report(named, figures))
 
-        delete_matching(persons, shuffled_if_many(stored), ["id"])
-        remaining = salted_join(timelines, seqs, ["seq"], "left_anti", spread_by="seq")
+        delete_matching(persons, stored, ["id"])
+        # The timelines hold no copies, so no seq is hot.
+        remaining = salted_join(timelines, seqs, ["seq"], "left_anti", spread_by="seq", hot=[])
         if (history := history_table(workspace)).exists():
-            versions = materialize(person_versions(remaining), "versions")
+            versions = materialize(person_versions(remaining, long_ids), "versions")
             replace_matching(history, touched, ["id"], versions, then_by=["version"])
         delete_matching(landing, seqs, ["seq"])
     workspace.warn_of_leftovers()
@@ -77,15 +87,27 @@ def _id_value() -> Column:
     return F.concat(F.lit("id:"), F.col("id").cast("string"))
 
 
-def _values() -> Column:
-    """A row's id, email and phone as they are compared, each named by its kind, or null."""
+def _contacts() -> list[Column]:
     email = F.concat(F.lit("email:"), comparable_email(F.col("email")))
     phone = F.concat(F.lit("phone:"), comparable_phone(F.col("phone")))
-    return F.array(_id_value(), email, phone)
+    return [email, phone]
+
+
+def _values() -> Column:
+    """A row's id, email and phone as they are compared, each named by its kind, or null."""
+    return F.array(_id_value(), *_contacts())
 
 
-def _shown(records: DataFrame, value: Column) -> DataFrame:
-    return records.select("seq", "id", "birthday", value.alias("value")).where(F.isnotnull("value"))
+def _hot_values(records: DataFrame) -> list[int]:
+    """The hot ids and contacts, from one pass. A hash skips nulls, so each is named as if alone."""
+    keys = [{"id": F.col("id"), "contact": None}]
+    keys += [{"id": None, "contact": contact} for contact in _contacts()]
+    return hot_keys(records.select(as_rows(keys)).dropna("all"), ["id", "contact"])
+
+
+def _shown(records: DataFrame, value: Column, *also: Column) -> DataFrame:
+    shown = records.select("seq", "id", "birthday", value.alias("value"), *also)
+    return shown.where(F.isnotnull("value"))
 
 
 def _keys(rows: DataFrame, name: str) -> DataFrame:
@@ -93,19 +115,22 @@ def _keys(rows: DataFrame, name: str) -> DataFrame:
     return shuffled_if_many(materialize(rows.select(name).dropna().distinct(), "keys"))
 
 
+def _look_up(shown: DataFrame, wanted: DataFrame, hot: list[int]) -> DataFrame:
+    """The records that show a wanted value, without copies, kept for all later steps."""
+    seen = salted_join(shown, wanted, ["value"], "left_semi", spread_by="seq", hot=hot)
+    return materialize(seen.distinct(), "seen")
+
+
 def _follow(
-    asked: DataFrame, shown: DataFrame, hot: list[int], max_birthdays: int
+    asked: DataFrame, seen: DataFrame, hot: list[int], max_birthdays: int
 ) -> tuple[DataFrame, DataFrame]:
     """The records that claims reach by their values, and those values that are shared."""
-    wanted = shuffled_if_many(asked.select("value").distinct())
-    seen = salted_join(shown, wanted, ["value"], "left_semi", spread_by="seq", hot=hot)
-    seen = materialize(seen.distinct(), "seen")
     birthdays = seen.groupBy("value").agg(F.count_distinct("birthday").alias("birthdays"))
     shared = birthdays.where(F.col("birthdays") > max_birthdays).select("value")
     shared = shuffled_if_many(materialize(shared, "shared"))
     own = asked.join(shared, "value", "left_anti")
     reached = salted_join(shuffled_if_many(seen), own, ["value"], spread_by="seq", hot=hot)
-    return materialize(reached.select("claim", "seq", "id"), "reached"), shared
+    return reached.select("claim", "seq", "id"), shared
 
 
 def _landed_figures(erased: DataFrame, versions: DataFrame) -> DataFrame:

@@ -24,6 +24,14 @@ def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
     return nearby.join(rows.select(*key), list(key), "left_semi")
 
 
+def locate(table: Table, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and file of each row that has one of the ``keys``, until the table is next written.
+
+    A change that is given these as its keys need not search the table for them again.
+    """
+    return matching(_with_files(table).select(*key, _FILE), keys, key)
+
+
 def put(table: Table, rows: DataFrame) -> None:
     """Let stored ``rows``, one per key, replace or add their key's row. Twice is like once."""
     if not rows.isEmpty():
@@ -54,7 +62,7 @@ def delete_where(table: Table, condition: Column) -> None:
 
 def _around(table: Table, keys: DataFrame, key: Sequence[str]) -> tuple[list[str], DataFrame]:
     """The files that hold any of the keys, and their other rows."""
-    old = _files_of(matching(_with_files(table).select(*key, _FILE), keys, key))
+    old = _files_of(keys if _FILE in keys.columns else locate(table, keys, key))
     return old, table.read(old).join(keys.select(*key), list(key), "left_anti")
 
 
