@@ -109,6 +109,13 @@ def test_the_country_mart_filters_at_the_scan(spark, awkward_dir, final_plan):
     assert "GreaterThanOrEqual(age,18)" in plan
 
 
+def test_the_profile_shuffles_no_nested_rows_and_no_field_names(spark, awkward_dir, final_plan):
+    plan = final_plan(all_queries()["raw_column_profile"](spark, awkward_dir))
+    _, below_last_shuffle = plan.split("Exchange", 1)
+    assert not re.search(r"hashpartitioning\([^)]*\baddress#", plan)
+    assert "address.zipcode" not in below_last_shuffle
+
+
 def test_an_id_is_reduced_to_one_row_before_the_shuffle(spark, awkward_dir, final_plan):
     plan = final_plan(all_queries()["dedupe_by_id"](spark, awkward_dir))
     _, before_shuffle = plan.split("Exchange")

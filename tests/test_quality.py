@@ -87,6 +87,25 @@ def test_the_dashboard_is_lenient_where_the_measured_profile_is_not(spark):
     assert (exact.valid_records, exact.country_validity, exact.pii_masking) == (1, 2 / 3, 0.75)
 
 
+def test_the_profile_counts_copies_once_and_takes_a_missing_address_as_nulls(spark, tmp_path):
+    homeless = landed(1, None, address=None, email=None)
+    empty = landed(2, 2, street=None, city=None, country=None, zipcode=None, email="")
+    # Rows that share a seq but differ are not copies.
+    records = [homeless, homeless, empty, landed(3, 3, city="  "), landed(3, 3), landed(4, 3)]
+    dataset = write_dataset(tmp_path, raw_persons=records)
+    fields = {field: rest for field, *rest in tuples(queries.raw_column_profile(spark, dataset))}
+    assert len(fields) == 10
+    assert fields["address.city"] == [5, 2, 1, 2, 2, 6]
+    assert fields["email"] == [5, 1, 1, 2, 3, 19]
+    assert fields["phone"] == [5, 5, 0, 0, 0, None]
+
+
+def test_the_profile_tells_a_missing_address_from_one_without_values(spark, tmp_path):
+    empty = landed(1, 1, street=None, city=None, country=None, zipcode=None)
+    dataset = write_dataset(tmp_path, raw_persons=[empty, landed(1, 1, address=None)])
+    assert set(tuples(queries.raw_column_profile(spark, dataset), "records")) == {(2,)}
+
+
 def test_spelling_variants_match_brute_force(spark, data_dir):
     words = defaultdict(Counter)
     for row in staged_persons(data_dir):

@@ -17,7 +17,7 @@ def as_rows(rows: Sequence[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def field_values(fields: Mapping[str, Column]) -> Column:
+def field_values(fields: Mapping[str, Column] | Mapping[int, Column]) -> Column:
     """A generator of one (``field``, ``value``) row for each of the given expressions."""
     return as_rows([{"field": name, "value": value} for name, value in fields.items()])
 

@@ -49,10 +49,13 @@ def load_scores(records: DataFrame) -> DataFrame:
 
 def column_profile(records: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values, top count and length of each text field, but no value."""
-    details = each_once(records, *DETAILS.names)
-    values = details.select(field_values({name: F.col(name) for name in TEXT_FIELDS}))
+    # Shuffled rows are kept narrow: the address is flat, and fields go by number until the end.
+    has_address = F.isnotnull("address").alias("has_address")
+    details = each_once(records, has_address, *TEXT_FIELDS).drop("seq", "has_address")
+    numbered = dict(enumerate(map(F.col, details.columns)))
+    values = details.select(field_values(numbered))
     # A count of zero for every field gives it a row even if there are no records.
-    zeros = as_rows([{"field": name, "count": 0} for name in TEXT_FIELDS])
+    zeros = as_rows([{"field": number, "count": 0} for number in numbered])
     zeros = records.sparkSession.range(1, numPartitions=1).select(zeros)
     value = F.col("value")
 
@@ -70,6 +73,7 @@ def column_profile(records: DataFrame) -> DataFrame:
             F.max(count_where(value.isNotNull())).alias("top_count"),
             F.max(F.length(value)).alias("max_length"),
         )
+        .withColumn("field", F.lit(list(TEXT_FIELDS))[F.col("field")])
     )
 
 
