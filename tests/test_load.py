@@ -97,6 +97,28 @@ def test_a_content_key_depends_on_its_values_and_the_secret_alone(spark):
     assert key != key_of_first([landed(1, 1)], secret="made up for the test")
 
 
+@pytest.mark.parametrize("hot", [False, True])
+def test_collisions_count_copies_once_and_null_as_a_value(spark, request, hot):
+    if hot:
+        request.getfixturevalue("small_keys_are_hot")
+    nobody = dict(email=None, birthday=None)
+    records = [
+        *(landed(seq, 1, **nobody) for seq in (1, 1, 4)),
+        *(landed(seq, 1, load_id=2, email=None) for seq in (2, 2, 3)),
+        landed(5, 1, email="", birthday=None),
+        landed(5, 1, load_id=3, email="", birthday=None),
+        landed(6, 1, load_id=None, **nobody),
+        landed(7, 2, load_id=None),
+        landed(7, 2, load_id=None, **nobody),
+        *(landed(seq, 3, **nobody) for seq in (8, 9)),
+        landed(10, None),
+        landed(11, None, **nobody),
+        landed(12, 4),
+    ]
+    collisions = identity.id_collisions(frame(spark, "raw_persons", records))
+    assert tuples(collisions) == [(1, 6, 3, 3, 1, 3), (2, 2, 2, 0, 7, 1)]
+
+
 def contacts_of(row):
     email = re.sub("[A-Z]", lambda letter: letter[0].lower(), (row["email"] or "").strip(" "))
     if all(email.partition("@")):

@@ -116,6 +116,13 @@ def test_the_profile_shuffles_no_nested_rows_and_no_field_names(spark, awkward_d
     assert "address.zipcode" not in below_last_shuffle
 
 
+def test_ordinary_ids_are_audited_with_one_shuffle(
+    spark, awkward_dir, nothing_is_small, final_plan
+):
+    plan = final_plan(all_queries()["id_collision_audit"](spark, awkward_dir))
+    assert plan.count("Exchange") == 1
+
+
 def test_an_id_is_reduced_to_one_row_before_the_shuffle(spark, awkward_dir, final_plan):
     plan = final_plan(all_queries()["dedupe_by_id"](spark, awkward_dir))
     _, before_shuffle = plan.split("Exchange")

@@ -27,6 +27,7 @@ WITHOUT_SQL = {
 REFUSE_EMPTY_INPUT = {"load_masked_persons"}
 SPLIT_HOT_KEYS = [
     "erase_persons",
+    "id_collision_audit",
     "ingest_persons",
     "person_history",
     "provider_switches",

id_collision_audit: shuffle ordinary ids only once

Symptom: id_collision_audit shuffled 141 MB to audit 65 MB of landed records.
Evidence: Emails and birthdays were shuffled twice, 56 MB to remove copies and 56 MB to group identities, and three more shuffles brought the counts of each id together.
Fix: An ordinary id's records are shuffled once, by id, and all its figures are counted there; hot ids, found by a probe of the id column, keep the aggregates that spread them over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 240 -> 263 s, shuffle 1.48 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.71 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 302 -> 294 MB; at 6 GB of input CPU 794 -> 604 s, shuffle 8.99 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 4.25 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 973 -> 453 MB; with hot keys, at 1 GB of input CPU 270 -> 245 s, shuffle 1.48 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 294 MB.

@@ -1,6 +1,6 @@
 """Who is who, given that the source reuses ids for other people and gives people new ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilmart.functions.text import comparable_email, comparable_phone, fingerprint
@@ -9,7 +9,7 @@ from veilmart.operators.components import connected_components
 from veilmart.operators.dedupe import first_per_key
 from veilmart.operators.joins import salted_join
 from veilmart.operators.reshape import stack
-from veilmart.operators.skew import largest_keys
+from veilmart.operators.skew import hot_keys, is_hot, largest_keys
 from veilmart.sources.schemas import DETAILS
 from veilmart.storage import leaves_only_result, materialize
 
@@ -32,20 +32,14 @@ def keyed_identities(records: DataFrame, secret: str = "") -> DataFrame:
 
 
 def id_collisions(records: DataFrame) -> DataFrame:
-    """The ids with several identities, and how many records keeping only the first one loses."""
+    """The ids with several identities, and how many records keeping only the first one loses.
+
+    An ordinary id's records are shuffled once, to one task. Those of a hot id stay spread out.
+    """
     records = records.where(F.isnotnull("id"))
-    ids = (
-        _identities(records)
-        .groupBy("id")
-        .agg(
-            F.sum("records").alias("records"),
-            F.count("*").alias("identities"),
-            F.min("first_seq").alias("first_seq"),
-            (F.sum("records") - F.min_by("records", "first_seq")).alias("records_lost"),
-        )
-    )
-    loads = records.groupBy("id").agg(F.count_distinct("load_id").alias("loads"))
-    shared = ids.where(F.col("identities") > 1).join(loads, "id")
+    is_large = is_hot(["id"], hot_keys(records, ["id"]))
+    ids = [_count_in_one_task(records.where(~is_large)), _count_in_steps(records.where(is_large))]
+    shared = stack(ids).where(F.col("identities") > 1)
     return shared.select("id", "records", "identities", "loads", "first_seq", "records_lost")
 
 
@@ -83,6 +77,44 @@ def _identities(records: DataFrame) -> DataFrame:
     return distinct.agg(F.min("seq").alias("first_seq"), F.count("*").alias("records"))
 
 
+def _count_in_one_task(records: DataFrame) -> DataFrame:
+    """The collision figures of each id that has several rows, from one shuffle by id."""
+    of_id = Window.partitionBy("id")
+    load_number = F.dense_rank().over(of_id.orderBy(F.asc_nulls_last("load_id")))
+    numbered = records.withColumn("load", F.when(F.isnull("load_id"), 0).otherwise(load_number))
+    sizes = {"loads": F.max("load").over(of_id).cast("long"), "rows": F.count("*").over(of_id)}
+    repeated = each_once(numbered.withColumns(sizes).where(F.col("rows") > 1), *IDENTITY, "loads")
+
+    numbered = repeated.withColumn("who", F.dense_rank().over(of_id.orderBy("email", "birthday")))
+    is_lost = F.col("who") != F.min_by("who", "seq").over(of_id)
+    return first_per_key(
+        numbered.select("id", "seq", "loads", "who", is_lost.cast("long").alias("lost")),
+        ["id"],
+        ["seq"],
+        F.count("*").alias("records"),
+        F.max("who").cast("long").alias("identities"),
+        F.min("seq").alias("first_seq"),
+        F.sum("lost").alias("records_lost"),
+    )
+
+
+def _count_in_steps(records: DataFrame) -> DataFrame:
+    """The collision figures of hot ids, from aggregates that shrink them before each shuffle."""
+    ids = (
+        _identities(records)
+        .groupBy("id")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("*").alias("identities"),
+            F.min("first_seq").alias("first_seq"),
+            (F.sum("records") - F.min_by("records", "first_seq")).alias("records_lost"),
+        )
+    )
+    loads = records.groupBy("id").agg(F.count_distinct("load_id").alias("loads"))
+    # There are at most MAX_PIECES hot ids, however large the input.
+    return ids.join(F.broadcast(loads), "id")
+
+
 def _anchors(records: DataFrame) -> DataFrame:
     """Each record once, with the anchors of its shared contacts; null if it shares none.
 
